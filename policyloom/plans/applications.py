@@ -46,13 +46,16 @@ def by_number(sources: Sources, *columns: str) -> DataFrame:
 
 
 def proposers(sources: Sources) -> DataFrame:
-    """The distinct pairs of an application and a party who proposed it. An application can have several."""
-    roles = sources.matching("party_role", party_role_rk=rules.PROPOSER_ROLE).select("pos_application_rk", "party_rk")
-    return where_set(roles, "pos_application_rk", "party_rk").distinct()
+    """The pairs of an application and a party who proposed it. An application can have several."""
+    roles = sources.matching("party_role", party_role_rk=rules.PROPOSER_ROLE)
+    return where_set(roles, "pos_application_rk").select("pos_application_rk", "party_rk")
 
 
 def with_proposer_incomes(sources: Sources, *columns: str) -> DataFrame:
-    """`by_number` with the `yearly_income` and `annual_income` of each of the application's proposers."""
+    """`by_number` with the `yearly_income` and `annual_income` of each of the application's proposers.
+
+    A proposer whose party is missing still counts, as one without incomes.
+    """
     incomes = side_by_side(
         "party_rk",
         sources["party"].select("party_rk", "yearly_income"),
@@ -115,7 +118,7 @@ def party_attributes(sources: Sources) -> DataFrame:
         for question in rules.UNDERWRITING_QUESTIONS
     )
     return lookup_all(
-        proposers(sources),
+        where_set(proposers(sources), "party_rk").distinct(),
         "party_rk",
         labelled("party", "education_qualification_rk", "education"),
         labelled("party_detail", "occupation_type_rk", "occupation_type"),
