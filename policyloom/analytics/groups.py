@@ -30,6 +30,6 @@ def group_scheme_summary(sources: Sources) -> DataFrame:
         )
     )
     plans = sources["group_plan"].groupBy("chdrnum").agg(F.count_distinct("planno").alias("plan_count"))
-    extras = sources["group_extra"].withColumn("has_extra", F.lit(True))
+    extras = sources["group_extra"].distinct().withColumn("has_extra", F.lit(True))
     schemes = attach(headers(sources).where(is_group_policy()), "chdrnum", members, plans, extras)
     return schemes.fillna(0).fillna(False)

@@ -8,7 +8,7 @@ from policyloom.analytics.facts import distinct_policies, issue_dates, with_sum_
 from policyloom.functions.columns import money_total
 from policyloom.operators.intervals import as_of_day
 from policyloom.operators.joins import where_set
-from policyloom.operators.sequences import BLOCK, in_blocks, in_sequence
+from policyloom.operators.sequences import BLOCK_COLUMNS, in_blocks, in_sequence
 from policyloom.plans.headers import is_group_policy
 from policyloom.sources.catalog import Sources
 
@@ -56,7 +56,7 @@ def income_history(sources: Sources) -> DataFrame:
     changes = (
         in_sequence(in_blocks(incomes, "clntnum", ["datime"], like=declarations), "clntnum", ["datime"], ["income"])
         .where("previous IS NULL OR previous.income IS DISTINCT FROM income")
-        .select("clntnum", BLOCK, "datime", "income")
+        .select("clntnum", *BLOCK_COLUMNS, "datime", "income")
     )
     return in_sequence(changes, "clntnum", ["datime"]).selectExpr(
         "clntnum", "datime AS valid_from", "following.datime AS valid_to", "income", "int(position) AS version_no"

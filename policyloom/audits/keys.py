@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom import rules
-from policyloom.functions.columns import as_text
+from policyloom.functions.columns import fingerprint
 from policyloom.functions.text import code_as_number
 from policyloom.operators.joins import found_in, union_all, where_set
 from policyloom.plans.covers import all_covers
@@ -31,21 +31,20 @@ _TRACKED_PER_REPORTED = 30
 def source_key_profile(sources: Sources) -> DataFrame:
     """How far each source's key is from unique. Conflicting keys are the ones that multiply report rows."""
     rows = union_all(
-        sources[name].select(F.lit(name), as_text(*source.columns)).toDF("source_name", "cells")
+        sources[name]
+        .select(F.lit(name), F.expr(f"string({source.key})"), fingerprint(*source.columns))
+        .toDF("source_name", "key", "fingerprint")
         for name, source in SOURCES.items()
     )
-    keys = (
-        rows.groupBy("source_name", "cells")
-        .count()
-        .groupBy("source_name", F.expr("cells[0] AS key"))
-        .agg(F.sum("count").alias("key_rows"), F.count("*").alias("versions"))
+    keys = rows.groupBy("source_name", "key").agg(
+        F.count("*").alias("key_rows"), F.expr("min(fingerprint) < max(fingerprint) AS rows_differ")
     )
     return keys.groupBy("source_name").agg(
         F.expr("sum(key_rows) AS row_count"),
         F.expr("sum(nvl2(key, 0, key_rows)) AS null_keys"),
         F.expr("count(key) AS distinct_keys"),
         F.expr("count(key) FILTER (WHERE key_rows > 1) AS repeated_keys"),
-        F.expr("count(key) FILTER (WHERE versions > 1) AS conflicting_keys"),
+        F.expr("count(key) FILTER (WHERE rows_differ) AS conflicting_keys"),
         F.expr("max(nvl2(key, key_rows, 0)) AS max_rows_per_key"),
     )
 

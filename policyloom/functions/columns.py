@@ -25,6 +25,14 @@ def money_total(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(BOOK_AMOUNT)
 
 
-def as_text(*names: str) -> Column:
-    """The named columns as one array of text, so that rows of different shapes can share a column."""
-    return F.expr(f"array({', '.join(f'string(`{name}`)' for name in names)})")
+def null_count(*names: str) -> Column:
+    """How many of the named columns are null."""
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in names))
+
+
+def fingerprint(*names: str) -> Column:
+    """A 64-bit stand-in for a row, to tell the few rows of one key apart without shuffling all their columns.
+
+    Spark's hashes skip nulls, so the positions of the nulls are hashed as well.
+    """
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)})")

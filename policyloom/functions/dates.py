@@ -11,8 +11,6 @@ from policyloom.functions.columns import ColumnOrName, as_column
 NO_DATE = ("0", "99999999")
 NO_SHORT_DATE = ("0",)
 
-DISPLAY_FORMAT = "dd/MM/yyyy"
-
 # Turning away the common non-dates here keeps them off the cast's slow failure path.
 _LOOKS_LIKE_YMD = r"\A(?!0000)[0-9]{4}[01][0-9][0-3][0-9]\z"
 
@@ -33,8 +31,9 @@ def parse_short_ymd(text: ColumnOrName) -> Column:
 
 
 def display_date(day: ColumnOrName) -> Column:
-    """Show a date, or the day of a timestamp, as DD/MM/YYYY."""
-    return F.date_format(as_column(day).cast("date"), DISPLAY_FORMAT)
+    """Show a date, or the day of a timestamp, as DD/MM/YYYY. No time zone is involved, as it would be in formatting."""
+    iso = as_column(day).cast("date").cast("string")
+    return F.concat(iso.substr(9, 2), F.lit("/"), iso.substr(6, 2), F.lit("/"), iso.substr(1, 4))
 
 
 def displayed_month(shown: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Publishing the result of each chain. The chains run as one plan, so they leave no staging table."""
+"""Publishing the result of each chain. No job leaves a staging table behind."""
 
 from datetime import date
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from policyloom.operators.counted import expand
 from policyloom.plans import agency, attribution
+from policyloom.plans.impact import sources_behind
 from policyloom.plans.report import policy_report
 from policyloom.sources.catalog import Sources
+from policyloom.sources.scratch import Workspace
 from policyloom.sources.tables import Table
 from policyloom.sources.validation import require_well_formed
 
@@ -41,9 +43,12 @@ def publish_period_attribution(sources: Sources, output_dir: str, first_day: dat
     """Attribute the policies proposed in a period, and publish them as `<output_dir>/period=<first>_<last>`.
 
     Each period is a table of its own, so a rerun supersedes that period only and backfills can run at once.
+    The sources are narrowed to the period's policies first, so the work follows the period and not the book.
     """
     if first_day > last_day:
         raise ValueError(f"the period ends on {last_day}, before it starts on {first_day}")
-    scope = attribution.period_scope(sources, first_day, last_day)
-    rows = expand(attribution.policy_attribution(sources, scope).drop("rule_no"))
-    return Table(sources.spark, f"{output_dir}/period={first_day}_{last_day}").publish(rows, replace=True)
+    table = Table(sources.spark, f"{output_dir}/period={first_day}_{last_day}")
+    with Workspace(sources.spark) as workspace:
+        scope = workspace.stage(attribution.period_scope(sources, first_day, last_day))
+        needed = sources_behind(sources, scope.select("chdrnum"), workspace.stage)
+        return table.publish(expand(attribution.policy_attribution(needed, scope).drop("rule_no")), replace=True)

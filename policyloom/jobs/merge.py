@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.operators.joins import found_in, union_all
-from policyloom.plans.impact import affected_policies, sources_behind
+from policyloom.plans.impact import affected_policies, sources_behind, with_rivals
 from policyloom.plans.report import REPORT_COLUMNS, policy_report
 from policyloom.sources.catalog import Sources
 from policyloom.sources.scratch import Workspace, materialise
@@ -23,8 +23,8 @@ def merge_late_rows(report: Table, sources: Sources, late: Mapping[str, DataFram
     with Workspace(sources.spark) as workspace:
         affected = workspace.stage(affected_policies(sources, late))
         numbers = affected.toDF("policy_no")
-        rebuilt = policy_report(sources_behind(sources, affected, workspace.stage))
-        rebuilt = workspace.stage(found_in(rebuilt, numbers))
+        needed = sources_behind(sources, workspace.stage(with_rivals(sources, affected)), workspace.stage)
+        rebuilt = found_in(workspace.stage(policy_report(needed)), numbers)
         changes = materialise(policy_changes(found_in(report.read(), numbers), rebuilt))
         if not changes.isEmpty():
             deleted = changes.where("rows_after = 0").select("policy_no")

@@ -6,6 +6,7 @@ the rates are turned into match keys instead: the smallest sets of fields whose
 if all other fields differ. Grouping by those keys finds exactly the pairs that scoring all pairs would.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -69,8 +70,11 @@ class MatchWeights:
         return cls(m, u, rates[FIELDS[0]].prior)
 
 
-def match_clients(sources: Sources, model_dir: str, threshold: float = 0.9) -> DataFrame:
-    """Learn and store the weights, then give every client number the master record of its person."""
+def match_clients(sources: Sources, model_dir: str, threshold: float = 0.99) -> DataFrame:
+    """Learn and store the weights, then give every client number the master record of its person.
+
+    Merging two people costs more than missing a duplicate, so the probability that a match needs is high.
+    """
     records = materialise(client_records(sources))
     model = Table(sources.spark, model_dir)
     learn_weights(records).store(model)
@@ -152,14 +156,16 @@ def master_records(records: DataFrame, links: DataFrame) -> DataFrame:
     return hot_key_join(members.select("clntnum", "person").distinct(), masters, "person").drop("person")
 
 
-def _keyed(records: DataFrame, field_sets: list[tuple[str, ...]]) -> DataFrame:
-    """One copy of each record per set of fields that it has in full, with the set's `number` and values as `key`."""
-    keys = (
-        f"if({' OR '.join([*(f'{field} IS NULL' for field in fields), 'false'])}, NULL,"
-        f" struct({number} AS number, array({', '.join(fields)}) AS values))"
-        for number, fields in enumerate(field_sets)
-    )
-    return where_set(records.selectExpr("*", f"explode(array({', '.join(keys)})) AS key"), "key")
+def _keyed(records: DataFrame, field_sets: Sequence[tuple[str, ...]]) -> DataFrame:
+    """One copy of each record per set of fields that it has in full. `key` is the set's `number` and a 96-bit hash."""
+
+    def key(number: int, fields: tuple[str, ...]) -> str:
+        values = ", ".join([str(number), *fields])
+        is_complete = " AND ".join(["true", *(f"{field} IS NOT NULL" for field in fields)])
+        return f"if({is_complete}, struct({number} AS number, xxhash64({values}), hash({values})), NULL)"
+
+    keys = ", ".join(key(number, fields) for number, fields in enumerate(field_sets))
+    return where_set(records.selectExpr("*", f"explode(array({keys})) AS key"), "key")
 
 
 def _estimate(patterns: np.ndarray, u: np.ndarray, block_pairs: np.ndarray) -> tuple[np.ndarray, float]:

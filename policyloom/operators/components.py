@@ -6,21 +6,15 @@ components drop out, so the passes grow only with the logarithm of the largest c
 chains that lie within its own slice of the edges, which saves many of those passes.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policyloom.operators.graph_slices import slice_leaders
 from policyloom.operators.joins import hot_key_join
 from policyloom.sources.scratch import Workspace, materialise
 
-# Arrow batches that a task looks at together: two million edges at the default batch size.
-BATCHES_PER_SLICE = 200
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the vertices of undirected edges between the text columns `source` and `target`.
@@ -71,7 +65,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     return (
         both_ways.hint("rebalance", "source")
-        .mapInPandas(partial(_leaders_in_slices, seed=seed), "vertex string, leader string, draw bigint")
+        .mapInPandas(partial(slice_leaders, seed=seed), "vertex string, leader string, draw bigint")
         .groupBy("vertex")
         .agg(F.min_by("leader", "draw").alias("leader"))
     )
@@ -84,29 +78,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .selectExpr("least(source_label, target_label) AS source", "greatest(source_label, target_label) AS target")
         .distinct()
     )
-
-
-def _leaders_in_slices(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """For each source vertex, the vertex with the lowest random draw that the slice connects it to."""
-    for slice_batches in batched(batches, BATCHES_PER_SLICE):
-        edges = pd.concat(slice_batches)
-        ends, names = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
-        draws = pd.util.hash_array(names, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
-        by_draw = np.argsort(draws)
-        names, draws = names[by_draw], draws[by_draw]
-        sources, targets = np.split(np.argsort(by_draw)[ends], 2)
-        own = np.unique(sources)
-        leaders = _lowest_connected(sources, targets, len(names))[own]
-        yield pd.DataFrame({"vertex": names[own], "leader": names[leaders], "draw": draws[leaders]})
-
-
-def _lowest_connected(sources: np.ndarray, targets: np.ndarray, vertex_count: int) -> np.ndarray:
-    """For vertices numbered from 0, the lowest number that each is connected to."""
-    lowest = np.arange(vertex_count)
-    while len(sources):
-        np.minimum.at(lowest, np.maximum(sources, targets), np.minimum(sources, targets))
-        while not np.array_equal(lowest, lowest[lowest]):
-            lowest = lowest[lowest]
-        apart = lowest[sources] != lowest[targets]
-        sources, targets = lowest[sources[apart]], lowest[targets[apart]]
-    return lowest

@@ -6,15 +6,13 @@ where the two agree, the vertex belongs to that ancestor's component. Parts are
 measured to be small, and each small part is then searched by one task.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.operators.components import named_by_lowest, with_end_labels
+from policyloom.operators.graph_slices import slice_cycles
 from policyloom.operators.joins import found_in, hot_key_join, union_all
 from policyloom.sources.scratch import Workspace, materialise
 
@@ -34,7 +32,7 @@ def strong_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_
             sizes = edges.groupBy("part").agg(F.expr(f"count(*) <= {max_edges_per_task} AS is_small"))
             edges = workspace.stage(hot_key_join(edges, sizes, "part"))
             small_parts = edges.where("is_small").groupBy("part")
-            found.append(small_parts.applyInPandas(_search_part, "vertex string, component string"))
+            found.append(small_parts.applyInPandas(slice_cycles, "vertex string, component string"))
             edges = edges.where("NOT is_small").select("source", "target")
             if edges.isEmpty():
                 break
@@ -82,29 +80,3 @@ def _lowest_ancestors(edges: DataFrame, seed: int, workspace: Workspace) -> Data
         labels = best.drop("is_new")
         if best.where("is_new").isEmpty():
             return labels
-
-
-def _search_part(edges: pd.DataFrame) -> pd.DataFrame:
-    """Kosaraju's two depth-first searches over one small part."""
-    forward, backward = defaultdict(list), defaultdict(list)
-    for source, target in zip(edges["source"], edges["target"]):
-        forward[source].append(target)
-        backward[target].append(source)
-    finished = list(_in_finishing_order(list(forward), forward, set()))
-    assigned = set()
-    rows = [(vertex, root) for root in reversed(finished) for vertex in _in_finishing_order([root], backward, assigned)]
-    return pd.DataFrame(rows, columns=["vertex", "component"])
-
-
-def _in_finishing_order(starts: Iterable[str], neighbours: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
-    path, unvisited = [], [iter(starts)]
-    while unvisited:
-        vertex = next((candidate for candidate in unvisited[-1] if candidate not in seen), None)
-        if vertex is not None:
-            seen.add(vertex)
-            path.append(vertex)
-            unvisited.append(iter(neighbours[vertex]))
-        else:
-            unvisited.pop()
-            if path:
-                yield path.pop()

@@ -34,10 +34,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def attach(rows: DataFrame, keys: Keys, *tables: DataFrame) -> DataFrame:
     """Left-join side tables on the key that identifies `rows`, giving every combination of their matches.
 
-    Copies in a side table are removed before it is shuffled, so they never multiply rows. All the joins
-    share one shuffle of `rows`.
+    All the joins share one shuffle of `rows`. Make each table distinct first, or its copies multiply rows.
     """
-    return reduce(lambda joined, table: joined.join(table.distinct(), key_list(keys), "left"), tables, rows)
+    return reduce(lambda joined, table: joined.join(table, key_list(keys), "left"), tables, rows)
 
 
 def side_by_side(keys: Keys, *tables: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "block"
+BLOCK_COLUMNS = ("is_cut", BLOCK)
 
 # The cuts of all keys together never exceed MAX_CUTS, which bounds everything that is broadcast here.
 CUTS_PER_PARTITION = 8
@@ -17,7 +18,7 @@ MAX_CUTS = 8192
 
 
 def in_blocks(rows: DataFrame, key: str, order: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """Add each row's `block` within its key; null for the many keys that are too short to be cut.
+    """Add `BLOCK_COLUMNS`: whether the row's key is cut, which most are not, and its block within the key.
 
     The cuts are rows drawn evenly from the table, so a key gets them in proportion to its size, however its
     values are distributed. They may be drawn from `like`, a cheaper table with about the same keys and
@@ -34,9 +35,10 @@ def in_blocks(rows: DataFrame, key: str, order: Sequence[str], like: DataFrame |
         .groupBy(F.col(f"cut.{key}").alias(key))
         .agg(F.expr("sort_array(collect_list(cut.point)) AS cuts"))
     )
-    blocked = rows.join(F.broadcast(cuts), key, "left").selectExpr("*", f"nvl2(cuts, 0, NULL) AS {BLOCK}")
+    blocked = rows.join(F.broadcast(cuts), key, "left").selectExpr("*", "cuts IS NOT NULL AS is_cut", f"0 AS {BLOCK}")
     for step in (2**power for power in reversed(range(cut_count.bit_length()))):
-        # One step of a binary search for the number of cuts at or before the row.
+        # A binary search for the number of cuts up to the row. The block is never null, because Spark would
+        # push a null test down through these steps and double the expression at each.
         further = f"{BLOCK} + if(get(cuts, {BLOCK} + {step - 1}) <= {point}, {step}, 0)"
         blocked = blocked.withColumn(BLOCK, F.expr(further))
     return blocked.drop("cuts")
@@ -51,7 +53,7 @@ def in_sequence(blocked: DataFrame, key: str, order: Sequence[str], carry: Seque
     row = F.struct(*order, *carry)
     blocks = Window.partitionBy(key).orderBy(BLOCK)
     seams = (
-        blocked.where(f"{BLOCK} IS NOT NULL")
+        blocked.where("is_cut")
         .groupBy(key, BLOCK)
         .agg(F.count("*").alias("size"), F.min(row).alias("head"), F.max(row).alias("tail"))
         .select(

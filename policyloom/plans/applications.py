@@ -1,12 +1,11 @@
 """The application behind a policy, and what hangs on an application: status, dates, quotes and proposers."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from policyloom import rules
 from policyloom.functions.dates import display_date
 from policyloom.operators.counted import COPIES, counted, join_counted
-from policyloom.operators.joins import attach, lookup, lookup_all, side_by_side, where_set
+from policyloom.operators.joins import attach, hot_key_join, lookup, lookup_all, side_by_side, where_set
 from policyloom.operators.ranking import highest, latest_values, lowest, top_ranked
 from policyloom.plans.headers import headers, per_policy
 from policyloom.sources.catalog import Sources
@@ -48,7 +47,7 @@ def by_number(sources: Sources, *columns: str) -> DataFrame:
 def proposers(sources: Sources) -> DataFrame:
     """The pairs of an application and a party who proposed it. An application can have several."""
     roles = sources.matching("party_role", party_role_rk=rules.PROPOSER_ROLE)
-    return where_set(roles, "pos_application_rk").select("pos_application_rk", "party_rk")
+    return where_set(roles, "pos_application_rk").select("pos_application_rk", "party_rk").distinct()
 
 
 def with_proposer_incomes(sources: Sources, *columns: str) -> DataFrame:
@@ -63,7 +62,7 @@ def with_proposer_incomes(sources: Sources, *columns: str) -> DataFrame:
     )
     proposed = lookup(proposers(sources), incomes, "party_rk").drop("party_rk")
     applications = by_number(sources, "pos_application_rk", *columns)
-    return lookup(applications, proposed, "pos_application_rk").drop("pos_application_rk")
+    return hot_key_join(applications, proposed, "pos_application_rk").drop("pos_application_rk")
 
 
 def residency_flags(sources: Sources) -> DataFrame:
@@ -111,16 +110,15 @@ def party_attributes(sources: Sources) -> DataFrame:
 
     def labelled(source: str, code: str, name: str) -> DataFrame:
         codes = sources[source].selectExpr("party_rk", f"{code} AS reference_rk")
-        return lookup(codes, labels, "reference_rk").select("party_rk", F.col("reference_desc").alias(name))
+        return lookup(codes, labels, "reference_rk").selectExpr("party_rk", f"reference_desc AS {name}")
 
     answers = (
         sources.matching("answer", question_rk=question).selectExpr("party_rk", f"answer_text AS answer_{question}")
         for question in rules.UNDERWRITING_QUESTIONS
     )
-    return lookup_all(
-        where_set(proposers(sources), "party_rk").distinct(),
-        "party_rk",
+    tables = (
         labelled("party", "education_qualification_rk", "education"),
         labelled("party_detail", "occupation_type_rk", "occupation_type"),
         *answers,
     )
+    return lookup_all(where_set(proposers(sources), "party_rk"), "party_rk", *(table.distinct() for table in tables))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from policyloom import rules
 from policyloom.functions.dates import parse_ymd
 from policyloom.operators.counted import COPIES, counted, join_counted, lookup_counted
-from policyloom.operators.joins import attach, found_in, lookup, where_set
+from policyloom.operators.joins import attach, found_in, hot_key_join, where_set
 from policyloom.plans import agency
 from policyloom.plans.applications import application_numbers
 from policyloom.plans.leads import LEAD_COLUMNS, first_leads, with_fulfilment
@@ -66,7 +66,7 @@ def lead_attribution(sources: Sources, scope: DataFrame) -> DataFrame:
     rows = attach(policy_application(sources, scope).drop(COPIES), "chdrnum", by_policy)
     credited = F.expr("if(policy_lead.created <= application_lead.created, policy_lead, application_lead)")
     return (
-        lookup(rows, by_application, "pos_application_no")
+        hot_key_join(rows, by_application, "pos_application_no")
         .select("chdrnum", "pos_application_no", *(credited[column].alias(column) for column in CREDIT_COLUMNS))
         .distinct()
     )

@@ -24,7 +24,7 @@ def mapped_channels(sources: Sources) -> DataFrame:
 
 def overrides(sources: Sources) -> DataFrame:
     """By `chdrnum`: the channel that was set by hand."""
-    return sources["override"].toDF("chdrnum", "override_channel", "override_sub_channel")
+    return sources["override"].toDF("chdrnum", "override_channel", "override_sub_channel").distinct()
 
 
 def agent_hierarchy(sources: Sources) -> DataFrame:

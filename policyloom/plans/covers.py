@@ -19,9 +19,9 @@ def all_covers(sources: Sources) -> DataFrame:
 def base_covers(sources: Sources, *columns: str) -> list[DataFrame]:
     """For each state: `chdrnum` and the base cover's `columns`, named `<state>_<column>`."""
     return [
-        sources.matching(state, rider=rules.BASE_COVER).selectExpr(
-            "chdrnum", *(f"{column} AS {state}_{column}" for column in columns)
-        )
+        sources.matching(state, rider=rules.BASE_COVER)
+        .selectExpr("chdrnum", *(f"{column} AS {state}_{column}" for column in columns))
+        .distinct()
         for state in STATES
     ]
 

@@ -4,13 +4,14 @@ Both directions may name too much but never too little, which is what makes a pa
 """
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame
 
-from policyloom.operators.joins import found_in, union_all, where_set, with_keys
+from policyloom.operators.joins import found_in, hot_key_join, union_all, where_set, with_keys
 from policyloom.plans.applications import number_ties
 from policyloom.sources.catalog import Sources
-from policyloom.sources.schemas import sources_keyed_by
+from policyloom.sources.schemas import SOURCES, sources_keyed_by
 
 # A change to any other source, such as a product or an agent, touches much of the book and needs a rebuild.
 MERGEABLE_SOURCES = (
@@ -20,6 +21,8 @@ MERGEABLE_SOURCES = (
     "leads",
 )
 
+_BOOK_KEYS = ("chdrnum", "clntnum", "pos_application_rk", "party_rk")
+
 
 def affected_policies(sources: Sources, late: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct `chdrnum` whose report rows may differ because the `late` rows of `sources` arrived."""
@@ -46,29 +49,42 @@ def affected_policies(sources: Sources, late: Mapping[str, DataFrame]) -> DataFr
     return where_set(union_all(reached), "chdrnum").distinct()
 
 
+def with_rivals(sources: Sources, policies: DataFrame) -> DataFrame:
+    """`policies` and those whose leads compete with theirs for an offer, which must be in scope beside them."""
+    contested = found_in(_policy_leads(sources), policies).select("offer_num")
+    return with_keys(_policy_leads(sources), contested).select("chdrnum").union(policies).distinct()
+
+
 def sources_behind(sources: Sources, policies: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> Sources:
-    """Narrow the large sources to rows from which the report of `policies` (`chdrnum`) still comes out right.
+    """The large sources narrowed to the rows that the chains can reach from `policies` (`chdrnum`).
 
-    Policies whose leads compete with theirs must stay in scope, so the narrowed report can hold other
-    policies too, whose rows are not to be trusted. `stage` stores each set of keys for its several readers.
+    `stage` stores each set of keys when it is first needed. Spark then knows its size, and filters the scans
+    by broadcast if it is small, so the rest of the book is never shuffled.
     """
-    contested = stage(found_in(_policy_leads(sources), policies).select("offer_num").distinct())
-    in_scope = stage(with_keys(_policy_leads(sources), contested).select("chdrnum").union(policies).distinct())
-    numbers = stage(found_in(number_ties(sources), policies).select("application_no").distinct())
-    numbered = found_in(sources["applications"], numbers.toDF("pos_application_no"))
-    own = found_in(sources["applications"], policies.toDF("policy_no"))
-    keys = {
-        "chdrnum": policies,
-        "clntnum": stage(found_in(sources["policies"], policies).selectExpr("cownnum AS clntnum").distinct()),
-        "pos_application_rk": stage(numbered.union(own).select("pos_application_rk").distinct()),
-    }
-    keys["party_rk"] = stage(found_in(sources["party_role"], keys["pos_application_rk"]).select("party_rk").distinct())
-
-    narrowed = {name: found_in(sources[name], wanted) for key, wanted in keys.items() for name in sources_keyed_by(key)}
-    narrowed |= {name: found_in(sources[name], in_scope) for name in ("policies", "proposal")}
-    rivals = with_keys(where_set(sources["leads"], "x_proposal_num"), contested)
-    narrowed["leads"] = found_in(sources["leads"], numbers.toDF("offer_num")).union(rivals)
-    return sources.replacing(narrowed)
+
+    @cache
+    def keys(key: str) -> DataFrame:
+        if key == "chdrnum":
+            return policies
+        if key == "clntnum":
+            reached = narrowed("policies").select("cownnum")
+        elif key == "party_rk":
+            reached = narrowed("party_role").select(key)
+        elif key == "pos_application_no":
+            reached = found_in(number_ties(sources), policies).select("application_no")
+        else:
+            own = found_in(sources["applications"], policies.toDF("policy_no"))
+            reached = own.union(found_in(sources["applications"], keys("pos_application_no"))).select(key)
+        return stage(reached.toDF(key).distinct())
+
+    def narrowed(name: str) -> DataFrame:
+        if name == "leads":
+            by_offer = found_in(sources[name], keys("pos_application_no").toDF("offer_num"))
+            return by_offer.union(found_in(sources[name], policies.toDF("x_proposal_num")))
+        key = SOURCES[name].key
+        return hot_key_join(sources[name], keys(key), key, "left_semi") if key in _BOOK_KEYS else sources[name]
+
+    return Sources(sources.spark, narrowed)
 
 
 def _policy_leads(sources: Sources) -> DataFrame:

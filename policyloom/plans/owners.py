@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from policyloom import rules
 from policyloom.functions.dates import display_date, parse_ymd
 from policyloom.functions.text import clean_email, clean_phone, clean_tax_id, full_name
-from policyloom.operators.joins import attach, found_in, lookup, lookup_all, union_all
+from policyloom.operators.joins import attach, found_in, hot_key_join, lookup, lookup_all, union_all
 from policyloom.operators.ranking import latest_values
 from policyloom.plans.applications import reported_numbers, with_proposer_incomes
 from policyloom.plans.headers import headers, per_policy
@@ -29,11 +29,12 @@ def profile_tables(sources: Sources) -> list[DataFrame]:
     """By `cownnum`: the `PROFILE_COLUMNS`, cleaned once per client rather than once per policy."""
     owner = F.expr(_AS_OWNER)
     born_on = display_date(parse_ymd("cltdob")).alias("cltdob")
-    return [
+    tables = (
         sources["client"].select(owner, "marryd", "cltsex", born_on, F.col("occpcode").alias("occupation_code")),
         sources["contact"].select(owner, clean_phone("rmblphone").alias("rmblphone_clean")),
         sources["tax_id"].select(owner, clean_tax_id("zpanno").alias("zpanno_clean")),
-    ]
+    )
+    return [table.distinct() for table in tables]
 
 
 def owner_profile(sources: Sources) -> DataFrame:
@@ -58,7 +59,7 @@ def income_columns() -> list[Column]:
 def owner_income(sources: Sources) -> DataFrame:
     """Every policy with the income its owner declared and the income on its application."""
     proposed = lookup(reported_numbers(sources), with_proposer_incomes(sources), "application_no")
-    rows = lookup(headers(sources, "cownnum"), declared_incomes(sources), "cownnum")
+    rows = hot_key_join(headers(sources, "cownnum"), declared_incomes(sources), "cownnum")
     return per_policy(attach(rows, "chdrnum", proposed.drop("application_no")), *income_columns())
 
 
@@ -98,4 +99,4 @@ def client_cleansing(sources: Sources) -> DataFrame:
         "clntnum", clean_phone("rmblphone").alias("rmblphone_clean"), clean_email("rinternet").alias("rinternet_clean")
     )
     tax_ids = sources["tax_id"].select("clntnum", clean_tax_id("zpanno").alias("zpanno_clean"))
-    return attach(client_numbers(sources), "clntnum", names, contacts, tax_ids)
+    return attach(client_numbers(sources), "clntnum", names.distinct(), contacts.distinct(), tax_ids.distinct())

@@ -25,7 +25,8 @@ def issue_tables(sources: Sources) -> list[DataFrame]:
     transactions = sources.matching(
         "group_txn", tranno=rules.GROUP_ISSUE_TRANSACTION_NO, batctrcde=rules.GROUP_ISSUE_TRANSACTION_CODE
     )
-    return [proposals, transactions.select("chdrnum", parse_short_ymd("transaction_date").alias("transacted_on"))]
+    transactions = transactions.select("chdrnum", parse_short_ymd("transaction_date").alias("transacted_on"))
+    return [proposals.distinct(), transactions.distinct()]
 
 
 def issue_columns() -> list[Column]:
@@ -38,7 +39,7 @@ def issue_columns() -> list[Column]:
 def member_payments(sources: Sources) -> DataFrame:
     """By `chdrnum`: the dates to which a group's members are paid. A huge scheme shrinks to its distinct dates."""
     members = sources.matching("group_member", dpntno=rules.PRINCIPAL_MEMBER).where(is_group_policy())
-    return members.selectExpr("chdrnum", "ptdate AS member_ptdate")
+    return members.selectExpr("chdrnum", "ptdate AS member_ptdate").distinct()
 
 
 def paid_to_column() -> Column:
@@ -54,7 +55,7 @@ def policy_dates(sources: Sources) -> DataFrame:
 
 def group_billing(sources: Sources) -> DataFrame:
     """By `chdrnum` and `tranno`: the billing frequency and payment channel on the group header."""
-    return sources["group_header"].withColumnsRenamed({"billfreq": "group_billfreq", "billchnl": "group_billchnl"})
+    return sources["group_header"].toDF("chdrnum", "tranno", "group_billfreq", "group_billchnl").distinct()
 
 
 def product_billing_columns() -> list[Column]:
@@ -82,8 +83,8 @@ def product_billing(sources: Sources) -> DataFrame:
 
 def term_tables(sources: Sources) -> list[DataFrame]:
     """By `chdrnum`: the terms of an individual policy's base covers, and those of a group policy."""
-    covers = base_covers(sources, "prem_cess_term", "risk_cess_term")
-    return [*(cover.where(~is_group_policy()) for cover in covers), sources["group_term"].where(is_group_policy())]
+    covers = (cover.where(~is_group_policy()) for cover in base_covers(sources, "prem_cess_term", "risk_cess_term"))
+    return [*covers, sources["group_term"].where(is_group_policy()).distinct()]
 
 
 def term_columns() -> list[Column]:

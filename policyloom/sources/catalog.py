@@ -81,7 +81,13 @@ class Sources:
 
 
 def _typed(rows: DataFrame, name: str) -> DataFrame:
-    """Cast to the declared types, so that no later comparison mixes text with numbers."""
+    """Cast to the declared types, so that no later comparison mixes text with numbers.
+
+    A YYMMDD date that is kept as a number has lost the leading zeros of the years before 2010, and gets them back.
+    """
+    if name == "group_txn" and rows.select("transaction_date").dtypes[0][1] != "string":
+        digits = "if(transaction_date = 0, '0', printf('%06d', bigint(transaction_date)))"
+        rows = rows.withColumn("transaction_date", F.expr(f"nvl2(transaction_date, {digits}, NULL)"))
     return rows.selectExpr(*(f"CAST({c} AS {column_type(c)}) AS {c}" for c in SOURCES[name].columns))
 
 

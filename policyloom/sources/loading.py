@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.functions.columns import as_text
+from policyloom.functions.columns import fingerprint, null_count
 from policyloom.operators.joins import union_all
 from policyloom.sources.catalog import Sources
 from policyloom.sources.extracts import check_extracts, read_extract
@@ -35,15 +35,13 @@ def load_sources(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """For each table that has rows: how many, how many different ones, and how many null cells."""
     rows = union_all(
-        table.select(F.lit(name), as_text(*table.columns)).toDF("source_name", "cells") for name, table in tables.items()
+        table.select(
+            F.lit(name), F.col(SOURCES[name].key).cast("string"), fingerprint(*table.columns), null_count(*table.columns)
+        ).toDF("source_name", "key", "fingerprint", "nulls")
+        for name, table in tables.items()
     )
-    return (
-        rows.groupBy("source_name", "cells")
-        .count()
-        .groupBy("source_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.expr("sum(count * (size(cells) - size(array_compact(cells)))) AS null_values"),
-        )
+    return rows.groupBy("source_name").agg(
+        F.count("*").alias("row_count"),
+        F.expr("count(DISTINCT nvl(key, ''), fingerprint) AS distinct_rows"),
+        F.sum("nulls").alias("null_values"),
     )

@@ -12,6 +12,7 @@ layout suits object stores and running readers are not disturbed. A table has on
 import dataclasses
 import json
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +99,7 @@ class Table:
     def replace_partition(self, value: str, rows: DataFrame, *, check: Check | None = None) -> None:
         """Swap one partition for those of `rows` that belong to it. The files of the others are not touched."""
         state = self.compact()
-        kept = [folder for folder in state.folders if not folder.endswith(f"/{self.partition_by}={value}")]
+        kept = [folder for folder in state.folders if not unquote(folder).endswith(f"/{self.partition_by}={value}")]
         written = self._write(state, rows.where(F.col(self.partition_by) == value), check)
         self._commit(state, rows, None, folders=kept + written)
 

@@ -1,40 +1,66 @@
-"""Joining the stream of leads to the stream of applications."""
+"""Joining the stream of leads to the stream of applications.
 
-from pyspark.sql import DataFrame, SparkSession
+No match may be lost to lateness, so a stream-to-stream join could never drop anything from its state, and it
+would pin a catch-all offer number to one task. The rows seen so far are kept in a Parquet table instead, and
+each batch is matched by a batch join, which prunes that table and can split a hot key.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from policyloom.operators.joins import where_set
-from policyloom.sources.schemas import schema_of
+from policyloom.operators.joins import found_in, hot_key_join, union_all, where_set
+from policyloom.sources.tables import Table
 from policyloom.streaming.feeds import Destination
 
-MATCH_COLUMNS = ("row_id", "pos_application_rk", "offer_num", "created", "record_created_dt")
-
 
 def start_lead_application_match(
-    leads: DataFrame, applications: DataFrame, destination: Destination, days: int = 30, salts: int = 4
+    leads: DataFrame, applications: DataFrame, destination: Destination, days: int = 30
 ) -> StreamingQuery:
-    """Store each pair of a lead and an application for its offer that was created up to `days` after it."""
-
-    def period(time: str) -> str:
-        return f"({time} - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {days} DAYS"
-
-    leads = where_set(leads, "offer_num", "created").select("row_id", "offer_num", "created").dropDuplicates()
-    leads = leads.selectExpr("*", f"{period('created')} AS period", f"pmod(hash(row_id), {salts}) AS salt")
-    applications = applications.selectExpr("pos_application_rk", "pos_application_no AS offer_num", "record_created_dt")
-    applications = (
-        where_set(applications, "offer_num", "record_created_dt")
-        .dropDuplicates()
-        .selectExpr("*", f"explode(array({period('record_created_dt')} - 1, {period('record_created_dt')})) AS period")
-        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+    """Store, once, each pair of a lead and an application for its offer that was created up to `days` later."""
+    arrivals = union_all(
+        [
+            leads.selectExpr("offer_num", "created AS time", "row_id"),
+            applications.selectExpr("pos_application_no AS offer_num", "record_created_dt AS time", "pos_application_rk"),
+        ]
     )
-    matches = (
-        leads.join(applications, ["offer_num", "period", "salt"])
-        .where(f"record_created_dt BETWEEN created AND created + INTERVAL {days} DAYS")
-        .select(*MATCH_COLUMNS)
-    )
-    return destination.writer(matches).format("parquet").start(destination.table_dir)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        seen = Table(batch.sparkSession, f"{destination.folder}/seen")
+        matches = Table(batch.sparkSession, destination.table_dir)
+        label = f"batch {batch_id}"
+        if seen.last_label() != label:
+            seen.append(batch.withColumn("batch_id", F.lit(batch_id)), label=label)
+        if matches.last_label() != label:
+            matches.append(_matches_completed_by(seen.read(), batch_id, days), label=label)
+
+    return destination.writer(where_set(arrivals, "offer_num", "time")).foreachBatch(store).start()
 
-def read_matches(spark: SparkSession, destination: Destination) -> DataFrame:
-    """The matches of all committed batches."""
-    return spark.read.schema(schema_of(MATCH_COLUMNS)).parquet(destination.table_dir)
+
+def _matches_completed_by(seen: DataFrame, batch_id: int, days: int) -> DataFrame:
+    """A pair belongs to the batch in which the later of its two rows was first delivered."""
+    batch = seen.where(F.col("batch_id") == batch_id)
+    reach = F.lit(timedelta(days=days))
+    earliest, latest = batch.agg((F.min("time") - reach).cast("string"), (F.max("time") + reach).cast("string")).first()
+    nearby = (
+        found_in(seen.where(F.col("time").between(earliest, latest)), batch.select("offer_num"))
+        .groupBy("offer_num", "time", "row_id", "pos_application_rk")
+        .agg(F.min("batch_id").alias("batch_id"))
+        .selectExpr("*", f"(time - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {days} DAYS AS period")
+    )
+    leads = where_set(nearby, "row_id").selectExpr("offer_num", "period", "row_id", "time AS created", "batch_id AS led")
+    applications = where_set(nearby, "pos_application_rk").selectExpr(
+        "offer_num",
+        "explode(array(period - 1, period)) AS period",
+        "pos_application_rk",
+        "time AS record_created_dt",
+        "batch_id AS applied",
+    )
+    return (
+        hot_key_join(leads, applications, ["offer_num", "period"], "inner")
+        .where(f"greatest(led, applied) = {batch_id}")
+        .where(f"record_created_dt BETWEEN created AND created + INTERVAL {days} DAYS")
+        .select("row_id", "pos_application_rk", "offer_num", "created", "record_created_dt")
+    )

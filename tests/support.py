@@ -73,6 +73,11 @@ def database(input_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(input_dir: str, sql: str) -> list[tuple]:
+    with database(input_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> None:
     """The result has the statement's columns, in order, and its rows, of which there must be some."""
     with database(input_dir) as connection:
