@@ -50,12 +50,10 @@ def premium_outliers(sources: Sources, deviations: int = 10) -> DataFrame:
     policies = materialise(regular.join(premiums, "chdrnum"))
     medians = materialise(lower_median(policies, peers, "premium", "median_premium"))
     distance = F.expr(f"CAST(abs(premium - median_premium) AS {BOOK_AMOUNT})")
-    policies = hot_key_join(policies, medians, peers, "inner").withColumn("distance", distance)
-    return (
-        hot_key_join(policies, lower_median(policies, peers, "distance", "median_deviation"), peers, "inner")
-        .where(f"median_deviation > 0 AND distance > {deviations} * median_deviation")
-        .drop("distance")
-    )
+    distances = hot_key_join(policies, medians, peers, "inner").withColumn("distance", distance)
+    norms = medians.join(lower_median(distances, peers, "distance", "median_deviation"), peers)
+    compared = hot_key_join(policies, norms.where("median_deviation > 0"), peers, "inner")
+    return compared.where(distance > deviations * F.col("median_deviation"))
 
 
 def cover_quantiles(sources: Sources, rank_error: float = 0.001) -> DataFrame:

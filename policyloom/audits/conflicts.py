@@ -7,7 +7,7 @@ from policyloom.functions.columns import BOOK_AMOUNT
 from policyloom.operators.joins import hot_key_join, union_all, where_set
 from policyloom.plans import attribution
 from policyloom.plans.applications import reported_numbers
-from policyloom.plans.covers import MEASURES, all_covers, totals_by_state
+from policyloom.plans.covers import MEASURES, totals_by_state
 from policyloom.sources.catalog import Sources
 
 
@@ -26,7 +26,7 @@ def cover_reconciliation(sources: Sources) -> DataFrame:
     """For policies with both in-force and pending covers, each measure whose two totals differ."""
     totals = ", ".join(f"'{measure}', inforce_{measure}, pending_{measure}" for measure in MEASURES)
     return (
-        totals_by_state(all_covers(sources))
+        totals_by_state(sources.stacked("covers"))
         .where("inforce_rows > 0 AND pending_rows > 0")
         .selectExpr("chdrnum", f"stack({len(MEASURES)}, {totals}) AS (measure_name, inforce_total, pending_total)")
         .where("inforce_total IS DISTINCT FROM pending_total")

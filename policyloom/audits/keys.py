@@ -7,9 +7,8 @@ from policyloom import rules
 from policyloom.functions.columns import fingerprint
 from policyloom.functions.text import code_as_number
 from policyloom.operators.joins import found_in, union_all, where_set
-from policyloom.plans.covers import all_covers
 from policyloom.sources.catalog import Sources
-from policyloom.sources.schemas import KINDS, SOURCES
+from policyloom.sources.schemas import SOURCES
 
 # The links that the report follows, from a referring column to its master column.
 LINKS = {
@@ -85,7 +84,7 @@ def numeric_code_mismatches(sources: Sources) -> DataFrame:
             ("agent.agntcoy", sources["agent"], str(rules.LIFE_COMPANY)),
             ("assignments.subty", sources["assignments"], rules.AGENT_NUMBER_SUBTYPE),
             ("group_member.dpntno", sources["group_member"], rules.PRINCIPAL_MEMBER),
-            ("covers.rider", all_covers(sources), rules.BASE_COVER),
+            ("covers.rider", sources.stacked("covers"), rules.BASE_COVER),
         )
     )
     unpadded = code_as_number("found_code").cast("string")
@@ -105,7 +104,7 @@ def dominant_keys(sources: Sources, share: float = 0.01) -> DataFrame:
         "leads.x_lg_id": sources["leads"],
         "policies.agntnum": sources["policies"],
         "policies.cownnum": sources["policies"],
-        "policy_records.chdrnum": union_all(sources[kind].select("chdrnum") for kind in KINDS["policy_records"]),
+        "policy_records.chdrnum": sources.stacked("policy_records"),
     }
     values = union_all(
         rows.selectExpr(f"'{label}' AS column_name", f"{label.split('.')[1]} AS value") for label, rows in columns.items()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.operators.counted import COPIES
-from policyloom.operators.joins import lookup, where_set
-from policyloom.plans import agency
-from policyloom.plans.attribution import policy_attribution
+from policyloom.operators.joins import found_in, lookup, where_set
+from policyloom.plans import agency, attribution
+from policyloom.plans.leads import acceptable_leads
 from policyloom.sources.catalog import Sources
 
 
@@ -40,11 +40,40 @@ def agency_code_gaps(sources: Sources) -> DataFrame:
     )
 
 
+def agency_code_disagreements(sources: Sources) -> DataFrame:
+    """The agency codes that were entered on applications but are none of those that the first chain would derive.
+
+    The chain never questions a code that was entered. This runs it as if none had been, and compares wherever
+    it finds one; `derived_code` is the lowest that it finds.
+    """
+    distributors = sources["distributor"]
+    uncoded = sources.replacing({"distributor": distributors.withColumn("fls_agency_cd", F.lit(None))})
+    derived = agency.winning_agents(uncoded).drop(COPIES)
+    entered = where_set(distributors, "fls_agency_cd").selectExpr(agency.APPLICATION, "fls_agency_cd AS entered_code")
+    lowest = derived.groupBy(agency.APPLICATION).agg(F.min("agntnum").alias("derived_code"))
+    return lookup(entered.subtract(derived), lowest, agency.APPLICATION, "inner")
+
+
+def lost_lead_credit(sources: Sources) -> DataFrame:
+    """The referrers who brought an acceptable lead for a policy that attribution leaves without any referrer.
+
+    That happens because a lead which names a policy counts only if the policy's application has a lead too.
+    """
+    credited = attribution.lead_attribution(sources, attribution.policy_scope(sources))
+    uncredited = credited.groupBy("chdrnum").agg(F.count("lg_code").alias("referrers")).where("referrers = 0")
+    named = found_in(sources["leads"].withColumnRenamed("x_proposal_num", "chdrnum"), uncredited.select("chdrnum"))
+    return (
+        acceptable_leads(named, sources)
+        .groupBy("chdrnum", "lg_code")
+        .agg(F.count_distinct("row_id").alias("lead_count"), F.min("created").alias("first_created"))
+    )
+
+
 def attribution_rule_mix(sources: Sources) -> DataFrame:
     """Per channel and waterfall rule: the policies it decided, and how many got a representative and a branch."""
     branches = sources["partner_branches"].selectExpr("lg_code AS repnum", "true AS has_branch")
     return (
-        lookup(where_set(policy_attribution(sources), "chdrnum"), branches, "repnum")
+        lookup(where_set(attribution.policy_attribution(sources), "chdrnum"), branches, "repnum")
         .groupBy("channel", "rule_no", "chdrnum")
         .agg(F.count("repnum").alias("representatives"), F.count("has_branch").alias("branches"))
         .groupBy("channel", "rule_no")

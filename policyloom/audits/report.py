@@ -1,8 +1,9 @@
-"""Why a policy is missing from the report, or is in it more than once."""
+"""What the report lacks and what it repeats."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from policyloom.functions.dates import displayed_month
 from policyloom.plans.report import exclusion_rules, is_reported, screening_rows
 from policyloom.sources.catalog import Sources
 
@@ -33,3 +34,15 @@ def report_fanout(report: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("value_count"), F.max("policy_rows").alias("policy_rows"))
         .where("value_count > 1")
     )
+
+
+def report_completeness(report: DataFrame) -> DataFrame:
+    """Per conversion month and column, the share of report rows without a value. A jump betrays a broken feed."""
+    month = displayed_month("conversion_dt").alias("conversion_month")
+    nulls = (F.expr(f"count_if({column} IS NULL) AS {column}") for column in report.columns)
+    return (
+        report.groupBy(month)
+        .agg(F.count("*").alias("row_count"), *nulls)
+        .unpivot(["conversion_month", "row_count"], report.columns, "column_name", "null_count")
+        .selectExpr("conversion_month", "column_name", "row_count", "null_count", "null_count / row_count AS null_share")
+    )

@@ -80,6 +80,11 @@ def stream(
     return Table(spark, to.table_dir).read()
 
 
+def query_functions() -> list[Callable[..., DataFrame]]:
+    """The functions of `policyloom.queries`, in their order there."""
+    return [f for f in vars(queries).values() if inspect.isfunction(f) and f.__module__ == queries.__name__]
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A refusal, such as a report that exists already, ends it with a message and status 1."""
     parser = _parser()
@@ -103,10 +108,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="policyloom", description="Policy reporting for a life insurer, on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    every_query = (f for f in vars(queries).values() if inspect.isfunction(f) and f.__module__ == queries.__name__)
-    for command in (*every_query, resume, merge, load_text, stream):
+    for command in (*query_functions(), resume, merge, load_text, stream):
         summary = command.__doc__
-        _add_options(commands.add_parser(command.__name__, help=summary.replace("%", "%%"), description=summary), command)
+        options = commands.add_parser(command.__name__, help=summary.replace("%", "%%"), description=summary)
+        _add_options(options, command)
     return parser
 
 

@@ -81,14 +81,16 @@ def income_estimates(sources: Sources, model_dir: str, cut_off: date = date(2021
 
     The model is of the logarithm of the newest declared income, so every estimate is above 0.
     """
-    newest = F.expr("max(struct(datime IS NULL, datime, zyearinc01, occpcode, zqlfctn)) AS newest")
+    # Chosen apart, so that among tied declarations the income does not decide which traits it is estimated from.
+    newest_income = F.expr("max(struct(datime IS NULL, datime, zyearinc01)).zyearinc01 AS income")
+    newest_traits = F.expr("max(struct(datime IS NULL, datime, occpcode, zqlfctn)) AS newest")
     split = f"CASE WHEN declared IS NULL THEN 'impute' WHEN date(datime) < DATE '{cut_off}' THEN 'train' ELSE 'test' END"
     traits = ("occpcode", "zqlfctn", "cltsex", "marryd")
     examples = materialise(
         sources["income"]
         .groupBy("clntnum")
-        .agg(newest)
-        .selectExpr("clntnum", "newest.*", "if(newest.zyearinc01 > 0, newest.zyearinc01, NULL) AS declared")
+        .agg(newest_income, newest_traits)
+        .selectExpr("clntnum", "newest.*", "if(income > 0, income, NULL) AS declared")
         .join(_demographics(sources), "clntnum", "left")
         .select("clntnum", "declared", F.expr(f"{split} AS split_name"), *traits, _age_band(F.lit(cut_off)))
     )

@@ -76,10 +76,14 @@ def selected_assignments(sources: Sources) -> DataFrame:
     return judged_candidates(sources).where("is_selected").drop("is_selected")
 
 
+def winning_agents(sources: Sources) -> DataFrame:
+    """Per application, the `agntnum` of the selected assignments that started last."""
+    return top_ranked(selected_assignments(sources), APPLICATION, highest("begda")).select(APPLICATION, "agntnum", COPIES)
+
+
 def agency_codes(sources: Sources) -> DataFrame:
-    """Each application's agency code: the selected agent who started last, else the code it came with."""
-    winners = top_ranked(selected_assignments(sources), APPLICATION, highest("begda"))
-    coded = join_counted(application_spine(sources), winners.select(APPLICATION, "agntnum", COPIES), APPLICATION)
+    """Each application's agency code: its winning agent, else the code it came with."""
+    coded = join_counted(application_spine(sources), winning_agents(sources), APPLICATION)
     return coded.selectExpr(APPLICATION, "coalesce(agntnum, fls_agency_cd) AS fls_agency_cd", COPIES)
 
 

@@ -62,7 +62,7 @@ def lead_attribution(sources: Sources, scope: DataFrame) -> DataFrame:
     columns = ("created", *CREDIT_COLUMNS)
     lead = F.struct(*columns)
     by_application = _application_leads(sources, columns).select("pos_application_no", lead.alias("application_lead"))
-    by_policy = _policy_leads(sources, scope, columns).select("chdrnum", lead.alias("policy_lead"))
+    by_policy = _extreme_times(_policy_leads(sources, scope, columns)).select("chdrnum", lead.alias("policy_lead"))
     rows = attach(policy_application(sources, scope).drop(COPIES), "chdrnum", by_policy)
     credited = F.expr("if(policy_lead.created <= application_lead.created, policy_lead, application_lead)")
     return (
@@ -129,6 +129,20 @@ def _policy_leads(sources: Sources, scope: DataFrame, columns: tuple[str, ...])
     return first_leads(named, sources, ("chdrnum", *columns))
 
 
+def _extreme_times(leads: DataFrame) -> DataFrame:
+    """Of leads that differ only in `created`, keep the oldest, and the newest or an undated one.
+
+    Between them these two give every outcome of a comparison with another time, so a policy that a flood of
+    leads names shrinks to its distinct referrers before it is joined.
+    """
+    extremes = F.expr("array(min(created), if(count(created) = count(*), max(created), NULL))")
+    return (
+        leads.groupBy(*leads.drop("created").columns)
+        .agg(extremes.alias("created"))
+        .withColumn("created", F.explode(F.array_distinct("created")))
+    )
+
+
 def _application_codes(sources: Sources, agency_codes: DataFrame) -> DataFrame:
     """Per application number: the distributor's referrer code and the resolved agency code."""
     rows = counted(sources["applications"].select(agency.APPLICATION, "pos_application_no"))

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from policyloom import rules
 from policyloom.functions.dates import display_date, parse_ymd
 from policyloom.functions.text import clean_email, clean_phone, clean_tax_id, full_name
-from policyloom.operators.joins import attach, found_in, hot_key_join, lookup, lookup_all, union_all
+from policyloom.operators.joins import attach, found_in, hot_key_join, lookup, lookup_all
 from policyloom.operators.ranking import latest_values
 from policyloom.plans.applications import reported_numbers, with_proposer_incomes
 from policyloom.plans.headers import headers, per_policy
 from policyloom.sources.catalog import Sources
-from policyloom.sources.schemas import KINDS
 
 PROFILE_COLUMNS = ("marryd", "cltsex", "cltdob", "occupation_code", "rmblphone_clean", "zpanno_clean")
 
@@ -22,7 +21,7 @@ _AS_OWNER = "clntnum AS cownnum"
 
 def client_numbers(sources: Sources) -> DataFrame:
     """Every `clntnum` that has a record of any kind, once."""
-    return union_all(sources[kind].select("clntnum") for kind in KINDS["client_records"]).distinct()
+    return sources.stacked("client_records").select("clntnum").distinct()
 
 
 def profile_tables(sources: Sources) -> list[DataFrame]:

@@ -12,7 +12,7 @@ from policyloom.functions.columns import POLICY_AMOUNT
 from policyloom.functions.dates import display_date, parse_short_ymd, parse_ymd
 from policyloom.operators.joins import attach, lookup
 from policyloom.operators.ranking import latest_values
-from policyloom.plans.covers import all_covers, base_covers, cover_totals
+from policyloom.plans.covers import base_covers, cover_totals
 from policyloom.plans.headers import headers, is_group_policy, per_policy
 from policyloom.sources.catalog import Sources
 
@@ -114,7 +114,7 @@ def cessation_dates(sources: Sources) -> DataFrame:
 def amount_tables(sources: Sources) -> list[DataFrame]:
     """By `chdrnum`: the totals over all covers, and the sum assured of a group policy's highest plan."""
     plans = latest_values(sources["group_plan"].where(is_group_policy()), "chdrnum", "planno", "fixsi")
-    return [cover_totals(all_covers(sources)).drop("inforce_rows", "pending_rows"), plans]
+    return [cover_totals(sources.stacked("covers")).drop("inforce_rows", "pending_rows"), plans]
 
 
 def amount_columns() -> list[Column]:

@@ -259,6 +259,11 @@ def mart_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return report.report_fanout(policy_report(Sources.from_extracts(spark, input_dir)))
 
 
+def report_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The share of missing values in each report column, month by month."""
+    return report.report_completeness(policy_report(Sources.from_extracts(spark, input_dir)))
+
+
 def application_link_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The policies for which attribution and the report settle on different applications."""
     return conflicts.application_link_conflicts(Sources.from_extracts(spark, input_dir))
@@ -284,6 +289,16 @@ def agency_code_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return outcomes.agency_code_gaps(Sources.from_extracts(spark, input_dir))
 
 
+def agency_code_disagreements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The agency codes entered on applications that contradict the selling employee's assignments."""
+    return outcomes.agency_code_disagreements(Sources.from_extracts(spark, input_dir))
+
+
+def lost_lead_credit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The referrers whose lead names a policy for which nobody gets the credit."""
+    return outcomes.lost_lead_credit(Sources.from_extracts(spark, input_dir))
+
+
 def attribution_rule_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which waterfall rule chose the representatives of each channel, and how successfully."""
     return outcomes.attribution_rule_mix(Sources.from_extracts(spark, input_dir))

@@ -8,10 +8,13 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.sources.extracts import check_extracts, normalise, read_extract
-from policyloom.sources.schemas import KIND, SOURCES, column_type, schema_of
+from policyloom.operators.joins import union_all
+from policyloom.sources.extracts import check_extract, normalise, read_extract
+from policyloom.sources.schemas import EXTRACTS, KIND, KINDS, SOURCES, column_type, schema_of
 from policyloom.sources.tables import Table
 
+Opener = Callable[[str], DataFrame]
+
 
 class Sources:
     """What every plan reads from: `sources["receipt"]` has its declared columns, with empty text as null.
@@ -19,31 +22,27 @@ class Sources:
     A source is opened on first use, so a plan needs only the tables that it really reads.
     """
 
-    def __init__(self, spark: SparkSession, open_source: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, open_source: Opener, open_extract: Opener | None = None):
         self.spark = spark
+        self._open_extract = open_extract
         self._raw = cache(open_source)
+        self._whole = cache(self.matching)
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, input_dir: str, *, checked: bool = False) -> Sources:
         """Read the raw extracts, `<input_dir>/<extract>.parquet`. `checked` first verifies each one's columns."""
 
+        @cache
         def open_extract(extract: str) -> DataFrame:
             if checked:
-                check_extracts(spark, input_dir, [extract])
+                check_extract(spark, input_dir, extract)
             return read_extract(spark, input_dir, extract)
 
-        return cls.unstacking(spark, open_extract)
-
-    @classmethod
-    def unstacking(cls, spark: SparkSession, open_extract: Callable[[str], DataFrame]) -> Sources:
-        """Split extracts that `open_extract` gives by name into their sources."""
-        open_extract = cache(open_extract)
-
         def open_source(name: str) -> DataFrame:
             rows = open_extract(SOURCES[name].extract)
             return rows.where(f"{KIND} = '{name}'") if SOURCES[name].is_stacked else rows
 
-        return cls(spark, open_source)
+        return cls(spark, open_source, open_extract)
 
     @classmethod
     def from_loaded(cls, spark: SparkSession, folder: str) -> Sources:
@@ -67,7 +66,13 @@ class Sources:
         return Sources(self.spark, lambda name: _typed(frames[name], name) if name in frames else self._raw(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.matching(name)
+        return self._whole(name)
+
+    def stacked(self, extract: str) -> DataFrame:
+        """All rows of a stacked extract with their `kind`. Read from the raw extract, that includes unknown kinds."""
+        if self._open_extract:
+            return normalise(self._open_extract(extract), EXTRACTS[extract])
+        return union_all(self[kind].withColumn(KIND, F.lit(kind)) for kind in KINDS[extract])
 
     def matching(self, name: str, **wanted: object) -> DataFrame:
         """The rows of a source whose columns have the wanted value, or one of a tuple of values.

@@ -1,10 +1,7 @@
 """The raw Parquet extracts, read as they were delivered."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from policyloom.sources.parallel import in_parallel
 from policyloom.sources.schemas import EXTRACTS, column_type, schema_of
 
 
@@ -22,19 +19,16 @@ def read_extract(spark: SparkSession, input_dir: str, extract: str) -> DataFrame
     return spark.read.schema(schema_of(EXTRACTS[extract])).parquet(extract_path(input_dir, extract))
 
 
-def check_extracts(spark: SparkSession, input_dir: str, extracts: Iterable[str] = EXTRACTS) -> None:
+def check_extract(spark: SparkSession, input_dir: str, extract: str) -> None:
     """Fail if a declared column is missing, which would silently read as null, or has another type."""
-
-    def faults_of(extract: str) -> list[str]:
-        delivered = spark.read.parquet(extract_path(input_dir, extract))
-        found = {name.lower(): data_type for name, data_type in delivered.dtypes}
-        return [
-            f"{extract}.{column} should be {column_type(column)} but is {found.get(column, 'missing')}"
-            for column in EXTRACTS[extract]
-            if found.get(column) != column_type(column)
-        ]
-
-    if faults := [fault for found in in_parallel(spark, faults_of, extracts) for fault in found]:
+    delivered = spark.read.parquet(extract_path(input_dir, extract))
+    found = {name.lower(): data_type for name, data_type in delivered.dtypes}
+    faults = [
+        f"{extract}.{column} should be {column_type(column)} but is {found.get(column, 'missing')}"
+        for column in EXTRACTS[extract]
+        if found.get(column) != column_type(column)
+    ]
+    if faults:
         raise SchemaMismatch("; ".join(faults))
 
 

@@ -13,9 +13,12 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._at(name))
+
     def names(self, child: str = "") -> list[str]:
         """The sorted names in this folder or in one of its children; none if it does not exist."""
-        if not self._file_system.exists(self._at(child)):
+        if not self.has(child):
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._at(child)))
 
@@ -35,7 +38,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+        if self.has(name) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
     def _at(self, child: str = ""):

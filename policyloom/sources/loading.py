@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from policyloom.functions.columns import fingerprint, null_count
 from policyloom.operators.joins import union_all
 from policyloom.sources.catalog import Sources
-from policyloom.sources.extracts import check_extracts, read_extract
+from policyloom.sources.extracts import check_extract, read_extract
 from policyloom.sources.parallel import in_parallel
-from policyloom.sources.schemas import KIND, KINDS, SOURCES
+from policyloom.sources.schemas import EXTRACTS, KIND, KINDS, SOURCES
 from policyloom.sources.tables import Table
 
 
@@ -18,7 +18,7 @@ def load_sources(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     Nothing is written unless all extracts have their declared columns. Rows of an unknown kind go to
     `<output_dir>/quarantine/<extract>`. Loading again supersedes the earlier tables.
     """
-    check_extracts(spark, input_dir)
+    in_parallel(spark, lambda extract: check_extract(spark, input_dir, extract), EXTRACTS)
     sources = Sources.from_extracts(spark, input_dir)
     tables = {name: sources[name] for name in SOURCES}
     for extract, kinds in KINDS.items():

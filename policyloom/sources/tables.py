@@ -11,6 +11,7 @@ layout suits object stores and running readers are not disturbed. A table has on
 
 import dataclasses
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
@@ -24,9 +25,10 @@ from policyloom.operators.ranking import top_ranked
 from policyloom.sources.folders import Folder
 
 WRITE_ID = "write_id"
-MAX_PATCHES = 16
 
-_COMMITS = "_commits"
+# A table that has grown to this many separate writes is rewritten as one.
+MAX_WRITES = 32
+
 _REMOVED = "is_removed"
 
 Check = Callable[[DataFrame], None]
@@ -47,6 +49,9 @@ class _Commit:
     patches: Sequence[str] = ()
     keys: Sequence[str] = ()
 
+    def writes(self) -> set[str]:
+        return {folder.split("/")[0] for folder in (*self.folders, *self.patches)}
+
 
 class Table:
     """A result table at `path`, optionally with one folder per value of `partition_by`."""
@@ -93,12 +98,12 @@ class Table:
 
     def append(self, rows: DataFrame, *, label: str | None = None) -> None:
         """Add rows, creating the table if need be."""
-        state = self.compact()
+        state = self._compacted_if(lambda state: state.patches or len(state.writes()) >= MAX_WRITES)
         self._commit(state, rows, label, folders=[*state.folders, *self._write(state, rows)])
 
     def replace_partition(self, value: str, rows: DataFrame, *, check: Check | None = None) -> None:
         """Swap one partition for those of `rows` that belong to it. The files of the others are not touched."""
-        state = self.compact()
+        state = self._compacted_if(lambda state: state.patches)
         kept = [folder for folder in state.folders if not unquote(folder).endswith(f"/{self.partition_by}={value}")]
         written = self._write(state, rows.where(F.col(self.partition_by) == value), check)
         self._commit(state, rows, None, folders=kept + written)
@@ -106,34 +111,32 @@ class Table:
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], *, removed: DataFrame | None = None, label: str | None = None
     ) -> None:
-        """Replace all stored rows of the keys in `rows`, and delete those of the keys in `removed`.
-
-        Only the change is written. After `MAX_PATCHES` changes they are folded into the table.
-        """
-        state = self._current()
+        """Replace the stored rows of the keys in `rows` and delete those of the keys in `removed`, by a patch."""
+        state = self._compacted_if(lambda state: len(state.writes()) >= MAX_WRITES)
         if not state.number:
-            self._commit(state, rows, label, folders=self._write(state, rows))
+            self.append(rows, label=label)
             return
         patch = rows
         if removed is not None:
             patch = rows.unionByName(removed.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        state = self._commit(state, rows, label, patches=[*state.patches, *self._write(state, patch)], keys=keys)
-        if len(state.patches) >= MAX_PATCHES:
-            self.compact()
+        self._commit(state, rows, label, patches=[*state.patches, *self._write(state, patch)], keys=keys)
 
-    def compact(self) -> _Commit:
-        """Fold earlier upserts into the table, so that reading it is a plain scan again."""
-        state = self._current()
-        if not state.patches:
-            return state
-        rows = self.read()
-        return self._commit(state, rows, state.label, folders=self._write(state, rows), patches=())
+    def compact(self) -> DataFrame:
+        """Fold any patches into the table, so that reading it is a plain scan again, and return it."""
+        self._compacted_if(lambda state: state.patches)
+        return self.read()
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which housekeeping may remove while nothing reads or writes."""
+        written = {name for name in self._folder.names() if name.startswith(WRITE_ID)}
+        return [f"{self.path}/{name}" for name in sorted(written - self._current().writes())]
+
+    def _compacted_if(self, is_due: Callable[[_Commit], object]) -> _Commit:
         state = self._current()
-        used = {folder.split("/")[0] for folder in (*state.folders, *state.patches)}
-        return [f"{self.path}/{name}" for name in self._folder.names() if name.startswith(WRITE_ID) and name not in used]
+        if not is_due(state):
+            return state
+        rows = self.read()
+        return self._commit(state, rows, state.label, folders=self._write(state, rows), patches=())
 
     def _write(self, state: _Commit, rows: DataFrame, check: Check | None = None) -> list[str]:
         target = f"{WRITE_ID}={state.number + 1:08d}-{uuid4().hex[:8]}"
@@ -150,10 +153,23 @@ class Table:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
     def _commit(self, state: _Commit, rows: DataFrame, label: str | None, **changes: Sequence[str]) -> _Commit:
-        state = dataclasses.replace(state, number=state.number + 1, label=label, schema=rows.schema.jsonValue(), **changes)
-        self._folder.create_text(f"{_COMMITS}/{state.number:08d}.json", json.dumps(dataclasses.asdict(state)))
+        schema = rows.schema.jsonValue()
+        state = dataclasses.replace(state, number=state.number + 1, label=label, schema=schema, **changes)
+        self._folder.create_text(_commit_file(state.number), json.dumps(dataclasses.asdict(state)))
         return state
 
     def _current(self) -> _Commit:
-        names = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        return _Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{names[-1]}"))) if names else _Commit()
+        """Commits are numbered without gaps, so the last is found without listing a stream's whole history."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_commit_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        return _Commit(**json.loads(self._folder.read_text(_commit_file(last)))) if last else _Commit()
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:08d}.json"

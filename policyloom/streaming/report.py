@@ -10,7 +10,6 @@ from policyloom.plans.owners import client_numbers
 from policyloom.plans.report import ReportTables, report_rows
 from policyloom.sources.catalog import Sources
 from policyloom.sources.parallel import in_parallel
-from policyloom.sources.schemas import sources_keyed_by
 from policyloom.sources.tables import Table
 from policyloom.streaming.feeds import Destination
 
@@ -41,8 +40,9 @@ def start_policy_report(policies: DataFrame, sources: Sources, destination: Dest
 def _prepared_tables(sources: Sources, folder: str) -> ReportTables:
     """The report's side tables folded into one per key, for every key that any source knows."""
     tables = ReportTables.of(sources)
-    mentions = [sources[name].select("chdrnum") for name in sources_keyed_by("chdrnum")]
-    numbers = union_all([*mentions, sources["applications"].selectExpr("policy_no AS chdrnum")])
+    applications = sources["applications"].withColumnRenamed("policy_no", "chdrnum")
+    mentions = (sources["policies"], sources.stacked("policy_records"), sources.stacked("covers"), applications)
+    numbers = union_all(rows.select("chdrnum") for rows in mentions)
     folded = {
         "by_policy": attach(where_set(numbers, "chdrnum").distinct(), "chdrnum", *tables.by_policy),
         "by_owner": attach(client_numbers(sources).toDF("cownnum"), "cownnum", *tables.by_owner),

@@ -5,7 +5,7 @@ Every name, number and address is made up for the tests, and the malformed value
 
 from random import Random
 
-from policyloom.sources.schemas import SOURCES, column_type
+from policyloom.sources.schemas import EXTRACTS, KIND, KINDS, SOURCES, column_type
 
 _POLICIES = [f"{prefix}{number:02d}" for number, prefix in enumerate("1123231789" * 9)]
 _NUMBERS = [f"A{number}" for number in range(70)] + ["100"]
@@ -108,4 +108,11 @@ def messy_sources(seed: int) -> dict[str, list[dict]]:
         count = _ROWS.get(name) or _ROWS_BY_EXTRACT.get(source.extract, 70)
         rows = [{column: value(name, column) for column in source.columns} for _ in range(count)]
         sources[name] = rows + random.sample(rows, count // 12)
+    for extract in KINDS:
+        sources[extract] = [{EXTRACTS[extract][0]: "100", KIND: "unheard of"}]
+
+    # Too rare to come up by chance: an attributed policy whose only link is hidden by a receipt without a number.
+    sources["policies"].append({"chdrnum": "199", "cnttype": "E1"})
+    sources["proposal"].append({"chdrnum": "199", "chdrcoy": 2})
+    sources["receipt"] += [{"chdrnum": "199"}, {"chdrnum": "199", "ttmprcno": "A1", "datime": _TIMES[0]}]
     return sources

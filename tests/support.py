@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from policyloom.sources.schemas import EXTRACTS, KIND, SOURCES, column_type
+from policyloom.sources.schemas import EXTRACTS, KIND, KINDS, SOURCES, column_type
 
 _ARROW_TYPES = {
     "string": (pa.string(), str),
@@ -46,14 +46,11 @@ def write_extract(path: Path, extract: str, rows: Sequence[Mapping]) -> None:
 
 
 def write_sources(folder: Path, sources: Mapping[str, Sequence[Mapping]]) -> str:
-    """Write all twelve extracts from rows given by source name. Sources that are left out are empty."""
+    """Write all twelve extracts from rows given by source or by extract. Sources that are left out are empty."""
+    assert set(sources) <= {*SOURCES, *EXTRACTS}
     for extract in EXTRACTS:
-        rows = [
-            {**row, KIND: name} if SOURCES[name].is_stacked else row
-            for name, source_rows in sources.items()
-            if SOURCES[name].extract == extract
-            for row in source_rows
-        ]
+        stacked = [{**row, KIND: kind} for kind in KINDS.get(extract, ()) for row in sources.get(kind, ())]
+        rows = [*stacked, *sources.get(extract, ())]
         write_extract(folder / f"{extract}.parquet", extract, rows)
     return str(folder)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from policyloom.audits.outcomes import agency_code_gaps
+from policyloom.audits.outcomes import agency_code_disagreements, agency_code_gaps
 from policyloom.operators.counted import expand
 from policyloom.plans import agency
 from tests.support import bag, table
@@ -75,6 +75,17 @@ def test_own_codes_stay_padded_employees_miss_and_keyless_rows_collapse(sources_
     assert bag(expand(agency.agency_codes(sources))) == bag([(1, "Z"), (2, None), (3, X), (4, None), (None, None)])
 
 
+def test_an_entered_code_disagrees_only_if_another_one_is_derived(sources_of):
+    distributors = [(1, "7", X), (2, "7", Y), (3, "7", "Z"), (3, "7", "Z"), (4, "8", "Z"), (5, "7", None)]
+    sources = sources_of(
+        applications=applications([1, 2, 3, 4, 5]),
+        distributor=table("pos_application_rk fls_cd fls_agency_cd", *distributors),
+        assignments=table("usrid begda endda", ("11", *OPEN_FROM_2021), ("12", *OPEN_FROM_2021), pernr=7, subty="0050"),
+        agent=AGENTS,
+    )
+    assert agency_code_disagreements(sources).collect() == [(3, "Z", X)]
+
+
 def test_floods_of_copies_are_multiplied_as_numbers(sources_of):
     copies = 2000
     sources = sources_of(

@@ -14,7 +14,7 @@ from policyloom.models.scorecard import Scorecard
 from policyloom.models.segments import assign_segments, fit_segments
 from policyloom.sources.tables import Table
 from policyloom.statements import statement
-from tests.support import bag, data_dir, fetch
+from tests.support import bag, data_dir, fetch, table
 
 # The columns that each model query gives beside its learned one.
 LABELS = {

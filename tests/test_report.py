@@ -126,7 +126,7 @@ def test_every_policy_is_either_reported_or_explained(sources, report):
 def test_copies_in_every_source_do_not_multiply(sources_of):
     codes = {"chdrcoy": 2, "agntcoy": "2", "subty": "0050", "rider": "00", "party_role_rk": 27578, "agntnum": "00000001"}
     times = "begda endda datime created proposal_dt proposal_received_dt record_created_dt record_updated_dt"
-    values = codes | dict.fromkeys(times.split(), "2020-01-01") | {"fls_agency_cd": None}
+    values = codes | dict.fromkeys(times.split(), "2020-01-01") | {"fls_agency_cd": None, "hoissdte": "20200101"}
     flooded = {name: [{c: values.get(c, 1) for c in source.columns}] * 500 for name, source in SOURCES.items()}
     (row,) = policy_report(sources_of(**flooded)).collect()
     assert tuple(row.asDict()) == REPORT_COLUMNS

@@ -57,7 +57,7 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path, rows, partition_by):
 
 
 def test_upserts_replace_and_delete_whole_keys_and_are_folded_in_time(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 3)
+    monkeypatch.setattr(tables, "MAX_WRITES", 3)
     table = Table(spark, str(tmp_path))
     table.upsert(rows("('a', 1), ('a', 2), ('b', 3), ('c', 4), (NULL, 5)"), ["key"])
     table.upsert(rows("('a', 6), (NULL, 7), (NULL, 8)"), ["key"], removed=rows("('b', 0)").select("key"))
@@ -65,10 +65,20 @@ def test_upserts_replace_and_delete_whole_keys_and_are_folded_in_time(spark, tmp
     assert bag(table.read()) == bag([("c", 4), ("d", 9), (None, 7), (None, 8)])
     table.upsert(rows("('b', 10)"), ["key"], label="last")
     assert bag(table.read()) == bag([("b", 10), ("c", 4), ("d", 9), (None, 7), (None, 8)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
     assert table.last_label() == "last"
 
 
+def test_many_appends_are_folded_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITES", 4)
+    table = Table(spark, str(tmp_path))
+    for number in range(10):
+        table.append(spark.range(number, number + 1, numPartitions=1), label=f"batch {number}")
+        assert table.last_label() == f"batch {number}"
+    assert bag(table.read()) == bag(spark.range(10))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_go_with_their_workspace(spark):
     kept = materialise(spark.range(3))
     with Workspace(spark) as workspace:
