@@ -2,5 +2,6 @@
 
 from policyloom.session import build_session
 from policyloom.sources.catalog import Sources
+from policyloom.sources.tables import Table
 
-__all__ = ["Sources", "build_session"]
+__all__ = ["Sources", "Table", "build_session"]

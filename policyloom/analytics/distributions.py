@@ -18,11 +18,13 @@ def issue_turnaround(sources: Sources) -> DataFrame:
     """Per product and year, the exact distribution of the days from receiving an application to issue."""
     received = sources["applications"].groupBy(F.col("policy_no").alias("chdrnum"))
     received = received.agg(F.min("proposal_received_dt").cast("date").alias("received_on"))
-    timed = issue_dates(sources).join(received, "chdrnum").where("issue_date >= received_on")
     counts = (
         distinct_policies(sources, "cnttype")
-        .join(timed, "chdrnum")
-        .groupBy("cnttype", F.year("issue_date").alias("issue_year"), F.datediff("issue_date", "received_on").alias("days"))
+        .join(issue_dates(sources), "chdrnum")
+        .join(received, "chdrnum")
+        .withColumn("days", F.datediff("issue_date", "received_on"))
+        .where("days >= 0")
+        .groupBy("cnttype", F.year("issue_date").alias("issue_year"), "days")
         .count()
     )
     return (

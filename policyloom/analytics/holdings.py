@@ -78,8 +78,8 @@ def product_cross_holding(sources: Sources) -> DataFrame:
     )
     # Null stands for "any product".
     owners = (
-        baskets.selectExpr("count", "products", "explode(array_append(products, NULL)) AS product_a")
-        .selectExpr("count", "product_a", "explode(array_append(filter(products, p -> p > product_a), NULL)) AS product_b")
+        baskets.selectExpr("*", "explode(array_append(products, NULL)) AS product_a")
+        .selectExpr("*", "explode(array_append(filter(products, other -> other > product_a), NULL)) AS product_b")
         .groupBy("product_a", "product_b")
         .agg(F.sum("count").alias("owners"))
     )

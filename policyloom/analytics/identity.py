@@ -60,6 +60,7 @@ def similar_clients(sources: Sources) -> DataFrame:
         matches = hot_key_join(matches, bearers, ["born_on", f"text_{side}"], "inner")
     return (
         matches.where("client_a <> client_b AND (edit_distance = 1 OR client_a < client_b)")
-        .groupBy(F.least("client_a", "client_b").alias("clntnum_a"), F.greatest("client_a", "client_b").alias("clntnum_b"))
+        .withColumns({"clntnum_a": F.least("client_a", "client_b"), "clntnum_b": F.greatest("client_a", "client_b")})
+        .groupBy("clntnum_a", "clntnum_b")
         .agg(F.min("edit_distance").alias("edit_distance"))
     )

@@ -17,12 +17,13 @@ def policy_cases(sources: Sources) -> DataFrame:
 
     A case of several policies is a proposal that was rewritten or whose payment was transferred.
     """
-    policies = headers(sources)
+    policies = where_set(headers(sources), "chdrnum")
     ties = materialise(found_in(where_set(number_ties(sources), "application_no").distinct(), policies))
     cases = connected_components(star_edges(ties, "application_no", "chdrnum")).toDF("chdrnum", "component")
     # Each application number is counted with the lowest of its policies, and so once for their case.
     counted_with = ties.groupBy("application_no").agg(F.min("chdrnum").alias("chdrnum"))
-    own = union_all([policies, counted_with]).groupBy("chdrnum").agg(F.count("application_no").alias("own_numbers"))
+    mentions = where_set(union_all([policies, counted_with]), "chdrnum")
+    own = mentions.groupBy("chdrnum").agg(F.count("application_no").alias("own_numbers"))
     members = own.join(cases, "chdrnum", "left")
     totals = members.groupBy("component").agg(
         F.min("chdrnum").alias("lowest"), F.count("*").alias("policies"), F.sum("own_numbers").alias("numbers")

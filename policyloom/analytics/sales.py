@@ -1,42 +1,49 @@
 """How leads are entered, follow one another and turn into policies."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyloom import rules
 from policyloom.analytics.facts import issue_dates
-from policyloom.operators.joins import found_in, hot_key_join, lookup, union_all, where_set
+from policyloom.functions.dates import time_slot
+from policyloom.operators.joins import found_in, hot_key_join, union_all, where_set
 from policyloom.operators.sequences import in_blocks, in_sequence
 from policyloom.sources.catalog import Sources
 
+OFFERED, APPLIED, ISSUED = 1, 2, 3
+
 
 def campaign_funnel(sources: Sources) -> DataFrame:
-    """Per campaign: how many leads it had, and how many got as far as an offer, an application and a policy."""
+    """Per campaign: how many leads it had, and how many got as far as an offer, an application and a policy.
+
+    Leads meet one row per application number, and policies one row per campaign and offer, so a catch-all
+    offer number never pairs its leads with its policies.
+    """
     leads = sources["leads"].select("src_id", "row_id", "offer_num")
-    applications = sources["applications"].selectExpr("pos_application_no AS offer_num", "policy_no AS chdrnum")
-    issued = found_in(where_set(applications, "offer_num"), issue_dates(sources).select("chdrnum")).distinct()
-    progress = union_all([applications.selectExpr("offer_num", "2 AS step"), issued.selectExpr("offer_num", "3 AS step")])
-    offered = hot_key_join(where_set(leads, "offer_num"), progress.groupBy("offer_num").max("step"), "offer_num")
-    furthest = (
-        union_all([offered.selectExpr("src_id", "row_id", "coalesce(`max(step)`, 1) AS step"), leads.where("offer_num IS NULL")])
-        .groupBy("src_id", "row_id")
-        .agg(F.max("step").alias("step"))
-    )
-    offers = where_set(leads, "offer_num").select("src_id", "offer_num").distinct()
-    policies = hot_key_join(offers, issued, "offer_num", "inner").select("src_id", "chdrnum").distinct()
+    offered = where_set(leads, "offer_num")
+    applied = sources["applications"].selectExpr("pos_application_no AS offer_num", "policy_no AS chdrnum")
+    issued = found_in(where_set(applied, "offer_num"), issue_dates(sources).select("chdrnum")).distinct()
+
+    furthest = F.max("step").alias("step")
+    steps = union_all([applied.withColumn("step", F.lit(APPLIED)), issued.withColumn("step", F.lit(ISSUED))])
+    followed = hot_key_join(offered, steps.groupBy("offer_num").agg(furthest), "offer_num").fillna(OFFERED, ["step"])
+    lead_steps = union_all([followed, leads.where("offer_num IS NULL")]).groupBy("src_id", "row_id").agg(furthest)
+    policies = hot_key_join(offered.drop("row_id").distinct(), issued, "offer_num", "inner").select("src_id", "chdrnum")
     counts = (
-        union_all([furthest, policies])
+        union_all([lead_steps, policies.distinct()])
         .groupBy("src_id")
         .agg(
             F.count("row_id").alias("lead_count"),
-            F.expr("count_if(step >= 1) AS offered_count"),
-            F.expr("count_if(step >= 2) AS applied_count"),
-            F.expr("count_if(step >= 3) AS issued_count"),
+            F.count_if(F.col("step") >= OFFERED).alias("offered_count"),
+            F.count_if(F.col("step") >= APPLIED).alias("applied_count"),
+            F.count_if(F.col("step") >= ISSUED).alias("issued_count"),
             F.count("chdrnum").alias("policy_count"),
         )
     )
     campaigns = sources["campaign"].groupBy(F.col("row_id").alias("src_id")).agg(F.min("src_num").alias("campaign_num"))
-    return lookup(counts, campaigns, "src_id").selectExpr("src_id", "campaign_num", "* EXCEPT (src_id, campaign_num)")
+    return counts.join(campaigns, "src_id", "left").select("src_id", "campaign_num", *counts.columns[1:])
 
 
 def lead_touch_sequence(sources: Sources) -> DataFrame:
@@ -45,8 +52,8 @@ def lead_touch_sequence(sources: Sources) -> DataFrame:
     A catch-all offer number can hold a large share of all leads, so long offers are numbered in blocks.
     """
     order = ["created", "row_id"]
-    leads = where_set(sources["leads"], "offer_num", "created", "row_id")
-    touches = leads.groupBy("offer_num", "row_id").agg(F.min("created").alias("created"), F.min("x_lg_id").alias("x_lg_id"))
+    leads = where_set(sources["leads"], "offer_num", *order)
+    touches = leads.groupBy("offer_num", "row_id").agg(*(F.min(c).alias(c) for c in ("created", "x_lg_id")))
     return in_sequence(in_blocks(touches, "offer_num", order, like=leads), "offer_num", order, ["x_lg_id"]).selectExpr(
         "offer_num",
         "row_id",
@@ -54,39 +61,34 @@ def lead_touch_sequence(sources: Sources) -> DataFrame:
         "x_lg_id",
         "position AS touch_no",
         "length AS touch_count",
-        "timestampdiff(SECOND, previous.created, created) AS gap_seconds",
+        "(created - previous.created) DIV INTERVAL 1 SECOND AS gap_seconds",
         "nvl2(previous, x_lg_id IS DISTINCT FROM previous.x_lg_id, NULL) AS referrer_changed",
     )
 
 
-def lead_entry_sessions(sources: Sources, pause_minutes: int = 30) -> DataFrame:
-    """Each referrer's working sessions, which a pause of more than `pause_minutes` ends, with their invalid leads.
+def lead_entry_sessions(sources: Sources, max_pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each referrer's working sessions, which a pause longer than `max_pause` ends, with their invalid leads.
 
     Time is cut into slots as long as that pause, so the leads of a slot always share a session. Sessions are
     found among a referrer's slots, which the calendar bounds however busy a central desk may be.
     """
-    leads = where_set(sources["leads"], "x_lg_id", "created").select(
-        "x_lg_id",
-        "row_id",
-        "created",
-        (F.col("status_cd") == rules.INVALID_LEAD_STATUS).alias("is_invalid"),
-        F.expr(f"(created - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {pause_minutes} MINUTES AS slot"),
-    )
+    leads = where_set(sources["leads"], "x_lg_id", "created").withColumn("slot", time_slot("created", max_pause))
+    span = (F.min("created").alias("first_entry"), F.max("created").alias("last_entry"))
     in_time = Window.partitionBy("x_lg_id").orderBy("slot")
     sessions = (
         leads.groupBy("x_lg_id", "slot")
-        .agg(F.min("created").alias("first_lead"), F.max("created").alias("last_lead"))
-        .withColumn("pause", F.col("first_lead") - F.lag("last_lead").over(in_time))
-        .select("x_lg_id", "slot", F.expr(f"count_if(pause > INTERVAL {pause_minutes} MINUTES)").over(in_time).alias("session"))
+        .agg(*span)
+        .withColumn("after_pause", F.col("first_entry") - F.lag("last_entry").over(in_time) > max_pause)
+        .select("x_lg_id", "slot", F.count_if("after_pause").over(in_time).alias("session"))
     )
     return (
         hot_key_join(leads, sessions, ["x_lg_id", "slot"], "inner")
         .groupBy("x_lg_id", "session", "row_id")
-        .agg(F.min("created").alias("first_seen"), F.max("created").alias("last_seen"), F.max("is_invalid").alias("is_invalid"))
+        .agg(*span, F.max(F.col("status_cd") == rules.INVALID_LEAD_STATUS).alias("is_invalid"))
         .groupBy("x_lg_id", "session")
         .agg(
-            F.min("first_seen").alias("session_start"),
-            F.max("last_seen").alias("session_end"),
+            F.min("first_entry").alias("session_start"),
+            F.max("last_entry").alias("session_end"),
             F.count("*").alias("lead_count"),
             F.count_if("is_invalid").alias("invalid_count"),
         )

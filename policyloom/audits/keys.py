@@ -57,11 +57,11 @@ def orphan_references(sources: Sources) -> DataFrame:
             f"'{link}' AS link_name", f"string({name}) AS missing_value", f"{is_master} AS is_master"
         )
 
-    both_ends = union_all(
-        values(link, column, is_master) for link, ends in LINKS.items() for column, is_master in zip(ends, (False, True))
-    )
+    referring = [values(link, column, is_master=False) for link, (column, _) in LINKS.items()]
+    masters = [values(link, column, is_master=True) for link, (_, column) in LINKS.items()]
     return (
-        both_ends.groupBy("link_name", "missing_value")
+        union_all(referring + masters)
+        .groupBy("link_name", "missing_value")
         .agg(F.count("*").alias("row_count"), F.max("is_master").alias("is_found"))
         .where("NOT is_found")
         .drop("is_found")
@@ -107,7 +107,8 @@ def dominant_keys(sources: Sources, share: float = 0.01) -> DataFrame:
         "policy_records.chdrnum": sources.stacked("policy_records"),
     }
     values = union_all(
-        rows.selectExpr(f"'{label}' AS column_name", f"{label.split('.')[1]} AS value") for label, rows in columns.items()
+        rows.selectExpr(f"'{label}' AS column_name", f"{label.split('.')[1]} AS value")
+        for label, rows in columns.items()
     )
     reported_share = 0.75 * share
     most = int(1 / reported_share) + 1

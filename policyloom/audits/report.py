@@ -25,10 +25,11 @@ def report_exclusions(sources: Sources) -> DataFrame:
 def report_fanout(report: DataFrame) -> DataFrame:
     """For each policy with several report rows, the columns in which they differ. Null counts as a value."""
     columns = [column for column in report.columns if column != "policy_no"]
-    repeated = report.withColumn("policy_rows", F.count("*").over(Window.partitionBy("policy_no"))).where("policy_rows > 1")
     cells = ", ".join(f"'{column}', string({column})" for column in columns)
     return (
-        repeated.selectExpr("policy_no", "policy_rows", f"explode(map({cells})) AS (column_name, value)")
+        report.withColumn("policy_rows", F.count("*").over(Window.partitionBy("policy_no")))
+        .where("policy_rows > 1")
+        .selectExpr("policy_no", "policy_rows", f"explode(map({cells})) AS (column_name, value)")
         .distinct()
         .groupBy("policy_no", "column_name")
         .agg(F.count("*").alias("value_count"), F.max("policy_rows").alias("policy_rows"))
@@ -44,5 +45,6 @@ def report_completeness(report: DataFrame) -> DataFrame:
         report.groupBy(month)
         .agg(F.count("*").alias("row_count"), *nulls)
         .unpivot(["conversion_month", "row_count"], report.columns, "column_name", "null_count")
-        .selectExpr("conversion_month", "column_name", "row_count", "null_count", "null_count / row_count AS null_share")
+        .select("conversion_month", "column_name", "row_count", "null_count")
+        .withColumn("null_share", F.expr("null_count / row_count"))
     )

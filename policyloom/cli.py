@@ -71,7 +71,9 @@ def stream(
         "latest_application": lambda: winners.start_latest_application(feed("applications"), to),
         "first_lead": lambda: winners.start_first_lead(feed("leads"), at_rest, to),
         "daily_leads": lambda: totals.start_daily_leads(feed("leads"), to),
-        "lead_application_match": lambda: matching.start_lead_application_match(feed("leads"), feed("applications"), to),
+        "lead_application_match": lambda: matching.start_lead_application_match(
+            feed("leads"), feed("applications"), to
+        ),
         "cover_totals": lambda: totals.start_cover_totals(feed("covers"), to),
     }
     if job not in jobs:

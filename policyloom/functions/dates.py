@@ -1,6 +1,6 @@
 """Dates as the policy system keeps them (digits in text) and as the report shows them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,3 +61,8 @@ def month_start(number: ColumnOrName) -> Column:
     """The first day of the month with the given `month_number`."""
     epoch = date(1970, 1, 1)
     return F.add_months(F.lit(epoch), as_column(number) - month_number_of(epoch))
+
+
+def time_slot(time: ColumnOrName, length: timedelta) -> Column:
+    """Cut all time into slots of one length, and number the one in which a timestamp without zone lies."""
+    return F.call_function("div", as_column(time) - F.expr("TIMESTAMP_NTZ '0001-01-01'"), F.lit(length))

@@ -34,16 +34,16 @@ def merge_late_rows(report: Table, sources: Sources, late: Mapping[str, DataFram
 
 def policy_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two states of the report: one row per policy that was inserted, updated or deleted."""
-    both = union_all([before.selectExpr("*", "1 AS was", "0 AS is_now"), after.selectExpr("*", "0 AS was", "1 AS is_now")])
     return (
-        both.groupBy(*REPORT_COLUMNS)
-        .agg(F.max("was").alias("was"), F.max("is_now").alias("is_now"))
+        union_all([before.withColumn("in_before", F.lit(True)), after.withColumn("in_after", F.lit(True))])
+        .groupBy(*REPORT_COLUMNS)
+        .agg(F.expr("count(in_before) > 0 AS in_before"), F.expr("count(in_after) > 0 AS in_after"))
         .groupBy("policy_no")
         .agg(
-            F.expr("sum(was) AS rows_before"),
-            F.expr("sum(is_now) AS rows_after"),
-            F.expr("count_if(is_now > was) AS rows_added"),
-            F.expr("count_if(was > is_now) AS rows_removed"),
+            F.expr("count_if(in_before) AS rows_before"),
+            F.expr("count_if(in_after) AS rows_after"),
+            F.expr("count_if(NOT in_before) AS rows_added"),
+            F.expr("count_if(NOT in_after) AS rows_removed"),
         )
         .where("rows_added + rows_removed > 0")
         .selectExpr(

@@ -47,4 +47,5 @@ class ResumableRun:
         """The second stage, computed from the first unless it is finished."""
         if self.attribution_stage.exists():
             return self.attribution_stage.read()
-        return self.attribution_stage.publish(policy_attribution(self._sources, agency_codes=self.stored_agency_codes()))
+        rows = policy_attribution(self._sources, agency_codes=self.stored_agency_codes())
+        return self.attribution_stage.publish(rows)

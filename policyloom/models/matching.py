@@ -94,7 +94,10 @@ def client_records(sources: Sources) -> DataFrame:
         parse_ymd("cltdob").cast("string").alias("born_on"),
         F.concat(comparable_name("cltpcode"), F.lit(" "), comparable_name("cltaddr04")).alias("address"),
     )
-    by_type = (real.where(f"identifier.type = '{t}'").selectExpr("clntnum", f"identifier.value AS {t}") for t in IDENTIFIERS)
+    by_type = (
+        real.where(f"identifier.type = '{name}'").selectExpr("clntnum", f"identifier.value AS {name}")
+        for name in IDENTIFIERS
+    )
     return attach(client_numbers(sources), "clntnum", people, *by_type)
 
 
@@ -112,36 +115,17 @@ def learn_weights(records: DataFrame) -> MatchWeights:
 
     Spark reduces the records to two summaries whose size the number of fields bounds.
     """
-    groupings = [(), *((field,) for field in FIELDS), *TRAINING_BLOCKS]
-    counted = dict(
-        _keyed(records, groupings)
-        .groupBy("key")
-        .agg(F.count_distinct("clntnum").cast("double").alias("clients"))
-        .groupBy("key.number")
-        .agg(F.expr("sum(clients * (clients - 1) / 2)"))
-        .collect()
-    )
-    pairs = np.array([counted.get(number, 0.0) for number in range(len(groupings))])
-    all_pairs, field_pairs, block_pairs = pairs[0] + 2, pairs[1 : 1 + len(FIELDS)], pairs[1 + len(FIELDS) :]
-    u = np.minimum((field_pairs + 1) / all_pairs, 0.5)
-
-    record = F.struct("clntnum", *FIELDS)
-    patterns = (
-        _keyed(records, TRAINING_BLOCKS)
-        .groupBy("key")
-        .agg(F.min(record).alias("one"), F.max(record).alias("other"))
-        .where("one.clntnum <> other.clntnum")
-        .groupBy("key.number", *(F.expr(f"int((one.{field} = other.{field}) IS TRUE)") for field in FIELDS))
-        .count()
-        .collect()
-    )
-    m, matching_pairs = _estimate(np.array(sorted(patterns), dtype=int).reshape(-1, len(FIELDS) + 2), u, block_pairs)
+    singles = [(field,) for field in FIELDS]
+    pairs = _agreeing_pairs(records, list(dict.fromkeys([(), *singles, *TRAINING_BLOCKS])))
+    all_pairs = pairs[()] + 2
+    u = np.minimum([(pairs[single] + 1) / all_pairs for single in singles], 0.5)
+    m, matching_pairs = _estimate(_agreement_patterns(records), u, np.array([pairs[b] for b in TRAINING_BLOCKS]))
     return MatchWeights(np.maximum(m, u), u, min(matching_pairs / all_pairs, 0.5))
 
 
 def match_links(records: DataFrame, match_keys: list[tuple[str, ...]]) -> DataFrame:
     """Edges that connect all clients who agree on every field of some match key."""
-    return star_edges(_keyed(records, match_keys or [FIELDS]).select("key", "clntnum").distinct(), "key", "clntnum")
+    return star_edges(_keyed(records, match_keys or [FIELDS]), "key", "clntnum")
 
 
 def master_records(records: DataFrame, links: DataFrame) -> DataFrame:
@@ -168,8 +152,35 @@ def _keyed(records: DataFrame, field_sets: Sequence[tuple[str, ...]]) -> DataFra
     return where_set(records.selectExpr("*", f"explode(array({keys})) AS key"), "key")
 
 
+def _agreeing_pairs(records: DataFrame, field_sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], float]:
+    """How many pairs of clients agree on each set of fields, worked out from group sizes without forming any."""
+    totals = dict(
+        _keyed(records, field_sets)
+        .groupBy("key")
+        .agg(F.count_distinct("clntnum").cast("double").alias("clients"))
+        .groupBy("key.number")
+        .agg(F.expr("sum(clients * (clients - 1) / 2)"))
+        .collect()
+    )
+    return {fields: totals.get(number, 0.0) for number, fields in enumerate(field_sets)}
+
+
+def _agreement_patterns(records: DataFrame) -> np.ndarray:
+    """Rows of training block, agreement per field and count, from the first and last client of each group."""
+    record = F.struct("clntnum", *FIELDS)
+    patterns = (
+        _keyed(records, TRAINING_BLOCKS)
+        .groupBy("key")
+        .agg(F.min(record).alias("one"), F.max(record).alias("other"))
+        .where("one.clntnum <> other.clntnum")
+        .groupBy("key.number", *(F.expr(f"int((one.{field} = other.{field}) IS TRUE)") for field in FIELDS))
+        .count()
+    )
+    return np.array(sorted(patterns.collect()), dtype=int).reshape(-1, len(FIELDS) + 2)
+
+
 def _estimate(patterns: np.ndarray, u: np.ndarray, block_pairs: np.ndarray) -> tuple[np.ndarray, float]:
-    """Return `m` and the number of matching pairs, from rows of block, agreement per field and count.
+    """Return `m` and the number of matching pairs, from the `_agreement_patterns`.
 
     The pairs of a block agree on its own fields by construction, so they are evidence only for the others.
     """

@@ -84,7 +84,7 @@ def income_estimates(sources: Sources, model_dir: str, cut_off: date = date(2021
     # Chosen apart, so that among tied declarations the income does not decide which traits it is estimated from.
     newest_income = F.expr("max(struct(datime IS NULL, datime, zyearinc01)).zyearinc01 AS income")
     newest_traits = F.expr("max(struct(datime IS NULL, datime, occpcode, zqlfctn)) AS newest")
-    split = f"CASE WHEN declared IS NULL THEN 'impute' WHEN date(datime) < DATE '{cut_off}' THEN 'train' ELSE 'test' END"
+    split = F.when(F.isnull("declared"), "impute").when(F.to_date("datime") < cut_off, "train").otherwise("test")
     traits = ("occpcode", "zqlfctn", "cltsex", "marryd")
     examples = materialise(
         sources["income"]
@@ -92,19 +92,17 @@ def income_estimates(sources: Sources, model_dir: str, cut_off: date = date(2021
         .agg(newest_income, newest_traits)
         .selectExpr("clntnum", "newest.*", "if(income > 0, income, NULL) AS declared")
         .join(_demographics(sources), "clntnum", "left")
-        .select("clntnum", "declared", F.expr(f"{split} AS split_name"), *traits, _age_band(F.lit(cut_off)))
+        .select("clntnum", "declared", split.alias("split_name"), *traits, _age_band(F.lit(cut_off)))
     )
-    model = Scorecard(Table(sources.spark, model_dir), (*traits, "age_band"), "ln(declared)", is_binary=False, shrinkage=3)
+    table = Table(sources.spark, model_dir)
+    model = Scorecard(table, (*traits, "age_band"), "ln(declared)", is_binary=False, shrinkage=3)
     model.fit(examples.where("split_name = 'train'"))
     return model.score(examples).selectExpr("clntnum", "declared", "split_name", "exp(score) AS estimate")
 
 
 def _demographics(sources: Sources) -> DataFrame:
-    return (
-        sources["client"]
-        .groupBy("clntnum")
-        .agg(F.min(parse_ymd("cltdob")).alias("born_on"), F.min("cltsex").alias("cltsex"), F.min("marryd").alias("marryd"))
-    )
+    clients = sources["client"].withColumn("born_on", parse_ymd("cltdob"))
+    return clients.groupBy("clntnum").agg(*(F.min(c).alias(c) for c in ("born_on", "cltsex", "marryd")))
 
 
 def _age_band(day: Column | str) -> Column:

@@ -57,9 +57,10 @@ def fit_segments(owners: DataFrame, model: Table, segments: int) -> None:
         if settled:
             break
         centres = moved
-    rows = owners.sparkSession.sql(
-        "SELECT posexplode(:centres) AS (segment_no, centre), :mean AS mean, :spread AS spread",
-        args={name: F.lit(values.tolist()) for name, values in (("centres", centres), ("mean", mean), ("spread", spread))},
+    rows = owners.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(centres.tolist())).alias("segment_no", "centre"),
+        F.lit(mean.tolist()).alias("mean"),
+        F.lit(spread.tolist()).alias("spread"),
     )
     model.publish(rows, replace=True)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.operators.graph_slices import slice_leaders
-from policyloom.operators.joins import hot_key_join
+from policyloom.operators.joins import hot_key_join, where_set
 from policyloom.sources.scratch import Workspace, materialise
 
 
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component; `named_by_lowest` turns it into a stable one.
     """
     with Workspace(edges.sparkSession) as workspace:
-        edges = workspace.stage(edges.select("source", "target").where("source <> target"))
+        edges = workspace.stage(edges.select("source", "target").where("source <> target").distinct())
         passes = []
         while not passes or not edges.isEmpty():
             passes.append(workspace.stage(_leaders(edges, seed=len(passes))))
@@ -44,8 +44,9 @@ def named_by_lowest(labels: DataFrame) -> DataFrame:
 def star_edges(members: DataFrame, group: str, member: str, max_members: int | None = None) -> DataFrame:
     """Connect the members of each group through its lowest one: n - 1 edges, where pairs would be n².
 
-    The rows of `members` must be distinct. Groups of more than `max_members` give no edges.
+    Groups of more than `max_members` rows give no edges.
     """
+    members = where_set(members, group, member)
     hubs = members.groupBy(group).agg(F.min(member).alias("target"), F.count("*").alias("size")).where("size > 1")
     if max_members is not None:
         hubs = hubs.where(f"size <= {max_members}")

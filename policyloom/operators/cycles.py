@@ -70,11 +70,12 @@ def _lowest_ancestors(edges: DataFrame, seed: int, workspace: Workspace) -> Data
     labels = workspace.stage(vertices.selectExpr("vertex", "vertex AS label"))
     while True:
         channels = union_all([edges, labels.selectExpr("label AS source", "vertex AS target")])
-        offered = hot_key_join(channels, labels.toDF("source", "label"), "source").selectExpr("target AS vertex", "label")
+        offered = hot_key_join(channels, labels.toDF("source", "label"), "source")
+        offered = offered.selectExpr("target AS vertex", "label", "true AS is_new")
         best = workspace.stage(
-            union_all([labels.selectExpr("*", "true AS is_known"), offered.selectExpr("*", "false AS is_known")])
+            union_all([labels.selectExpr("*", "false AS is_new"), offered])
             .groupBy("vertex")
-            .agg(F.expr(f"min(struct(xxhash64({seed}, label), label, NOT is_known AS is_new)) AS best"))
+            .agg(F.expr(f"min(struct(xxhash64({seed}, label), label, is_new)) AS best"))
             .select("vertex", "best.label", "best.is_new")
         )
         labels = best.drop("is_new")

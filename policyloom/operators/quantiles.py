@@ -17,7 +17,7 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, perc
     Adds one column per entry of `percents`. It holds the value wherever at least that share of the group does
     not exceed it, so its minimum is the quantile. Meant for values with a bounded range, such as days.
     """
-    reached = {name: F.expr(f"if(upto * 100 >= total * {percent}, {value}, NULL)") for name, percent in percents.items()}
+    reached = {name: F.expr(f"if(upto * 100 >= total * {pct}, {value}, NULL)") for name, pct in percents.items()}
     return _running_counts(counts, keys, value).withColumns(reached).drop("upto", "total")
 
 

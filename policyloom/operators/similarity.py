@@ -13,8 +13,10 @@ def one_edit_apart(texts: DataFrame, key: str, text: str) -> DataFrame:
     entries = texts.selectExpr(key, text, f"explode(sequence(0, length({text}))) AS kept").selectExpr(
         key, f"xxhash64(concat(left({text}, kept), substr({text}, kept + 2))) AS entry", text
     )
+    # Spark sizes exploded rows like the rows they came from, and would broadcast far more than it thinks.
     return (
         entries.toDF(key, "entry", "text_a")
+        .hint("merge")
         .join(entries.toDF(key, "entry", "text_b"), [key, "entry"])
         .where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
         .drop("entry")

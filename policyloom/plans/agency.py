@@ -13,6 +13,7 @@ from policyloom.functions.columns import flag
 from policyloom.functions.dates import display_date, is_open_ended
 from policyloom.functions.text import pad_code
 from policyloom.operators.counted import COPIES, counted, join_counted, lookup_counted
+from policyloom.operators.joins import where_set
 from policyloom.operators.ranking import highest, top_ranked
 from policyloom.sources.catalog import Sources
 
@@ -20,32 +21,26 @@ APPLICATION = "pos_application_rk"
 
 
 def application_spine(sources: Sources) -> DataFrame:
-    """Every application key of either point-of-sale source, with its employee, agency code and day of receipt.
-
-    Distributor rows without a key belong to no application and leave a single row of nulls.
-    """
-    codes = (f"nvl2({APPLICATION}, {code}, NULL) AS {code}" for code in ("fls_cd", "fls_agency_cd"))
-    distributors = counted(sources["distributor"].selectExpr(APPLICATION, *codes))
-    return join_counted(distributors, _days_received(sources), APPLICATION, "full").select(
-        APPLICATION,
-        "fls_cd",
-        "fls_agency_cd",
-        display_date("received_on").alias("proposal_dt"),
-        F.expr(f"nvl2({APPLICATION}, {COPIES}, 1) AS {COPIES}"),
-    )
+    """Every application key of either point-of-sale source, with its employee, agency code and day of receipt."""
+    spine = join_counted(_distributors(sources), _days_received(sources), APPLICATION, "full")
+    proposal_dt = display_date("received_on").alias("proposal_dt")
+    return spine.select(APPLICATION, "fls_cd", "fls_agency_cd", proposal_dt, COPIES)
 
 
 def agent_candidates(sources: Sources) -> DataFrame:
-    """The employee's agent assignments for each application that has no agency code.
+    """The employee's agent assignments for each row of the spine that has no agency code.
 
     `valid_flag` marks those that ran on the day of receipt, `current_dt` those without an end, and
     `valid_agntnum` those whose agent is known. The employee code must equal the unpadded employee number.
+    If an application has several rows, each of its spine rows is tested against the days of them all.
     """
-    uncoded = application_spine(sources).where("fls_agency_cd IS NULL")
-    dated = join_counted(uncoded, _days_received(sources), APPLICATION)
-    return lookup_counted(dated, _agent_assignments(sources), "fls_cd", "inner").select(
+    uncoded = _distributors(sources).where("fls_agency_cd IS NULL")
+    days = _days_received(sources)
+    rows = lookup_counted(uncoded, _agent_assignments(sources), "fls_cd", "inner")
+    rows = join_counted(rows, days, APPLICATION).withColumnRenamed("received_on", "spine_day")
+    return join_counted(rows, days, APPLICATION).select(
         APPLICATION,
-        "proposal_dt",
+        display_date("spine_day").alias("proposal_dt"),
         "fls_agency_cd",
         pad_code("fls_cd").alias("fls_cd"),
         "pernr",
@@ -78,17 +73,37 @@ def selected_assignments(sources: Sources) -> DataFrame:
 
 def winning_agents(sources: Sources) -> DataFrame:
     """Per application, the `agntnum` of the selected assignments that started last."""
-    return top_ranked(selected_assignments(sources), APPLICATION, highest("begda")).select(APPLICATION, "agntnum", COPIES)
+    winners = top_ranked(selected_assignments(sources), APPLICATION, highest("begda"))
+    return winners.select(APPLICATION, "agntnum", COPIES)
 
 
 def agency_codes(sources: Sources) -> DataFrame:
-    """Each application's agency code: its winning agent, else the code it came with."""
-    coded = join_counted(application_spine(sources), winning_agents(sources), APPLICATION)
-    return coded.selectExpr(APPLICATION, "coalesce(agntnum, fls_agency_cd) AS fls_agency_cd", COPIES)
+    """The agency code of each row of the spine: its application's winning agent, else the code it came with."""
+    return join_counted(*agency_code_sides(sources), APPLICATION, "full")
+
+
+def agency_code_sides(sources: Sources) -> list[DataFrame]:
+    """The two sides of `agency_codes`: the distributors' resolved codes, and the number of each application's rows.
+
+    A reader that starts from the applications can join them one by one, and is spared the full outer join.
+    """
+    coded = join_counted(_distributors(sources), winning_agents(sources), APPLICATION)
+    return [
+        coded.selectExpr(APPLICATION, "coalesce(agntnum, fls_agency_cd) AS fls_agency_cd", COPIES),
+        counted(sources["applications"].select(APPLICATION)),
+    ]
+
+
+def _distributors(sources: Sources) -> DataFrame:
+    """Rows without a key belong to no application, and together leave a single row of nulls."""
+    codes = (f"nvl2({APPLICATION}, {code}, NULL) AS {code}" for code in ("fls_cd", "fls_agency_cd"))
+    rows = counted(sources["distributor"].selectExpr(APPLICATION, *codes))
+    return rows.withColumn(COPIES, F.expr(f"nvl2({APPLICATION}, {COPIES}, 1)"))
 
 
 def _days_received(sources: Sources) -> DataFrame:
-    return counted(sources["applications"].selectExpr(APPLICATION, "date(proposal_received_dt) AS received_on"))
+    applications = where_set(sources["applications"], APPLICATION)
+    return counted(applications.selectExpr(APPLICATION, "date(proposal_received_dt) AS received_on"))
 
 
 def _agent_assignments(sources: Sources) -> DataFrame:

@@ -60,7 +60,7 @@ def with_proposer_incomes(sources: Sources, *columns: str) -> DataFrame:
         sources["party"].select("party_rk", "yearly_income"),
         sources["party_detail"].select("party_rk", "annual_income"),
     )
-    proposed = lookup(proposers(sources), incomes, "party_rk").drop("party_rk")
+    proposed = hot_key_join(proposers(sources), incomes, "party_rk").drop("party_rk")
     applications = by_number(sources, "pos_application_rk", *columns)
     return hot_key_join(applications, proposed, "pos_application_rk").drop("pos_application_rk")
 

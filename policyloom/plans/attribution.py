@@ -25,8 +25,8 @@ ATTRIBUTION_COLUMNS = ("chdrnum", "pos_application_no", *CREDIT_COLUMNS, "repnum
 def policy_scope(sources: Sources) -> DataFrame:
     """The policy number of each proposal that is attributed, once per header; null for every other proposal."""
     proposals = sources["proposal"].select(F.when(_is_attributed_proposal(), F.col("chdrnum")).alias("chdrnum"))
-    matched = join_counted(counted(proposals), _attributed_headers(sources).selectExpr("*", "chdrnum AS found"), "chdrnum")
-    return counted(matched.selectExpr("found AS chdrnum", COPIES))
+    headers = _attributed_headers(sources).selectExpr("*", "chdrnum AS found")
+    return counted(join_counted(counted(proposals), headers, "chdrnum").selectExpr("found AS chdrnum", COPIES))
 
 
 def period_scope(sources: Sources, first_day: date, last_day: date) -> DataFrame:
@@ -63,10 +63,10 @@ def lead_attribution(sources: Sources, scope: DataFrame) -> DataFrame:
     lead = F.struct(*columns)
     by_application = _application_leads(sources, columns).select("pos_application_no", lead.alias("application_lead"))
     by_policy = _extreme_times(_policy_leads(sources, scope, columns)).select("chdrnum", lead.alias("policy_lead"))
-    rows = attach(policy_application(sources, scope).drop(COPIES), "chdrnum", by_policy)
+    rows = hot_key_join(policy_application(sources, scope).drop(COPIES), by_application, "pos_application_no")
     credited = F.expr("if(policy_lead.created <= application_lead.created, policy_lead, application_lead)")
     return (
-        hot_key_join(rows, by_application, "pos_application_no")
+        attach(rows, "chdrnum", by_policy)
         .select("chdrnum", "pos_application_no", *(credited[column].alias(column) for column in CREDIT_COLUMNS))
         .distinct()
     )
@@ -80,10 +80,10 @@ def policy_attribution(
     By default the whole book is attributed and the agency codes are worked out along the way.
     """
     scope = policy_scope(sources) if scope is None else scope
-    agency_codes = agency.agency_codes(sources) if agency_codes is None else agency_codes
+    agency_tables = agency.agency_code_sides(sources) if agency_codes is None else [agency_codes]
     rows = lead_attribution(sources, scope).withColumn(COPIES, F.lit(1))
-    rows = lookup_counted(rows, _application_codes(sources, agency_codes), "pos_application_no")
     rows = join_counted(rows, _selling_agents(sources), "chdrnum")
+    rows = lookup_counted(rows, _application_codes(sources, agency_tables), "pos_application_no")
     decision = _representative_waterfall()
     decided = rows.withColumns({"repnum": decision["repnum"], "rule_no": decision["rule_no"]})
     return decided.select(*ATTRIBUTION_COLUMNS, "rule_no", COPIES)
@@ -143,11 +143,12 @@ def _extreme_times(leads: DataFrame) -> DataFrame:
     )
 
 
-def _application_codes(sources: Sources, agency_codes: DataFrame) -> DataFrame:
+def _application_codes(sources: Sources, agency_tables: list[DataFrame]) -> DataFrame:
     """Per application number: the distributor's referrer code and the resolved agency code."""
     rows = counted(sources["applications"].select(agency.APPLICATION, "pos_application_no"))
-    rows = join_counted(rows, counted(sources["distributor"].select(agency.APPLICATION, "lg_cd")), agency.APPLICATION)
-    return join_counted(rows, agency_codes, agency.APPLICATION).drop(agency.APPLICATION)
+    for table in (counted(sources["distributor"].select(agency.APPLICATION, "lg_cd")), *agency_tables):
+        rows = join_counted(rows, table, agency.APPLICATION)
+    return rows.drop(agency.APPLICATION)
 
 
 def _selling_agents(sources: Sources) -> DataFrame:

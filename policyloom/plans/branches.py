@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from policyloom.operators.joins import attach, lookup
+from policyloom.operators.joins import attach, lookup, where_set
 from policyloom.plans.attribution import policy_attribution
 from policyloom.plans.headers import headers, per_policy
 from policyloom.sources.catalog import Sources
@@ -11,7 +11,7 @@ from policyloom.sources.catalog import Sources
 def branch_statuses(sources: Sources, attribution: DataFrame) -> DataFrame:
     """`chdrnum` and the `status` of the branch of each of its representatives, null for one without a branch."""
     statuses = sources["partner_branches"].selectExpr("lg_code AS repnum", "branch_status AS status")
-    return lookup(attribution.select("chdrnum", "repnum"), statuses, "repnum").drop("repnum")
+    return lookup(where_set(attribution, "chdrnum").select("chdrnum", "repnum"), statuses, "repnum").drop("repnum")
 
 
 def partner_branch_status(sources: Sources) -> DataFrame:

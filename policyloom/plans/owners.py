@@ -73,7 +73,8 @@ def code_labels(sources: Sources, code_list: Mapping[str, str], code: str, label
     """The labels of the codes that are still valid in one code list, as the columns `code` and `label`."""
     valid = sources.matching("code_item", validflag=rules.VALID_CODE)
     items = valid.selectExpr("itempfx AS descpfx", "itemtabl AS desctabl", "itemitem AS descitem")
-    return found_in(sources.matching("description", **code_list), items).select("descitem", "longdesc").toDF(code, label)
+    descriptions = sources.matching("description", **code_list)
+    return found_in(descriptions, items).select("descitem", "longdesc").toDF(code, label)
 
 
 def decode_descriptions(sources: Sources) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each side file is first reduced to the distinct values that the report shows. The headers meet the tables
 with hot keys (owner, agent) while they are still narrow, and are then shuffled once by policy number for all
-other joins and for the final removal of duplicates.
+other joins and for the final removal of duplicates. The small product list comes last, to keep its names out
+of every shuffle.
 """
 
 from __future__ import annotations
@@ -69,11 +70,11 @@ def policy_report(sources: Sources, attribution: DataFrame | None = None) -> Dat
 
 def report_rows(policies: DataFrame, tables: ReportTables) -> DataFrame:
     """The report's rows for the given policy headers."""
-    rows = lookup_all(policies.select(*_HEADER_COLUMNS).distinct(), "cownnum", *tables.by_owner)
+    rows = attach(policies.select(*_HEADER_COLUMNS).distinct(), ["chdrnum", "tranno"], tables.by_transaction)
     rows = lookup(rows, tables.by_agent, "agntnum")
-    rows = lookup(rows, tables.by_product, "cnttype")
-    rows = attach(rows, ["chdrnum", "tranno"], tables.by_transaction)
+    rows = lookup_all(rows, "cownnum", *tables.by_owner)
     rows = attach(rows, "chdrnum", *tables.by_policy)
+    rows = lookup(rows, tables.by_product, "cnttype")
     shown = rows.select(
         F.col("chdrnum").alias("policy_no"),
         F.col("cownnum").alias("client_no"),
@@ -111,7 +112,8 @@ def screening_rows(sources: Sources, *header_columns: str) -> DataFrame:
 
     For work that must know which policies are reported but needs neither attribution nor the owner.
     """
-    rows = lookup(headers(sources, "statcode", "agntnum", *header_columns), channels.agent_hierarchy(sources), "agntnum")
+    rows = headers(sources, "statcode", "agntnum", *header_columns)
+    rows = lookup(rows, channels.agent_hierarchy(sources), "agntnum")
     tables = _screening_tables(sources, applications.by_number(sources, "application_status_rk"))
     return attach(rows, "chdrnum", *tables).select(
         "chdrnum",

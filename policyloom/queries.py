@@ -8,7 +8,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policyloom.analytics import assignments, book, distributions, groups, holdings, identity, networks, production, sales
+from policyloom.analytics import (
+    assignments,
+    book,
+    distributions,
+    groups,
+    holdings,
+    identity,
+    networks,
+    production,
+    sales,
+)
 from policyloom.audits import conflicts, keys, outcomes, report
 from policyloom.jobs import chains, export
 from policyloom.models import matching, predictions, segments
@@ -125,7 +135,12 @@ def policy_mart_build(
 
 
 def policy_mart_export(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, month: str | None = None, replace: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    month: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Build the report, export it as one folder per conversion month, and read back the control totals."""
     with Workspace(spark) as workspace:

@@ -1,10 +1,14 @@
 """Extracts as comma-separated text: UTF-8, a header in every file, quoting as in RFC 4180."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from policyloom.sources.schemas import EXTRACTS, column_type
 from policyloom.sources.tables import Table
-from policyloom.sources.validation import PASSED, QUARANTINED, VERDICT
+from policyloom.sources.validation import PASSED, VERDICT, verdict
 
 RAW_RECORD = "raw_record"
 
@@ -33,7 +37,9 @@ def write_delimited(rows: DataFrame, path: str) -> None:
     rows.selectExpr(*(f"string({column}) AS {column}" for column in rows.columns)).write.options(**_DIALECT).csv(path)
 
 
-def load_delimited(spark: SparkSession, path: str, extract: str, output_dir: str, *, replace: bool = False) -> DataFrame:
+def load_delimited(
+    spark: SparkSession, path: str, extract: str, output_dir: str, *, replace: bool = False
+) -> DataFrame:
     """Load the text files at `path` under the extract's declared types, and return the rows as stored.
 
     A header that differs from the declared columns stops the load. A record with too few or too many fields,
@@ -46,13 +52,10 @@ def load_delimited(spark: SparkSession, path: str, extract: str, output_dir: str
         .options(**_DIALECT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=RAW_RECORD)
         .csv(path)
     )
-    misfit = " OR ".join(f"({c} <> '' AND {_typed(c)} IS NULL)" for c in columns if column_type(c) != "string")
-    record = f"""to_csv(struct({', '.join(columns)}), map('escape', '"', 'ignoreLeadingWhiteSpace', 'false',
-        'ignoreTrailingWhiteSpace', 'false'))"""
-    judged = text.selectExpr(
-        *(f"{_typed(column)} AS {column}" for column in columns),
-        f"coalesce({RAW_RECORD}, if({misfit or 'false'}, {record}, NULL)) AS {RAW_RECORD}",
-    ).selectExpr("*", f"nvl2({RAW_RECORD}, '{QUARANTINED}', '{PASSED}') AS {VERDICT}")
+    misfit = reduce(or_, (F.expr(f"{column} <> '' AND {_typed(column)} IS NULL") for column in columns))
+    raw_record = F.coalesce(RAW_RECORD, F.when(misfit, F.to_csv(F.struct(*columns), _DIALECT)))
+    typed = text.select(*(F.expr(_typed(column)).alias(column) for column in columns), raw_record.alias(RAW_RECORD))
+    judged = typed.withColumn(VERDICT, verdict(RAW_RECORD))
     stored = Table(spark, output_dir, partition_by=VERDICT).publish(judged, replace=replace)
     return stored.where(f"{VERDICT} = '{PASSED}'").selectExpr(*columns)
 

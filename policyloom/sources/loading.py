@@ -34,12 +34,16 @@ def load_sources(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 
 def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """For each table that has rows: how many, how many different ones, and how many null cells."""
-    rows = union_all(
-        table.select(
-            F.lit(name), F.col(SOURCES[name].key).cast("string"), fingerprint(*table.columns), null_count(*table.columns)
-        ).toDF("source_name", "key", "fingerprint", "nulls")
-        for name, table in tables.items()
-    )
+
+    def described(name: str, table: DataFrame) -> DataFrame:
+        return table.select(
+            F.lit(name).alias("source_name"),
+            F.col(SOURCES[name].key).cast("string").alias("key"),
+            fingerprint(*table.columns).alias("fingerprint"),
+            null_count(*table.columns).alias("nulls"),
+        )
+
+    rows = union_all(described(name, table) for name, table in tables.items())
     return rows.groupBy("source_name").agg(
         F.count("*").alias("row_count"),
         F.expr("count(DISTINCT nvl(key, ''), fingerprint) AS distinct_rows"),

@@ -76,7 +76,7 @@ def validate_extracts(spark: SparkSession, input_dir: str, output_dir: str) -> D
     def split(extract: str) -> DataFrame:
         rows = read_extract(spark, input_dir, extract)
         checks = [check for check in CHECKS if SOURCES[check.source].extract == extract]
-        judged = with_problems(rows, checks).selectExpr("*", f"nvl2(problems, '{QUARANTINED}', '{PASSED}') AS {VERDICT}")
+        judged = with_problems(rows, checks).withColumn(VERDICT, verdict("problems"))
 
         def adds_up(written: DataFrame) -> None:
             if (stored := written.count()) != (delivered := rows.count()):
@@ -114,6 +114,11 @@ def with_problems(rows: DataFrame, checks: list[ValueCheck]) -> DataFrame:
     return rows.withColumn("problems", F.when(any_fails, entries))
 
 
+def verdict(evidence: str) -> Column:
+    """A row is quarantined if the column that holds the evidence against it is set."""
+    return F.when(F.isnull(evidence), PASSED).otherwise(QUARANTINED)
+
+
 def _one_row_per_problem(rows: DataFrame, key: str) -> DataFrame:
     return rows.selectExpr(f"nullif(string({key}), '') AS record_key", "inline(problems)")
 

@@ -11,21 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from policyloom.functions.dates import time_slot
 from policyloom.operators.joins import found_in, hot_key_join, union_all, where_set
 from policyloom.sources.tables import Table
 from policyloom.streaming.feeds import Destination
 
 
 def start_lead_application_match(
-    leads: DataFrame, applications: DataFrame, destination: Destination, days: int = 30
+    leads: DataFrame, applications: DataFrame, destination: Destination, within: timedelta = timedelta(days=30)
 ) -> StreamingQuery:
-    """Store, once, each pair of a lead and an application for its offer that was created up to `days` later."""
-    arrivals = union_all(
-        [
-            leads.selectExpr("offer_num", "created AS time", "row_id"),
-            applications.selectExpr("pos_application_no AS offer_num", "record_created_dt AS time", "pos_application_rk"),
-        ]
-    )
+    """Store, once, each pair of a lead and an application for its offer that was created at most `within` later."""
+    offers = leads.selectExpr("offer_num", "created AS time", "row_id")
+    made = applications.selectExpr("pos_application_no AS offer_num", "record_created_dt AS time", "pos_application_rk")
+    arrivals = where_set(union_all([offers, made]), "offer_num", "time")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         seen = Table(batch.sparkSession, f"{destination.folder}/seen")
@@ -34,33 +32,34 @@ def start_lead_application_match(
         if seen.last_label() != label:
             seen.append(batch.withColumn("batch_id", F.lit(batch_id)), label=label)
         if matches.last_label() != label:
-            matches.append(_matches_completed_by(seen.read(), batch_id, days), label=label)
+            matches.append(_matches_completed_by(seen.read(), batch_id, within), label=label)
 
-    return destination.writer(where_set(arrivals, "offer_num", "time")).foreachBatch(store).start()
+    return destination.writer(arrivals).foreachBatch(store).start()
 
 
-def _matches_completed_by(seen: DataFrame, batch_id: int, days: int) -> DataFrame:
+def _matches_completed_by(seen: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
     """A pair belongs to the batch in which the later of its two rows was first delivered."""
     batch = seen.where(F.col("batch_id") == batch_id)
-    reach = F.lit(timedelta(days=days))
-    earliest, latest = batch.agg((F.min("time") - reach).cast("string"), (F.max("time") + reach).cast("string")).first()
+    reach = batch.agg((F.min("time") - within).cast("string"), (F.max("time") + within).cast("string")).first()
     nearby = (
-        found_in(seen.where(F.col("time").between(earliest, latest)), batch.select("offer_num"))
+        found_in(seen.where(F.col("time").between(*reach)), batch.select("offer_num"))
         .groupBy("offer_num", "time", "row_id", "pos_application_rk")
         .agg(F.min("batch_id").alias("batch_id"))
-        .selectExpr("*", f"(time - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {days} DAYS AS period")
+        .withColumn("period", time_slot("time", within))
+    )
+    leads = where_set(nearby, "row_id").selectExpr(
+        "offer_num", "period", "row_id", "time AS created", "batch_id AS lead_batch"
     )
-    leads = where_set(nearby, "row_id").selectExpr("offer_num", "period", "row_id", "time AS created", "batch_id AS led")
     applications = where_set(nearby, "pos_application_rk").selectExpr(
         "offer_num",
         "explode(array(period - 1, period)) AS period",
         "pos_application_rk",
         "time AS record_created_dt",
-        "batch_id AS applied",
+        "batch_id AS application_batch",
     )
     return (
         hot_key_join(leads, applications, ["offer_num", "period"], "inner")
-        .where(f"greatest(led, applied) = {batch_id}")
-        .where(f"record_created_dt BETWEEN created AND created + INTERVAL {days} DAYS")
+        .where(f"greatest(lead_batch, application_batch) = {batch_id}")
+        .where(F.col("record_created_dt").between(F.col("created"), F.col("created") + within))
         .select("row_id", "pos_application_rk", "offer_num", "created", "record_created_dt")
     )

@@ -18,7 +18,8 @@ _CHANNELS = ["Bank", "bank ", "Brokers", "Brokers East", "Aggregators", "QROPS",
 _CODES = ["R1", "R2", "O1", "O2"]
 _YMD = [
     *["20170131", "20180228", "20191201", "20191215", "20191231", "20200229", "20210701", "20211130", "20220315"] * 3,
-    *["0", "99999999", "20210230", "2020061", "00000101", "20200101\n", " 20200101", "２0200101", "15000229", "10660101"],
+    *["0", "99999999", "20210230", "2020061", "00000101", "15000229", "10660101"],
+    *["20200101\n", " 20200101", "２0200101"],
 ]
 _TIMES = [
     *["2019-12-01T00:00:00", "2019-12-01T00:30:00", "2019-12-01T01:00:00.000001", "2019-12-15T23:59:59.999999"],
@@ -87,7 +88,9 @@ _BY_TYPE = {
     "decimal(18,2)": ["-5.50", "0", "10.01", "11", "12", "12", "13.25", "14", "15.10", "90000.99"],
     "timestamp_ntz": _TIMES,
 }
-_ROWS = dict(policies=150, applications=130, leads=500, proposal=130, receipt=250, inforce=220, income=160, party_role=200)
+_ROWS = dict(
+    policies=150, applications=130, leads=500, proposal=130, receipt=250, inforce=220, income=160, party_role=200
+)
 _ROWS_BY_EXTRACT = {"seller_records": 24, "code_records": 16, "partner_branches": 24, "assignments": 60}
 _NEVER_NULL = ("policies", "applications", "party_records", "client_records", "leads", "assignments")
 

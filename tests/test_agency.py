@@ -94,5 +94,6 @@ def test_floods_of_copies_are_multiplied_as_numbers(sources_of):
         assignments=table("pernr usrid begda endda", (7, "11", "2020-01-01", "9999-12-31"), subty="0050") * copies,
         agent=AGENTS,
     )
-    assert bag(agency.selected_assignments(sources), "agntnum", "valid_sum", "copies") == bag([(X, copies**4, copies**4)])
+    (selected,) = agency.selected_assignments(sources).collect()
+    assert selected.valid_sum == selected.copies == copies**4
     assert agency.agency_codes(sources).select("fls_agency_cd").collect() == [(X,)]

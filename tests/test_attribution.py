@@ -27,9 +27,10 @@ def credited(sources, scope=None):
 
 
 def test_proposals_outside_the_scope_leave_a_null_row(sources_of):
+    headers = [("11", "E"), ("11", "T"), ("71", "E"), ("12", "E"), ("13", "SPG"), ("14", "")]
     sources = sources_of(
         proposal=table("chdrnum chdrcoy", ("11", 2), ("71", 2), ("12", 1), ("13", 2), ("14", 2), ("15", 2)),
-        policies=table("chdrnum cnttype", ("11", "E"), ("11", "T"), ("71", "E"), ("12", "E"), ("13", "SPG"), ("14", "")),
+        policies=table("chdrnum cnttype", *headers),
     )
     assert bag(expand(attribution.policy_scope(sources))) == bag([("11",)] * 2 + [(None,)] * 5)
 
@@ -50,7 +51,7 @@ def test_an_undated_application_is_newest_and_blank_receipts_count_only_in_the_r
 def test_the_policys_own_lead_counts_only_beside_an_application_lead_that_is_no_older(sources_of):
     numbers = ("11", "12", "13", "14", "15", "16")
     on_applications = [("A11", LATE), ("A12", EARLY), ("A13", EARLY), ("A14", EARLY), ("A16", None)]
-    on_policies = [("11", "P1", EARLY), ("12", "P2", EARLY), ("13", "P3", LATE), ("15", "P5", EARLY), ("16", "P6", EARLY)]
+    on_policies = [(n, f"P{n}", LATE if n == "13" else EARLY) for n in ("11", "12", "13", "15", "16")]
     sources = sources_of(
         **in_scope(*numbers),
         applications=applied_for(*numbers),
@@ -108,6 +109,7 @@ def test_the_first_rule_that_applies_sets_the_representative_even_to_null(source
         "18": ("plain", None),
     }
     channels = [("all", "Brokers", None), ("branch", "Brokers", None), ("broker", "Brokers East", None)]
+    channels += [("bcss", None, "BCSS"), ("plain", "brokers", None)]
     sources = sources_of(
         policies=table("chdrnum agntnum repnum", *((number, *rest) for number, rest in policies.items()), cnttype="E"),
         proposal=in_scope(*policies)["proposal"],
@@ -118,9 +120,10 @@ def test_the_first_rule_that_applies_sets_the_representative_even_to_null(source
         mapping_rule=table(
             "agntnum lg_to_be_mapped_to", ("all", "REPNUM"), ("branch", None), brnch_cd_to_be_mapped_to="REPNUM"
         ),
-        agent_channel=table("agntnum channel sub_channel", *channels, ("bcss", None, "BCSS"), ("plain", "brokers", None)),
+        agent_channel=table("agntnum channel sub_channel", *channels),
         lead_user=USERS,
         leads=table("offer_num", ("A13",), ("A14",), row_id="1", x_lg_id="app", x_branch_code="BR", status_cd="Open"),
     )
-    decided = attribution.policy_attribution(sources).orderBy("chdrnum").select("rule_no", "repnum").collect()
-    assert decided == [(1, "OWN"), (2, "DIST"), (2, "APP"), (3, "BR"), (3, None), (4, "AGENCY"), (4, "AGENCY"), (5, "DIST")]
+    decided = attribution.policy_attribution(sources).orderBy("chdrnum").collect()
+    assert [row.rule_no for row in decided] == [1, 2, 2, 3, 3, 4, 4, 5]
+    assert [row.repnum for row in decided] == ["OWN", "DIST", "APP", "BR", None, "AGENCY", "AGENCY", "DIST"]

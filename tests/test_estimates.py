@@ -25,12 +25,14 @@ def test_cover_quantiles_are_real_values_within_half_a_percent_in_rank(spark, in
     values = defaultdict(list)
     for product, total in fetch(
         input_dir,
-        """SELECT cnttype, sum(sumins) AS total FROM (SELECT DISTINCT chdrnum, cnttype FROM policies WHERE cnttype <> '')
-        JOIN covers USING (chdrnum) WHERE kind = 'inforce' AND sumins IS NOT NULL GROUP BY chdrnum, cnttype ORDER BY total""",
+        """SELECT cnttype, sum(sumins) AS total
+        FROM (SELECT DISTINCT chdrnum, cnttype FROM policies WHERE cnttype <> '') JOIN covers USING (chdrnum)
+        WHERE kind = 'inforce' AND sumins IS NOT NULL GROUP BY chdrnum, cnttype ORDER BY total""",
     ):
         values[product].append(total)
     found = sorted(queries.approx_cover_quantiles(spark, input_dir).collect())
-    assert [row[:3] for row in found] == [(p, pct, len(values[p])) for p in sorted(values) for pct in (25, 50, 75, 90, 99)]
+    expected = [(product, pct, len(values[product])) for product in sorted(values) for pct in (25, 50, 75, 90, 99)]
+    assert [row[:3] for row in found] == expected
     assert found == sorted(found, key=lambda row: (row.cnttype, row.sum_assured))
     for product, pct, count, value in found:
         first, last = bisect_left(values[product], value) + 1, bisect_right(values[product], value)
@@ -44,7 +46,8 @@ def test_dominant_keys_are_all_found_and_rare_ones_never(spark, input_dir):
         counts = Counter(value for (value,) in fetch(input_dir, f"SELECT {name} FROM {name.split('.')[0]}") if value)
         total = counts.total()
         reported = [row for row in found if row.column_name == name]
-        assert {row.key_value for row in reported} >= {value for value, count in counts.items() if count >= 0.01 * total}
+        dominant = {value for value, count in counts.items() if count >= 0.01 * total}
+        assert {row.key_value for row in reported} >= dominant
         for _, value, estimate, total_rows in reported:
             assert total_rows == total
             assert abs(estimate - counts[value]) <= 0.005 * total <= counts[value]

@@ -23,7 +23,8 @@ def check(spark, function, expected):
 
 def test_only_eight_digits_naming_a_real_day_are_a_date(spark):
     valid = {"19800229": date(1980, 2, 29), "00010101": date(1, 1, 1), "99991231": date(9999, 12, 31)}
-    invalid = ["0", "99999999", "20210230", "15000229", "00000101", "2021031", "20210301\n", " 20210301", "２0210301", None]
+    invalid = ["0", "99999999", "20210230", "15000229", "00000101", "2021031", None]
+    invalid += ["20210301\n", " 20210301", "２0210301"]
     check(spark, dates.parse_ymd, valid | dict.fromkeys(invalid))
 
 
@@ -50,8 +51,8 @@ def test_month_numbers_lead_back_to_the_first_of_the_month(spark):
 
 
 def test_short_numeric_codes_get_their_zeros_back(spark):
-    expected = {"4711": "00004711", "123456789": "123456789", "AB123456": "AB123456", "A12": None, "12 ": None, None: None}
-    check(spark, text.pad_code, expected)
+    expected = {"4711": "00004711", "123456789": "123456789", "AB123456": "AB123456"}
+    check(spark, text.pad_code, expected | dict.fromkeys(["A12", "12 ", None]))
 
 
 def test_phones_keep_their_last_ten_ascii_digits(spark):

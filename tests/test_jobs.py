@@ -87,11 +87,13 @@ def test_merging_late_rows_of_any_mergeable_source_equals_a_rebuild_and_is_idemp
     before = bag(report.publish(stated_report(spark, write_sources(tmp_path / "earlier", whole))))
 
     def merge():
-        return merge_late_rows(report, Sources.from_extracts(spark, messy_dir), {name: late_sources[name] for name in late})
+        arrived = {name: late_sources[name] for name in late}
+        return merge_late_rows(report, Sources.from_extracts(spark, messy_dir), arrived)
 
     changes = merge().collect()
     assert_matches_sql(report.read(), statement("policy_report"), messy_dir)
-    assert {change.policy_no for change in changes} == {row[0] for row in before.keys() ^ bag(report.read()).keys()} != set()
+    differing_rows = before.keys() ^ bag(report.read()).keys()
+    assert {change.policy_no for change in changes} == {row[0] for row in differing_rows} != set()
     files = sorted(report.read().inputFiles())
     assert merge().isEmpty()
     assert sorted(report.read().inputFiles()) == files
@@ -135,7 +137,8 @@ def test_late_master_data_calls_for_a_rebuild(sources_of):
 @pytest.fixture
 def small_report(spark):
     return spark.sql("""
-        VALUES ('1', '31/01/2021', 10, 100), ('1', '01/01/2021', 10, NULL), ('2', '01/02/2021', 5, 50), ('3', NULL, NULL, 7)
+        VALUES ('1', '31/01/2021', 10, 100), ('1', '01/01/2021', 10, NULL),
+            ('2', '01/02/2021', 5, 50), ('3', NULL, NULL, 7)
         AS report(policy_no, conversion_dt, premium_amt, sum_assured)
     """)
 

@@ -110,8 +110,9 @@ def test_segments_are_tight_and_the_same_however_the_owners_are_partitioned(spar
 @pytest.mark.parametrize("owner_count", [0, 2])
 def test_identical_owners_share_a_segment(spark, tmp_path, owner_count):
     owners = spark.range(owner_count).selectExpr("1 AS policy_count", "-5 AS sum_assured", "0 AS premium")
-    fit_segments(owners, Table(spark, str(tmp_path)), segments=5)
-    assert [row.segment_no for row in assign_segments(owners, Table(spark, str(tmp_path))).collect()] == [0] * owner_count
+    model = Table(spark, str(tmp_path))
+    fit_segments(owners, model, segments=5)
+    assert [row.segment_no for row in assign_segments(owners, model).collect()] == [0] * owner_count
 
 
 def test_duplicates_are_merged_and_households_are_not(sources_of, tmp_path):

@@ -18,6 +18,8 @@ from policyloom.operators.sequences import in_blocks, in_sequence
 from policyloom.operators.similarity import one_edit_apart
 from tests.support import bag
 
+INTERVALS = "key string, begins date, ends date"
+
 
 def day(number):
     return date(1970, 1, 1) + timedelta(days=number)
@@ -56,7 +58,8 @@ def test_the_copies_of_one_row_are_written_out_by_many_tasks(spark, configure):
 
 def test_sequences_run_on_across_cuts(spark):
     random = Random(1)
-    rows = [(random.choice(["hot", "hot", f"k{random.randrange(90)}"]), random.randrange(3), n, n % 7 or None) for n in range(900)]
+    keys = ["hot"] * 180 + [f"k{number}" for number in range(90)]
+    rows = [(random.choice(keys), random.randrange(3), n, n % 7 or None) for n in range(900)]
     by_key = defaultdict(list)
     for key, *rest in sorted(rows):
         by_key[key].append(tuple(rest))
@@ -102,15 +105,16 @@ def intervals():
 
 def test_overlapping_pairs_are_all_found_once(spark, intervals):
     rows = [*intervals, ("a", date.min, date.max), ("b", day(0), date.max), ("b", day(-8191), day(0))]
-    pairs = overlapping_pairs(spark.createDataFrame(rows, "key string, begins date, ends date"), "key", "begins", "ends")
-    assert bag(pairs, "earlier", "later") == bag((a, b) for a, b in product(rows, rows) if a[0] == b[0] and a[1] <= b[1] <= a[2])
+    pairs = overlapping_pairs(spark.createDataFrame(rows, INTERVALS), "key", "begins", "ends")
+    expected = [(a, b) for a, b in product(rows, rows) if a[0] == b[0] and a[1] <= b[1] <= a[2]]
+    assert bag(pairs, "earlier", "later") == bag(expected)
 
 
 def test_spells_cover_the_same_days_and_never_touch(spark, intervals):
     def days_of(rows):
         return {(key, n) for key, first, last, *_ in rows for n in range(first.toordinal(), last.toordinal() + 1)}
 
-    rows = spark.createDataFrame(intervals, "key string, begins date, ends date")
+    rows = spark.createDataFrame(intervals, INTERVALS)
     spells, covered = merge_spells(rows, ["key"], "begins", "ends").collect(), days_of(intervals)
     assert days_of(spells) == covered
     assert len(spells) == sum((key, number - 1) not in covered for key, number in covered)

@@ -33,7 +33,8 @@ def test_the_report_runs_wholly_in_the_jvm_on_equality_joins_without_forced_broa
 
 def test_scans_read_only_the_kinds_codes_and_columns_that_are_needed(spark, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    scans = [line for line in plan_of(queries.policy_terms(spark, data_dir("sf0.001"))).splitlines() if "covers" in line]
+    plan = plan_of(queries.policy_terms(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "covers" in line]
     assert len(scans) == 2
     assert all("EqualTo(kind," in scan and "EqualTo(rider,00)" in scan and "sumins" not in scan for scan in scans)
 

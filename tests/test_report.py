@@ -43,21 +43,21 @@ WITH_INCOME = ("1 income given", "1 income zero", "1 income null")
 @pytest.fixture(scope="module")
 def sources(sources_of):
     covers = "chdrnum rider risk_cess_term sumins instprem singp"
-    receipts = [
-        *((number, "one") for number in WITH_INCOME),
-        *((f"1 {number}", number) for number in ("two proposers", "aggregator", "mapped", "mapped to null", "not converted")),
-    ]
+    own_applications = ("two proposers", "aggregator", "mapped", "mapped to null", "not converted")
+    receipts = [(number, "one") for number in WITH_INCOME] + [(f"1 {number}", number) for number in own_applications]
+    group_headers = [("1 single on group header", 1, "00"), ("1 other transaction", 2, "04")]
+    plans = [("9 plans", 9, 500), ("9 plans", 10, 300), ("9 health", 1, 1), ("9 no product", 1, 1)]
+    members = [("00", "20210131"), ("00", "20210131"), ("01", "20220101")]
+    mappings = [("aggregator", "Aggregators"), ("mapped", "QROPS"), ("mapped to null", None)]
     return sources_of(
         policies=[{"chdrnum": number, **ORDINARY, **own} for number, own in HEADERS.items()],
         hierarchy=table("agntnum channel sub_channel", ("agent", "H", "S"), ("hidden", "H", "XYZ Upsell")),
         inforce=table(covers, *((number, "00", 10, 100, 10, 700) for number in WITH_COVERS))
         + table(covers, ("1 both covers", "01", 5, None, 5, None)),
         pending=table(covers, ("1 both covers", "00", 20, 200, 99, 99)),
-        group_header=table("chdrnum tranno billfreq", ("1 single on group header", 1, "00"), ("1 other transaction", 2, "04")),
-        group_plan=table(
-            "chdrnum planno fixsi", ("9 plans", 9, 500), ("9 plans", 10, 300), ("9 health", 1, 1), ("9 no product", 1, 1)
-        ),
-        group_member=table("dpntno ptdate", ("00", "20210131"), ("00", "20210131"), ("01", "20220101"), chdrnum="9 plans"),
+        group_header=table("chdrnum tranno billfreq", *group_headers),
+        group_plan=table("chdrnum planno fixsi", *plans),
+        group_member=table("dpntno ptdate", *members, chdrnum="9 plans"),
         group_txn=table("tranno transaction_date", (1, "990315"), (2, "200101"), chdrnum="9 plans", batctrcde="T903"),
         income=table("clntnum zyearinc01", ("given", 50), ("zero", 0), ("negative", -1), ("null", None)),
         receipt=table("chdrnum ttmprcno", *receipts),
@@ -70,9 +70,9 @@ def sources(sources_of):
         party_role=table("pos_application_rk party_rk", (1, 1), (2, 1), (2, 2), (2, None), party_role_rk=27578),
         party=table("party_rk yearly_income", (1, 11), (2, 22)),
         party_detail=table("party_rk annual_income", (1, 70)),
-        app_channel=table("app_no channel", ("aggregator", "Aggregators"), ("mapped", "QROPS"), ("mapped to null", None)),
+        app_channel=table("app_no channel", *mappings),
         override=table("chdrnum channel", ("1 override", "P"), ("1 mapped to null", "P")),
-        proposal=table("chdrnum", ("1 attributed",), ("7 pension",), chdrcoy=2, hoissdte="20210305", hissdte="99999999"),
+        proposal=table("chdrnum", ("1 attributed",), ("7 pension",), chdrcoy=2, hoissdte="20210305", hissdte="0"),
         partner_branches=table("lg_code branch_status", ("rep", "Active")),
     )
 
@@ -124,9 +124,10 @@ def test_every_policy_is_either_reported_or_explained(sources, report):
 
 
 def test_copies_in_every_source_do_not_multiply(sources_of):
-    codes = {"chdrcoy": 2, "agntcoy": "2", "subty": "0050", "rider": "00", "party_role_rk": 27578, "agntnum": "00000001"}
+    codes = {"chdrcoy": 2, "agntcoy": "2", "subty": "0050", "rider": "00", "party_role_rk": 27578}
     times = "begda endda datime created proposal_dt proposal_received_dt record_created_dt record_updated_dt"
-    values = codes | dict.fromkeys(times.split(), "2020-01-01") | {"fls_agency_cd": None, "hoissdte": "20200101"}
+    values = codes | dict.fromkeys(times.split(), "2020-01-01")
+    values |= {"agntnum": "00000001", "fls_agency_cd": None, "hoissdte": "20200101"}
     flooded = {name: [{c: values.get(c, 1) for c in source.columns}] * 500 for name, source in SOURCES.items()}
     (row,) = policy_report(sources_of(**flooded)).collect()
     assert tuple(row.asDict()) == REPORT_COLUMNS

@@ -19,7 +19,8 @@ from tests.support import bag, data_dir, table, write_extract, write_sources
 def test_the_declared_schemas_are_those_of_the_extracts(spark):
     assert len(SOURCES) == 40
     for extract, columns in EXTRACTS.items():
-        assert spark.read.parquet(f"{data_dir('sf0.001')}/{extract}.parquet").dtypes == [(c, column_type(c)) for c in columns]
+        delivered = spark.read.parquet(f"{data_dir('sf0.001')}/{extract}.parquet")
+        assert delivered.dtypes == [(column, column_type(column)) for column in columns]
         assert {c for s in SOURCES.values() if s.extract == extract for c in s.columns} == set(columns) - {KIND}
 
 
@@ -42,7 +43,8 @@ def test_sources_that_are_not_given_are_empty_and_unknown_ones_are_refused(spark
 
 def test_loading_splits_the_kinds_and_sets_unknown_ones_aside(spark, tmp_path):
     input_dir, output_dir = write_sources(tmp_path / "in", {}), str(tmp_path / "out")
-    rows = table("kind agntnum payclt", ("payee", " 01", ""), ("payee", " 01", None), ("Payee", "2", "3"), (None, "4", "5"))
+    rows = table("kind agntnum payclt", ("payee", " 01", ""), ("payee", " 01", None))
+    rows += table("kind agntnum", ("Payee", "2"), (None, "4"))
     write_extract(tmp_path / "in/seller_records.parquet", "seller_records", rows)
     for _ in range(2):
         assert load_sources(spark, input_dir, output_dir).collect() == [("payee", 2, 1, 2)]
@@ -61,20 +63,21 @@ def test_a_missing_column_stops_the_load_before_anything_is_written(spark, tmp_p
 
 
 def test_a_row_with_two_problems_is_quarantined_once(spark, tmp_path):
-    proposals = table("chdrnum hpropdte hoissdte hissdte", ("1", "20210230", " ", "0"), ("2", "", "99999999", "20210228"))
+    dates = [("1", "20210230", " ", "0"), ("2", "", "99999999", "20210228")]
+    proposals = table("chdrnum hpropdte hoissdte hissdte", *dates)
     input_dir = write_sources(tmp_path / "in", {"proposal": proposals, "receipt": table("chdrnum", ("3",))})
     problems = validate_extracts(spark, input_dir, str(tmp_path / "out"))
     assert bag(problems, "column_name", "bad_value") == bag([("hpropdte", "20210230"), ("hoissdte", " ")])
-    stored = Table(spark, str(tmp_path / "out/policy_records")).read().selectExpr("chdrnum", "verdict", "size(problems)")
-    assert bag(stored) == bag([("1", "quarantined", 2), ("2", "passed", None), ("3", "passed", None)])
+    stored = Table(spark, str(tmp_path / "out/policy_records")).read()
+    verdicts = stored.selectExpr("chdrnum", "verdict", "size(problems)")
+    assert bag(verdicts) == bag([("1", "quarantined", 2), ("2", "passed", None), ("3", "passed", None)])
 
 
 def test_awkward_text_survives_the_trip_through_delimited_files(spark, tmp_path):
-    texts = ["007", " a ", " ", "", None, "n/a", "null", "\\N", "é😀", 'a "b", c', '"', "a\nb", "a\r\nb", "a\rb", "\\", "#1", "\t"]
-    rows = [
-        {"clntnum": text, "kind": "client", "zqlfctn": text, "datime": "1969-12-31T23:59:59.000001", "zyearinc01": "-0.01"}
-        for text in [*texts, texts[0], "long " * 20_000]
-    ]
+    texts = ["007", " a ", " ", "", None, "n/a", "null", "\\N", "é😀"]
+    texts += ['a "b", c', '"', "a\nb", "a\r\nb", "a\rb", "\\", "#1", "\t"]
+    typed = {"datime": "1969-12-31T23:59:59.000001", "zyearinc01": "-0.01"}
+    rows = [{"clntnum": text, "zqlfctn": text, **typed} for text in [*texts, texts[0], "long " * 20_000]]
     write_extract(tmp_path / "client_records.parquet", "client_records", [*rows, {}])
     original = read_extract(spark, str(tmp_path), "client_records")
     write_delimited(original.repartition(3), str(tmp_path / "text"))
@@ -95,7 +98,8 @@ def test_records_that_do_not_fit_are_quarantined_with_their_text(spark, tmp_path
 
 
 def test_amounts_are_never_rounded_on_load(spark, tmp_path):
-    lines = [",".join(EXTRACTS["client_records"]), *(f"1,income{',' * 15}2021-01-01T10:00:00,,{a}" for a in ("1.5", "1.005"))]
+    lines = [",".join(EXTRACTS["client_records"])]
+    lines += [f"1,income{',' * 15}2021-01-01T10:00:00,,{amount}" for amount in ("1.5", "1.005")]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     loaded = load_delimited(spark, str(tmp_path / "a.csv"), "client_records", str(tmp_path / "out"))
     assert loaded.select("datime", "zyearinc01").collect() == [(datetime(2021, 1, 1, 10), Decimal("1.50"))]
