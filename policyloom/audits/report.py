@@ -1,9 +1,10 @@
 """What the report lacks and what it repeats."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.functions.dates import displayed_month
+from policyloom.operators.joins import hot_key_join
 from policyloom.plans.report import exclusion_rules, is_reported, screening_rows
 from policyloom.sources.catalog import Sources
 
@@ -23,12 +24,11 @@ def report_exclusions(sources: Sources) -> DataFrame:
 
 
 def report_fanout(report: DataFrame) -> DataFrame:
-    """For each policy with several report rows, the columns in which they differ. Null counts as a value."""
-    columns = [column for column in report.columns if column != "policy_no"]
-    cells = ", ".join(f"'{column}', string({column})" for column in columns)
+    """For each policy with several rows in a stored report, the columns in which they differ. Null is a value."""
+    repeated = report.groupBy("policy_no").agg(F.count("*").alias("policy_rows")).where("policy_rows > 1")
+    cells = ", ".join(f"'{column}', string({column})" for column in report.drop("policy_no").columns)
     return (
-        report.withColumn("policy_rows", F.count("*").over(Window.partitionBy("policy_no")))
-        .where("policy_rows > 1")
+        hot_key_join(report, repeated, "policy_no", "inner")
         .selectExpr("policy_no", "policy_rows", f"explode(map({cells})) AS (column_name, value)")
         .distinct()
         .groupBy("policy_no", "column_name")

@@ -11,7 +11,7 @@ from policyloom.sources.catalog import Sources
 def branch_statuses(sources: Sources, attribution: DataFrame) -> DataFrame:
     """`chdrnum` and the `status` of the branch of each of its representatives, null for one without a branch."""
     statuses = sources["partner_branches"].selectExpr("lg_code AS repnum", "branch_status AS status")
-    return lookup(where_set(attribution, "chdrnum").select("chdrnum", "repnum"), statuses, "repnum").drop("repnum")
+    return lookup(where_set(attribution, "chdrnum"), statuses, "repnum").select("chdrnum", "status").distinct()
 
 
 def partner_branch_status(sources: Sources) -> DataFrame:

@@ -130,4 +130,4 @@ def _screening_tables(sources: Sources, application_details: DataFrame) -> list[
     """An application's details and its channel are joined together, so that a row follows one application."""
     by_number = side_by_side("application_no", application_details, channels.mapped_channels(sources))
     applied = hot_key_join(applications.reported_numbers(sources), by_number, "application_no")
-    return [*terms.issue_tables(sources), channels.overrides(sources), applied.drop("application_no")]
+    return [*terms.issue_tables(sources), channels.overrides(sources), applied.drop("application_no").distinct()]

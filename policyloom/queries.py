@@ -27,7 +27,7 @@ from policyloom.plans import agency, applications, attribution, branches, channe
 from policyloom.plans.report import policy_report
 from policyloom.sources import loading, validation
 from policyloom.sources.catalog import Sources
-from policyloom.sources.scratch import Workspace, new_location
+from policyloom.sources.scratch import Workspace, materialise, new_location
 from policyloom.sources.tables import Table
 
 # Loading
@@ -271,7 +271,9 @@ def report_exclusions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mart_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The policies that are in the report more than once, and the columns in which their rows differ."""
-    return report.report_fanout(policy_report(Sources.from_extracts(spark, input_dir)))
+    with Workspace(spark) as workspace:
+        rows = workspace.stage(policy_report(Sources.from_extracts(spark, input_dir)))
+        return materialise(report.report_fanout(rows))
 
 
 def report_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
