@@ -19,11 +19,11 @@ from policyloom.analytics.identity import client_identifiers
 from policyloom.functions.dates import parse_ymd
 from policyloom.functions.text import comparable_name
 from policyloom.operators.components import connected_components, star_edges
-from policyloom.operators.joins import attach, hot_key_join, union_all, where_set, without_keys
+from policyloom.operators.joins import hot_key_join, union_all, where_set, without_keys
 from policyloom.operators.similarity import one_edit_apart
 from policyloom.plans.owners import client_numbers
 from policyloom.sources.catalog import Sources
-from policyloom.sources.scratch import materialise
+from policyloom.sources.scratch import Workspace, materialise
 from policyloom.sources.tables import Table
 
 IDENTIFIERS = ("mobile", "email", "tax_id")
@@ -75,18 +75,26 @@ def match_clients(sources: Sources, model_dir: str, threshold: float = 0.99) ->
 
     Merging two people costs more than missing a duplicate, so the probability that a match needs is high.
     """
-    records = materialise(client_records(sources))
     model = Table(sources.spark, model_dir)
-    learn_weights(records).store(model)
-    links = match_links(with_spelling_variants(records), MatchWeights.load(model).match_keys(threshold))
-    return master_records(records, links)
+    with Workspace(sources.spark) as workspace:
+        records = client_records(sources, workspace)
+        learn_weights(records).store(model)
+        variants = workspace.stage(spelling_variants(records))
+        links = match_links(union_all([records, variants]), MatchWeights.load(model).match_keys(threshold))
+        return materialise(master_records(records, links))
 
 
-def client_records(sources: Sources) -> DataFrame:
-    """`clntnum` and the `FIELDS` as comparable text, in every combination a client has. Placeholders are null."""
-    identifiers = materialise(client_identifiers(sources))
+def client_records(sources: Sources, workspace: Workspace) -> DataFrame:
+    """`clntnum` and the `FIELDS` as comparable text. Placeholders are null.
+
+    Every client has a main record. One whose rows disagree gets a further record for each of those rows,
+    completed from the main one, so that records add up and never multiply.
+    """
+    identifiers = workspace.stage(client_identifiers(sources))
     placeholders = identifiers.groupBy("identifier").count().where(f"count > {rules.MAX_IDENTIFIER_HOLDERS}")
-    real = without_keys(identifiers, placeholders.select("identifier"))
+    real = without_keys(identifiers, placeholders.select("identifier")).selectExpr(
+        "clntnum", *(f"if(identifier.type = '{name}', identifier.value, NULL) AS {name}" for name in IDENTIFIERS)
+    )
     people = sources["client"].select(
         "clntnum",
         comparable_name("lgivname").alias("given_name"),
@@ -94,20 +102,23 @@ def client_records(sources: Sources) -> DataFrame:
         parse_ymd("cltdob").cast("string").alias("born_on"),
         F.concat(comparable_name("cltpcode"), F.lit(" "), comparable_name("cltaddr04")).alias("address"),
     )
-    by_type = (
-        real.where(f"identifier.type = '{name}'").selectExpr("clntnum", f"identifier.value AS {name}")
-        for name in IDENTIFIERS
+    facts = union_all([people, real])
+    disagrees = F.expr(" OR ".join(f"min({field}) < max({field})" for field in FIELDS)).alias("disagrees")
+    main = F.struct(*(F.max(field).alias(field) for field in FIELDS)).alias("main")
+    clients = workspace.stage(union_all([facts, client_numbers(sources)]).groupBy("clntnum").agg(main, disagrees))
+    further = hot_key_join(facts, clients.where("disagrees"), "clntnum", "inner").selectExpr(
+        "clntnum", *(f"coalesce({field}, main.{field}) AS {field}" for field in FIELDS)
     )
-    return attach(client_numbers(sources), "clntnum", people, *by_type)
+    return union_all([clients.select("clntnum", "main.*"), workspace.stage(further.distinct())])
 
 
-def with_spelling_variants(records: DataFrame) -> DataFrame:
-    """Where two names of one birth date are a single edit apart, also file the one under the other's spelling."""
+def spelling_variants(records: DataFrame) -> DataFrame:
+    """Where two names of one birth date are a single edit apart, the records of the one, spelt as the other."""
     named = where_set(records.withColumn("name", F.expr(r"given_name || '\t' || surname")), "born_on", "name")
     spellings = one_edit_apart(named.select("born_on", "name").distinct(), "born_on", "name")
     respelt = hot_key_join(named, spellings.withColumnRenamed("text_b", "name"), ["born_on", "name"], "inner")
     parts = {field: F.expr(rf"split_part(text_a, '\t', {part})") for part, field in enumerate(FIELDS[:2], start=1)}
-    return union_all([records, respelt.withColumns(parts).select(*records.columns)])
+    return respelt.withColumns(parts).select(*records.columns)
 
 
 def learn_weights(records: DataFrame) -> MatchWeights:

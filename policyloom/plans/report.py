@@ -108,14 +108,16 @@ def is_reported() -> Column:
 
 
 def screening_rows(sources: Sources, *header_columns: str) -> DataFrame:
-    """The report's rows before its filter, with `header_columns` and only what `exclusion_rules` look at.
+    """Rows that stand for the report's before its filter, with `header_columns` and what `exclusion_rules` need.
 
-    For work that must know which policies are reported but needs neither attribution nor the owner.
+    For work that must know which policies are reported but needs neither attribution nor the owner. Of the
+    rows that the rules cannot tell apart, only the earliest date and the lowest channel are kept, so a policy
+    has few combinations however many side rows it has.
     """
     rows = headers(sources, "statcode", "agntnum", *header_columns)
     rows = lookup(rows, channels.agent_hierarchy(sources), "agntnum")
     tables = _screening_tables(sources, applications.by_number(sources, "application_status_rk"))
-    return attach(rows, "chdrnum", *tables).select(
+    return attach(rows, "chdrnum", *map(_lowest_of_each_sort, tables)).select(
         "chdrnum",
         F.col("chdrnum").alias("policy_no"),
         F.col("statcode").alias("policy_status"),
@@ -131,3 +133,12 @@ def _screening_tables(sources: Sources, application_details: DataFrame) -> list[
     by_number = side_by_side("application_no", application_details, channels.mapped_channels(sources))
     applied = hot_key_join(applications.reported_numbers(sources), by_number, "application_no")
     return [*terms.issue_tables(sources), channels.overrides(sources), applied.drop("application_no").distinct()]
+
+
+def _lowest_of_each_sort(table: DataFrame) -> DataFrame:
+    """The rules ask only whether a value is missing and whether a sub-channel is unreported."""
+    values = table.drop("chdrnum").columns
+    missing = [F.isnull(value) for value in values]
+    unreported = [F.col(value).isin(*rules.UNREPORTED_SUB_CHANNELS) for value in values if "sub_channel" in value]
+    lowest = table.groupBy("chdrnum", *missing, *unreported).agg(*(F.min(value).alias(value) for value in values))
+    return lowest.select("chdrnum", *values)
