@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark sizes a table for broadcasting by its files, and these extracts are several times larger in memory.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The plan is rendered as text after every stage, which is slow in the detailed form.

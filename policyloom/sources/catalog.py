@@ -19,14 +19,17 @@ Opener = Callable[[str], DataFrame]
 class Sources:
     """What every plan reads from: `sources["receipt"]` has its declared columns, with empty text as null.
 
-    A source is opened on first use, so a plan needs only the tables that it really reads.
+    A source is opened on first use, so a plan needs only the tables that it really reads. Tables that are
+    `clean` already are used untouched, which lets Spark exploit their statistics and their buckets.
     """
 
-    def __init__(self, spark: SparkSession, open_source: Opener, open_extract: Opener | None = None):
+    def __init__(
+        self, spark: SparkSession, open_source: Opener, open_extract: Opener | None = None, *, clean: bool = False
+    ):
         self.spark = spark
+        self._open_source = cache(open_source)
         self._open_extract = open_extract
-        self._raw = cache(open_source)
-        self._whole = cache(self.matching)
+        self._clean = clean
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, input_dir: str, *, checked: bool = False) -> Sources:
@@ -47,7 +50,12 @@ class Sources:
     @classmethod
     def from_loaded(cls, spark: SparkSession, folder: str) -> Sources:
         """Read the tables that `load_sources` stored in `folder`."""
-        return cls(spark, lambda name: Table(spark, f"{folder}/{name}").read())
+        return cls(spark, lambda name: Table(spark, f"{folder}/{name}").read(), clean=True)
+
+    @classmethod
+    def from_bucketed(cls, spark: SparkSession, schema: str) -> Sources:
+        """Read the catalog tables that `store_bucketed` stored in `schema`."""
+        return cls(spark, lambda name: spark.table(f"{schema}.{name}"), clean=True)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, tables: Mapping[str, str] | None = None) -> Sources:
@@ -63,26 +71,30 @@ class Sources:
         """These sources with some of them swapped for other DataFrames."""
         if unknown := set(frames) - set(SOURCES):
             raise KeyError(f"unknown sources: {sorted(unknown)}")
-        return Sources(self.spark, lambda name: _typed(frames[name], name) if name in frames else self._raw(name))
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._whole(name)
+        def open_source(name: str) -> DataFrame:
+            return _typed(frames[name], name) if name in frames else self._open_source(name)
 
-    def stacked(self, extract: str) -> DataFrame:
-        """All rows of a stacked extract with their `kind`. Read from the raw extract, that includes unknown kinds."""
-        if self._open_extract:
-            return normalise(self._open_extract(extract), EXTRACTS[extract])
-        return union_all(self[kind].withColumn(KIND, F.lit(kind)) for kind in KINDS[extract])
+        return Sources(self.spark, open_source)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.matching(name)
 
     def matching(self, name: str, **wanted: object) -> DataFrame:
         """The rows of a source whose columns have the wanted value, or one of a tuple of values.
 
         The tests run on the stored columns, before empty text becomes null, so that they reach the scan.
         """
-        rows = self._raw(name)
+        rows = self._open_source(name)
         for column, value in wanted.items():
             rows = rows.where(F.col(column).isin(*value) if isinstance(value, tuple) else F.col(column) == value)
-        return normalise(rows, SOURCES[name].columns)
+        return rows if self._clean else normalise(rows, SOURCES[name].columns)
+
+    def stacked(self, extract: str) -> DataFrame:
+        """All rows of a stacked extract with their `kind`. Read from the raw extract, that includes unknown kinds."""
+        if self._open_extract:
+            return normalise(self._open_extract(extract), EXTRACTS[extract])
+        return union_all(self[kind].withColumn(KIND, F.lit(kind)) for kind in KINDS[extract])
 
 
 def _typed(rows: DataFrame, name: str) -> DataFrame:
@@ -91,10 +103,12 @@ def _typed(rows: DataFrame, name: str) -> DataFrame:
     A YYMMDD date that is kept as a number has lost the leading zeros of the years before 2010, and gets them back.
     """
     if name == "group_txn" and rows.select("transaction_date").dtypes[0][1] != "string":
-        digits = "if(transaction_date = 0, '0', printf('%06d', bigint(transaction_date)))"
-        rows = rows.withColumn("transaction_date", F.expr(f"nvl2(transaction_date, {digits}, NULL)"))
+        number = F.col("transaction_date").cast("bigint")
+        digits = F.when(number != 0, F.format_string("%06d", number)).otherwise(number.cast("string"))
+        rows = rows.withColumn("transaction_date", digits)
     return rows.selectExpr(*(f"CAST({c} AS {column_type(c)}) AS {c}" for c in SOURCES[name].columns))
 
 
 def _empty(spark: SparkSession, name: str) -> DataFrame:
+    """The limit tells the optimiser that there are no rows, so that it drops every join that needs some."""
     return spark.createDataFrame([], schema_of(SOURCES[name].columns)).limit(0)

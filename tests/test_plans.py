@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from policyloom import Sources, queries
+from policyloom.jobs.bucketing import store_bucketed
 from policyloom.operators.joins import hot_key_join
 from policyloom.plans.report import policy_report
-from tests.support import data_dir
+from policyloom.statements import statement
+from tests.support import assert_matches_sql, data_dir
 
 # Nothing counts as small, and a partition of a few kilobytes can count as oversized.
 AS_IF_LARGE = {
@@ -57,3 +59,14 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_in_one_task(spark,
 def test_the_search_for_blocks_stays_small_on_a_large_cluster(spark, configure):
     configure({"spark.sql.shuffle.partitions": "20000"})
     assert plan_of(queries.lead_touch_sequence(spark, data_dir("sf0.001"))).count("cuts") < 200
+
+
+def test_bucketed_sources_give_the_same_report_with_half_the_shuffles(spark, configure):
+    raw = Sources.from_extracts(spark, data_dir("sf0.01"))
+    bucketed = store_bucketed(raw, "delivery", buckets=8)
+    assert_matches_sql(policy_report(bucketed), statement("policy_report"), data_dir("sf0.01"))
+    assert not any(column.isBucket for column in spark.catalog.listColumns("delivery.group_member"))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    before, after = (plan_of(policy_report(sources)).count("Exchange") for sources in (raw, bucketed))
+    assert after <= before / 2
