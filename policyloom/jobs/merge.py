@@ -48,7 +48,7 @@ def policy_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .where("rows_added + rows_removed > 0")
         .selectExpr(
             "policy_no",
-            "CASE 0 WHEN rows_before THEN 'inserted' WHEN rows_after THEN 'deleted' ELSE 'updated' END AS change_type",
+            "if(rows_before = 0, 'inserted', if(rows_after = 0, 'deleted', 'updated')) AS change_type",
             "* EXCEPT (policy_no)",
         )
     )

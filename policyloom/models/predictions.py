@@ -95,8 +95,8 @@ def income_estimates(sources: Sources, model_dir: str, cut_off: date = date(2021
         .select("clntnum", "declared", split.alias("split_name"), *traits, _age_band(F.lit(cut_off)))
     )
     table = Table(sources.spark, model_dir)
-    model = Scorecard(table, (*traits, "age_band"), "ln(declared)", is_binary=False, shrinkage=3)
-    model.fit(examples.where("split_name = 'train'"))
+    model = Scorecard(table, (*traits, "age_band"), "log_income", is_binary=False, shrinkage=3)
+    model.fit(examples.where("split_name = 'train'").withColumn("log_income", F.log("declared")))
     return model.score(examples).selectExpr("clntnum", "declared", "split_name", "exp(score) AS estimate")
 
 

@@ -9,10 +9,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.operators.joins import hot_key_join
@@ -22,6 +21,12 @@ from policyloom.sources.tables import Table
 # The trait that all rows share. Its points are the score of a row about which nothing is known.
 BASELINE = "baseline"
 
+# Null is a value of its own on the card. It is filed under empty text, which the sources never hold.
+MISSING = ""
+
+# Just enough regularisation to give one solution when a trait is constant or repeats another.
+RIDGE = 1e-4
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -39,62 +44,65 @@ class Scorecard:
 
     def fit(self, training: DataFrame) -> None:
         """Learn the card from `training` and publish it as rows of `trait`, `value`, `rows` and `points`."""
-        cells = ", ".join(f"'{trait}', {self._value_of(trait)}" for trait in (BASELINE, *self.traits))
+        training = self._with_text_traits(training).withColumn("label", F.col(self.outcome).cast("double"))
         with Workspace(training.sparkSession) as workspace:
             tallies = workspace.stage(
-                training.selectExpr(f"double({self.outcome}) AS outcome", f"explode(map({cells})) AS (trait, value)")
+                training.withColumn(BASELINE, F.lit(MISSING))
+                .unpivot("label", [BASELINE, *self.traits], "trait", "value")
                 .groupBy("trait", "value")
-                .agg(F.count("*").alias("rows"), F.sum("outcome").alias("total"))
+                .agg(F.count("*").alias("rows"), F.sum("label").alias("total"))
             )
-            overall = tallies.where(f"trait = '{BASELINE}'").first()
-            if overall is None:
-                self.table.publish(tallies.withColumnRenamed("total", "points"), replace=True)
-                return
-            mean = (overall.total + 0.5) / (overall.rows + 1) if self.is_binary else overall.total / overall.rows
-            baseline, weights = self._trait_weights(training, tallies, mean)
-            weight = " ".join(f"WHEN '{trait}' THEN {weight!r}D" for trait, weight in zip(self.traits, weights))
-            points = f"coalesce(CASE trait {weight} END * {self._effect('total', 'rows', mean)}, {baseline!r}D)"
-            self.table.publish(tallies.selectExpr("trait", "value", "rows", f"{points} AS points"), replace=True)
+            points = self._learn_points(training, tallies)
+            self.table.publish(tallies.select("trait", "value", "rows", points.alias("points")), replace=True)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score` from the stored card. A value that the card does not know is worth no points."""
-        card = self.table.read().select("trait", "value", "points")
-        baseline = card.where(f"trait = '{BASELINE}'").first()
-        total = " + ".join([f"{baseline.points if baseline else 0}D", *(f"nvl({t}_points, 0)" for t in self.traits)])
-        score = f"1 / (1 + exp(-({total})))" if self.is_binary else total
-        return self._with_entries(rows, card).selectExpr(*rows.columns, f"{score} AS score")
-
-    def _trait_weights(self, training: DataFrame, tallies: DataFrame, mean: float) -> tuple[float, list[float]]:
-        """Each row is left out of its own tallies. Otherwise a trait with rare values would seem to predict it."""
-        effects = (self._effect(f"{t}_total - {self.outcome}", f"{t}_rows - 1", mean) for t in self.traits)
-        examples = (
-            self._with_entries(training, tallies)
-            .selectExpr(f"double({self.outcome}) AS label", f"array({', '.join(effects)}) AS effects")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        card = self.table.read()
+        baseline = card.where(F.col("trait") == BASELINE).first()
+        points = [F.coalesce(f"{trait}_entry.points", F.lit(0.0)) for trait in self.traits]
+        total = sum(points, F.lit(baseline.points if baseline else 0.0))
+        score = 1 / (1 + F.exp(-total)) if self.is_binary else total
+        as_text = self._with_text_traits(rows.withColumn("as_given", F.struct("*")))
+        return self._with_entries(as_text, card.drop("rows")).select("as_given.*", score.alias("score"))
+
+    def _learn_points(self, training: DataFrame, tallies: DataFrame) -> Column:
+        """The points of a row of `tallies`: its value's effect times its trait's weight."""
+        overall = tallies.where(F.col("trait") == BASELINE).first()
+        if overall is None:
+            return F.lit(0.0)
+        # Half a row of each outcome keeps the log odds finite when all rows have the same one.
+        mean = (overall.total + 0.5) / (overall.rows + 1) if self.is_binary else overall.total / overall.rows
+
+        # Each row is left out of its own tallies. Otherwise a trait with rare values would seem to predict it.
+        effects = [
+            self._effect(F.col(f"{trait}_entry.total") - F.col("label"), F.col(f"{trait}_entry.rows") - 1, mean)
+            for trait in self.traits
+        ]
+        examples = self._with_entries(training, tallies).select("label", F.array(*effects).alias("effects")).persist()
+        regression = GeneralizedLinearRegression(family="binomial" if self.is_binary else "gaussian", regParam=RIDGE)
         try:
-            regression = GeneralizedLinearRegression(family="binomial" if self.is_binary else "gaussian", regParam=1e-4)
             model = regression.fit(examples.withColumn("features", array_to_vector("effects")))
         finally:
             examples.unpersist()
-        return model.intercept, model.coefficients.toArray().tolist()
 
-    def _effect(self, total: str, rows: str, mean: float) -> str:
-        shrunk = f"({total} + {self.shrinkage * mean!r}D) / ({rows} + {self.shrinkage!r}D)"
+        weights = F.map_from_arrays(F.lit(list(self.traits)), F.lit(model.coefficients.toArray().tolist()))
+        weighted = weights[F.col("trait")] * self._effect(F.col("total"), F.col("rows"), mean)
+        return F.when(F.col("trait") == BASELINE, model.intercept).otherwise(weighted)
+
+    def _effect(self, total: Column, rows: Column, mean: float) -> Column:
+        shrunk = (total + self.shrinkage * mean) / (rows + self.shrinkage)
         if self.is_binary:
-            return f"({math.log(1 / mean - 1)!r}D - ln(1 / ({shrunk}) - 1))"
-        return f"({shrunk} - {mean!r}D)"
+            return F.log(shrunk / (1 - shrunk)) - math.log(mean / (1 - mean))
+        return shrunk - mean
+
+    def _with_text_traits(self, rows: DataFrame) -> DataFrame:
+        as_text = rows.withColumns({trait: F.col(trait).cast("string") for trait in self.traits})
+        return as_text.fillna(MISSING, list(self.traits))
 
     def _with_entries(self, rows: DataFrame, card: DataFrame) -> DataFrame:
-        """Add the card's figures for the row's value of each trait, as `<trait>_<figure>`."""
-        figures = card.drop("trait", "value").columns
-        rows = rows.selectExpr("*", *(f"{self._value_of(trait)} AS {trait}_value" for trait in self.traits))
+        """Add the card's figures for the row's value of each trait, as the struct `<trait>_entry`."""
+        entry = F.struct(*card.drop("trait", "value").columns)
         for trait in self.traits:
-            entries = card.where(f"trait = '{trait}'").selectExpr(*(f"{c} AS {trait}_{c}" for c in ("value", *figures)))
-            rows = hot_key_join(rows, entries, f"{trait}_value")
+            entries = card.where(F.col("trait") == trait).select("value", entry).toDF(trait, f"{trait}_entry")
+            rows = hot_key_join(rows, entries, trait)
         return rows
-
-    @staticmethod
-    def _value_of(trait: str) -> str:
-        """A missing value is a value of its own, filed under empty text, which the sources never hold."""
-        return "''" if trait == BASELINE else f"coalesce(string({trait}), '')"

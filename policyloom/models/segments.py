@@ -5,7 +5,7 @@ start is found on a fixed grid of counts, so the same owners always give the sam
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.analytics.facts import distinct_policies, inforce_totals
@@ -24,7 +24,8 @@ STARTS = 10
 MAX_PASSES = 50
 SETTLED_SHIFT = 0.005
 
-_FEATURES = tuple(f"scaled_{holding}" for holding in HOLDINGS)
+# Means are kept to this many decimals, which hides the order in which Spark added the values up.
+DECIMALS = 9
 
 
 def owner_segments(sources: Sources, model_dir: str, segments: int = 5) -> DataFrame:
@@ -46,21 +47,20 @@ def owner_segments(sources: Sources, model_dir: str, segments: int = 5) -> DataF
 
 def fit_segments(owners: DataFrame, model: Table, segments: int) -> None:
     """Publish one row per segment: its `centre`, and the `mean` and `spread` that scale the log `HOLDINGS`."""
-    moments = owners.selectExpr(*(f"nvl({f}({_log(h)}), 0)" for f in ("avg", "stddev_pop") for h in HOLDINGS)).first()
-    mean, spread = np.round(moments, 9).reshape(2, -1)
-    scaled = _scaled(owners, mean, spread)
-    cell = (f"round(least(greatest({f}, -{GRID_REACH}), {GRID_REACH}) / {CELL_WIDTH})" for f in _FEATURES)
-    centres = _best_start(*_group_means(scaled, *cell), segments)
+    moments = owners.agg(*(F.zeroifnull(moment(log)) for moment in (F.avg, F.stddev_pop) for log in _logs())).first()
+    mean, spread = np.round(moments, DECIMALS).reshape(2, -1).tolist()
+    features = _features(mean, spread)
+    cell = [F.round(F.least(F.greatest(x, F.lit(-GRID_REACH)), F.lit(GRID_REACH)) / CELL_WIDTH) for x in features]
+    centres = _best_start(*_group_means(owners, features, F.array(*cell)), segments)
     for _ in range(MAX_PASSES):
-        moved, _ = _group_means(scaled, _nearest(centres))
-        settled = not len(moved) or (moved.shape == centres.shape and np.abs(moved - centres).max() < SETTLED_SHIFT)
-        if settled:
+        moved, _sizes = _group_means(owners, features, _nearest(features, centres))
+        if len(moved) < len(centres) or np.abs(moved - centres).max() < SETTLED_SHIFT:
             break
         centres = moved
     rows = owners.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(centres.tolist())).alias("segment_no", "centre"),
-        F.lit(mean.tolist()).alias("mean"),
-        F.lit(spread.tolist()).alias("spread"),
+        F.lit(mean).alias("mean"),
+        F.lit(spread).alias("spread"),
     )
     model.publish(rows, replace=True)
 
@@ -68,35 +68,35 @@ def fit_segments(owners: DataFrame, model: Table, segments: int) -> None:
 def assign_segments(owners: DataFrame, model: Table) -> DataFrame:
     """Add the `segment_no` of the nearest stored centre."""
     stored = sorted(model.read().collect())
-    nearest = _nearest(np.array([segment.centre for segment in stored]))
-    return _scaled(owners, stored[0].mean, stored[0].spread).selectExpr(*owners.columns, f"{nearest} AS segment_no")
+    centres = np.array([segment.centre for segment in stored])
+    return owners.withColumn("segment_no", _nearest(_features(stored[0].mean, stored[0].spread), centres))
 
 
-def _log(holding: str) -> str:
-    return f"log1p(greatest({holding}, 0))"
+def _logs() -> list[Column]:
+    return [F.log1p(F.greatest(holding, F.lit(0))) for holding in HOLDINGS]
 
 
-def _scaled(owners: DataFrame, mean: np.ndarray, spread: np.ndarray) -> DataFrame:
-    scaled = (f"({_log(h)} - {m}D) / {s}D" if s else "0D" for h, m, s in zip(HOLDINGS, mean, spread))
-    return owners.selectExpr("*", *(f"{value} AS {feature}" for value, feature in zip(scaled, _FEATURES)))
+def _features(mean: list[float], spread: list[float]) -> list[Column]:
+    """The logarithms of the holdings in standard deviations from their mean; 0 if they are all the same."""
+    return [(log - middle) / unit if unit else F.lit(0.0) for log, middle, unit in zip(_logs(), mean, spread)]
 
 
-def _nearest(centres: np.ndarray) -> str:
-    distances = ", ".join(" + ".join(f"pow({f} - {x}D, 2)" for f, x in zip(_FEATURES, centre)) for centre in centres)
-    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
+def _nearest(features: list[Column], centres: np.ndarray) -> Column:
+    distances = F.array(*(sum((x - c) ** 2 for x, c in zip(features, centre)) for centre in centres.tolist()))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _group_means(scaled: DataFrame, *groups: str) -> tuple[np.ndarray, np.ndarray]:
-    """The mean features and the size of each grid cell or segment. Rounding hides the order of summation."""
-    means = scaled.groupBy(F.expr(f"array({', '.join(groups)})")).agg(*map(F.avg, _FEATURES), F.count("*"))
-    table = np.array([row[1:] for row in sorted(means.collect())]).reshape(-1, len(_FEATURES) + 1)
-    return table[:, :-1].round(9), table[:, -1]
+def _group_means(owners: DataFrame, features: list[Column], group: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The mean features and the number of owners of each grid cell or segment."""
+    means = owners.groupBy(group).agg(*map(F.avg, features), F.count("*"))
+    table = np.array([row[1:] for row in sorted(means.collect())]).reshape(-1, len(features) + 1)
+    return table[:, :-1].round(DECIMALS), table[:, -1]
 
 
 def _best_start(cells: np.ndarray, owners: np.ndarray, segments: int) -> np.ndarray:
     """The best of several seeded k-means++ runs on the grid, each cell weighted by its owners."""
     if len(cells) <= segments:
-        return cells if len(cells) else np.zeros((1, len(_FEATURES)))
+        return cells if len(cells) else np.zeros((1, len(HOLDINGS)))
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((cells[:, None] - centres) ** 2).sum(axis=2)

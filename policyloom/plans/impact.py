@@ -10,34 +10,33 @@ from pyspark.sql import DataFrame
 
 from policyloom.operators.joins import found_in, hot_key_join, union_all, where_set, with_keys
 from policyloom.plans.applications import number_ties
+from policyloom.plans.headers import headers
 from policyloom.sources.catalog import Sources
 from policyloom.sources.schemas import SOURCES, sources_keyed_by
 
-# A change to any other source, such as a product or an agent, touches much of the book and needs a rebuild.
-MERGEABLE_SOURCES = (
-    *sources_keyed_by("chdrnum"),
-    *sources_keyed_by("clntnum"),
-    *sources_keyed_by("pos_application_rk"),
-    "leads",
-)
-
+# The sources that grow with the book, and that can be traced to single policies by their key.
 _BOOK_KEYS = ("chdrnum", "clntnum", "pos_application_rk", "party_rk")
+TRACEABLE_SOURCES = (*(name for key in _BOOK_KEYS for name in sources_keyed_by(key)), "app_channel", "leads")
 
 
 def affected_policies(sources: Sources, late: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct `chdrnum` whose report rows may differ because the `late` rows of `sources` arrived."""
-    if others := set(late) - set(MERGEABLE_SOURCES):
-        raise ValueError(f"late rows of {sorted(others)} cannot be merged; rebuild the report")
+    """The distinct `chdrnum` whose report rows may differ because the `late` rows of `sources` arrived.
+
+    A late row of master data, such as a product or an agent, can touch much of the book, so it affects all.
+    """
     new = Sources.from_frames(sources.spark, late)
+    if not set(late) <= set(TRACEABLE_SOURCES):
+        return headers(sources)
 
     def keys_of(key: str) -> DataFrame:
-        first, *others = sources_keyed_by(key)
-        return union_all(new[name].select(key) for name in (first, *(name for name in others if name in late)))
+        return union_all(new[name].select(key) for name in sources_keyed_by(key))
 
     owned = found_in(sources["policies"], keys_of("clntnum").toDF("cownnum"))
-    changed_applications = found_in(sources["applications"], keys_of("pos_application_rk"))
-    numbers = changed_applications.select("pos_application_no").union(new["leads"].select("offer_num"))
-    applied = found_in(number_ties(sources), numbers.toDF("application_no"))
+    proposed = found_in(sources["party_role"], keys_of("party_rk")).select("pos_application_rk")
+    changed = found_in(sources["applications"], keys_of("pos_application_rk").union(proposed))
+    numbers = changed.selectExpr("pos_application_no AS application_no")
+    numbers = numbers.union(new["leads"].select("offer_num")).union(new["app_channel"].select("app_no"))
+    applied = found_in(number_ties(sources), numbers)
 
     # A new lead, or an old one whose policy has just come into scope, can displace another policy's lead.
     entering = new["policies"].select("chdrnum").union(new["proposal"].select("chdrnum"))
@@ -84,7 +83,7 @@ def sources_behind(sources: Sources, policies: DataFrame, stage: Callable[[DataF
         key = SOURCES[name].key
         return hot_key_join(sources[name], keys(key), key, "left_semi") if key in _BOOK_KEYS else sources[name]
 
-    return Sources(sources.spark, narrowed)
+    return Sources(sources.spark, narrowed, clean=True)
 
 
 def _policy_leads(sources: Sources) -> DataFrame:

@@ -6,9 +6,6 @@ other joins and for the final removal of duplicates. The small product list come
 of every shuffle.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -33,48 +30,40 @@ REPORT_COLUMNS = tuple(
 _HEADER_COLUMNS = ("chdrnum", "tranno", "cnttype", "statcode", "ptdate", "billfreq", "billchnl", "cownnum", "agntnum")
 
 
-@dataclass(frozen=True)
-class ReportTables:
-    """All that the report adds to a policy header. None of it depends on which headers are being reported."""
-
-    by_policy: list[DataFrame]
-    by_owner: list[DataFrame]
-    by_agent: DataFrame
-    by_transaction: DataFrame
-    by_product: DataFrame
-
-    @classmethod
-    def of(cls, sources: Sources, attribution: DataFrame | None = None) -> ReportTables:
-        """`attribution` is a stored result of the second chain; without one, that chain becomes part of the plan."""
-        attribution = policy_attribution(sources) if attribution is None else attribution
-        return cls(
-            by_policy=[
-                *_screening_tables(sources, applications.with_proposer_incomes(sources, "application_status_rk")),
-                *terms.term_tables(sources),
-                *terms.amount_tables(sources),
-                applications.residency_flags(sources),
-                branch_statuses(sources, attribution),
-                terms.member_payments(sources),
-            ],
-            by_owner=[*owners.profile_tables(sources), owners.declared_incomes(sources)],
-            by_agent=channels.agent_hierarchy(sources),
-            by_transaction=terms.group_billing(sources),
-            by_product=sources["product"],
-        )
+def policy_report(sources: Sources, attribution: DataFrame | None = None) -> DataFrame:
+    """The whole report: `REPORT_COLUMNS`, in distinct rows.
 
+    `attribution` is a stored result of the second chain. Without one, that chain becomes part of the plan.
+    """
+    return report_rows(sources["policies"], sources, policy_tables(sources, attribution), owner_tables(sources))
 
-def policy_report(sources: Sources, attribution: DataFrame | None = None) -> DataFrame:
-    """The whole report: `REPORT_COLUMNS`, in distinct rows."""
-    return report_rows(sources["policies"], ReportTables.of(sources, attribution))
 
+def policy_tables(sources: Sources, attribution: DataFrame | None = None) -> list[DataFrame]:
+    """All that the report looks up by `chdrnum`. None of it depends on which headers are being reported."""
+    return [
+        *_screening_tables(sources, applications.with_proposer_incomes(sources, "application_status_rk")),
+        *terms.term_tables(sources),
+        *terms.amount_tables(sources),
+        applications.residency_flags(sources),
+        branch_statuses(sources, policy_attribution(sources) if attribution is None else attribution),
+        terms.member_payments(sources),
+    ]
 
-def report_rows(policies: DataFrame, tables: ReportTables) -> DataFrame:
-    """The report's rows for the given policy headers."""
-    rows = attach(policies.select(*_HEADER_COLUMNS).distinct(), ["chdrnum", "tranno"], tables.by_transaction)
-    rows = lookup(rows, tables.by_agent, "agntnum")
-    rows = lookup_all(rows, "cownnum", *tables.by_owner)
-    rows = attach(rows, "chdrnum", *tables.by_policy)
-    rows = lookup(rows, tables.by_product, "cnttype")
+
+def owner_tables(sources: Sources) -> list[DataFrame]:
+    """All that the report looks up by `cownnum`."""
+    return [*owners.profile_tables(sources), owners.declared_incomes(sources)]
+
+
+def report_rows(
+    policies: DataFrame, sources: Sources, by_policy: list[DataFrame], by_owner: list[DataFrame]
+) -> DataFrame:
+    """The report's rows for the given policy headers, from the `policy_tables` and the `owner_tables`."""
+    rows = attach(policies.select(*_HEADER_COLUMNS).distinct(), ["chdrnum", "tranno"], terms.group_billing(sources))
+    rows = lookup(rows, channels.agent_hierarchy(sources), "agntnum")
+    rows = lookup_all(rows, "cownnum", *by_owner)
+    rows = attach(rows, "chdrnum", *by_policy)
+    rows = lookup(rows, sources["product"], "cnttype")
     shown = rows.select(
         F.col("chdrnum").alias("policy_no"),
         F.col("cownnum").alias("client_no"),

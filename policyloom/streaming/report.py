@@ -1,15 +1,14 @@
 """Growing the policy report as policy headers arrive, with all other sources at rest."""
 
-from dataclasses import replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from policyloom.operators.joins import attach, found_in, union_all, where_set
 from policyloom.plans.owners import client_numbers
-from policyloom.plans.report import ReportTables, report_rows
+from policyloom.plans.report import owner_tables, policy_tables, report_rows
 from policyloom.sources.catalog import Sources
-from policyloom.sources.parallel import in_parallel
 from policyloom.sources.tables import Table
 from policyloom.streaming.feeds import Destination
 
@@ -20,36 +19,32 @@ def start_policy_report(policies: DataFrame, sources: Sources, destination: Dest
     The chains and the joins among the side files run once, at the first start, and are stored beside the
     report. A batch then joins five tables, and only the rows of its own policies and owners in the large ones.
     """
-    prepared = _prepared_tables(sources, f"{destination.folder}/at_rest")
+    by_policy = _stored_once(sources, _policy_facts, f"{destination.folder}/by_policy")
+    by_owner = _stored_once(sources, _owner_facts, f"{destination.folder}/by_owner")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         report = Table(batch.sparkSession, destination.table_dir)
-        needed = replace(
-            prepared,
-            by_policy=[found_in(table, batch.select("chdrnum")) for table in prepared.by_policy],
-            by_owner=[found_in(table, batch.select("cownnum")) for table in prepared.by_owner],
-        )
-        rows = report_rows(batch, needed)
+        numbers, owners = batch.select("chdrnum"), batch.select("cownnum")
+        rows = report_rows(batch, sources, [found_in(by_policy, numbers)], [found_in(by_owner, owners)])
         if report.exists():
-            rows = rows.subtract(found_in(report.read(), batch.selectExpr("chdrnum AS policy_no")))
+            rows = rows.subtract(found_in(report.read(), numbers.toDF("policy_no")))
         report.append(rows, label=f"batch {batch_id}")
 
     return destination.writer(policies).foreachBatch(store).start()
 
 
-def _prepared_tables(sources: Sources, folder: str) -> ReportTables:
-    """The report's side tables folded into one per key, for every key that any source knows."""
-    tables = ReportTables.of(sources)
+def _stored_once(sources: Sources, facts_of: Callable[[Sources], DataFrame], path: str) -> DataFrame:
+    table = Table(sources.spark, path)
+    return table.read() if table.exists() else table.publish(facts_of(sources))
+
+
+def _policy_facts(sources: Sources) -> DataFrame:
+    """The report's tables by policy folded into one, for every number that any source mentions."""
     applications = sources["applications"].withColumnRenamed("policy_no", "chdrnum")
     mentions = (sources["policies"], sources.stacked("policy_records"), sources.stacked("covers"), applications)
-    numbers = union_all(rows.select("chdrnum") for rows in mentions)
-    folded = {
-        "by_policy": attach(where_set(numbers, "chdrnum").distinct(), "chdrnum", *tables.by_policy),
-        "by_owner": attach(client_numbers(sources).toDF("cownnum"), "cownnum", *tables.by_owner),
-    }
+    numbers = where_set(union_all(rows.select("chdrnum") for rows in mentions), "chdrnum").distinct()
+    return attach(numbers, "chdrnum", *policy_tables(sources))
 
-    def stored(name: str) -> list[DataFrame]:
-        table = Table(sources.spark, f"{folder}/{name}")
-        return [table.read() if table.exists() else table.publish(folded[name])]
 
-    return replace(tables, **dict(zip(folded, in_parallel(sources.spark, stored, folded))))
+def _owner_facts(sources: Sources) -> DataFrame:
+    return attach(client_numbers(sources).toDF("cownnum"), "cownnum", *owner_tables(sources))

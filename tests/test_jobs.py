@@ -12,7 +12,7 @@ from policyloom import Sources
 from policyloom.jobs import chains, export
 from policyloom.jobs.merge import merge_late_rows
 from policyloom.jobs.restart import ResumableRun
-from policyloom.plans.impact import MERGEABLE_SOURCES, affected_policies
+from policyloom.plans.impact import TRACEABLE_SOURCES, affected_policies
 from policyloom.sources.tables import Table, TableExists
 from policyloom.sources.validation import MalformedInput, require_well_formed
 from policyloom.statements import statement
@@ -79,9 +79,9 @@ def test_a_run_that_dies_twice_reuses_its_stages_and_publishes_the_whole_report(
     assert sorted(attempt("policies").run().inputFiles()) == sorted(report.inputFiles())
 
 
-def test_merging_late_rows_of_any_mergeable_source_equals_a_rebuild_and_is_idempotent(spark, messy_dir, tmp_path):
+def test_merging_late_rows_of_many_sources_equals_a_rebuild_and_is_idempotent(spark, messy_dir, tmp_path):
     whole, random = messy_sources(seed=1), Random(5)
-    late = {name: [whole[name].pop(random.randrange(len(whole[name])))] for name in MERGEABLE_SOURCES}
+    late = {name: [whole[name].pop(random.randrange(len(whole[name])))] for name in TRACEABLE_SOURCES}
     late_sources = Sources.from_extracts(spark, write_sources(tmp_path / "late", late))
     report = Table(spark, str(tmp_path / "report"))
     before = bag(report.publish(stated_report(spark, write_sources(tmp_path / "earlier", whole))))
@@ -128,10 +128,20 @@ def test_a_merge_inserts_deletes_and_updates_a_policy_whose_lead_was_displaced(s
     assert_matches_sql(report.read(), statement("policy_report"), whole_dir)
 
 
-def test_late_master_data_calls_for_a_rebuild(sources_of):
-    sources = sources_of()
-    with pytest.raises(ValueError, match="product"):
-        affected_policies(sources, {"product": sources["product"]})
+def test_late_rows_are_traced_to_the_policies_that_they_reach(sources_of):
+    sources = sources_of(
+        policies=table("chdrnum cownnum", ("1", "C"), ("2", None), ("3", None), ("4", None)),
+        applications=table("pos_application_rk pos_application_no policy_no", (7, "A", "2")),
+        receipt=table("chdrnum ttmprcno", ("3", "A"), ("4", "B")),
+        party_role=table("pos_application_rk party_rk", (7, 8)),
+        party=table("party_rk", (8,)),
+        contact=table("clntnum", ("C",)),
+        app_channel=table("app_no", ("B",)),
+        leads=table("row_id offer_num", ("1", "A")),
+    )
+    expected = {"contact": "1", "party": "23", "app_channel": "4", "leads": "23", "receipt": "34", "product": "1234"}
+    for name, numbers in expected.items():
+        assert bag(affected_policies(sources, {name: sources[name]})) == bag(numbers), name
 
 
 @pytest.fixture
