@@ -1,5 +1,8 @@
 -- Each agent's production per month and over twelve months.
-SELECT *, (sum(policy_count) OVER twelve)::BIGINT AS trailing_policies, sum(sum_assured) OVER twelve AS trailing_sum_assured
+SELECT
+    *,
+    (sum(policy_count) OVER twelve)::BIGINT AS trailing_policies,
+    sum(sum_assured) OVER twelve AS trailing_sum_assured
 FROM (
     SELECT
         agntnum, date_trunc('month', issue_date)::DATE AS issue_month,

@@ -3,7 +3,9 @@ WITH held AS (SELECT DISTINCT * FROM {agent_assignments} WHERE begda <= endda AN
 starts AS (
     SELECT DISTINCT pernr, agntnum, begda AS spell_from
     FROM held h
-    WHERE NOT EXISTS (FROM held o WHERE o.pernr = h.pernr AND o.agntnum = h.agntnum AND h.begda - 1 BETWEEN o.begda AND o.endda)
+    WHERE NOT EXISTS (
+        FROM held o WHERE o.pernr = h.pernr AND o.agntnum = h.agntnum AND h.begda - 1 BETWEEN o.begda AND o.endda
+    )
 )
 SELECT
     h.pernr, h.agntnum, spell_from, max(endda) AS spell_to, count(*) AS interval_count,

@@ -9,7 +9,9 @@ FROM (
     FROM {policies}
     JOIN {issue_dates} USING (chdrnum)
     JOIN (
-        SELECT policy_no AS chdrnum, min(proposal_received_dt)::DATE AS received_on FROM {applications} GROUP BY policy_no
+        SELECT policy_no AS chdrnum, min(proposal_received_dt)::DATE AS received_on
+        FROM {applications}
+        GROUP BY policy_no
     ) USING (chdrnum)
     WHERE cnttype IS NOT NULL AND waited >= 0
 )

@@ -6,7 +6,8 @@ WITH billed AS (
     QUALIFY row_number() OVER (PARTITION BY chdrnum ORDER BY paid_to DESC, billfreq, cnttype NULLS LAST) = 1
 ),
 due AS (
-    SELECT *, unnest(generate_series(DATE '2021-10-01', DATE '2022-09-01', INTERVAL 1 MONTH))::DATE AS due_month FROM billed
+    SELECT *, unnest(generate_series(DATE '2021-10-01', DATE '2022-09-01', INTERVAL 1 MONTH))::DATE AS due_month
+    FROM billed
 )
 SELECT cnttype, due_month, count(DISTINCT chdrnum) AS policy_count, sum(instprem) AS premium_due
 FROM due

@@ -6,6 +6,7 @@ WITH premiums AS (
     WHERE cnttype IS NOT NULL AND billfreq <> '00' AND instprem IS NOT NULL
 ),
 centred AS (SELECT *, quantile_disc(premium, 0.5) OVER (PARTITION BY cnttype, billfreq) AS median_premium FROM premiums)
-SELECT *, (quantile_disc(abs(premium - median_premium), 0.5) OVER (PARTITION BY cnttype, billfreq))::DECIMAL(38, 2) AS median_deviation
+SELECT *, (quantile_disc(abs(premium - median_premium), 0.5) OVER peers)::DECIMAL(38, 2) AS median_deviation
 FROM centred
+WINDOW peers AS (PARTITION BY cnttype, billfreq)
 QUALIFY median_deviation > 0 AND abs(premium - median_premium) > 10 * median_deviation

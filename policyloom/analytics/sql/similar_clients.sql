@@ -14,5 +14,8 @@ compared AS (
 SELECT clntnum_a, clntnum_b, min((one <> other)::INT) AS edit_distance
 FROM compared
 WHERE left(one, place - 1) = left(other, place - 1)
-    AND (substr(one, place + 1) IN (substr(other, place), substr(other, place + 1)) OR substr(one, place) = substr(other, place + 1))
+    AND (
+        substr(one, place + 1) IN (substr(other, place), substr(other, place + 1))
+        OR substr(one, place) = substr(other, place + 1)
+    )
 GROUP BY clntnum_a, clntnum_b

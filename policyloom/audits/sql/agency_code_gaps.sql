@@ -9,7 +9,9 @@ SELECT
     END AS reason,
     coalesce(candidates, 0) AS candidate_rows
 FROM (SELECT pos_application_rk FROM {agency_code_resolution} GROUP BY ALL HAVING count(fls_agency_cd) = 0)
-JOIN (SELECT pos_application_rk, count(fls_cd) AS employees FROM {application_spine} GROUP BY ALL) USING (pos_application_rk)
+JOIN (
+    SELECT pos_application_rk, count(fls_cd) AS employees FROM {application_spine} GROUP BY ALL
+) USING (pos_application_rk)
 LEFT JOIN (
     SELECT pos_application_rk, count(*) AS candidates, sum(valid_agntnum) AS known FROM {agent_candidates} GROUP BY ALL
 ) USING (pos_application_rk)

@@ -13,6 +13,9 @@ from policyloom.operators.joins import Keys, hot_key_join, key_list
 COPIES = "copies"
 COPIES_PER_TASK = 100_000
 
+# Counts stop here instead of overflowing. So many rows could never be written out, but they are still "several".
+MAX_COPIES = 2**63 - 1
+
 
 def counted(rows: DataFrame) -> DataFrame:
     """Collapse equal rows into one with their number of copies. Rows that are counted already add up."""
@@ -47,4 +50,5 @@ def _as_factor(table: DataFrame) -> DataFrame:
 
 
 def _multiplied(joined: DataFrame) -> DataFrame:
-    return joined.withColumn(COPIES, F.expr(f"coalesce({COPIES}, 1) * coalesce(factor, 1)")).drop("factor")
+    product = F.expr(f"coalesce(try_multiply(coalesce({COPIES}, 1), coalesce(factor, 1)), {MAX_COPIES})")
+    return joined.withColumn(COPIES, product).drop("factor")

@@ -12,7 +12,7 @@ from policyloom import rules
 from policyloom.functions.columns import flag
 from policyloom.functions.dates import display_date, is_open_ended
 from policyloom.functions.text import pad_code
-from policyloom.operators.counted import COPIES, counted, join_counted, lookup_counted
+from policyloom.operators.counted import COPIES, MAX_COPIES, counted, join_counted, lookup_counted
 from policyloom.operators.joins import where_set
 from policyloom.operators.ranking import highest, top_ranked
 from policyloom.sources.catalog import Sources
@@ -61,7 +61,8 @@ def judged_candidates(sources: Sources) -> DataFrame:
 
     Unknown agents count towards `valid_sum` but are never selected, so nothing takes their place.
     """
-    valid_sum = F.expr(f"sum(valid_flag * {COPIES})").over(Window.partitionBy(APPLICATION))
+    valid_copies = F.expr(f"valid_flag * {COPIES}")
+    valid_sum = F.coalesce(F.try_sum(valid_copies).over(Window.partitionBy(APPLICATION)), F.lit(MAX_COPIES))
     is_selected = F.expr("valid_agntnum = 1 AND if(valid_sum = 1, valid_flag, current_dt) = 1")
     return agent_candidates(sources).withColumn("valid_sum", valid_sum).withColumn("is_selected", is_selected)
 

@@ -8,7 +8,9 @@ SELECT
         sold.sub_channel = 'BCSS' OR starts_with(sold.channel, 'Brokers'),
         true
     ], true)::INT AS rule_no,
-    [h.repnum, coalesce(d.lg_cd, credit.lg_code), credit.branch_code, resolved.fls_agency_cd, d.lg_cd][rule_no] AS repnum,
+    [
+        h.repnum, coalesce(d.lg_cd, credit.lg_code), credit.branch_code, resolved.fls_agency_cd, d.lg_cd
+    ][rule_no] AS repnum,
     d.lg_cd, sold.channel, sold.sub_channel
 FROM {lead_attribution} credit
 LEFT JOIN {policies} h USING (chdrnum)

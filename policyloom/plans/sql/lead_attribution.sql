@@ -1,5 +1,6 @@
 -- Referrer, branch and partner from the policy's lead if it is no newer than the application's, else from that.
-SELECT DISTINCT chdrnum, pos_application_no, credited[1] AS lg_code, credited[2] AS branch_code, credited[3] AS x_channel_partner
+SELECT DISTINCT
+    chdrnum, pos_application_no, credited[1] AS lg_code, credited[2] AS branch_code, credited[3] AS x_channel_partner
 FROM (
     SELECT
         link.*,

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "5",
     # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets a task write passing and quarantined rows side by side, instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # The plan is rendered as text after every stage, which is slow in the detailed form.
     "spark.sql.ui.explainMode": "simple",
     # Streaming totals never expire, so their state belongs on disk and not on the heap.

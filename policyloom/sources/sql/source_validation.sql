@@ -13,7 +13,9 @@ WITH dates (source_name, record_key, column_name, bad_value) AS (
 failures AS (
     SELECT *, 'bad_date' AS problem FROM dates WHERE bad_value NOT IN ('0', '99999999') AND {ymd:bad_value} IS NULL
     UNION ALL
-    SELECT 'client', clntnum, 'cltdob', cltdob, 'bad_date' FROM {client} WHERE cltdob IS NOT NULL AND {ymd:cltdob} IS NULL
+    SELECT 'client', clntnum, 'cltdob', cltdob, 'bad_date'
+    FROM {client}
+    WHERE cltdob IS NOT NULL AND {ymd:cltdob} IS NULL
     UNION ALL
     SELECT 'group_txn', chdrnum, 'transaction_date', transaction_date, 'bad_date'
     FROM {group_txn}

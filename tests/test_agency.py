@@ -3,7 +3,7 @@
 import pytest
 
 from policyloom.audits.outcomes import agency_code_disagreements, agency_code_gaps
-from policyloom.operators.counted import expand
+from policyloom.operators.counted import MAX_COPIES, expand
 from policyloom.plans import agency
 from tests.support import bag, table
 
@@ -86,8 +86,8 @@ def test_an_entered_code_disagrees_only_if_another_one_is_derived(sources_of):
     assert agency_code_disagreements(sources).collect() == [(3, "Z", X)]
 
 
-def test_floods_of_copies_are_multiplied_as_numbers(sources_of):
-    copies = 2000
+@pytest.mark.parametrize(("copies", "candidates"), [(2000, 2000**4), (60_000, MAX_COPIES)])
+def test_floods_of_copies_are_multiplied_as_numbers(sources_of, copies, candidates):
     sources = sources_of(
         applications=applications([1] * copies),
         distributor=table("pos_application_rk fls_cd", (1, "7")) * copies,
@@ -95,5 +95,5 @@ def test_floods_of_copies_are_multiplied_as_numbers(sources_of):
         agent=AGENTS,
     )
     (selected,) = agency.selected_assignments(sources).collect()
-    assert selected.valid_sum == selected.copies == copies**4
+    assert selected.valid_sum == selected.copies == candidates
     assert agency.agency_codes(sources).select("fls_agency_cd").collect() == [(X,)]
