@@ -11,6 +11,7 @@ from policyloom.operators.joins import hot_key_join, union_all, where_set
 from policyloom.operators.similarity import one_edit_apart
 from policyloom.plans.owners import client_numbers
 from policyloom.sources.catalog import Sources
+from policyloom.sources.scratch import Workspace, materialise
 
 
 def client_identifiers(sources: Sources) -> DataFrame:
@@ -32,12 +33,13 @@ def identity_clusters(sources: Sources, max_holders: int = rules.MAX_IDENTIFIER_
     An identifier with more than `max_holders` clients is a placeholder, such as 0000000000, and links nobody.
     """
     links = star_edges(client_identifiers(sources), "identifier", "clntnum", max_holders)
-    clusters = named_by_lowest(connected_components(links)).withColumnRenamed("vertex", "clntnum")
-    return (
-        client_numbers(sources)
-        .join(clusters, "clntnum", "left")
-        .selectExpr("clntnum", "coalesce(component, clntnum) AS cluster_id", "coalesce(size, 1) AS cluster_size")
-    )
+    with Workspace(sources.spark) as workspace:
+        clusters = named_by_lowest(connected_components(links, workspace)).withColumnRenamed("vertex", "clntnum")
+        return materialise(
+            client_numbers(sources)
+            .join(clusters, "clntnum", "left")
+            .selectExpr("clntnum", "coalesce(component, clntnum) AS cluster_id", "coalesce(size, 1) AS cluster_size")
+        )
 
 
 def similar_clients(sources: Sources) -> DataFrame:

@@ -9,7 +9,7 @@ from policyloom.operators.joins import found_in, hot_key_join, lookup, union_all
 from policyloom.plans.applications import number_ties
 from policyloom.plans.headers import headers
 from policyloom.sources.catalog import Sources
-from policyloom.sources.scratch import materialise
+from policyloom.sources.scratch import Workspace, materialise
 
 
 def policy_cases(sources: Sources) -> DataFrame:
@@ -18,8 +18,13 @@ def policy_cases(sources: Sources) -> DataFrame:
     A case of several policies is a proposal that was rewritten or whose payment was transferred.
     """
     policies = where_set(headers(sources), "chdrnum")
-    ties = materialise(found_in(where_set(number_ties(sources), "application_no").distinct(), policies))
-    cases = connected_components(star_edges(ties, "application_no", "chdrnum")).toDF("chdrnum", "component")
+    with Workspace(sources.spark) as workspace:
+        ties = workspace.stage(found_in(where_set(number_ties(sources), "application_no").distinct(), policies))
+        cases = connected_components(star_edges(ties, "application_no", "chdrnum"), workspace)
+        return materialise(_case_totals(policies, ties, cases.toDF("chdrnum", "component")))
+
+
+def _case_totals(policies: DataFrame, ties: DataFrame, cases: DataFrame) -> DataFrame:
     # Each application number is counted with the lowest of its policies, and so once for their case.
     counted_with = ties.groupBy("application_no").agg(F.min("chdrnum").alias("chdrnum"))
     mentions = where_set(union_all([policies, counted_with]), "chdrnum")

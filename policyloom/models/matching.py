@@ -81,7 +81,7 @@ def match_clients(sources: Sources, model_dir: str, threshold: float = 0.99) ->
         learn_weights(records).store(model)
         variants = workspace.stage(spelling_variants(records))
         links = match_links(union_all([records, variants]), MatchWeights.load(model).match_keys(threshold))
-        return materialise(master_records(records, links))
+        return materialise(master_records(records, connected_components(links, workspace)))
 
 
 def client_records(sources: Sources, workspace: Workspace) -> DataFrame:
@@ -139,9 +139,9 @@ def match_links(records: DataFrame, match_keys: list[tuple[str, ...]]) -> DataFr
     return star_edges(_keyed(records, match_keys or [FIELDS]), "key", "clntnum")
 
 
-def master_records(records: DataFrame, links: DataFrame) -> DataFrame:
+def master_records(records: DataFrame, components: DataFrame) -> DataFrame:
     """Each `clntnum` with its person's lowest number, count of numbers and, per field, the newest number's value."""
-    people = connected_components(links).toDF("clntnum", "component")
+    people = components.toDF("clntnum", "component")
     members = hot_key_join(records, people, "clntnum").withColumn("person", F.coalesce("component", "clntnum"))
     masters = members.groupBy("person").agg(
         F.min("clntnum").alias("master_clntnum"),

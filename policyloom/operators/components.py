@@ -13,26 +13,25 @@ from pyspark.sql import functions as F
 
 from policyloom.operators.graph_slices import slice_leaders
 from policyloom.operators.joins import hot_key_join, where_set
-from policyloom.sources.scratch import Workspace, materialise
+from policyloom.sources.scratch import Workspace
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the vertices of undirected edges between the text columns `source` and `target`.
+def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
+    """Label the vertices of undirected edges between the text or integer columns `source` and `target`.
 
-    Returns `vertex` and `component` for every vertex that has a neighbour. The label is some vertex of the
-    component; `named_by_lowest` turns it into a stable one.
+    Returns `vertex` and `component`, stored in `workspace`, for every vertex that has a neighbour. The label is
+    some vertex of the component; `named_by_lowest` turns it into a stable one.
     """
-    with Workspace(edges.sparkSession) as workspace:
-        edges = workspace.stage(edges.select("source", "target").where("source <> target").distinct())
-        passes = []
-        while not passes or not edges.isEmpty():
-            passes.append(workspace.stage(_leaders(edges, seed=len(passes))))
-            edges = workspace.stage(_contracted(edges, passes[-1]))
-        labels = passes.pop()
-        for leaders in reversed(passes):
-            followed = hot_key_join(leaders, labels.toDF("leader", "final_leader"), "leader")
-            labels = followed.selectExpr("vertex", "coalesce(final_leader, leader) AS leader")
-        return materialise(labels.toDF("vertex", "component"))
+    edges = workspace.stage(edges.select("source", "target").where("source <> target").distinct())
+    passes = []
+    while not passes or not edges.isEmpty():
+        passes.append(workspace.stage(_leaders(edges, seed=len(passes))))
+        edges = workspace.stage(_contracted(edges, passes[-1]))
+    labels = passes.pop()
+    for leaders in reversed(passes):
+        followed = hot_key_join(leaders, labels.toDF("leader", "final_leader"), "leader")
+        labels = followed.selectExpr("vertex", "coalesce(final_leader, leader) AS leader")
+    return (workspace.stage(labels) if passes else labels).toDF("vertex", "component")
 
 
 def named_by_lowest(labels: DataFrame) -> DataFrame:
@@ -64,9 +63,10 @@ def with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Rebalancing keeps a vertex's edges together, but splits those of a hub and merges slices that are small."""
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    kind = edges.schema["source"].dataType.simpleString()
     return (
         both_ways.hint("rebalance", "source")
-        .mapInPandas(partial(slice_leaders, seed=seed), "vertex string, leader string, draw bigint")
+        .mapInPandas(partial(slice_leaders, seed=seed), f"vertex {kind}, leader {kind}, draw bigint")
         .groupBy("vertex")
         .agg(F.min_by("leader", "draw").alias("leader"))
     )

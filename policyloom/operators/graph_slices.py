@@ -21,7 +21,7 @@ def slice_leaders(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.Dat
     for slice_batches in batched(batches, BATCHES_PER_SLICE):
         edges = pd.concat(slice_batches)
         ends, names = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
-        draws = pd.util.hash_array(names, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
+        draws = pd.util.hash_array(pd.util.hash_array(names, categorize=False) + np.uint64(seed)).view(np.int64)
         by_draw = np.argsort(draws)
         names, draws = names[by_draw], draws[by_draw]
         sources, targets = np.split(np.argsort(by_draw)[ends], 2)

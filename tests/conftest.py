@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from policyloom import Sources, build_session
+from policyloom.sources.scratch import Workspace
 from tests.messy import messy_sources
 from tests.support import data_dir, write_sources
 
@@ -41,6 +42,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    with Workspace(spark) as folder:
+        yield folder
+
+
 @pytest.fixture(scope="session")
 def sources_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Sources]:
     """Sources from hand-written rows, which go through real extract files."""

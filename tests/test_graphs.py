@@ -34,15 +34,23 @@ def chain(prefix, length):
     return list(pairwise(f"{prefix}{number:04d}" for number in range(length)))
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, configure):
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, configure, workspace):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
     edges = chain("c", 400) + [("hub", f"h{number}") for number in range(300)] + random_edges("é", 300, 200)
     edges = [(source, target) for source, target in edges if source != target]
     reach = reachable(edges + [(target, source) for source, target in edges])
-    found = named_by_lowest(connected_components(spark.createDataFrame([*edges, ("x", "x"), ("y", None)], EDGES)))
+    graph = spark.createDataFrame([*edges, ("x", "x"), ("y", None)], EDGES)
+    found = named_by_lowest(connected_components(graph, workspace))
     assert bag(found) == bag((vertex, min(others), len(others)) for vertex, others in reach.items())
 
 
+def test_vertices_may_be_integers_of_any_size(spark, workspace):
+    big = 2**62 + 1
+    graph = spark.createDataFrame([(big, big + 1), (big + 1, -5), (7, 8)], "source bigint, target bigint")
+    found = named_by_lowest(connected_components(graph, workspace))
+    assert bag(found) == bag([(big, -5, 3), (big + 1, -5, 3), (-5, -5, 3), (7, 7, 2), (8, 7, 2)])
+
+
 @pytest.mark.parametrize("max_edges_per_task", [20, 1000])
 def test_cycles_are_found_with_and_without_splitting(spark, max_edges_per_task):
     rings = [*chain("a", 30), ("a0029", "a0000"), ("a0007", "bridge"), ("bridge", "b1"), ("b1", "b2"), ("b2", "b1")]
@@ -53,8 +61,8 @@ def test_cycles_are_found_with_and_without_splitting(spark, max_edges_per_task):
     assert bag(found) == bag((vertex, min(ring), len(ring)) for vertex, ring in mutual.items() if len(ring) > 1)
 
 
-def test_a_graph_without_edges_has_no_components(spark):
-    assert connected_components(spark.createDataFrame([], EDGES)).isEmpty()
+def test_a_graph_without_edges_has_no_components(spark, workspace):
+    assert connected_components(spark.createDataFrame([], EDGES), workspace).isEmpty()
     assert strong_components(spark.createDataFrame([], EDGES)).isEmpty()
 
 
