@@ -8,9 +8,9 @@ that the numbers can be fitted after the transducers are composed.
 from collections.abc import Callable, Hashable, Iterable
 from functools import reduce
 
-SYMBOLS = OTHER, STOP, INSULT, HARM, INTENT, TARGET, NEGATION, REPORTING, QUOTE, LINK, ABUSE = range(11)
+SYMBOLS = OTHER, STOP, INSULT, LEARNED, HARM, INTENT, TARGET, NEGATION, REPORTING, QUOTE, LINK, ABUSE = range(12)
 
-# The words and marks of each class. Insults of other languages are learned from labelled documents.
+# The words and marks of each class. LEARNED insults, as of other languages, come from labelled documents.
 WORD_CLASSES = {
     STOP: ". ! ? ; 。",
     INSULT: """
@@ -31,6 +31,7 @@ DEFAULT_WEIGHTS = {
     "background": -5.0,
     "clause": -2.0,
     "insult": 2.5,
+    "learned_insult": 2.0,
     "further_insult": 1.0,
     "threat": 1.0,
     "aimed": 2.5,
@@ -48,8 +49,9 @@ Transducer = Callable[[Hashable, int], Arc]
 
 
 def insult(has_insulted: bool | None, symbol: int) -> Arc:
-    if symbol == INSULT:
-        return True, ABUSE, ("further_insult" if has_insulted else "insult",)
+    if symbol in (INSULT, LEARNED):
+        first = "insult" if symbol == INSULT else "learned_insult"
+        return True, ABUSE, ("further_insult" if has_insulted else first,)
     return has_insulted, symbol, ()
 
 

@@ -1,7 +1,7 @@
 """Toxicity scores from the clauses that the abuse grammar matches.
 
-A clause's weights add up to the log-odds that it is toxic, and a document is toxic if any of its clauses is. So
-"you are an idiot" scores high, and "you are not an idiot" and "they called you an idiot" score low.
+A clause's weights add up to the logarithm of its odds of being toxic, and the odds of a document's clauses add up.
+So "you are an idiot" scores high, and "you are not an idiot" and "they called you an idiot" score low.
 """
 
 from collections import Counter
@@ -15,26 +15,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.llm.abuse_grammar import DEFAULT_WEIGHTS, HARM, INSULT, OTHER, STOP, WORD_CLASSES, ClauseGrammar
+from policyloom.llm.abuse_grammar import DEFAULT_WEIGHTS, HARM, INSULT, LEARNED, OTHER, STOP, WORD_CLASSES, ClauseGrammar
 from policyloom.llm.corpus import staging
 from policyloom.llm.fitting import minimise, sigmoid
 from policyloom.llm.words import Words, split_words, text_slices
 
-# A stem is the start of a word, of one of these lengths. A word ends in a space, so a stem can be a whole word.
-STEM_LENGTHS = (4, 5, 6, 8, 24)
+# A stem is the start of a longer word, of one of these lengths, or a whole word followed by a space.
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A stem may be an insult if this many toxic examples have it and they are this share of all that have it.
 MIN_TOXIC_EXAMPLES = 3
-MIN_PRECISION = 0.9
+MIN_PRECISION = 0.7
+# How many of its stems, the most typical first, each toxic example names as its insults.
+STEMS_PER_EXAMPLE = 2
 # The variance of the prior that holds fitted weights near their defaults.
 PRIOR_VARIANCE = 2.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The grammar's weights, and the stems that count as insults besides its own words. The default is unfitted."""
+    """The grammar's weights, and the stems that count as insults besides its own words. The default is unfitted.
+
+    A document's odds are raised to the power `sharpness`, by which two doubtful clauses can say far more than one.
+    """
 
     stems: Sequence[str] = ()
     weights: Mapping[str, float] = field(default_factory=DEFAULT_WEIGHTS.copy)
+    sharpness: float = 1.0
 
 
 def fit_toxicity_model(
@@ -43,8 +49,8 @@ def fit_toxicity_model(
     """Learn insults and weights from rows of doc_id and text, and `labels` of doc_id and toxic (0 or 1).
 
     At most `max_examples` labelled ids are used, drawn by hash. The `max_stems` stems most typical of toxic
-    examples compete, and a stem is an insult if it is the best explanation of some example. That keeps out
-    harmless words which only occur in many copies of one toxic text.
+    examples compete, and a stem is an insult if it is among the best explanations of some example. That keeps out
+    the many harmless words which only occur in many copies of one toxic text.
 
     Null ids and labels are skipped. An id with several labels is toxic if any says so, and one with several texts
     gives one example. Without examples the model is the default.
@@ -68,7 +74,7 @@ def fit_toxicity_model(
         matches = examples.mapInArrow(
             partial(_tally_clauses, stems=stems), "doc_id bigint, toxic boolean, uses array<bigint>, n bigint"
         )
-        return ToxicityModel(stems, _fit_weights(matches.toArrow()))
+        return ToxicityModel(stems, *_fit_weights(matches.toArrow()))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -83,16 +89,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel())
         grammar = ClauseGrammar()
         for rows in text_slices(batches):
             tokens = _tokens(rows["text"])
-            hazards = np.full(len(rows), np.logaddexp(0, model.weights["background"]))
+            totals = np.full(len(rows), model.weights["background"])
             n_clauses, highest, worst = np.zeros(len(rows), np.int64), [-np.inf] * len(rows), [None] * len(rows)
             for owner, codes, names in _matched_clauses(tokens, model.stems, grammar):
                 log_odds = sum(model.weights[name] for name in names)
-                hazards[owner] += np.logaddexp(0, log_odds)
+                totals[owner] = np.logaddexp(totals[owner], log_odds)
                 n_clauses[owner] += 1
                 if log_odds > highest[owner]:
                     highest[owner], worst[owner] = log_odds, " ".join(tokens.vocabulary.take(codes).to_pylist())
-            scores = {"score": -np.expm1(-hazards), "n_clauses": n_clauses, "worst_clause": pa.array(worst, pa.string())}
-            yield pa.record_batch({"doc_id": rows["doc_id"], **scores})
+            clauses = {"n_clauses": n_clauses, "worst_clause": pa.array(worst, pa.string())}
+            yield pa.record_batch({"doc_id": rows["doc_id"], "score": sigmoid(model.sharpness * totals), **clauses})
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(score, "doc_id bigint, score double, n_clauses bigint, worst_clause string")
@@ -106,11 +112,11 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """For each of the `STEM_LENGTHS`, the stem of every word; null where a shorter stem was already the whole word."""
-    ended = pc.binary_join_element_wise(vocabulary, "", " ")
-    lengths = pc.utf8_length(ended)
-    for shorter, length in zip((STEM_LENGTHS[0] - 1, *STEM_LENGTHS), STEM_LENGTHS):
-        yield pc.if_else(pc.greater(lengths, shorter), pc.utf8_slice_codeunits(ended, 0, length), None)
+    """Every word as a whole, and then its stem of each of the `STEM_LENGTHS`, which is null if the word is no longer."""
+    yield pc.binary_join_element_wise(vocabulary, "", " ")
+    lengths = pc.utf8_length(vocabulary)
+    for length in STEM_LENGTHS:
+        yield pc.if_else(pc.greater(lengths, length), pc.utf8_slice_codeunits(vocabulary, 0, length), None)
 
 
 def _stem_ranks(vocabulary: pa.Array, ranked: Sequence[str]) -> np.ndarray:
@@ -123,14 +129,14 @@ def _matched_clauses(
     tokens: Words, stems: Sequence[str], grammar: ClauseGrammar
 ) -> Iterator[tuple[int, np.ndarray, list[str]]]:
     """Each abusive clause as its text's number, its tokens and its weights. Only those with a trigger word are walked."""
-    classes = np.where(_stem_ranks(tokens.vocabulary, stems) < len(stems), INSULT, OTHER).astype(np.int8)
+    classes = np.where(_stem_ranks(tokens.vocabulary, stems) < len(stems), LEARNED, OTHER).astype(np.int8)
     for symbol, members in WORD_CLASSES.items():
         classes[pc.is_in(tokens.vocabulary, pa.array(members.split())).to_numpy(zero_copy_only=False)] = symbol
     symbols = classes[tokens.codes]
     is_edge = np.append(True, symbols == STOP)
     is_edge[tokens.offsets] = True
     edges = np.flatnonzero(is_edge)
-    triggered = np.unique(edges.searchsorted(np.flatnonzero((symbols == INSULT) | (symbols == HARM)), side="right"))
+    triggered = np.unique(edges.searchsorted(np.flatnonzero(np.isin(symbols, (INSULT, LEARNED, HARM))), side="right"))
     starts, ends = edges[triggered - 1], edges[triggered]
     for owner, start, end in zip(tokens.offsets.searchsorted(starts, side="right") - 1, starts, ends):
         if names := grammar.path_weights(symbols[start:end].tolist()):
@@ -150,9 +156,11 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _best_stems(batches: Iterator[pa.RecordBatch], ranked: Sequence[str]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        tokens, best = _tokens(rows["text"]), np.full(len(rows), len(ranked))
-        np.minimum.at(best, tokens.owners(), _stem_ranks(tokens.vocabulary, ranked).astype(np.int64)[tokens.codes])
-        yield pa.record_batch({"rank": best[best < len(ranked)]})
+        tokens = _tokens(rows["text"])
+        word_ranks = _stem_ranks(tokens.vocabulary, ranked)[tokens.codes]
+        owners, ranks, _ = Words(tokens.vocabulary, word_ranks, tokens.offsets).bags()
+        places = np.arange(len(owners)) - owners.searchsorted(owners)
+        yield pa.record_batch({"rank": ranks[(places < STEMS_PER_EXAMPLE) & (ranks < len(ranked))]})
 
 
 def _tally_clauses(batches: Iterator[pa.RecordBatch], stems: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -167,21 +175,22 @@ def _tally_clauses(batches: Iterator[pa.RecordBatch], stems: Sequence[str]) -> I
         yield pa.record_batch({**examples, "uses": uses, "n": list(tally.values())})
 
 
-def _fit_weights(matches: pa.Table) -> dict[str, float]:
-    """The most probable weights, given that an example is clean only if none of its clauses is toxic."""
+def _fit_weights(matches: pa.Table) -> tuple[dict[str, float], float]:
+    """The most probable weights and sharpness, given the examples' clauses and labels."""
     if not len(matches):
-        return dict(DEFAULT_WEIGHTS)
-    matches, defaults = matches.sort_by("doc_id"), np.array(list(DEFAULT_WEIGHTS.values()))
+        return dict(DEFAULT_WEIGHTS), 1.0
+    matches, defaults = matches.sort_by("doc_id"), np.array([*DEFAULT_WEIGHTS.values(), 1.0])
     _, firsts, owners = np.unique(matches["doc_id"].to_numpy(), return_index=True, return_inverse=True)
     is_toxic, counts = matches["toxic"].to_numpy()[firsts], matches["n"].to_numpy()
-    uses = pc.list_flatten(matches["uses"]).to_numpy().reshape(-1, len(defaults)).astype(float)
-
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds, drift = uses @ weights, weights - defaults
-        hazards = np.bincount(owners, counts * np.logaddexp(0, log_odds)) + 1e-12
-        scores = -np.expm1(-hazards)
-        slopes = np.where(is_toxic, (scores - 1) / scores, 1)[owners] * counts * sigmoid(log_odds)
-        value = np.where(is_toxic, -np.log(scores), hazards).sum() + drift @ drift / (2 * PRIOR_VARIANCE)
-        return value, slopes @ uses + drift / PRIOR_VARIANCE
-
-    return dict(zip(DEFAULT_WEIGHTS, minimise(loss, defaults).tolist()))
+    uses = pc.list_flatten(matches["uses"]).to_numpy().reshape(len(matches), -1).astype(float)
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds, sharpness, drift = uses @ point[:-1] + np.log(counts), point[-1], point - defaults
+        totals = np.logaddexp.reduceat(log_odds, firsts)
+        errors = sigmoid(sharpness * totals) - is_toxic
+        value = (np.logaddexp(0, sharpness * totals) - is_toxic * sharpness * totals).sum()
+        gradient = np.append(sharpness * errors[owners] * np.exp(log_odds - totals[owners]) @ uses, errors @ totals)
+        return value + drift @ drift / (2 * PRIOR_VARIANCE), gradient + drift / PRIOR_VARIANCE
+
+    *weights, sharpness = minimise(loss, defaults).round(6).tolist()
+    return dict(zip(DEFAULT_WEIGHTS, weights)), sharpness
