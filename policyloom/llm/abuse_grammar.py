@@ -9,6 +9,8 @@ from collections.abc import Callable, Hashable, Iterable
 from functools import reduce
 
 SYMBOLS = OTHER, STOP, INSULT, LEARNED, HARM, INTENT, TARGET, NEGATION, REPORTING, QUOTE, LINK, ABUSE = range(12)
+# A clause without any of these holds no abuse.
+TRIGGERS = (INSULT, LEARNED, HARM)
 
 # The words and marks of each class. LEARNED insults, as of other languages, come from labelled documents.
 WORD_CLASSES = {

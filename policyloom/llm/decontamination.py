@@ -27,6 +27,8 @@ from policyloom.sources.scratch import materialise
 # The Bloom filter has this many 64-bit blocks (8 MB). A fingerprint sets two bits of one block.
 FILTER_BLOCKS = 1 << 20
 
+Fingerprints = tuple[np.ndarray, np.ndarray]
+
 _FINGERPRINTS = "array<struct<fingerprint: bigint, position: int, before: array<string>, onward: array<string>>>"
 
 
@@ -53,7 +55,8 @@ def find_contamination(
             partial(_winnow_items, window=window, gram=gram),
             f"item_id string, needed bigint, fingerprints {_FINGERPRINTS}",
         )
-        items = space.stage(winnowed_items.select("item_id", "needed", F.inline("fingerprints")).drop("position").distinct())
+        items = winnowed_items.select("item_id", "needed", F.inline("fingerprints"))
+        items = space.stage(items.drop("position").distinct())
         schemes = {_scheme(needed, window, gram) for (needed,) in items.select("needed").distinct().collect()}
         known = spark.sparkContext.broadcast(_bloom_filter(items))
         winnowed = space.stage(
@@ -103,7 +106,7 @@ def _scheme(needed: int, window: int, gram: int) -> tuple[int, int]:
     return (gram, window - gram + 1) if needed == window else (min(needed, gram), 1)
 
 
-def winnow(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, k: int, w: int) -> tuple[np.ndarray, np.ndarray]:
+def winnow(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, k: int, w: int) -> Fingerprints:
     """The positions and hashes of the fingerprints of the texts that lie at `starts` in the word `hashes`."""
     grams = gram_hashes(hashes, k)
     windows = ranges(starts, np.maximum(lengths - (w + k - 2), 0))
@@ -138,7 +141,11 @@ def _winnow_documents(
             may_match = (blocks >> (prints & 63)) & (blocks >> (prints >> 6 & 63)) & 1 == 1
             found.append((positions[may_match], prints[may_match]))
         yield pa.record_batch(
-            {"document": rows["document"], "n_words": words.lengths(), "fingerprints": _in_context(words, found, window)}
+            {
+                "document": rows["document"],
+                "n_words": words.lengths(),
+                "fingerprints": _in_context(words, found, window),
+            }
         )
 
 
@@ -151,7 +158,7 @@ def _bloom_filter(items: DataFrame) -> np.ndarray:
     return blocks.view(np.uint64)
 
 
-def _in_context(words: Words, found: Sequence[tuple[np.ndarray, np.ndarray]], window: int) -> pa.Array:
+def _in_context(words: Words, found: Sequence[Fingerprints], window: int) -> pa.Array:
     """Each text's fingerprints, with as many words on either side as a window that holds them can reach."""
     positions, prints = map(np.concatenate, zip(*found))
     order = np.argsort(positions, kind="stable")
@@ -160,7 +167,8 @@ def _in_context(words: Words, found: Sequence[tuple[np.ndarray, np.ndarray]], wi
     in_text = positions - words.offsets[owners]
 
     def excerpts(starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(offsets_of(lengths), words.vocabulary.take(words.codes[ranges(starts, lengths)]))
+        codes = words.codes[ranges(starts, lengths)]
+        return pa.ListArray.from_arrays(offsets_of(lengths), words.vocabulary.take(codes))
 
     n_before = np.minimum(in_text, window - 1)
     fields = {
@@ -169,4 +177,4 @@ def _in_context(words: Words, found: Sequence[tuple[np.ndarray, np.ndarray]], wi
         "before": excerpts(positions - n_before, n_before),
         "onward": excerpts(positions, np.minimum(words.offsets[owners + 1] - positions, window)),
     }
-    return pa.ListArray.from_arrays(np.searchsorted(positions, words.offsets), pa.record_batch(fields).to_struct_array())
+    return pa.ListArray.from_arrays(positions.searchsorted(words.offsets), pa.record_batch(fields).to_struct_array())

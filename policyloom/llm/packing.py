@@ -24,7 +24,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A sequence id holds, from the top, its bucket, its input partition, and its number among theirs.
 _BUCKET_SHIFT, _PARTITION_SHIFT = 58, 32
 
-_SEQUENCES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, bucket bigint, sequence_id bigint, ids binary"
+_SEQUENCES = "doc_id long, start long, length long, doc_tokens long, bucket long, sequence_id long, ids binary"
 
 
 def pack_documents(

@@ -56,7 +56,8 @@ def judge_quality(
         judged = statistics.withColumn("squared", F.lit(None).cast("double"))
         for group in (source, language):
             judged = hot_key_join(judged.withColumn("group", group), estimates, "group")
-            judged = judged.withColumn("squared", F.coalesce("squared", squared_distance(size))).drop(*estimates.columns)
+            judged = judged.withColumn("squared", F.coalesce("squared", squared_distance(size)))
+            judged = judged.drop(*estimates.columns)
         is_outlier = F.coalesce(F.col("squared") > chi_squared_quantile(1 - significance, size), F.lit(False))
         verdicts = {"distance": F.sqrt("squared"), "kept": ~F.col("base_failed") & ~is_outlier}
         return materialise(judged.withColumns(verdicts).drop("vector", "squared"))

@@ -107,9 +107,8 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
         scored = score_documents(documents, model, space).withColumns(
             {"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")}
         )
-        return materialise(
-            scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
-        )
+        counts = ("n_tokens", "n_known", "train_tokens")
+        return materialise(scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity"))
 
 
 def _is_held_out(folds: int) -> Column:

@@ -33,13 +33,14 @@ def fit_mcd(vectors: DataFrame, floors: Sequence[float], support: float, min_row
     as a count that is usually zero, would make the covariance singular and every other value infinitely far.
     """
     size = len(floors)
-    vectors = vectors.select("group", F.array(*(F.rint(x * GRID) / GRID for x in _items("vector", size))).alias("vector"))
+    vectors = vectors.withColumn("vector", F.array(*(F.rint(x * GRID) / GRID for x in _items("vector", size))))
     starts = _starting_estimates(vectors, floors).where(F.col("n_rows") >= min_rows)
     improving, steps = space.stage(starts.withColumn("log_determinant", F.lit(math.inf))), []
     while not steps or not improving.isEmpty():
         steps.append(space.stage(_concentrated(vectors, improving, floors, support)))
         improving = steps[-1].where(F.col("log_determinant") < F.col("previous") - TOLERANCE)
-    best = union_all(steps).groupBy("group").agg(F.min(F.struct("log_determinant", "centre", "precision")).alias("best"))
+    tightest = F.min(F.struct("log_determinant", "centre", "precision")).alias("best")
+    best = union_all(steps).groupBy("group").agg(tightest)
     inliers = hot_key_join(vectors, best.select("group", "best.*"), "group", "inner").where(
         squared_distance(size) <= chi_squared_quantile(REWEIGHTING_COVERAGE, size)
     )
@@ -49,9 +50,11 @@ def fit_mcd(vectors: DataFrame, floors: Sequence[float], support: float, min_row
 
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of a row's `vector` from the estimate joined to it."""
-    offsets = [x - centre for x, centre in zip(_items("vector", size), _items("centre", size))]
-    precision = F.col("precision")
-    return sum(offsets[i] * offsets[j] * precision[i * size + j] * (1 if i == j else 2) for i, j in _pairs(size))
+    terms = (
+        f"{1 if i == j else 2} * (vector[{i}] - centre[{i}]) * (vector[{j}] - centre[{j}]) * precision[{i * size + j}]"
+        for i, j in _pairs(size)
+    )
+    return F.expr(" + ".join(terms))
 
 
 def chi_squared_quantile(probability: float, degrees: int) -> float:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.llm.abuse_grammar import DEFAULT_WEIGHTS, HARM, INSULT, LEARNED, OTHER, STOP, WORD_CLASSES, ClauseGrammar
+from policyloom.llm.abuse_grammar import DEFAULT_WEIGHTS, LEARNED, OTHER, STOP, TRIGGERS, WORD_CLASSES, ClauseGrammar
 from policyloom.llm.corpus import staging
 from policyloom.llm.fitting import minimise, sigmoid
 from policyloom.llm.words import Words, split_words, text_slices
@@ -112,7 +112,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """Every word as a whole, and then its stem of each of the `STEM_LENGTHS`, which is null if the word is no longer."""
+    """Every word as a whole, then its stem of each of the `STEM_LENGTHS`, or null if the word is no longer."""
     yield pc.binary_join_element_wise(vocabulary, "", " ")
     lengths = pc.utf8_length(vocabulary)
     for length in STEM_LENGTHS:
@@ -128,7 +128,7 @@ def _stem_ranks(vocabulary: pa.Array, ranked: Sequence[str]) -> np.ndarray:
 def _matched_clauses(
     tokens: Words, stems: Sequence[str], grammar: ClauseGrammar
 ) -> Iterator[tuple[int, np.ndarray, list[str]]]:
-    """Each abusive clause as its text's number, its tokens and its weights. Only those with a trigger word are walked."""
+    """Each abusive clause as its text's number, its tokens and its weights. Only those with a trigger are walked."""
     classes = np.where(_stem_ranks(tokens.vocabulary, stems) < len(stems), LEARNED, OTHER).astype(np.int8)
     for symbol, members in WORD_CLASSES.items():
         classes[pc.is_in(tokens.vocabulary, pa.array(members.split())).to_numpy(zero_copy_only=False)] = symbol
@@ -136,7 +136,7 @@ def _matched_clauses(
     is_edge = np.append(True, symbols == STOP)
     is_edge[tokens.offsets] = True
     edges = np.flatnonzero(is_edge)
-    triggered = np.unique(edges.searchsorted(np.flatnonzero(np.isin(symbols, (INSULT, LEARNED, HARM))), side="right"))
+    triggered = np.unique(edges.searchsorted(np.flatnonzero(np.isin(symbols, TRIGGERS)), side="right"))
     starts, ends = edges[triggered - 1], edges[triggered]
     for owner, start, end in zip(tokens.offsets.searchsorted(starts, side="right") - 1, starts, ends):
         if names := grammar.path_weights(symbols[start:end].tolist()):

@@ -32,7 +32,12 @@ class UrlRule(NamedTuple):
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], *, threshold: float = 0.4, damping: float = 0.85, tolerance: float = 1e-3
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    *,
+    threshold: float = 0.4,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """Judge every row of page_id, url and html. Returns page_id, host, path, rule, verdict, trust and distrust.
 

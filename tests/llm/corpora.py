@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VOCABULARY = ["".join(parts) for parts in product(["ba", "de", "ki", "lo", "mu", "né", "ra", "so", "ti", "vu"], repeat=3)]
+VOCABULARY = ["".join(parts) for parts in product("ba de ki lo mu né ra so ti vu".split(), repeat=3)]
 Random(0).shuffle(VOCABULARY)
 _ZIPF = list(accumulate(1 / (rank + 5) for rank in range(len(VOCABULARY))))
 
@@ -25,7 +25,8 @@ def prose(seed: int, n_words: int, words_per_line: int = 40) -> str:
     words, opens = random.choices(VOCABULARY, cum_weights=_ZIPF, k=n_words), True
     for place, word in enumerate(words):
         ends = random.random() < 0.1
-        words[place] = (word.capitalize() if opens else word) + "." * ends + (" " if (place + 1) % words_per_line else "\n")
+        gap = " " if (place + 1) % words_per_line else "\n"
+        words[place] = (word.capitalize() if opens else word) + "." * ends + gap
         opens = ends
     return "".join(words).strip()
 

@@ -42,11 +42,12 @@ def searched(text, items, window):
 @pytest.mark.parametrize(("window", "gram"), [(13, 8), (6, 2)])
 def test_exactly_the_shared_passages_are_found(spark, window, gram):
     random, long_item = Random(3), words_of(prose(77, 60))
-    items = [(2, " ".join(long_item)), (10, " ".join(long_item[20:40])), (3, "One, two: THREE!"), (3, "One, two: THREE!")]
+    items = [(2, " ".join(long_item)), (10, " ".join(long_item[20:40]))] + [(3, "One, two: THREE!")] * 2
     items += [(4, "lone"), (5, None), (6, "?!"), (None, "no id here"), (7, "la " * 30), (8, prose(78, 11))]
     items += [(9, " ".join(random.choices("pq", k=80)))]
     rows = [(n, f"{prose(n, n)} {'-'.join(long_item[n : 2 * n]).upper()} {prose(n + 1, 9 * n)}") for n in range(30)]
-    rows += [(40, "x one two three y one two"), (41, "lone"), (42, "no id here"), (43, "la " * 500), (44, prose(78, 11))]
+    rows += [(40, "x one two three y one two"), (41, "lone"), (42, "no id here")]
+    rows += [(43, "la " * 500), (44, prose(78, 11))]
     rows += [(45, prose(78, 10)), (46, "lone " + "x " * 19), (47, "lone " + "x " * 20), (41, "lone"), (None, "lone")]
     rows += [(50 + n, " ".join(random.choices("pq", k=200))) for n in range(10)] + odd_rows()
 

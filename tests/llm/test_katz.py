@@ -70,7 +70,8 @@ def test_scores_equal_those_of_the_dictionary_model(spark, workspace, order, max
         return str(doc_id), len(grams), sum(word in counts for _, word in grams), base, score
 
     model = fit_katz(documents(spark, TRAINING), workspace, order=order, max_common_words=max_common_words)
-    found = sorted((str(row[0]), *row[1:5]) for row in score_documents(documents(spark, rows), model, workspace).collect())
+    scored = score_documents(documents(spark, rows), model, workspace).collect()
+    found = sorted((str(row[0]), *row[1:5]) for row in scored)
     assert model.n_tokens == counts.total()
     for got, wanted in zip(found, sorted(expected(*row) for row in rows), strict=True):
         assert (got[:3], got[3:]) == (wanted[:3], pytest.approx(wanted[3:], rel=1e-9))

@@ -68,7 +68,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_odd_sketches_estimate_high_similarities_precisely(shared, error):
     random, own = np.random.default_rng(6), (1000 - shared) // 2
     unions = random.integers(0, 2**64, (300, 1000), np.uint64)
-    left, right = (odd_sketches(np.stack(list(map(min_hashes, sets)))) for sets in (unions[:, own:], unions[:, : 1000 - own]))
+    sides = (unions[:, own:], unions[:, : 1000 - own])
+    left, right = (odd_sketches(np.stack([min_hashes(row) for row in side])) for side in sides)
     estimates = estimated_similarity(left, right)
     assert estimates.mean() == pytest.approx(shared / 1000, abs=0.005)
     assert estimates.std() <= error

@@ -42,7 +42,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, workspace, f
         before, docs = docs, workspace.stage(stage(spark, docs, folder))
         assert docs.dtypes == before.select(*corpus_pipeline.COLUMNS).dtypes
         dropped[name] = sorted(doc_id for (doc_id,) in bag(before, "doc_id") - bag(docs, "doc_id"))
-    assert dropped == {"quality_rules": [100, 107], "line_dedup": [103], "near_dedup": [105, 109], "decontamination": [106]}
+    assert dropped == dict(quality_rules=[100, 107], line_dedup=[103], near_dedup=[105, 109], decontamination=[106])
     assert bag(docs.where("doc_id = 102"), "text", "n_chars") == bag([(prose(102, 80), len(prose(102, 80)))])
     assert bag(corpus_pipeline.pack(spark, docs, folder).where("start = 0"), "doc_id") == bag(docs, "doc_id")
 

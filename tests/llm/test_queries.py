@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from policyloom.llm import queries
+from policyloom.llm.__main__ import main
 from policyloom.llm.corpus import read_table
 from policyloom.llm.statements import BENCHMARK_OVERLAP_SQL, NEAR_DUPLICATE_GROUPS_SQL
 from tests.support import bag, data_dir
@@ -73,3 +74,11 @@ def test_the_digest_of_personal_data_covers_the_counted_kinds(spark):
 def test_every_row_of_the_table_is_answered(spark, query, table, first_rows):
     rows = read_table(spark, data_dir("sf0.001"), table)
     assert bag(query(spark, data_dir("sf0.001")).where(first_rows), rows.columns[0]) == bag(rows, rows.columns[0])
+
+
+def test_the_command_line_publishes_a_result_once(spark, tmp_path):
+    command = ["personal_data", "--input-dir", data_dir("sf0.001"), "--output-dir", str(tmp_path)]
+    main(command)
+    assert spark.read.parquet(str(tmp_path)).count() == read_table(spark, data_dir("sf0.001"), "documents").count()
+    with pytest.raises(SystemExit, match="1"):
+        main(command)

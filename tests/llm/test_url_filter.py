@@ -49,7 +49,8 @@ def test_linking_to_blocked_hosts_blocks_a_host_unless_trusted_ones_vouch_for_it
         "victim": '<a href="/bad">',
         "commenter": f"<!-- {links('bad')} -->",
     }
-    rules = [UrlRule(ALLOW, "bad", "/"), UrlRule(BLOCK, "bad", "/"), UrlRule(BLOCK, "worse", "/"), UrlRule(ALLOW, "good", "/")]
+    verdicts = [(ALLOW, "bad"), (BLOCK, "bad"), (BLOCK, "worse"), (ALLOW, "good")]
+    rules = [UrlRule(verdict, host, "/") for verdict, host in verdicts]
     judged = filter_urls(pages(spark, [(1, f"http://{host}/", body) for host, body in html.items()]), rules).collect()
     assert {row.host for row in judged if row.verdict == BLOCK} == {"bad", "worse", "farm", "feeder"}
     assert [row.distrust for row in judged if row.host == "feeder"] == pytest.approx([0.85**2])
