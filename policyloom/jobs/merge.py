@@ -17,9 +17,11 @@ def merge_late_rows(report: Table, sources: Sources, late: Mapping[str, DataFram
     """Make the stored report equal a full rebuild from `sources`, and return the policies that changed.
 
     `late` holds, by source name, the rows of `sources` that arrived since the report was stored. Only the
-    policies they can affect are rebuilt, and only those that really differ are written. Merging the same
-    rows again finds no difference and writes nothing.
+    policies they can affect are rebuilt, and only the files of those that really differ are rewritten. Merging
+    the same rows again finds no difference and writes nothing.
     """
+    if not report.exists():
+        raise FileNotFoundError(f"no report is published at {report.path}")
     with Workspace(sources.spark) as workspace:
         affected = workspace.stage(affected_policies(sources, late))
         numbers = affected.toDF("policy_no")
@@ -27,8 +29,8 @@ def merge_late_rows(report: Table, sources: Sources, late: Mapping[str, DataFram
         rebuilt = found_in(workspace.stage(policy_report(needed)), numbers)
         changes = materialise(policy_changes(found_in(report.read(), numbers), rebuilt))
         if not changes.isEmpty():
-            deleted = changes.where("rows_after = 0").select("policy_no")
-            report.upsert(found_in(rebuilt, changes.select("policy_no")), ["policy_no"], removed=deleted)
+            changed = changes.select("policy_no")
+            report.upsert(found_in(rebuilt, changed), changed)
     return changes
 
 

@@ -17,11 +17,6 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "3",
     # The plan is rendered as text after every stage, which is slow in the detailed form.
     "spark.sql.ui.explainMode": "simple",
-    # Streaming totals never expire, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One report plan holds more generated classes than the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.

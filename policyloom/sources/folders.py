@@ -1,6 +1,8 @@
-"""Folders on whatever file system Spark can reach, for the small marker files that sit beside the data."""
+"""Folders on whatever file system Spark can reach: listing and renaming them, and their small marker files."""
 
-from uuid import uuid4
+from __future__ import annotations
+
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -9,10 +11,23 @@ class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def name(self) -> str:
+        return self._file_system.makeQualified(self._at()).getName()
+
+    def parent(self) -> Folder:
+        return Folder(self._spark, self._file_system.makeQualified(self._at()).getParent().toString())
+
+    def child(self, name: str) -> Folder:
+        """The folder or file of that name in this folder."""
+        child = copy(self)
+        child.path = f"{self.path}/{name}".rstrip("/")
+        return child
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._at(name))
 
@@ -30,16 +45,26 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. An existing file is never replaced."""
-        target = self._at(name)
-        draft = self._hadoop_path(target.getParent(), f".draft-{uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        """Write a new file. An existing one is never replaced."""
+        stream = self._file_system.create(self._at(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._file_system.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this to `target`, which must not exist."""
+        self._file_system.mkdirs(target._at().getParent())
+        if target.has("") or not self._file_system.rename(self._at(), target._at()):
+            raise FileExistsError(f"{self.path} could not be moved to {target.path}")
+
+    def merge_into(self, target: Folder) -> None:
+        """Move into `target` whatever is here and not there yet, whole folders at a time where possible."""
+        if not target.has(""):
+            self.move_to(target)
+        elif self._file_system.isDirectory(self._at()):
+            for name in self.names():
+                self.child(name).merge_into(target.child(name))
 
     def _at(self, child: str = ""):
         return self._hadoop_path(f"{self.path}/{child}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 from hashlib import sha256
 from uuid import uuid4
 
@@ -20,8 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="policyloom-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="policyloom-")
 
 
 def new_location(spark: SparkSession, name: str) -> str:
@@ -29,15 +34,16 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid4().hex}"
 
 
-def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialise(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once and read them back from shared storage.
 
     Unlike a cache this survives the loss of executors, and unlike a checkpoint it is columnar and tells the
-    optimiser its size. Without `path` the files stay in the shared folder, as a checkpoint's do.
+    optimiser its size. Without `path` the files stay in the shared folder, so that form is for final results;
+    anything else belongs in a `Workspace`.
     """
     spark = rows.sparkSession
     path = path or new_location(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -52,9 +58,9 @@ class Workspace(Folder):
         name = uuid4().hex if run_id is None else sha256(run_id.encode()).hexdigest()
         super().__init__(spark, f"{shared_folder(spark)}/staging-{name}")
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """`materialise` rows for as long as the workspace exists."""
-        return materialise(rows, f"{self.path}/{uuid4().hex}")
+        return materialise(rows, f"{self.path}/{uuid4().hex}", partition_by)
 
     def remove(self) -> None:
         self._file_system.delete(self._at(), True)

@@ -1,17 +1,14 @@
-"""Parquet result tables that readers see whole or not at all.
+"""Result tables that are ordinary Parquet folders: any reader of the folder sees the published rows and no others.
 
-Every write goes to a new folder, and then a small commit file lists the folders that make up the table:
+    marts/report/part-*.parquet           the table
+    marts/.versions/report/draft-*        a write in progress, or one that was abandoned
+    marts/.versions/report/superseded-*   what later writes replaced; nothing is ever deleted
 
-    report/write_id=00000001-3fa9c1d2/part-*.parquet
-    report/_commits/00000001.json
-
-A write that dies before its commit is never read. No data file is overwritten, renamed or deleted, so the
-layout suits object stores and running readers are not disturbed. A table has one writer at a time.
+A finished draft is renamed into place, so the file system should rename folders atomically, as HDFS does. A whole
+table or partition then appears at once. A table has one writer at a time.
 """
 
-import dataclasses
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
@@ -20,16 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policyloom.operators.joins import without_keys
-from policyloom.operators.ranking import top_ranked
+from policyloom.operators.joins import with_keys, without_keys
 from policyloom.sources.folders import Folder
 
-WRITE_ID = "write_id"
-
-# A table that has grown to this many separate writes is rewritten as one.
-MAX_WRITES = 32
+# An upsert also rewrites the files below this size that it reads, so that small files do not pile up.
+SMALL_FILE_BYTES = 8 << 20
 
-_REMOVED = "is_removed"
+_MARKER = "_table.json"
+_PENDING = "pending"
 
 Check = Callable[[DataFrame], None]
 
@@ -38,49 +33,27 @@ class TableExists(FileExistsError):
     """The table is already published, and the caller did not ask to replace it."""
 
 
-@dataclasses.dataclass(frozen=True)
-class _Commit:
-    """One state of a table: the rows in `folders`, amended key by key by the later `patches`."""
-
-    number: int = 0
-    label: str | None = None
-    schema: dict | None = None
-    folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    keys: Sequence[str] = ()
-
-    def writes(self) -> set[str]:
-        return {folder.split("/")[0] for folder in (*self.folders, *self.patches)}
-
-
 class Table:
     """A result table at `path`, optionally with one folder per value of `partition_by`."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self._folder = Folder(spark, path)
+        self._versions = self._folder.parent().child(f".versions/{self._folder.name()}")
         self.spark = spark
         self.path = self._folder.path
         self.partition_by = partition_by
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        """Whether the table is published. For its writer: this first completes a commit that was interrupted."""
+        self._finish_commit()
+        return self._folder.has(_MARKER)
 
     def last_label(self) -> str | None:
         """The label of the newest write, by which a restarted job or stream recognises its own work."""
-        return self._current().label
+        return self._marker()["label"] if self.exists() else None
 
     def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not change what the DataFrame reads."""
-        state = self._current()
-        if not state.number:
-            raise FileNotFoundError(f"no table is published at {self.path}")
-        rows = self._scan(state.folders, StructType.fromJson(state.schema))
-        if not state.patches:
-            return rows
-        layout = StructType.fromJson(state.schema).add(_REMOVED, "boolean").add(WRITE_ID, "string")
-        patches = self._scan(state.patches, layout)
-        newest = top_ranked(patches, state.keys, F.desc(WRITE_ID)).where(f"{_REMOVED} IS NULL")
-        return without_keys(rows, patches.select(*state.keys)).unionByName(newest.drop(_REMOVED, WRITE_ID))
+        return self._scan(self._folder, self._schema())
 
     def require_absent(self) -> None:
         if self.exists():
@@ -92,84 +65,101 @@ class Table:
         """Make `rows` the whole table and return them as stored. `check` may refuse the written rows by raising."""
         if not replace:
             self.require_absent()
-        state = self._current()
-        self._commit(state, rows, label, folders=self._write(state, rows, check), patches=())
+        if not self.exists() and self._folder.names():
+            raise FileExistsError(f"{self.path} holds files that are not a published table")
+        self._commit(rows, [""], label, check)
         return self.read()
 
     def append(self, rows: DataFrame, *, label: str | None = None) -> None:
         """Add rows, creating the table if need be."""
-        state = self._compacted_if(lambda state: state.patches or len(state.writes()) >= MAX_WRITES)
-        self._commit(state, rows, label, folders=[*state.folders, *self._write(state, rows)])
+        self._commit(rows, [_MARKER], label)
 
     def replace_partition(self, value: str, rows: DataFrame, *, check: Check | None = None) -> None:
         """Swap one partition for those of `rows` that belong to it. The files of the others are not touched."""
-        state = self._compacted_if(lambda state: state.patches)
-        kept = [folder for folder in state.folders if not unquote(folder).endswith(f"/{self.partition_by}={value}")]
-        written = self._write(state, rows.where(F.col(self.partition_by) == value), check)
-        self._commit(state, rows, None, folders=kept + written)
-
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], *, removed: DataFrame | None = None, label: str | None = None
-    ) -> None:
-        """Replace the stored rows of the keys in `rows` and delete those of the keys in `removed`, by a patch."""
-        state = self._compacted_if(lambda state: len(state.writes()) >= MAX_WRITES)
-        if not state.number:
-            self.append(rows, label=label)
-            return
-        patch = rows
-        if removed is not None:
-            patch = rows.unionByName(removed.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        self._commit(state, rows, label, patches=[*state.patches, *self._write(state, patch)], keys=keys)
-
-    def compact(self) -> DataFrame:
-        """Fold any patches into the table, so that reading it is a plain scan again, and return it."""
-        self._compacted_if(lambda state: state.patches)
-        return self.read()
+        self._finish_commit()
+        old = [name for name in self._folder.names() if unquote(name) == f"{self.partition_by}={value}"]
+        self._commit(rows.where(F.col(self.partition_by) == value), [*old, _MARKER], None, check)
+
+    def upsert(self, rows: DataFrame, keys: DataFrame, *, label: str | None = None) -> None:
+        """Make `rows` all that the table holds for `keys`, by rewriting the files in which those occur."""
+        files = []
+        if self.exists():
+            stored = self._near(keys).select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
+            is_small = F.col("file_size") < SMALL_FILE_BYTES
+            touched = with_keys(stored.where(~is_small), keys).union(stored.where(is_small))
+            depth = 2 if self.partition_by else 1
+            paths = touched.select("file_path").distinct().collect()
+            files = [unquote("/".join(path.split("/")[-depth:])) for (path,) in paths]
+        if files:
+            rows = without_keys(self._scan(self._folder, self._schema(), files), keys).unionByName(rows)
+        self._commit(rows, [*files, _MARKER], label)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose like-named columns occur in `keys`."""
+        return with_keys(self._near(keys), keys)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which housekeeping may remove while nothing reads or writes."""
-        written = {name for name in self._folder.names() if name.startswith(WRITE_ID)}
-        return [f"{self.path}/{name}" for name in sorted(written - self._current().writes())]
-
-    def _compacted_if(self, is_due: Callable[[_Commit], object]) -> _Commit:
-        state = self._current()
-        if not is_due(state):
-            return state
-        rows = self.read()
-        return self._commit(state, rows, state.label, folders=self._write(state, rows), patches=())
-
-    def _write(self, state: _Commit, rows: DataFrame, check: Check | None = None) -> list[str]:
-        target = f"{WRITE_ID}={state.number + 1:08d}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{target}", partitionBy=self.partition_by)
-        written = [target]
-        if self.partition_by:
-            written = [f"{target}/{name}" for name in self._folder.names(target) if "=" in name]
-        if check:
-            check(self._scan(written, rows.schema))
-        return written
+        """Superseded and abandoned writes, which housekeeping may remove while nothing writes."""
+        return [f"{self._versions.path}/{name}" for name in self._versions.names() if name != _PENDING]
+
+    def _near(self, keys: DataFrame) -> DataFrame:
+        """The part of the table in which `keys` can occur."""
+        return self.read()
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _marker(self) -> dict:
+        if not self._folder.has(_MARKER):
+            raise FileNotFoundError(f"no table is published at {self.path}")
+        return json.loads(self._folder.read_text(_MARKER))
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._marker()["schema"])
+
+    def _scan(self, folder: Folder, schema: StructType, names: Sequence[str] = ("",)) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", folder.path)
+        return reader.parquet(*(f"{folder.path}/{name}" for name in names)).select(*schema.names)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
+    def _commit(self, rows: DataFrame, replacing: Sequence[str], label: str | None, check: Check | None = None) -> None:
+        """Write a draft that takes the place of the named parts of the table. It counts once it is `_PENDING`."""
+        self._finish_commit()
+        draft = self._versions.child(f"draft-{uuid4().hex}")
+        self._laid_out(rows).write.parquet(draft.child("new").path, partitionBy=self.partition_by)
+        if check:
+            check(self._scan(draft.child("new"), rows.schema))
+        draft.create_text(f"new/{_MARKER}", json.dumps({"schema": rows.schema.jsonValue(), "label": label}))
+        draft.create_text("replacing.json", json.dumps([name for name in replacing if self._folder.has(name)]))
+        draft.move_to(self._versions.child(_PENDING))
+        self._finish_commit()
+
+    def _finish_commit(self) -> None:
+        """Every step can be repeated, so a writer that stops anywhere in here is caught up by the next one."""
+        if not self._versions.has(_PENDING):
+            return
+        pending = self._versions.child(_PENDING)
+        for name in json.loads(pending.read_text("replacing.json")):
+            if not pending.has(f"old/{name}"):
+                self._folder.child(name).move_to(pending.child(f"old/{name}"))
+        pending.child("new").merge_into(self._folder)
+        pending.move_to(self._versions.child(f"superseded-{uuid4().hex}"))
 
-    def _commit(self, state: _Commit, rows: DataFrame, label: str | None, **changes: Sequence[str]) -> _Commit:
-        schema = rows.schema.jsonValue()
-        state = dataclasses.replace(state, number=state.number + 1, label=label, schema=schema, **changes)
-        self._folder.create_text(_commit_file(state.number), json.dumps(dataclasses.asdict(state)))
-        return state
 
-    def _current(self) -> _Commit:
-        """Commits are numbered without gaps, so the last is found without listing a stream's whole history."""
+class KeyedTable(Table):
+    """A table with one folder per hash bucket of its `keys`. A lookup or an upsert opens only its keys' buckets.
 
-        def is_missing(number: int) -> bool:
-            return not self._folder.has(_commit_file(number))
+    The number of buckets must stay the same for the life of the table.
+    """
 
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-        return _Commit(**json.loads(self._folder.read_text(_commit_file(last)))) if last else _Commit()
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int):
+        super().__init__(spark, path, partition_by=f"bucket_of_{buckets}")
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+        if any("=" in name and not name.startswith(f"{self.partition_by}=") for name in self._folder.names()):
+            raise ValueError(f"{self.path} was not written with {buckets} buckets")
 
+    def _near(self, keys: DataFrame) -> DataFrame:
+        wanted = {f"{self.partition_by}={bucket}" for (bucket,) in keys.select(self._bucket).distinct().collect()}
+        return self._scan(self._folder, self._schema(), [name for name in self._folder.names() if name in wanted])
 
-def _commit_file(number: int) -> str:
-    return f"_commits/{number:08d}.json"
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_by, self._bucket).hint("rebalance", self.partition_by)

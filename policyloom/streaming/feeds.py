@@ -1,5 +1,6 @@
 """Reading extracts as streams, and starting the jobs that consume them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from policyloom.sources.extracts import normalise
 from policyloom.sources.schemas import EXTRACTS, schema_of
+from policyloom.sources.tables import KeyedTable
 
 
 def read_feed(spark: SparkSession, landing_dir: str, extract: str, files_per_batch: int = 1000) -> DataFrame:
@@ -19,16 +21,21 @@ def read_feed(spark: SparkSession, landing_dir: str, extract: str, files_per_bat
 class Destination:
     """Where a streaming job keeps its table and its progress. Started again on the same folder, it resumes.
 
-    Without an `interval` such as "5 minutes", the job works off the files that are there and stops.
+    Without an `interval` such as "5 minutes", the job works off the files that are there and stops. A batch reads
+    only those of a table's `buckets` that hold its keys, so choose about one for each gigabyte that it will reach.
     """
 
     folder: str
     interval: str | None = None
+    buckets: int = 8
 
     @property
     def table_dir(self) -> str:
         return f"{self.folder}/table"
 
+    def keyed_table(self, spark: SparkSession, keys: Sequence[str], name: str = "table") -> KeyedTable:
+        return KeyedTable(spark, f"{self.folder}/{name}", keys, self.buckets)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)

@@ -1,8 +1,8 @@
 """Joining the stream of leads to the stream of applications.
 
 No match may be lost to lateness, so a stream-to-stream join could never drop anything from its state, and it
-would pin a catch-all offer number to one task. The rows seen so far are kept in a Parquet table instead, and
-each batch is matched by a batch join, which prunes that table and can split a hot key.
+would pin a catch-all offer number to one task. The rows seen so far are kept in a Parquet table instead, one
+folder per period. A batch reads only the periods next to its own rows, in a batch join that can split a hot key.
 """
 
 from datetime import timedelta
@@ -24,28 +24,28 @@ def start_lead_application_match(
     offers = leads.selectExpr("offer_num", "created AS time", "row_id")
     made = applications.selectExpr("pos_application_no AS offer_num", "record_created_dt AS time", "pos_application_rk")
     arrivals = where_set(union_all([offers, made]), "offer_num", "time")
+    arrivals = arrivals.withColumn("period", time_slot("time", within))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen = Table(batch.sparkSession, f"{destination.folder}/seen")
+        seen = Table(batch.sparkSession, f"{destination.folder}/seen", partition_by="period")
         matches = Table(batch.sparkSession, destination.table_dir)
         label = f"batch {batch_id}"
         if seen.last_label() != label:
             seen.append(batch.withColumn("batch_id", F.lit(batch_id)), label=label)
         if matches.last_label() != label:
-            matches.append(_matches_completed_by(seen.read(), batch_id, within), label=label)
+            matches.append(_matches_completed_by(seen.read(), batch, batch_id, within), label=label)
 
     return destination.writer(arrivals).foreachBatch(store).start()
 
 
-def _matches_completed_by(seen: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
+def _matches_completed_by(seen: DataFrame, batch: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
     """A pair belongs to the batch in which the later of its two rows was first delivered."""
-    batch = seen.where(F.col("batch_id") == batch_id)
-    reach = batch.agg((F.min("time") - within).cast("string"), (F.max("time") + within).cast("string")).first()
+    # The calendar bounds the number of periods.
+    periods = {period + step for (period,) in batch.select("period").distinct().collect() for step in (-1, 0, 1)}
     nearby = (
-        found_in(seen.where(F.col("time").between(*reach)), batch.select("offer_num"))
-        .groupBy("offer_num", "time", "row_id", "pos_application_rk")
+        found_in(seen.where(F.col("period").isin(periods)), batch.select("offer_num"))
+        .groupBy("offer_num", "period", "time", "row_id", "pos_application_rk")
         .agg(F.min("batch_id").alias("batch_id"))
-        .withColumn("period", time_slot("time", within))
     )
     leads = where_set(nearby, "row_id").selectExpr(
         "offer_num", "period", "row_id", "time AS created", "batch_id AS lead_batch"

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from policyloom.operators.joins import attach, found_in, union_all, where_set
+from policyloom.operators.joins import attach, union_all, where_set
 from policyloom.plans.owners import client_numbers
 from policyloom.plans.report import owner_tables, policy_tables, report_rows
 from policyloom.sources.catalog import Sources
-from policyloom.sources.tables import Table
+from policyloom.sources.tables import KeyedTable
 from policyloom.streaming.feeds import Destination
 
 
@@ -17,25 +17,26 @@ def start_policy_report(policies: DataFrame, sources: Sources, destination: Dest
     """Add each arriving header's report rows to the stored report, unless they are there already.
 
     The chains and the joins among the side files run once, at the first start, and are stored beside the
-    report. A batch then joins five tables, and only the rows of its own policies and owners in the large ones.
+    report. A batch then joins five tables, and opens only the buckets of its own policies and owners.
     """
-    by_policy = _stored_once(sources, _policy_facts, f"{destination.folder}/by_policy")
-    by_owner = _stored_once(sources, _owner_facts, f"{destination.folder}/by_owner")
+    by_policy = _stored_once(sources, _policy_facts, destination.keyed_table(sources.spark, ["chdrnum"], "by_policy"))
+    by_owner = _stored_once(sources, _owner_facts, destination.keyed_table(sources.spark, ["cownnum"], "by_owner"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        report = Table(batch.sparkSession, destination.table_dir)
+        report = destination.keyed_table(batch.sparkSession, ["policy_no"])
         numbers, owners = batch.select("chdrnum"), batch.select("cownnum")
-        rows = report_rows(batch, sources, [found_in(by_policy, numbers)], [found_in(by_owner, owners)])
+        rows = report_rows(batch, sources, [by_policy.matching(numbers)], [by_owner.matching(owners)])
         if report.exists():
-            rows = rows.subtract(found_in(report.read(), numbers.toDF("policy_no")))
-        report.append(rows, label=f"batch {batch_id}")
+            rows = rows.union(report.matching(numbers.toDF("policy_no"))).distinct()
+        report.upsert(rows, numbers.toDF("policy_no"), label=f"batch {batch_id}")
 
     return destination.writer(policies).foreachBatch(store).start()
 
 
-def _stored_once(sources: Sources, facts_of: Callable[[Sources], DataFrame], path: str) -> DataFrame:
-    table = Table(sources.spark, path)
-    return table.read() if table.exists() else table.publish(facts_of(sources))
+def _stored_once(sources: Sources, facts_of: Callable[[Sources], DataFrame], table: KeyedTable) -> KeyedTable:
+    if not table.exists():
+        table.publish(facts_of(sources))
+    return table
 
 
 def _policy_facts(sources: Sources) -> DataFrame:

@@ -12,9 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from policyloom.operators.joins import where_set
 from policyloom.plans.covers import cover_totals
 from policyloom.plans.leads import is_rejected
-from policyloom.sources.tables import Table
+from policyloom.sources.scratch import Workspace
 from policyloom.streaming.feeds import Destination
 
+# The totals never expire, so their state belongs on disk and not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_cover_totals(covers: DataFrame, destination: Destination) -> StreamingQuery:
     """Keep each policy's cover totals, which switch from pending to in-force figures when those arrive."""
@@ -40,6 +48,11 @@ def start_daily_leads(leads: DataFrame, destination: Destination) -> StreamingQu
 
 def _start_upserts(totals: DataFrame, keys: Sequence[str], destination: Destination) -> StreamingQuery:
     def store(changed: DataFrame, batch_id: int) -> None:
-        Table(changed.sparkSession, destination.table_dir).upsert(changed, keys, label=f"batch {batch_id}")
+        table = destination.keyed_table(changed.sparkSession, keys)
+        with Workspace(changed.sparkSession) as workspace:
+            changed = workspace.stage(changed)
+            table.upsert(changed, changed.select(*keys), label=f"batch {batch_id}")
 
+    for name, value in _STATE_SETTINGS.items():
+        totals.sparkSession.conf.set(name, totals.sparkSession.conf.get(name, value))
     return destination.writer(totals).outputMode("update").foreachBatch(store).start()

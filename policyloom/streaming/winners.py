@@ -9,11 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from policyloom.operators.joins import found_in, where_set
-from policyloom.operators.ranking import highest, lowest, top_ranked
+from policyloom.operators.joins import where_set
+from policyloom.operators.ranking import distinct_winners, highest, lowest
 from policyloom.plans.leads import acceptable_leads
 from policyloom.sources.catalog import Sources
-from policyloom.sources.tables import Table
 from policyloom.streaming.feeds import Destination
 
 
@@ -45,10 +44,10 @@ def _start_contest(
     stream: DataFrame, entrants_of: Callable[[DataFrame], DataFrame], key: str, order: Column, destination: Destination
 ) -> StreamingQuery:
     def store(batch: DataFrame, batch_id: int) -> None:
-        table = Table(batch.sparkSession, destination.table_dir)
+        table = destination.keyed_table(batch.sparkSession, [key])
         entrants = entrants_of(batch)
         if table.exists():
-            entrants = entrants.unionByName(found_in(table.read(), batch.select(key)))
-        table.upsert(top_ranked(entrants.distinct(), key, order), [key], label=f"batch {batch_id}")
+            entrants = entrants.unionByName(table.matching(batch.select(key)))
+        table.upsert(distinct_winners(entrants, key, order), batch.select(key), label=f"batch {batch_id}")
 
     return destination.writer(stream).foreachBatch(store).start()

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +11,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from policyloom.sources.schemas import EXTRACTS, KIND, KINDS, SOURCES, column_type
@@ -25,9 +29,20 @@ _ARROW_TYPES = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def job_failure(message: str) -> AbstractContextManager:
+    """Expect a Spark job to fail with `message`. If several stages fail at once, it arrives as a raw Java error."""
+    return pytest.raises((PySparkException, Py4JJavaError), match=message)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def table(columns: str, *rows: Sequence, **shared: object) -> list[dict]:
     """Rows given as tuples under space-separated column names, all with the `shared` values too."""
     return [{**shared, **dict(zip(columns.split(), row, strict=True))} for row in rows]
@@ -76,11 +91,18 @@ def fetch(input_dir: str, sql: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> None:
-    """The result has the statement's columns, in order, and its rows, of which there must be some."""
+    """The result has the statement's columns and sorts of type, in order, and its rows, of which there must be some."""
     with database(input_dir) as connection:
         stated = connection.sql(sql)
         assert result.columns == stated.columns
+        assert [_family(data_type) for _, data_type in result.dtypes] == [_family(str(t)) for t in stated.types]
         expected = bag(stated.fetchall())
     found = bag(result)
     assert expected, "the input gives this query nothing to do"
     assert (list(found - expected)[:5], list(expected - found)[:5]) == ([], []), "(unexpected rows, missing rows)"
+
+
+def _family(data_type: str) -> str:
+    """What Spark's and DuckDB's names of a type have in common."""
+    name = data_type.lower().partition("(")[0].removesuffix("_ntz")
+    return "integer" if "int" in name else {"varchar": "string"}.get(name, name)

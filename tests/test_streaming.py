@@ -11,7 +11,7 @@ from policyloom.sources.tables import Table
 from policyloom.statements import statement
 from policyloom.streaming import matching, report, totals, winners
 from policyloom.streaming.feeds import Destination, read_feed
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag, table, write_extract
 
 # By statement: the job, the extracts that it streams, and whether it also takes the sources at rest.
 JOBS = {
@@ -49,3 +49,26 @@ def test_the_final_table_is_the_batch_result(spark, messy_dir, tmp_path, name):
         Path(destination.folder, "progress/commits", record).unlink(missing_ok=True)
     assert deliver_and_run(2) == [1, 2]
     assert_matches_sql(Table(spark, destination.table_dir).read(), statement(name), messy_dir)
+
+
+def test_a_batch_neither_reads_nor_changes_the_buckets_of_other_keys(spark, tmp_path):
+    destination, landing = Destination(str(tmp_path / "job")), tmp_path / "landing"
+
+    def deliver_and_run(year, policies):
+        rows = table("policy_no", *zip(policies), pos_application_rk=year, record_created_dt=f"{year}-01-01")
+        write_extract(landing / f"{year}.parquet", "applications", rows)
+        winners.start_latest_application(read_feed(spark, str(landing), "applications"), destination).awaitTermination()
+
+    deliver_and_run(2020, range(100))
+    files = Path(destination.table_dir).glob("*/*.parquet")
+    others = {file: file.read_bytes() for file in files if "7" not in pq.read_table(file)["policy_no"].to_pylist()}
+    assert len(others) == destination.buckets - 1
+    # Corrupted on purpose, so that reading any of them would fail the batch.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    deliver_and_run(2021, [7])
+    for file, content in others.items():
+        assert file.read_bytes() == b"unreadable"
+        file.write_bytes(content)
+    stored = bag(spark.read.parquet(destination.table_dir), "policy_no", "pos_application_rk")
+    assert stored == bag((str(number), 2020 + (number == 7)) for number in range(100))

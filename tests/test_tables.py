@@ -1,15 +1,15 @@
 """Result tables and staging folders."""
 
-from pathlib import Path
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 
 from policyloom.sources import tables
+from policyloom.sources.folders import Folder
 from policyloom.sources.scratch import Workspace, materialise, shared_folder
-from policyloom.sources.tables import Table, TableExists
-from tests.support import bag
+from policyloom.sources.tables import KeyedTable, Table, TableExists
+from tests.support import bag, job_failure
 
 
 @pytest.fixture
@@ -17,14 +17,24 @@ def rows(spark):
     return lambda values: spark.sql(f"SELECT string(key), value FROM VALUES {values} AS t(key, value)")
 
 
-def test_a_table_is_replaced_only_on_request_and_earlier_readers_are_not_disturbed(spark, tmp_path, rows):
+def as_any_reader(table, *columns):
+    return bag(table.spark.read.parquet(table.path), *columns)
+
+
+def test_a_table_is_replaced_only_on_request_and_nothing_is_deleted(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path))
-    first = table.publish(rows("('a', 1)"))
+    table.publish(rows("('a', 1)"))
     with pytest.raises(TableExists):
         table.publish(rows("('b', 2)"))
-    assert table.publish(rows("('c', 3)"), replace=True).collect() == [("c", 3)]
-    assert first.collect() == [("a", 1)]
-    assert len(table.unused_folders()) == 1
+    assert bag(table.publish(rows("('c', 3)"), replace=True)) == as_any_reader(table) == bag([("c", 3)])
+    superseded = spark.read.parquet(*table.unused_folders(), recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    assert superseded.collect() == [("a", 1)]
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, rows):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="not a published table"):
+        Table(spark, str(tmp_path)).publish(rows("('a', 1)"), replace=True)
 
 
 def test_a_write_that_fails_or_is_refused_is_never_seen(spark, tmp_path, rows):
@@ -36,10 +46,11 @@ def test_a_write_that_fails_or_is_refused_is_never_seen(spark, tmp_path, rows):
         table.publish(rows("('a', 1)"), check=refuse)
     with pytest.raises(FileNotFoundError):
         table.read()
+    assert list(tmp_path.iterdir()) == []
     table.publish(rows("('b', 2)"))
-    with pytest.raises(PySparkException):
+    with job_failure("lost"):
         table.publish(spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id) AS id"), replace=True)
-    assert table.read().collect() == [("b", 2)]
+    assert as_any_reader(table) == bag([("b", 2)])
 
 
 def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path, rows):
@@ -48,6 +59,7 @@ def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path, rows):
     table.replace_partition("01", rows("('01', 7), ('02', 8)"))
     table.replace_partition("a b:c", rows("('02', 9)"))
     assert bag(table.read()) == bag([("01", 7), ("02", 2)])
+    assert as_any_reader(table, "value") == bag([(7,), (2,)])
 
 
 @pytest.mark.parametrize("partition_by", [None, "key"])
@@ -56,27 +68,38 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path, rows, partition_by):
     assert (stored.dtypes, stored.count()) == ([("key", "string"), ("value", "int")], 0)
 
 
-def test_upserts_replace_and_delete_whole_keys_and_are_folded_in_time(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WRITES", 3)
+@pytest.mark.parametrize("small_file_bytes", [0, tables.SMALL_FILE_BYTES])
+def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, rows, monkeypatch, small_file_bytes):
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", small_file_bytes)
     table = Table(spark, str(tmp_path))
-    table.upsert(rows("('a', 1), ('a', 2), ('b', 3), ('c', 4), (NULL, 5)"), ["key"])
-    table.upsert(rows("('a', 6), (NULL, 7), (NULL, 8)"), ["key"], removed=rows("('b', 0)").select("key"))
-    table.upsert(rows("('d', 9)"), ["key"], removed=rows("('a', 0)").select("key"))
-    assert bag(table.read()) == bag([("c", 4), ("d", 9), (None, 7), (None, 8)])
-    table.upsert(rows("('b', 10)"), ["key"], label="last")
-    assert bag(table.read()) == bag([("b", 10), ("c", 4), ("d", 9), (None, 7), (None, 8)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    table.append(rows("('a', 1), ('a', 2), ('b', 3), (NULL, 5)"))
+    earlier = set(tmp_path.glob("*.parquet"))
+    table.append(rows("('c', 4)"))
+    of_other_keys = set(tmp_path.glob("*.parquet")) - earlier
+    keys = rows("('a', 0), ('b', 0), (NULL, 0)").select("key")
+    table.upsert(rows("('a', 6), (NULL, 7), (NULL, 8)"), keys, label="last")
+    assert as_any_reader(table) == bag([("a", 6), ("c", 4), (None, 7), (None, 8)])
     assert table.last_label() == "last"
-
-
-def test_many_appends_are_folded_without_losing_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WRITES", 4)
-    table = Table(spark, str(tmp_path))
-    for number in range(10):
-        table.append(spark.range(number, number + 1, numPartitions=1), label=f"batch {number}")
-        assert table.last_label() == f"batch {number}"
-    assert bag(table.read()) == bag(spark.range(10))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert all(file.exists() for file in of_other_keys) == (small_file_bytes == 0)
+
+
+def test_a_commit_that_stops_at_any_rename_is_whole_or_absent_for_the_next_writer(spark, tmp_path, rows, monkeypatch):
+    move_to, before, after = Folder.move_to, rows("('a', 1), ('b', 2)"), rows("('a', 3), ('b', 4)")
+    for allowed in count():
+        table, renames = KeyedTable(spark, f"{tmp_path}/{allowed}", ["key"], 2), iter(range(allowed))
+        table.publish(before, label="before")
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "move_to", lambda *folders, left=renames: (next(left), move_to(*folders)))
+            try:
+                table.upsert(after, after.select("key"), label="after")
+                break
+            except StopIteration:
+                pass
+        assert table.last_label() == ("after" if allowed else "before")
+        assert as_any_reader(table, "key", "value") == bag(after if allowed else before)
+    assert allowed >= 6
+    with pytest.raises(ValueError, match="3 buckets"):
+        KeyedTable(spark, table.path, ["key"], 3)
 
 
 def test_staged_rows_lie_in_the_shared_folder_and_go_with_their_workspace(spark):
