@@ -2,43 +2,37 @@
 
 Two vertices of one component have the same ancestors and the same descendants. So a graph can be split,
 without cutting any component, by each vertex's lowest ancestor and lowest descendant under a random order;
-where the two agree, the vertex belongs to that ancestor's component. Parts are split again until they are
-measured to be small, and each small part is then searched by one task.
+where the two agree, the vertex belongs to that ancestor's component. What remains is split again, under a new
+order, until no edge is left.
 """
 
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.operators.components import named_by_lowest, with_end_labels
-from policyloom.operators.graph_slices import slice_cycles
+from policyloom.operators.graph_slices import slice_ancestors
 from policyloom.operators.joins import found_in, hot_key_join, union_all
 from policyloom.sources.scratch import Workspace, materialise
 
-MAX_EDGES_PER_TASK = 100_000
 
-
-def strong_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def strong_components(edges: DataFrame) -> DataFrame:
     """Find the cycles among directed edges from the text column `source` to `target`.
 
     Returns `vertex`, its component's lowest vertex as `component`, and `size`, for components of two or more.
     """
     with Workspace(edges.sparkSession) as workspace:
-        edges = workspace.stage(edges.where("source <> target").selectExpr("source", "target", "0L AS part").distinct())
+        edges = edges.select("source", "target").where("source <> target").distinct()
+        edges = workspace.stage(_without_dead_ends(edges))
         found = []
-        for seed in count():
-            edges = _without_dead_ends(edges)
-            sizes = edges.groupBy("part").agg(F.expr(f"count(*) <= {max_edges_per_task} AS is_small"))
-            edges = workspace.stage(hot_key_join(edges, sizes, "part"))
-            small_parts = edges.where("is_small").groupBy("part")
-            found.append(small_parts.applyInPandas(slice_cycles, "vertex string, component string"))
-            edges = edges.where("NOT is_small").select("source", "target")
-            if edges.isEmpty():
-                break
-            settled, edges = _split(edges, seed, workspace)
-            found.append(settled)
-        return named_by_lowest(materialise(union_all(found))).where("size > 1")
+        while not found or not edges.isEmpty():
+            labels = _lowest_relatives(edges, len(found), workspace)
+            found.append(labels.where("ancestor = descendant").selectExpr("vertex", "ancestor AS component"))
+            parts = labels.where("ancestor <> descendant").selectExpr("vertex", "xxhash64(ancestor, descendant)")
+            remaining = with_end_labels(edges, parts).where("source_label = target_label").select("source", "target")
+            edges = workspace.stage(_without_dead_ends(remaining))
+        return materialise(named_by_lowest(union_all(found)).where("size > 1"))
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
@@ -47,37 +41,31 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     return found_in(entered, edges.selectExpr("source AS target"))
 
 
-def _split(edges: DataFrame, seed: int, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Return the vertices whose component is now known, and the remaining edges with their new part."""
-    ancestors = _lowest_ancestors(edges, seed, workspace).toDF("vertex", "ancestor")
-    descendants = _lowest_ancestors(edges.toDF("target", "source"), seed, workspace).toDF("vertex", "descendant")
-    labels = workspace.stage(ancestors.join(descendants, "vertex"))
-    parts = labels.where("ancestor <> descendant").selectExpr("vertex", "xxhash64(ancestor, descendant)")
-    remaining = with_end_labels(edges, parts).where("source_label = target_label")
-    return (
-        labels.where("ancestor = descendant").selectExpr("vertex", "ancestor AS component"),
-        workspace.stage(remaining.selectExpr("source", "target", "source_label AS part")),
-    )
-
+def _lowest_relatives(edges: DataFrame, seed: int, workspace: Workspace) -> DataFrame:
+    """Each vertex with the lowest draw among all that reach it and among all that it reaches, itself included.
 
-def _lowest_ancestors(edges: DataFrame, seed: int, workspace: Workspace) -> DataFrame:
-    """For each vertex, the one with the lowest draw among itself and all that reach it.
-
-    A vertex learns from its predecessors and from the ancestor it already knows, which lets a label leap
-    along a chain where it would otherwise move one edge per pass.
+    Both directions advance in the same passes. A vertex learns from its neighbours and from the label it already
+    has, which lets labels leap along chains, and a task carries labels as far as its own slice of edges goes.
     """
-    vertices = edges.selectExpr("explode(array(source, target)) AS vertex").distinct()
-    labels = workspace.stage(vertices.selectExpr("vertex", "vertex AS label"))
+    directed = "stack(2, true, source, target, false, target, source) AS (is_forward, source, target)"
+    both_ways = edges.selectExpr(directed)
+    channels, known = both_ways.withColumn("label", F.col("source")), []
     while True:
-        channels = union_all([edges, labels.selectExpr("label AS source", "vertex AS target")])
-        offered = hot_key_join(channels, labels.toDF("source", "label"), "source")
-        offered = offered.selectExpr("target AS vertex", "label", "true AS is_new")
-        best = workspace.stage(
-            union_all([labels.selectExpr("*", "false AS is_new"), offered])
-            .groupBy("vertex")
-            .agg(F.expr(f"min(struct(xxhash64({seed}, label), label, is_new)) AS best"))
-            .select("vertex", "best.label", "best.is_new")
+        offers = channels.hint("rebalance", "source").mapInPandas(
+            partial(slice_ancestors, seed=seed), "is_forward boolean, vertex string, label string, draw bigint"
+        )
+        labels = workspace.stage(
+            union_all([offers.withColumn("is_new", F.lit(True)), *known])
+            .groupBy("is_forward", "vertex")
+            .agg(F.expr("min(struct(draw, label, is_new)) AS best"))
+            .select("is_forward", "vertex", "best.*")
         )
-        labels = best.drop("is_new")
-        if best.where("is_new").isEmpty():
-            return labels
+        if known and labels.where("is_new").isEmpty():
+            return labels.groupBy("vertex").agg(
+                F.expr("max(if(is_forward, label, NULL)) AS ancestor"),
+                F.expr("max(if(is_forward, NULL, label)) AS descendant"),
+            )
+        leaps = labels.selectExpr("is_forward", "label AS source", "vertex AS target")
+        of_source = labels.selectExpr("is_forward", "vertex AS source", "label")
+        channels = hot_key_join(union_all([both_ways, leaps]), of_source, ["is_forward", "source"])
+        known = [labels.withColumn("is_new", F.lit(False))]

@@ -1,8 +1,7 @@
-"""What one task does with its bounded slice of a graph. This is the only Python that runs on executors."""
+"""What one task does with its bounded slice of a graph."""
 
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
@@ -20,16 +19,26 @@ def slice_leaders(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.Dat
     """For each source vertex, the vertex with the lowest random draw that the slice connects it to."""
     for slice_batches in batched(batches, BATCHES_PER_SLICE):
         edges = pd.concat(slice_batches)
-        ends, names = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
-        draws = pd.util.hash_array(pd.util.hash_array(names, categorize=False) + np.uint64(seed)).view(np.int64)
-        by_draw = np.argsort(draws)
-        names, draws = names[by_draw], draws[by_draw]
-        sources, targets = np.split(np.argsort(by_draw)[ends], 2)
+        names, draws, (sources, targets) = _numbered_by_draw(edges[["source", "target"]], seed)
         own = np.unique(sources)
         leaders = _lowest_connected(sources, targets, len(names))[own]
         yield pd.DataFrame({"vertex": names[own], "leader": names[leaders], "draw": draws[leaders]})
 
 
+def slice_ancestors(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+    """For each vertex and direction, the lowest draw that reaches it in the slice. A source's `label` reaches it."""
+    for slice_batches in batched(batches, BATCHES_PER_SLICE):
+        for is_forward, edges in pd.concat(slice_batches).groupby("is_forward"):
+            names, draws, (sources, targets, labels) = _numbered_by_draw(edges[["source", "target", "label"]], seed)
+            lowest = np.arange(len(names))
+            np.minimum.at(lowest, sources, labels)
+            while (behind := lowest[sources] < lowest[targets]).any():
+                np.minimum.at(lowest, targets[behind], lowest[sources[behind]])
+                lowest = lowest[lowest]
+            reached = {"vertex": names, "label": names[lowest], "draw": draws[lowest]}
+            yield pd.DataFrame({"is_forward": is_forward, **reached})
+
+
 def _lowest_connected(sources: np.ndarray, targets: np.ndarray, vertex_count: int) -> np.ndarray:
     """For vertices numbered from 0, the lowest number that each is connected to."""
     lowest = np.arange(vertex_count)
@@ -42,27 +51,9 @@ def _lowest_connected(sources: np.ndarray, targets: np.ndarray, vertex_count: in
     return lowest
 
 
-def slice_cycles(edges: pd.DataFrame) -> pd.DataFrame:
-    """Each vertex with its strongly connected component, by Kosaraju's two depth-first searches."""
-    forward, backward = defaultdict(list), defaultdict(list)
-    for source, target in zip(edges["source"], edges["target"]):
-        forward[source].append(target)
-        backward[target].append(source)
-    finished = list(_in_finishing_order(list(forward), forward, set()))
-    assigned = set()
-    rows = [(vertex, root) for root in reversed(finished) for vertex in _in_finishing_order([root], backward, assigned)]
-    return pd.DataFrame(rows, columns=["vertex", "component"])
-
-
-def _in_finishing_order(starts: Iterable[str], neighbours: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
-    path, unvisited = [], [iter(starts)]
-    while unvisited:
-        vertex = next((candidate for candidate in unvisited[-1] if candidate not in seen), None)
-        if vertex is not None:
-            seen.add(vertex)
-            path.append(vertex)
-            unvisited.append(iter(neighbours[vertex]))
-        else:
-            unvisited.pop()
-            if path:
-                yield path.pop()
+def _numbered_by_draw(columns: pd.DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vertices and their draws in ascending order, and each column as positions in that order."""
+    ends, names = pd.factorize(columns.to_numpy().T.ravel())
+    draws = pd.util.hash_array(pd.util.hash_array(names, categorize=False) + np.uint64(seed)).view(np.int64)
+    by_draw = np.argsort(draws)
+    return names[by_draw], draws[by_draw], np.argsort(by_draw)[ends].reshape(-1, len(columns))

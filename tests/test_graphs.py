@@ -51,13 +51,14 @@ def test_vertices_may_be_integers_of_any_size(spark, workspace):
     assert bag(found) == bag([(big, -5, 3), (big + 1, -5, 3), (-5, -5, 3), (7, 7, 2), (8, 7, 2)])
 
 
-@pytest.mark.parametrize("max_edges_per_task", [20, 1000])
-def test_cycles_are_found_with_and_without_splitting(spark, max_edges_per_task):
+@pytest.mark.parametrize("in_few_tasks", ["true", "false"])
+def test_cycles_are_found_however_the_edges_are_spread(spark, configure, in_few_tasks):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": in_few_tasks, "spark.sql.shuffle.partitions": "4"})
     rings = [*chain("a", 30), ("a0029", "a0000"), ("a0007", "bridge"), ("bridge", "b1"), ("b1", "b2"), ("b2", "b1")]
     edges = rings + random_edges("r", 30, 45) + [("self", "self")]
     reach = reachable(edges)
     mutual = {vertex: {other for other in others if vertex in reach[other]} for vertex, others in reach.items()}
-    found = strong_components(spark.createDataFrame(edges, EDGES), max_edges_per_task)
+    found = strong_components(spark.createDataFrame(edges, EDGES))
     assert bag(found) == bag((vertex, min(ring), len(ring)) for vertex, ring in mutual.items() if len(ring) > 1)
 
 
