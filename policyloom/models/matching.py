@@ -1,74 +1,28 @@
 """Merging duplicate clients by probabilistic record linkage (Fellegi and Sunter, 1969).
 
-Each field has two rates: `m`, how often two records of one person agree on it, and `u`, how often any two
-records do. Both are learned without labels. Scoring pairs one by one would be quadratic in a common name, so
-the rates are turned into match keys instead: the smallest sets of fields whose agreement proves a match even
-if all other fields differ. Grouping by those keys finds exactly the pairs that scoring all pairs would.
+Agreement on a value counts by how rare the value is, so a placeholder such as 0000000000 proves next to nothing
+and needs no rule of its own. Fields that differ count against a match, and missing ones do not count. Scoring
+pairs one by one would be quadratic in a common name, so records are grouped by every set of fields on which they
+could agree. That connects exactly the clients that scoring all pairs would.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations
+import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyloom import rules
 from policyloom.analytics.identity import client_identifiers
 from policyloom.functions.dates import parse_ymd
 from policyloom.functions.text import comparable_name
-from policyloom.operators.components import connected_components, star_edges
-from policyloom.operators.joins import hot_key_join, union_all, where_set, without_keys
+from policyloom.models.match_weights import BITS, FIELDS, IDENTIFIERS, MatchWeights, by_shared_fields, learn_weights
+from policyloom.operators.components import connected_components
+from policyloom.operators.joins import hot_key_join, union_all, where_set
 from policyloom.operators.similarity import one_edit_apart
 from policyloom.plans.owners import client_numbers
 from policyloom.sources.catalog import Sources
 from policyloom.sources.scratch import Workspace, materialise
 from policyloom.sources.tables import Table
 
-IDENTIFIERS = ("mobile", "email", "tax_id")
-FIELDS = ("given_name", "surname", "born_on", "address", *IDENTIFIERS)
-
-# Records that agree on one of these are likely to be one person, which shows how the other fields behave.
-TRAINING_BLOCKS = (("given_name", "surname", "born_on"), ("mobile",), ("email",), ("tax_id",))
-ESTIMATION_STEPS = 200
-
-
-@dataclass(frozen=True)
-class MatchWeights:
-    """The rates `m` and `u` of each of the `FIELDS`, and the `prior` chance that two records are one person."""
-
-    m: np.ndarray
-    u: np.ndarray
-    prior: float
-
-    def probability(self, agreeing: tuple[str, ...]) -> float:
-        """The chance that two records are one person if they agree on these fields and on no others."""
-        agrees = np.isin(FIELDS, agreeing)
-        same = self.prior * np.where(agrees, self.m, 1 - self.m).prod()
-        return same / (same + (1 - self.prior) * np.where(agrees, self.u, 1 - self.u).prod())
-
-    def match_keys(self, threshold: float) -> list[tuple[str, ...]]:
-        """The smallest sets of fields that reach `threshold`. More agreement never lowers the probability."""
-        keys = []
-        for size in range(1, len(FIELDS) + 1):
-            for fields in combinations(FIELDS, size):
-                if self.probability(fields) >= threshold and not any(set(key) <= set(fields) for key in keys):
-                    keys.append(fields)
-        return keys
-
-    def store(self, table: Table) -> None:
-        rows = ", ".join(f"('{field}', {m}D, {u}D, {self.prior}D)" for field, m, u in zip(FIELDS, self.m, self.u))
-        rates = table.spark.sql(f"VALUES {rows} AS rates(field, m, u, prior)")
-        weights = ("log2(m / u) AS agreement_weight", "log2((1 - m) / (1 - u)) AS disagreement_weight")
-        table.publish(rates.selectExpr("*", *weights), replace=True)
-
-    @classmethod
-    def load(cls, table: Table) -> "MatchWeights":
-        rates = {row.field: row for row in table.read().collect()}
-        m, u = np.array([(rates[field].m, rates[field].u) for field in FIELDS]).T
-        return cls(m, u, rates[FIELDS[0]].prior)
-
 
 def match_clients(sources: Sources, model_dir: str, threshold: float = 0.99) -> DataFrame:
     """Learn and store the weights, then give every client number the master record of its person.
@@ -77,39 +31,38 @@ def match_clients(sources: Sources, model_dir: str, threshold: float = 0.99) ->
     """
     model = Table(sources.spark, model_dir)
     with Workspace(sources.spark) as workspace:
-        records = client_records(sources, workspace)
-        learn_weights(records).store(model)
-        variants = workspace.stage(spelling_variants(records))
-        links = match_links(union_all([records, variants]), MatchWeights.load(model).match_keys(threshold))
-        return materialise(master_records(records, connected_components(links, workspace)))
+        delivered = client_records(sources, workspace)
+        records = with_holders(union_all([delivered, workspace.stage(spelling_variants(delivered))]), workspace)
+        learn_weights(records.where("role = 'main'")).store(model)
+        people = connected_components(match_links(records, MatchWeights.load(model), threshold), workspace)
+        return materialise(master_records(records.where("role <> 'respelt'"), people))
 
 
 def client_records(sources: Sources, workspace: Workspace) -> DataFrame:
-    """`clntnum` and the `FIELDS` as comparable text. Placeholders are null.
+    """`clntnum`, the `FIELDS` as comparable text, and the record's `role`.
 
-    Every client has a main record. One whose rows disagree gets a further record for each of those rows,
+    Every client has a "main" record. One whose rows disagree gets a "further" record for each of those rows,
     completed from the main one, so that records add up and never multiply.
     """
-    identifiers = workspace.stage(client_identifiers(sources))
-    placeholders = identifiers.groupBy("identifier").count().where(f"count > {rules.MAX_IDENTIFIER_HOLDERS}")
-    real = without_keys(identifiers, placeholders.select("identifier")).selectExpr(
+    identifiers = client_identifiers(sources).selectExpr(
         "clntnum", *(f"if(identifier.type = '{name}', identifier.value, NULL) AS {name}" for name in IDENTIFIERS)
     )
+    address = F.concat_ws(" ", *map(comparable_name, ("cltpcode", "cltaddr04", "cltaddr05")))
     people = sources["client"].select(
         "clntnum",
         comparable_name("lgivname").alias("given_name"),
         comparable_name("lsurname").alias("surname"),
         parse_ymd("cltdob").cast("string").alias("born_on"),
-        F.concat(comparable_name("cltpcode"), F.lit(" "), comparable_name("cltaddr04")).alias("address"),
+        F.when(F.isnotnull("cltpcode"), address).alias("address"),
     )
-    facts = union_all([people, real])
+    facts = union_all([people, identifiers])
     disagrees = F.expr(" OR ".join(f"min({field}) < max({field})" for field in FIELDS)).alias("disagrees")
     main = F.struct(*(F.max(field).alias(field) for field in FIELDS)).alias("main")
     clients = workspace.stage(union_all([facts, client_numbers(sources)]).groupBy("clntnum").agg(main, disagrees))
     further = hot_key_join(facts, clients.where("disagrees"), "clntnum", "inner").selectExpr(
-        "clntnum", *(f"coalesce({field}, main.{field}) AS {field}" for field in FIELDS)
+        "clntnum", *(f"coalesce({field}, main.{field}) AS {field}" for field in FIELDS), "'further' AS role"
     )
-    return union_all([clients.select("clntnum", "main.*"), workspace.stage(further.distinct())])
+    return union_all([clients.selectExpr("clntnum", "main.*", "'main' AS role"), workspace.stage(further.distinct())])
 
 
 def spelling_variants(records: DataFrame) -> DataFrame:
@@ -118,98 +71,61 @@ def spelling_variants(records: DataFrame) -> DataFrame:
     spellings = one_edit_apart(named.select("born_on", "name").distinct(), "born_on", "name")
     respelt = hot_key_join(named, spellings.withColumnRenamed("text_b", "name"), ["born_on", "name"], "inner")
     parts = {field: F.expr(rf"split_part(text_a, '\t', {part})") for part, field in enumerate(FIELDS[:2], start=1)}
-    return respelt.withColumns(parts).select(*records.columns)
+    return respelt.withColumns({**parts, "role": F.lit("respelt")}).select(*records.columns)
 
 
-def learn_weights(records: DataFrame) -> MatchWeights:
-    """Count `u` exactly from how often each value occurs, and estimate `m` by expectation maximisation.
+def with_holders(records: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add `<field>_holders`: how many clients have the record's value of each field."""
+    values = where_set(records.unpivot("clntnum", list(FIELDS), "field", "value"), "value")
+    shared = values.groupBy("field", "value").agg(F.count_distinct("clntnum").alias("holders")).where("holders > 1")
+    shared = workspace.stage(shared, partition_by="field")
+    for field in FIELDS:
+        holders = shared.where(F.col("field") == field).select("value", "holders").toDF(field, f"{field}_holders")
+        records = hot_key_join(records, holders, field)
+    return workspace.stage(records.fillna(1))
 
-    Spark reduces the records to two summaries whose size the number of fields bounds.
-    """
-    singles = [(field,) for field in FIELDS]
-    pairs = _agreeing_pairs(records, list(dict.fromkeys([(), *singles, *TRAINING_BLOCKS])))
-    all_pairs = pairs[()] + 2
-    u = np.minimum([(pairs[single] + 1) / all_pairs for single in singles], 0.5)
-    m, matching_pairs = _estimate(_agreement_patterns(records), u, np.array([pairs[b] for b in TRAINING_BLOCKS]))
-    return MatchWeights(np.maximum(m, u), u, min(matching_pairs / all_pairs, 0.5))
 
+def match_links(records: DataFrame, weights: MatchWeights, threshold: float) -> DataFrame:
+    """Edges that connect all clients with two records whose chance of being one person reaches `threshold`.
 
-def match_links(records: DataFrame, match_keys: list[tuple[str, ...]]) -> DataFrame:
-    """Edges that connect all clients who agree on every field of some match key."""
-    return star_edges(_keyed(records, match_keys or [FIELDS]), "key", "clntnum")
+    Within a group that agrees on some fields, the least that a pair scores depends only on which other fields
+    both records have. So a record is linked to one client, the hub, of each such sort that it surely matches.
+    """
+    gains, losses = [], []
+    for (field, bit), m, u, total in zip(BITS.items(), weights.m, weights.u, weights.records):
+        gains.append(f"if(agreeing & {bit} > 0, greatest(ln({m * total}D / {field}_holders), 0), 0)")
+        losses.append(f"if(present & sort.present & ~agreeing & {bit} > 0, {math.log((1 - m) / (1 - u))}D, 0)")
+    needed = math.log(threshold / (1 - threshold) * (1 - weights.prior) / weights.prior)
+    members = by_shared_fields(records).withColumn("gain", F.expr(" + ".join(gains))).where(F.col("gain") >= needed)
+    groups = (
+        members.groupBy("key", "present")
+        .agg(F.min("clntnum").alias("hub"), F.count("*").alias("size"))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("present", "hub")).alias("sorts"), F.sum("size").alias("size"))
+    )
+    return (
+        hot_key_join(members, groups.where("size > 1"), "key", "inner")
+        .withColumn("sort", F.explode("sorts"))
+        .where(F.expr(" + ".join(["gain", *losses])) >= needed)
+        .selectExpr("clntnum AS source", "sort.hub AS target")
+    )
 
 
 def master_records(records: DataFrame, components: DataFrame) -> DataFrame:
-    """Each `clntnum` with its person's lowest number, count of numbers and, per field, the newest number's value."""
+    """Each `clntnum` with its person's lowest number, count of numbers and best value of each field.
+
+    That is the newest number's value, except that a less widely shared identifier comes first.
+    """
+
+    def best(field: str) -> str:
+        rarity = f"-{field}_holders" if field in IDENTIFIERS else "0"
+        return f"max(nvl2({field}, struct({rarity}, clntnum, {field}), NULL)).{field} AS {field}"
+
     people = components.toDF("clntnum", "component")
     members = hot_key_join(records, people, "clntnum").withColumn("person", F.coalesce("component", "clntnum"))
     masters = members.groupBy("person").agg(
         F.min("clntnum").alias("master_clntnum"),
         F.count_distinct("clntnum").alias("client_numbers"),
-        *(F.expr(f"max(nvl2({field}, struct(clntnum, {field}), NULL)).{field} AS {field}") for field in FIELDS),
+        *(F.expr(best(field)) for field in FIELDS),
     )
     return hot_key_join(members.select("clntnum", "person").distinct(), masters, "person").drop("person")
-
-
-def _keyed(records: DataFrame, field_sets: Sequence[tuple[str, ...]]) -> DataFrame:
-    """One copy of each record per set of fields that it has in full. `key` is the set's `number` and a 96-bit hash."""
-
-    def key(number: int, fields: tuple[str, ...]) -> str:
-        values = ", ".join([str(number), *fields])
-        is_complete = " AND ".join(["true", *(f"{field} IS NOT NULL" for field in fields)])
-        return f"if({is_complete}, struct({number} AS number, xxhash64({values}), hash({values})), NULL)"
-
-    keys = ", ".join(key(number, fields) for number, fields in enumerate(field_sets))
-    return where_set(records.selectExpr("*", f"explode(array({keys})) AS key"), "key")
-
-
-def _agreeing_pairs(records: DataFrame, field_sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], float]:
-    """How many pairs of clients agree on each set of fields, worked out from group sizes without forming any."""
-    totals = dict(
-        _keyed(records, field_sets)
-        .groupBy("key")
-        .agg(F.count_distinct("clntnum").cast("double").alias("clients"))
-        .groupBy("key.number")
-        .agg(F.expr("sum(clients * (clients - 1) / 2)"))
-        .collect()
-    )
-    return {fields: totals.get(number, 0.0) for number, fields in enumerate(field_sets)}
-
-
-def _agreement_patterns(records: DataFrame) -> np.ndarray:
-    """Rows of training block, agreement per field and count, from the first and last client of each group."""
-    record = F.struct("clntnum", *FIELDS)
-    patterns = (
-        _keyed(records, TRAINING_BLOCKS)
-        .groupBy("key")
-        .agg(F.min(record).alias("one"), F.max(record).alias("other"))
-        .where("one.clntnum <> other.clntnum")
-        .groupBy("key.number", *(F.expr(f"int((one.{field} = other.{field}) IS TRUE)") for field in FIELDS))
-        .count()
-    )
-    return np.array(sorted(patterns.collect()), dtype=int).reshape(-1, len(FIELDS) + 2)
-
-
-def _estimate(patterns: np.ndarray, u: np.ndarray, block_pairs: np.ndarray) -> tuple[np.ndarray, float]:
-    """Return `m` and the number of matching pairs, from the `_agreement_patterns`.
-
-    The pairs of a block agree on its own fields by construction, so they are evidence only for the others.
-    """
-    blocks, agrees, counts = patterns[:, 0], patterns[:, 1:-1], patterns[:, -1]
-    is_blocked = np.array([np.isin(FIELDS, block) for block in TRAINING_BLOCKS])
-    is_evidence = ~is_blocked[blocks]
-    m, match_share = np.full(len(FIELDS), 0.8), np.full(len(TRAINING_BLOCKS), 0.5)
-
-    def likelihood(rates: np.ndarray) -> np.ndarray:
-        return np.where(agrees, rates, 1 - rates).prod(axis=1, where=is_evidence)
-
-    def per_block(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(blocks, weights, len(TRAINING_BLOCKS))
-
-    for _ in range(ESTIMATION_STEPS):
-        same, different = match_share[blocks] * likelihood(m), (1 - match_share[blocks]) * likelihood(u)
-        matches = counts * same / (same + different)
-        m = (matches @ (agrees * is_evidence) + 1) / (matches @ is_evidence + 2)
-        match_share = (per_block(matches) + 1) / (per_block(counts) + 2)
-    recall = np.where(is_blocked, m, 1).prod(axis=1)
-    return m, float(match_share @ block_pairs / recall.sum())

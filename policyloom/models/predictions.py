@@ -15,7 +15,7 @@ from policyloom.functions.dates import parse_ymd
 from policyloom.models.scorecard import Scorecard
 from policyloom.operators.joins import found_in, hot_key_join
 from policyloom.sources.catalog import Sources
-from policyloom.sources.scratch import materialise
+from policyloom.sources.scratch import Workspace, materialise
 from policyloom.sources.tables import Table
 
 AGE_BAND_YEARS = 5
@@ -27,7 +27,7 @@ def lead_conversion_scores(sources: Sources, model_dir: str, cut_off: date = dat
     leads = sources["leads"]
     earliest = F.expr(f"min(struct(created IS NULL, created, {', '.join(origin)})) AS lead")
     won = found_in(leads, sources["policies"].selectExpr("chdrnum AS x_proposal_num"))
-    examples = materialise(
+    examples = (
         leads.groupBy("row_id")
         .agg(earliest)
         .join(won.groupBy("row_id").agg(F.lit(1).alias("converted")), "row_id", "left")
@@ -40,9 +40,8 @@ def lead_conversion_scores(sources: Sources, model_dir: str, cut_off: date = dat
             "dayofweek(lead.created) AS weekday",
         )
     )
-    model = Scorecard(Table(sources.spark, model_dir), (*origin, "hour", "weekday"), "converted", is_binary=True)
-    model.fit(examples.where("NOT held_out"))
-    return model.score(examples).select("row_id", "converted", "held_out", "score")
+    model = Scorecard(_card(sources, model_dir), (*origin, "hour", "weekday"), "converted", is_binary=True)
+    return _fit_and_score(model, examples, "NOT held_out", "row_id", "converted", "held_out", "score")
 
 
 def lapse_risk_scores(sources: Sources, model_dir: str, cut_off: date = date(2020, 1, 1)) -> DataFrame:
@@ -61,19 +60,17 @@ def lapse_risk_scores(sources: Sources, model_dir: str, cut_off: date = date(202
         .join(issue_dates(sources), "chdrnum")
         .join(inforce_totals(sources, "instprem"), "chdrnum", "left")
     )
-    examples = materialise(
-        hot_key_join(policies, _demographics(sources).withColumnRenamed("clntnum", "cownnum"), "cownnum").select(
-            "chdrnum",
-            "lapsed",
-            (F.col("issue_date") >= cut_off).alias("held_out"),
-            *sale,
-            F.expr("floor(log2(instprem)) AS premium_band"),
-            _age_band("issue_date"),
-        )
+    owners = _demographics(sources).withColumnRenamed("clntnum", "cownnum")
+    examples = hot_key_join(policies, owners, "cownnum").select(
+        "chdrnum",
+        "lapsed",
+        (F.col("issue_date") >= cut_off).alias("held_out"),
+        *sale,
+        F.expr("floor(log2(instprem)) AS premium_band"),
+        _age_band("issue_date"),
     )
-    model = Scorecard(Table(sources.spark, model_dir), (*sale, "premium_band", "age_band"), "lapsed", is_binary=True)
-    model.fit(examples.where("NOT held_out"))
-    return model.score(examples).select("chdrnum", "lapsed", "held_out", "score")
+    model = Scorecard(_card(sources, model_dir), (*sale, "premium_band", "age_band"), "lapsed", is_binary=True)
+    return _fit_and_score(model, examples, "NOT held_out", "chdrnum", "lapsed", "held_out", "score")
 
 
 def income_estimates(sources: Sources, model_dir: str, cut_off: date = date(2021, 1, 1)) -> DataFrame:
@@ -86,18 +83,30 @@ def income_estimates(sources: Sources, model_dir: str, cut_off: date = date(2021
     newest_traits = F.expr("max(struct(datime IS NULL, datime, occpcode, zqlfctn)) AS newest")
     split = F.when(F.isnull("declared"), "impute").when(F.to_date("datime") < cut_off, "train").otherwise("test")
     traits = ("occpcode", "zqlfctn", "cltsex", "marryd")
-    examples = materialise(
+    examples = (
         sources["income"]
         .groupBy("clntnum")
         .agg(newest_income, newest_traits)
         .selectExpr("clntnum", "newest.*", "if(income > 0, income, NULL) AS declared")
         .join(_demographics(sources), "clntnum", "left")
         .select("clntnum", "declared", split.alias("split_name"), *traits, _age_band(F.lit(cut_off)))
+        .withColumn("log_income", F.log("declared"))
     )
-    table = Table(sources.spark, model_dir)
-    model = Scorecard(table, (*traits, "age_band"), "log_income", is_binary=False, shrinkage=3)
-    model.fit(examples.where("split_name = 'train'").withColumn("log_income", F.log("declared")))
-    return model.score(examples).selectExpr("clntnum", "declared", "split_name", "exp(score) AS estimate")
+    model = Scorecard(_card(sources, model_dir), (*traits, "age_band"), "log_income", is_binary=False, shrinkage=3)
+    shown = ("clntnum", "declared", "split_name", "exp(score) AS estimate")
+    return _fit_and_score(model, examples, "split_name = 'train'", *shown)
+
+
+def _card(sources: Sources, model_dir: str) -> Table:
+    """One folder per trait, so that Spark sees which traits are small enough to broadcast."""
+    return Table(sources.spark, model_dir, partition_by="trait")
+
+
+def _fit_and_score(model: Scorecard, examples: DataFrame, is_training: str, *shown: str) -> DataFrame:
+    with Workspace(examples.sparkSession) as workspace:
+        examples = workspace.stage(examples)
+        model.fit(examples.where(is_training))
+        return materialise(model.score(examples).selectExpr(*shown))
 
 
 def _demographics(sources: Sources) -> DataFrame:

@@ -50,7 +50,8 @@ class Scorecard:
                 training.withColumn(BASELINE, F.lit(MISSING))
                 .unpivot("label", [BASELINE, *self.traits], "trait", "value")
                 .groupBy("trait", "value")
-                .agg(F.count("*").alias("rows"), F.sum("label").alias("total"))
+                .agg(F.count("*").alias("rows"), F.sum("label").alias("total")),
+                partition_by="trait",
             )
             points = self._learn_points(training, tallies)
             self.table.publish(tallies.select("trait", "value", "rows", points.alias("points")), replace=True)

@@ -11,26 +11,30 @@ from pyspark.sql import functions as F
 from policyloom.analytics.facts import distinct_policies, inforce_totals
 from policyloom.functions.columns import money_total
 from policyloom.sources.catalog import Sources
-from policyloom.sources.scratch import materialise
+from policyloom.sources.scratch import Workspace, materialise
 from policyloom.sources.tables import Table
 
 HOLDINGS = ("policy_count", "sum_assured", "premium")
 
-# The grid, in standard deviations: at most 49 cells along each of the three features.
+# Cells are this many standard deviations wide at the mean and widen in proportion further out, so even the
+# outliers among a trillion owners lie within 60 cells of it.
 CELL_WIDTH = 0.25
-GRID_REACH = 6
 
 STARTS = 10
-MAX_PASSES = 50
+MAX_PASSES = 300
 SETTLED_SHIFT = 0.005
 
 # Means are kept to this many decimals, which hides the order in which Spark added the values up.
 DECIMALS = 9
 
 
+class NotConverged(RuntimeError):
+    """The centres were still moving after `MAX_PASSES`."""
+
+
 def owner_segments(sources: Sources, model_dir: str, segments: int = 5) -> DataFrame:
     """Every owner with their holdings and their `segment_no`. The scaling and the centres go to `model_dir`."""
-    owners = materialise(
+    holdings = (
         distinct_policies(sources, "cownnum")
         .join(inforce_totals(sources, "sumins", "instprem", "singp"), "chdrnum", "left")
         .groupBy("cownnum")
@@ -41,8 +45,10 @@ def owner_segments(sources: Sources, model_dir: str, segments: int = 5) -> DataF
         )
     )
     model = Table(sources.spark, model_dir)
-    fit_segments(owners, model, segments)
-    return assign_segments(owners, model)
+    with Workspace(sources.spark) as workspace:
+        owners = workspace.stage(holdings)
+        fit_segments(owners, model, segments)
+        return materialise(assign_segments(owners, model))
 
 
 def fit_segments(owners: DataFrame, model: Table, segments: int) -> None:
@@ -50,13 +56,8 @@ def fit_segments(owners: DataFrame, model: Table, segments: int) -> None:
     moments = owners.agg(*(F.zeroifnull(moment(log)) for moment in (F.avg, F.stddev_pop) for log in _logs())).first()
     mean, spread = np.round(moments, DECIMALS).reshape(2, -1).tolist()
     features = _features(mean, spread)
-    cell = [F.round(F.least(F.greatest(x, F.lit(-GRID_REACH)), F.lit(GRID_REACH)) / CELL_WIDTH) for x in features]
-    centres = _best_start(*_group_means(owners, features, F.array(*cell)), segments)
-    for _ in range(MAX_PASSES):
-        moved, _sizes = _group_means(owners, features, _nearest(features, centres))
-        if len(moved) < len(centres) or np.abs(moved - centres).max() < SETTLED_SHIFT:
-            break
-        centres = moved
+    cell = F.array(*(F.round(F.asinh(x) / CELL_WIDTH) for x in features))
+    centres = _settled(owners, features, _best_start(*_group_means(owners, features, cell), segments), segments)
     rows = owners.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(centres.tolist())).alias("segment_no", "centre"),
         F.lit(mean).alias("mean"),
@@ -72,6 +73,27 @@ def assign_segments(owners: DataFrame, model: Table) -> DataFrame:
     return owners.withColumn("segment_no", _nearest(_features(stored[0].mean, stored[0].spread), centres))
 
 
+def _settled(owners: DataFrame, features: list[Column], centres: np.ndarray, segments: int) -> np.ndarray:
+    """Move the centres to their owners' means until they rest. An empty segment restarts at the farthest owner.
+
+    There are fewer than `segments` in the end only if the owners have fewer different holdings than that.
+    """
+    for _ in range(MAX_PASSES):
+        moved, _sizes = _group_means(owners, features, _nearest(features, centres))
+        if not len(moved):
+            return centres
+        if len(moved) < segments:
+            nearest = F.array_min(_distances(features, moved))
+            distance, *farthest = owners.agg(F.max(F.array(nearest, *features))).first()[0]
+            if distance > 10.0**-DECIMALS:
+                centres = np.vstack([moved, np.round(farthest, DECIMALS)])
+                continue
+        if moved.shape == centres.shape and np.abs(moved - centres).max() < SETTLED_SHIFT:
+            return centres
+        centres = moved
+    raise NotConverged(f"the segments have not settled after {MAX_PASSES} passes")
+
+
 def _logs() -> list[Column]:
     return [F.log1p(F.greatest(holding, F.lit(0))) for holding in HOLDINGS]
 
@@ -81,8 +103,12 @@ def _features(mean: list[float], spread: list[float]) -> list[Column]:
     return [(log - middle) / unit if unit else F.lit(0.0) for log, middle, unit in zip(_logs(), mean, spread)]
 
 
+def _distances(features: list[Column], centres: np.ndarray) -> Column:
+    return F.array(*(sum((x - c) ** 2 for x, c in zip(features, centre)) for centre in centres.tolist()))
+
+
 def _nearest(features: list[Column], centres: np.ndarray) -> Column:
-    distances = F.array(*(sum((x - c) ** 2 for x, c in zip(features, centre)) for centre in centres.tolist()))
+    distances = _distances(features, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -106,7 +132,8 @@ def _best_start(cells: np.ndarray, owners: np.ndarray, segments: int) -> np.ndar
         while len(centres) < segments:
             pull = owners * distances(centres).min(axis=1)
             centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
-        for _ in range(MAX_PASSES):
+        spread = np.inf
+        while spread > (spread := owners @ distances(centres).min(axis=1)):
             shares = np.eye(segments)[distances(centres).argmin(axis=1)].T * owners
             sizes = shares.sum(axis=1, keepdims=True)
             centres = np.divide(shares @ cells, sizes, out=centres, where=sizes > 0)

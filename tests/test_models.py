@@ -1,5 +1,6 @@
 """The models, by their accuracy on rows that they did not learn from. The clients are made up for the tests."""
 
+from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
 from random import Random
@@ -9,7 +10,8 @@ import numpy as np
 import pytest
 
 from policyloom import queries
-from policyloom.models import matching
+from policyloom.models import matching, segments
+from policyloom.models.match_weights import BITS, FIELDS, MatchWeights, pattern_counts
 from policyloom.models.scorecard import Scorecard
 from policyloom.models.segments import assign_segments, fit_segments
 from policyloom.sources.tables import Table
@@ -115,7 +117,18 @@ def test_identical_owners_share_a_segment(spark, tmp_path, owner_count):
     assert [row.segment_no for row in assign_segments(owners, model).collect()] == [0] * owner_count
 
 
-def test_duplicates_are_merged_and_households_are_not(sources_of, tmp_path):
+def test_an_empty_segment_is_restarted_and_unsettled_centres_are_refused(spark, tmp_path, monkeypatch):
+    # Two far owners stretch the scale until all others share one cell of the starting grid.
+    amount = "CASE id WHEN 0 THEN 1e15 WHEN 1 THEN 0 ELSE 1000000 + id % 3 * 10000 END AS sum_assured"
+    owners, model = spark.range(60).selectExpr("1 AS policy_count", amount, "0 AS premium"), Table(spark, str(tmp_path))
+    fit_segments(owners, model, segments=5)
+    assert len(bag(assign_segments(owners, model), "segment_no")) == 5
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    with pytest.raises(segments.NotConverged):
+        fit_segments(owners, model, segments=5)
+
+
+def test_duplicates_are_merged_and_households_and_namesakes_are_not(sources_of, tmp_path):
     random = Random(7)
 
     def word():
@@ -132,7 +145,11 @@ def test_duplicates_are_merged_and_households_are_not(sources_of, tmp_path):
             birth = "0" if copy and random.random() < 0.1 else f"{born_on:%Y%m%d}"
             clients.append((f"{person}/{copy}", name[0], surname, birth, home if random.random() < 0.7 else None))
             contacts.append((f"{person}/{copy}", f"+1 {mobile}" if random.random() < 0.8 else None))
+    for namesake in ("9001", "9002"):
+        clients.append((f"{namesake}/0", given_names[0], surnames[0], "19700101", f"{namesake}"))
+        contacts.append((f"{namesake}/0", f"+1 202555{namesake}"))
     sources = sources_of(
+        tax_id=table("clntnum zpanno", *((n, f"T{n.split('/')[0]}") for n, *_ in clients if len(n) == 6)),
         client=table("clntnum lgivname lsurname cltdob cltpcode", *clients, cltaddr04="Town"),
         contact=table("clntnum rmblphone", *contacts),
     )
@@ -146,13 +163,39 @@ def test_duplicates_are_merged_and_households_are_not(sources_of, tmp_path):
     assert len(merged & duplicates) >= 0.99 * len(merged)
     assert len(merged & duplicates) >= 0.9 * len(duplicates)
     assert len(masters.drop(columns="clntnum").drop_duplicates()) == masters.master_clntnum.nunique()
-    assert "0000000000" not in set(masters.mobile)
-
-
-def test_match_keys_accept_exactly_the_patterns_that_reach_the_threshold():
-    weights = matching.MatchWeights(m=np.linspace(0.9, 0.3, 7), u=np.logspace(-2, -6, 7), prior=1e-6)
-    keys = weights.match_keys(0.99)
-    assert keys
-    for size in range(8):
-        for agreeing in combinations(matching.FIELDS, size):
-            assert any(set(key) <= set(agreeing) for key in keys) == (weights.probability(agreeing) >= 0.99)
+    assert ("9001/0", "9002/0") not in merged
+
+
+def test_grouping_counts_and_connects_exactly_what_comparing_all_pairs_would(spark, workspace):
+    random, sizes = Random(9), (4, 6, 10, 10, 30, 30, 30)
+    values = ([f"{random.randrange(k)}" if random.random() < 0.7 else None for k in sizes] for _ in range(150))
+    rows = [(f"{number:03d}", *fields) for number, fields in enumerate(values)]
+    records = matching.with_holders(spark.createDataFrame(rows, ["clntnum", *FIELDS]), workspace)
+    weights = MatchWeights(np.full(7, 0.8), 1 / np.array(sizes), np.full(7, 105.0), prior=0.01)
+    holders = [Counter(column) for column in zip(*rows)][1:]
+
+    patterns, matches = np.zeros((128, 128)), []
+    for (one, *mine), (other, *theirs) in combinations(rows, 2):
+        both = np.array([None not in pair for pair in zip(mine, theirs)])
+        agrees = both & np.equal(np.array(mine, object), np.array(theirs, object))
+        patterns[both @ list(BITS.values()), agrees @ list(BITS.values())] += 1
+        rarity = weights.m * weights.records / [counts[value] for counts, value in zip(holders, mine)]
+        if np.where(agrees, rarity, (1 - weights.m) / (1 - weights.u)).prod(where=both) >= 99:
+            matches.append((one, other))
+
+    def connected(links):
+        groups = {row[0]: frozenset(row[:1]) for row in rows}
+        for one, other in links:
+            groups.update(dict.fromkeys(joined := groups[one] | groups[other], joined))
+        return set(groups.values())
+
+    assert (pattern_counts(records) == patterns).all()
+    assert connected(matching.match_links(records, weights, 0.5).collect()) == connected(matches) != connected([])
+
+
+def test_a_master_record_prefers_an_own_number_to_a_placeholder(spark, workspace):
+    rows = [(number, *[None] * 4, mobile, None, None) for number, mobile in zip("123", ("own", "0000", "0000"))]
+    records = spark.createDataFrame(rows, ", ".join(f"{column} string" for column in ("clntnum", *FIELDS)))
+    components = spark.sql("VALUES ('1', '2'), ('2', '2')")
+    masters = matching.master_records(matching.with_holders(records, workspace), components)
+    assert bag(masters, "clntnum", "mobile") == bag([("1", "own"), ("2", "own"), ("3", "0000")])
