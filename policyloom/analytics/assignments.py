@@ -20,8 +20,7 @@ def assignment_spells(sources: Sources) -> DataFrame:
 def assignment_overlaps(sources: Sources) -> DataFrame:
     """The periods in which an employee held two different agent numbers, so that an agency code is ambiguous."""
     return (
-        overlapping_pairs(_dated_assignments(sources), "pernr", "begda", "endda")
-        .where("earlier.agntnum <> later.agntnum")
+        overlapping_pairs(_dated_assignments(sources), "pernr", "begda", "endda", differing="agntnum")
         .selectExpr(
             "pernr",
             "least(earlier.agntnum, later.agntnum) AS agntnum_a",

@@ -9,7 +9,7 @@ from policyloom.functions.columns import BOOK_AMOUNT
 from policyloom.operators.joins import hot_key_join, where_set
 from policyloom.operators.quantiles import lower_median, quantiles_of_counts
 from policyloom.sources.catalog import Sources
-from policyloom.sources.scratch import materialise
+from policyloom.sources.scratch import Workspace, materialise
 
 COVER_PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -49,27 +49,36 @@ def premium_outliers(sources: Sources, deviations: int = 10) -> DataFrame:
     peers = ["cnttype", "billfreq"]
     regular = distinct_policies(sources, *peers).where(F.col("billfreq") != rules.SINGLE_PREMIUM)
     premiums = where_set(inforce_totals(sources, "instprem"), "instprem").withColumnRenamed("instprem", "premium")
-    policies = materialise(regular.join(premiums, "chdrnum"))
-    medians = materialise(lower_median(policies, peers, "premium", "median_premium"))
     distance = F.expr(f"CAST(abs(premium - median_premium) AS {BOOK_AMOUNT})")
-    distances = hot_key_join(policies, medians, peers, "inner").withColumn("distance", distance)
-    norms = medians.join(lower_median(distances, peers, "distance", "median_deviation"), peers)
-    compared = hot_key_join(policies, norms.where("median_deviation > 0"), peers, "inner")
-    return compared.where(distance > deviations * F.col("median_deviation"))
+    with Workspace(sources.spark) as workspace:
+        policies = workspace.stage(regular.join(premiums, "chdrnum"))
+        medians = workspace.stage(lower_median(policies, peers, "premium", "median_premium"))
+        distances = hot_key_join(policies, medians, peers, "inner").withColumn("distance", distance)
+        norms = medians.join(lower_median(distances, peers, "distance", "median_deviation"), peers)
+        compared = hot_key_join(policies, norms.where("median_deviation > 0"), peers, "inner")
+        return materialise(compared.where(distance > deviations * F.col("median_deviation")))
 
 
 def cover_quantiles(sources: Sources, rank_error: float = 0.001) -> DataFrame:
-    """Per product, `COVER_PERCENTILES` of the policies' sums assured, from summaries that merge across tasks."""
+    """Per product, `COVER_PERCENTILES` of the policies' sums assured, from summaries that merge across tasks.
+
+    The summaries hold doubles, so a second pass finds the exact amount that each estimate was rounded from.
+    """
     fractions = [percent / 100 for percent in COVER_PERCENTILES]
-    return (
-        distinct_policies(sources, "cnttype")
-        .join(where_set(inforce_totals(sources, "sumins"), "sumins"), "chdrnum")
-        .groupBy("cnttype")
+    totals = where_set(inforce_totals(sources, "sumins"), "sumins")
+    policies = distinct_policies(sources, "cnttype").join(totals, "chdrnum")
+    policies = policies.withColumn("rounded", F.col("sumins").cast("double"))
+    estimates = (
+        policies.groupBy("cnttype")
         .agg(
             F.count("*").alias("policy_count"),
             F.lit(list(COVER_PERCENTILES)).alias("pct"),
-            F.percentile_approx("sumins", fractions, int(1 / rank_error)).alias("sum_assured"),
+            F.percentile_approx("rounded", fractions, int(1 / rank_error)).alias("rounded"),
         )
-        .select("cnttype", "policy_count", F.inline(F.arrays_zip("pct", "sum_assured")))
-        .select("cnttype", "pct", "policy_count", "sum_assured")
+        .select("cnttype", "policy_count", F.inline(F.arrays_zip("pct", "rounded")))
+    )
+    return (
+        hot_key_join(policies, estimates, ["cnttype", "rounded"], "inner")
+        .groupBy("cnttype", "pct", "policy_count")
+        .agg(F.min("sumins").alias("sum_assured"))
     )

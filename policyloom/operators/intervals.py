@@ -11,13 +11,14 @@ from policyloom.operators.joins import hot_key_join, union_all
 _CELL_WIDTHS = (32, 512, 8192, 2**22)
 
 
-def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str, differing: str | None = None) -> DataFrame:
     """Pair each interval (`later`) with those of its key that contain its start (`earlier`), as two structs.
 
     Two intervals overlap exactly if one contains the other's start, so every overlap appears, and each
     interval also pairs with itself. The calendar is divided into cells of several widths. An interval is
     filed under the one or two narrowest cells that can hold it, and a start visits its own cell of each
-    width, so intervals meet only if they lie close together for their length.
+    width, so intervals meet only if they lie close together for their length. With `differing`, only
+    intervals with different values of that column meet: each cell first pairs its distinct values.
     """
     days = intervals.selectExpr(key, "struct(*) AS whole", f"unix_date({start}) AS first", f"unix_date({end}) AS last")
     widths = F.explode(F.lit(list(_CELL_WIDTHS)))
@@ -26,8 +27,15 @@ def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> D
         key, "width", "explode(sequence(floor(first / width), floor(last / width))) AS cell", "whole AS earlier"
     )
     visits = days.withColumn("width", widths).selectExpr(key, "width", "floor(first / width) AS cell", "whole AS later")
+    place = [key, "width", "cell"]
+    if differing:
+        filed = filed.withColumn("host", F.col("earlier")[differing])
+        visits = visits.withColumn("guest", F.col("later")[differing])
+        meetings = visits.select(*place, "guest").distinct().join(filed.select(*place, "host").distinct(), place)
+        visits = hot_key_join(visits, meetings.where("guest <> host"), [*place, "guest"], "inner")
+        place.append("host")
     return (
-        visits.join(filed, [key, "width", "cell"])
+        visits.join(filed, place)
         .where(f"later.{start} BETWEEN earlier.{start} AND earlier.{end}")
         .select(key, "earlier", "later")
     )

@@ -110,6 +110,14 @@ def test_overlapping_pairs_are_all_found_once(spark, intervals):
     assert bag(pairs, "earlier", "later") == bag(expected)
 
 
+def test_intervals_with_equal_values_are_never_paired(spark):
+    same = spark.range(200_000).selectExpr("'a' key", "date_from_unix_date(id) begins", "DATE '9999-12-31' ends")
+    other = spark.createDataFrame([("a", day(1), day(2))], INTERVALS)
+    rows = same.selectExpr("*", "1 AS value").union(other.selectExpr("*", "2 AS value"))
+    pairs = overlapping_pairs(rows, "key", "begins", "ends", differing="value")
+    assert bag(pairs, "earlier.value", "later.value") == bag([(1, 2), (2, 1)] * 2)
+
+
 def test_spells_cover_the_same_days_and_never_touch(spark, intervals):
     def days_of(rows):
         return {(key, n) for key, first, last, *_ in rows for n in range(first.toordinal(), last.toordinal() + 1)}
