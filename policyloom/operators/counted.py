@@ -5,15 +5,15 @@ multiplying two numbers, so a flood of copies costs no more than one row until `
 A reader that wants distinct rows drops the count, and Spark then never computes it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.operators.joins import Keys, hot_key_join, key_list
+from policyloom.operators.joins import Keys, every_combination, hot_key_join, key_list, value_set
 
 COPIES = "copies"
 COPIES_PER_TASK = 100_000
 
-# Counts stop here instead of overflowing. So many rows could never be written out, but they are still "several".
+# Stands for any count that overflows. That is still "several" to a decision, but `exact` refuses to output it.
 MAX_COPIES = 2**63 - 1
 
 
@@ -34,8 +34,21 @@ def lookup_counted(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "le
     return _multiplied(hot_key_join(rows, _as_factor(table), keys, how))
 
 
+def counted_set(condition: Column, *columns: Column | str) -> Column:
+    """A `value_set` of counted rows, for `unfold_counted`."""
+    return value_set(condition, *columns, F.col(COPIES).alias("factor"))
+
+
+def unfold_counted(rows: DataFrame, *sets: str) -> DataFrame:
+    """Unfold columns of `counted_set` into the rows that `join_counted` would have given."""
+    for name in sets:
+        rows = _multiplied(every_combination(rows, name))
+    return rows
+
+
 def expand(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Write counted rows out in full. The copies of a much repeated row are dealt out over many tasks."""
+    rows = rows.withColumn(COPIES, exact(COPIES))
     batches = rows.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {copies_per_task})) AS copies_before")
     batch_size = f"least({COPIES} - copies_before, {copies_per_task})"
     return (
@@ -45,6 +58,12 @@ def expand(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame
     )
 
 
+def exact(count: str) -> Column:
+    """A count that is about to be output. One that has overflowed fails the query instead of showing a false number."""
+    overflow = F.raise_error(f"{count} exceeds 64 bits: the sources hold too many copies of one row")
+    return F.when(F.col(count) == MAX_COPIES, overflow).otherwise(F.col(count))
+
+
 def _as_factor(table: DataFrame) -> DataFrame:
     return table.withColumnRenamed(COPIES, "factor")
 

@@ -7,7 +7,7 @@ it otherwise.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
@@ -46,6 +46,26 @@ def side_by_side(keys: Keys, *tables: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.join(right, keys, "full"), distinct)
 
 
+def value_set(condition: Column, *columns: Column | str) -> Column:
+    """An aggregate: the distinct combinations of `columns` among a group's rows that meet `condition`.
+
+    Several of these share one shuffle, where as many distinct side tables would take two each and a join. A set is
+    held in memory, so it is only for columns whose values a calendar or a code list bounds.
+    """
+    return F.collect_set(F.when(condition, F.struct(*columns)))
+
+
+def every_combination(rows: DataFrame, *sets: str) -> DataFrame:
+    """Unfold columns of `value_set` into the rows that left joins would have given."""
+    return reduce(lambda unfolded, name: unfolded.select("*", F.inline_outer(name)).drop(name), sets, rows)
+
+
+def distinct_codes(table: DataFrame, *keys: str) -> DataFrame:
+    """The distinct rows of a table of codes, by one shuffle on `keys` that a following join shares."""
+    values = value_set(F.lit(True), *table.drop(*keys).columns).alias("codes")
+    return every_combination(where_set(table, *keys).groupBy(*keys).agg(values), "codes")
+
+
 def hot_key_join(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """Join on a key that very many of `rows` may share, or lack. Null keys match nothing.
 

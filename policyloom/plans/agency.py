@@ -12,7 +12,16 @@ from policyloom import rules
 from policyloom.functions.columns import flag
 from policyloom.functions.dates import display_date, is_open_ended
 from policyloom.functions.text import pad_code
-from policyloom.operators.counted import COPIES, MAX_COPIES, counted, join_counted, lookup_counted
+from policyloom.operators.counted import (
+    COPIES,
+    MAX_COPIES,
+    counted,
+    counted_set,
+    exact,
+    join_counted,
+    lookup_counted,
+    unfold_counted,
+)
 from policyloom.operators.joins import where_set
 from policyloom.operators.ranking import highest, top_ranked
 from policyloom.sources.catalog import Sources
@@ -35,10 +44,16 @@ def agent_candidates(sources: Sources) -> DataFrame:
     If an application has several rows, each of its spine rows is tested against the days of them all.
     """
     uncoded = _distributors(sources).where("fls_agency_cd IS NULL")
-    days = _days_received(sources)
+    days = (
+        _days_received(sources)
+        .groupBy(APPLICATION)
+        .agg(
+            counted_set(F.lit(True), F.col("received_on").alias("spine_day")).alias("of_spine"),
+            counted_set(F.lit(True), "received_on").alias("tested"),
+        )
+    )
     rows = lookup_counted(uncoded, _agent_assignments(sources), "fls_cd", "inner")
-    rows = join_counted(rows, days, APPLICATION).withColumnRenamed("received_on", "spine_day")
-    return join_counted(rows, days, APPLICATION).select(
+    return unfold_counted(rows.join(days, APPLICATION, "left"), "of_spine", "tested").select(
         APPLICATION,
         display_date("spine_day").alias("proposal_dt"),
         "fls_agency_cd",
@@ -69,7 +84,8 @@ def judged_candidates(sources: Sources) -> DataFrame:
 
 def selected_assignments(sources: Sources) -> DataFrame:
     """The candidates that stand, with their application's number of date-valid candidates."""
-    return judged_candidates(sources).where("is_selected").drop("is_selected")
+    selected = judged_candidates(sources).where("is_selected").drop("is_selected")
+    return selected.withColumn("valid_sum", exact("valid_sum"))
 
 
 def winning_agents(sources: Sources) -> DataFrame:

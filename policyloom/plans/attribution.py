@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from policyloom import rules
 from policyloom.functions.dates import parse_ymd
-from policyloom.operators.counted import COPIES, counted, join_counted, lookup_counted
-from policyloom.operators.joins import attach, found_in, hot_key_join, where_set
+from policyloom.operators.counted import COPIES, counted, counted_set, join_counted, lookup_counted, unfold_counted
+from policyloom.operators.joins import attach, found_in, hot_key_join
 from policyloom.plans import agency
 from policyloom.plans.applications import application_numbers
-from policyloom.plans.leads import LEAD_COLUMNS, first_leads, with_fulfilment
+from policyloom.plans.leads import LEAD_COLUMNS, first_leads, standing_leads, with_fulfilment
 from policyloom.sources.catalog import Sources
 
 CREDIT_COLUMNS = ("lg_code", "branch_code", "x_channel_partner")
@@ -29,13 +29,17 @@ def policy_scope(sources: Sources) -> DataFrame:
     return counted(join_counted(counted(proposals), headers, "chdrnum").selectExpr("found AS chdrnum", COPIES))
 
 
-def period_scope(sources: Sources, first_day: date, last_day: date) -> DataFrame:
-    """`policy_scope` for the proposals made from `first_day` to `last_day`, without its null rows."""
-    in_period = parse_ymd("hpropdte").between(first_day, last_day)
-    proposals = sources["proposal"].where(_is_attributed_proposal() & in_period).select("chdrnum")
+def attributed_policies(sources: Sources, *conditions: Column) -> DataFrame:
+    """`policy_scope` without its null rows, for the proposals that meet `conditions`."""
+    proposals = sources.matching("proposal", _is_attributed_proposal(), *conditions).select("chdrnum")
     return join_counted(counted(proposals), _attributed_headers(sources), "chdrnum", "inner")
 
 
+def period_scope(sources: Sources, first_day: date, last_day: date) -> DataFrame:
+    """The `attributed_policies` that were proposed from `first_day` to `last_day`."""
+    return attributed_policies(sources, parse_ymd("hpropdte").between(first_day, last_day))
+
+
 def policy_application(sources: Sources, scope: DataFrame) -> DataFrame:
     """Each policy of the scope with its newest application number, else the newest one quoted on a receipt."""
     numbers = application_numbers(sources, skip_blank_receipts=True)
@@ -89,6 +93,12 @@ def policy_attribution(
     return decided.select(*ATTRIBUTION_COLUMNS, "rule_no", COPIES)
 
 
+def representatives(sources: Sources) -> DataFrame:
+    """The `chdrnum` and `repnum` of `policy_attribution`, without the joins that only count how often they occur."""
+    resolved_codes, _ = agency.agency_code_sides(sources)
+    return policy_attribution(sources, attributed_policies(sources), resolved_codes).select("chdrnum", "repnum")
+
+
 def _representative_waterfall() -> Column:
     """The number and the answer of the first rule that applies. A rule's answer is final even if it is null."""
     through_agency = F.col("sub_channel").isin(*rules.AGENCY_SUB_CHANNELS) | F.col("channel").startswith(
@@ -119,14 +129,14 @@ def _attributed_headers(sources: Sources) -> DataFrame:
 
 def _application_leads(sources: Sources, columns: tuple[str, ...]) -> DataFrame:
     """Ranking comes before any join on the offer number, so a catch-all offer has shrunk to its winner by then."""
-    winners = first_leads(where_set(sources["leads"], "offer_num"), sources, ("offer_num", *columns))
+    winners = first_leads(standing_leads(sources, "offer_num"), sources, ("offer_num", *columns))
     return winners.withColumnRenamed("offer_num", "pos_application_no")
 
 
 def _policy_leads(sources: Sources, scope: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """These leads compete per offer, not per policy, so the scope must narrow them before they are ranked."""
-    named = found_in(sources["leads"].withColumnRenamed("x_proposal_num", "chdrnum"), scope.select("chdrnum"))
-    return first_leads(named, sources, ("chdrnum", *columns))
+    named = standing_leads(sources, "x_proposal_num").withColumnRenamed("x_proposal_num", "chdrnum")
+    return first_leads(found_in(named, scope.select("chdrnum")), sources, ("chdrnum", *columns))
 
 
 def _extreme_times(leads: DataFrame) -> DataFrame:
@@ -153,11 +163,15 @@ def _application_codes(sources: Sources, agency_tables: list[DataFrame]) -> Data
 
 def _selling_agents(sources: Sources) -> DataFrame:
     """Per policy: its own representative, and its agent's mapping rule and channel."""
-    mappings = sources["mapping_rule"].select(
+    values = {"mapping_rule": ("maps_referrer", "maps_branch"), "agent_channel": ("channel", "sub_channel")}
+    records = sources.stacked("seller_records", *values).select(
         "agntnum",
+        "kind",
+        *values["agent_channel"],
         (F.col("lg_to_be_mapped_to") == rules.MAPS_TO_REPRESENTATIVE).alias("maps_referrer"),
         (F.col("brnch_cd_to_be_mapped_to") == rules.MAPS_TO_REPRESENTATIVE).alias("maps_branch"),
     )
-    agents = join_counted(counted(mappings), counted(sources["agent_channel"]), "agntnum", "full")
+    sets = (counted_set(F.col("kind") == kind, *columns).alias(kind) for kind, columns in values.items())
+    agents = counted(records).groupBy("agntnum").agg(*sets)
     policies = counted(sources["policies"].select("chdrnum", "repnum", "agntnum"))
-    return lookup_counted(policies, agents, "agntnum").drop("agntnum")
+    return unfold_counted(hot_key_join(policies, agents, "agntnum"), *values).drop("agntnum")

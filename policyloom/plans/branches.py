@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from policyloom.operators.joins import attach, lookup, where_set
-from policyloom.plans.attribution import policy_attribution
+from policyloom.operators.joins import attach, distinct_codes, lookup, where_set
+from policyloom.plans.attribution import policy_attribution, representatives
 from policyloom.plans.headers import headers, per_policy
 from policyloom.sources.catalog import Sources
 
@@ -11,12 +11,12 @@ from policyloom.sources.catalog import Sources
 def branch_statuses(sources: Sources, attribution: DataFrame) -> DataFrame:
     """`chdrnum` and the `status` of the branch of each of its representatives, null for one without a branch."""
     statuses = sources["partner_branches"].selectExpr("lg_code AS repnum", "branch_status AS status")
-    return lookup(where_set(attribution, "chdrnum"), statuses, "repnum").select("chdrnum", "status").distinct()
+    return distinct_codes(lookup(attribution, statuses, "repnum").select("chdrnum", "status"), "chdrnum")
 
 
 def partner_branch_status(sources: Sources) -> DataFrame:
     """Every policy with its partner branch's status, which is null if the policy is not attributed."""
-    statuses = branch_statuses(sources, policy_attribution(sources))
+    statuses = branch_statuses(sources, representatives(sources))
     return per_policy(attach(headers(sources), "chdrnum", statuses), "status")
 
 

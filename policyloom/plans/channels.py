@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyloom import rules
-from policyloom.operators.joins import attach, lookup
+from policyloom.operators.joins import attach, distinct_codes, lookup
 from policyloom.plans.applications import reported_numbers
 from policyloom.plans.headers import headers, per_policy
+from policyloom.plans.terms import record_facts
 from policyloom.sources.catalog import Sources
 
 
@@ -15,16 +16,8 @@ def mapped_channels(sources: Sources) -> DataFrame:
     mapping = F.col("channel")
     channel = F.when(mapping == rules.AGGREGATOR_MAPPING, rules.AGGREGATOR_CHANNEL).otherwise(rules.MAPPED_CHANNEL)
     sub_channel = F.when(mapping.isin(*rules.MAPPED_SUB_CHANNELS), mapping).otherwise(rules.OTHER_SUB_CHANNEL)
-    return (
-        sources["app_channel"]
-        .select("app_no", channel, sub_channel)
-        .toDF("application_no", "mapped_channel", "mapped_sub_channel")
-    )
-
-
-def overrides(sources: Sources) -> DataFrame:
-    """By `chdrnum`: the channel that was set by hand."""
-    return sources["override"].toDF("chdrnum", "override_channel", "override_sub_channel").distinct()
+    mapped = sources["app_channel"].select("app_no", channel, sub_channel)
+    return distinct_codes(mapped.toDF("application_no", "mapped_channel", "mapped_sub_channel"), "application_no")
 
 
 def agent_hierarchy(sources: Sources) -> DataFrame:
@@ -41,4 +34,4 @@ def channel_classification(sources: Sources) -> DataFrame:
     """Every policy with its channel and sub-channel."""
     mapped = lookup(reported_numbers(sources), mapped_channels(sources), "application_no").drop("application_no")
     rows = lookup(headers(sources, "agntnum"), agent_hierarchy(sources), "agntnum")
-    return per_policy(attach(rows, "chdrnum", mapped, overrides(sources)), *channel_columns())
+    return per_policy(attach(rows, "chdrnum", mapped, record_facts(sources, "override")), *channel_columns())

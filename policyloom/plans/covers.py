@@ -1,6 +1,6 @@
 """Base covers and riders, which are kept twice: in force and pending."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyloom import rules
@@ -21,15 +21,16 @@ def base_covers(sources: Sources, *columns: str) -> list[DataFrame]:
     ]
 
 
-def totals_by_state(covers: DataFrame) -> DataFrame:
+def totals_by_state(covers: DataFrame, *more: Column) -> DataFrame:
     """Per policy, `<state>_rows` and `<state>_<measure>`. Riders and repeats count; a sum of no values is null."""
     counts = (f"count_if(kind = '{state}') AS {state}_rows" for state in STATES)
     sums = (f"sum(if(kind = '{state}', {m}, NULL)) AS {state}_{m}" for state in STATES for m in MEASURES)
     known = where_set(covers, "chdrnum").where(F.col("kind").isin(*STATES))
-    return known.groupBy("chdrnum").agg(*map(F.expr, (*counts, *sums)))
+    return known.groupBy("chdrnum").agg(*map(F.expr, (*counts, *sums)), *more)
 
 
-def cover_totals(covers: DataFrame) -> DataFrame:
-    """Per policy, each `<measure>_total` in force, or pending where there is none. `covers` may be a stream."""
+def cover_totals(covers: DataFrame, **more: Column) -> DataFrame:
+    """Per policy, each `<measure>_total` in force, or else pending, and `more` aggregates. `covers` may be a stream."""
     totals = (f"coalesce(inforce_{m}, pending_{m}) AS {m}_total" for m in MEASURES)
-    return totals_by_state(covers).selectExpr("chdrnum", "inforce_rows", "pending_rows", *totals)
+    by_state = totals_by_state(covers, *(aggregate.alias(name) for name, aggregate in more.items()))
+    return by_state.selectExpr("chdrnum", "inforce_rows", "pending_rows", *totals, *more)

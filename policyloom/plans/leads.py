@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from policyloom import rules
 from policyloom.operators.joins import lookup
-from policyloom.operators.ranking import lowest, top_ranked
+from policyloom.operators.ranking import distinct_winners, lowest
 from policyloom.sources.catalog import Sources
 
 LEAD_COLUMNS = (
@@ -27,6 +27,12 @@ def is_rejected() -> Column:
     return F.isnull("status_cd") | F.col("status_cd").isin(*rules.REJECTED_LEAD_STATUSES)
 
 
+def standing_leads(sources: Sources, reference: str) -> DataFrame:
+    """The leads that have a referrer and the column `reference` and are not rejected. The scan drops the others."""
+    are_set = (F.col(column) != "" for column in (reference, "x_lg_id", "status_cd"))
+    return sources.matching("leads", *are_set, ~is_rejected())
+
+
 def acceptable_leads(leads: DataFrame, sources: Sources) -> DataFrame:
     """The leads that a person brought in and nobody rejected, with that person's login as `lg_code`."""
     people = sources["lead_user"].where(F.col("login") != rules.SYSTEM_LOGIN)
@@ -38,8 +44,8 @@ def acceptable_leads(leads: DataFrame, sources: Sources) -> DataFrame:
 def first_leads(leads: DataFrame, sources: Sources, columns: tuple[str, ...], per: str = "offer_num") -> DataFrame:
     """`columns` of the acceptable leads with the lowest id for each value of `per`, null being one value."""
     needed = dict.fromkeys((per, "row_id", *columns))
-    contenders = acceptable_leads(leads, sources).select(*needed).distinct()
-    return top_ranked(contenders, per, lowest("row_id")).select(*columns)
+    contenders = acceptable_leads(leads, sources).select(*needed)
+    return distinct_winners(contenders, per, lowest("row_id")).select(*columns)
 
 
 def with_fulfilment(leads: DataFrame, sources: Sources) -> DataFrame:

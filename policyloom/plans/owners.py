@@ -1,6 +1,6 @@
 """What is known about clients, and about the client who owns each policy."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from policyloom.plans.headers import headers, per_policy
 from policyloom.sources.catalog import Sources
 
 PROFILE_COLUMNS = ("marryd", "cltsex", "cltdob", "occupation_code", "rmblphone_clean", "zpanno_clean")
+ADDRESS_COLUMNS = ("cltpcode", "cltaddr04", "cltaddr05")
 
 _AS_OWNER = "clntnum AS cownnum"
 
@@ -24,13 +25,15 @@ def client_numbers(sources: Sources) -> DataFrame:
     return sources.stacked("client_records").select("clntnum").distinct()
 
 
-def profile_tables(sources: Sources) -> list[DataFrame]:
-    """By `cownnum`: the `PROFILE_COLUMNS`, cleaned once per client rather than once per policy."""
-    owner = F.expr(_AS_OWNER)
+def profile_tables(
+    sources: Sources, of_client: Sequence[Column] = (), of_contact: Sequence[Column] = ()
+) -> list[DataFrame]:
+    """By `cownnum`: the `PROFILE_COLUMNS` and any others, cleaned once per client rather than once per policy."""
+    owner, occupation = F.expr(_AS_OWNER), F.expr("occpcode AS occupation_code")
     born_on = display_date(parse_ymd("cltdob")).alias("cltdob")
     tables = (
-        sources["client"].select(owner, "marryd", "cltsex", born_on, F.col("occpcode").alias("occupation_code")),
-        sources["contact"].select(owner, clean_phone("rmblphone").alias("rmblphone_clean")),
+        sources["client"].select(owner, "marryd", "cltsex", born_on, occupation, *of_client),
+        sources["contact"].select(owner, clean_phone("rmblphone").alias("rmblphone_clean"), *of_contact),
         sources["tax_id"].select(owner, clean_tax_id("zpanno").alias("zpanno_clean")),
     )
     return [table.distinct() for table in tables]
@@ -64,9 +67,9 @@ def owner_income(sources: Sources) -> DataFrame:
 
 def policy_mailing_details(sources: Sources) -> DataFrame:
     """Every policy with its owner's address and the client who is paid its agent's commission."""
-    address = ("cltpcode", "cltaddr04", "cltaddr05")
+    addresses = sources["client"].selectExpr(_AS_OWNER, *ADDRESS_COLUMNS)
     rows = lookup(sources["policies"].select("chdrnum", "cownnum", "agntnum"), sources["payee"], "agntnum")
-    return per_policy(lookup(rows, sources["client"].selectExpr(_AS_OWNER, *address), "cownnum"), *address, "payclt")
+    return per_policy(lookup(rows, addresses, "cownnum"), *ADDRESS_COLUMNS, "payclt")
 
 
 def code_labels(sources: Sources, code_list: Mapping[str, str], code: str, label: str) -> DataFrame:
@@ -88,15 +91,18 @@ def decode_descriptions(sources: Sources) -> DataFrame:
     return decoded.select("policy_no", "register_cd", "office_name", "occupation_code", "occupation")
 
 
+def name_and_phone_columns() -> list[Column]:
+    phones = (clean_phone(phone).alias(f"{phone}_clean") for phone in ("cltphone01", "cltphone02"))
+    return [full_name("lgivname", "lsurname").alias("client_name"), *phones]
+
+
+def email_column() -> Column:
+    return clean_email("rinternet").alias("rinternet_clean")
+
+
 def client_cleansing(sources: Sources) -> DataFrame:
     """Every client with a standard form of their name, phone numbers, e-mail and tax id."""
-    names = sources["client"].select(
-        "clntnum",
-        full_name("lgivname", "lsurname").alias("client_name"),
-        *(clean_phone(phone).alias(f"{phone}_clean") for phone in ("cltphone01", "cltphone02")),
-    )
-    contacts = sources["contact"].select(
-        "clntnum", clean_phone("rmblphone").alias("rmblphone_clean"), clean_email("rinternet").alias("rinternet_clean")
-    )
+    names = sources["client"].select("clntnum", *name_and_phone_columns())
+    contacts = sources["contact"].select("clntnum", clean_phone("rmblphone").alias("rmblphone_clean"), email_column())
     tax_ids = sources["tax_id"].select("clntnum", clean_tax_id("zpanno").alias("zpanno_clean"))
     return attach(client_numbers(sources), "clntnum", names.distinct(), contacts.distinct(), tax_ids.distinct())

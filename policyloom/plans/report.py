@@ -6,6 +6,7 @@ other joins and for the final removal of duplicates. The small product list come
 of every shuffle.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from policyloom import rules
 from policyloom.operators.joins import attach, hot_key_join, lookup, lookup_all, side_by_side
 from policyloom.plans import applications, channels, owners, terms
-from policyloom.plans.attribution import policy_attribution
+from policyloom.plans.attribution import representatives
 from policyloom.plans.branches import branch_statuses
 from policyloom.plans.headers import headers
 from policyloom.sources.catalog import Sources
@@ -40,26 +41,42 @@ def policy_report(sources: Sources, attribution: DataFrame | None = None) -> Dat
 
 def policy_tables(sources: Sources, attribution: DataFrame | None = None) -> list[DataFrame]:
     """All that the report looks up by `chdrnum`. None of it depends on which headers are being reported."""
+    applied = applied_for(sources, applications.with_proposer_incomes(sources, "application_status_rk"))
     return [
-        *_screening_tables(sources, applications.with_proposer_incomes(sources, "application_status_rk")),
-        *terms.term_tables(sources),
-        *terms.amount_tables(sources),
+        terms.record_facts(sources),
+        terms.cover_facts(sources),
+        terms.highest_plans(sources),
+        applied.drop("application_no").distinct(),
         applications.residency_flags(sources),
-        branch_statuses(sources, policy_attribution(sources) if attribution is None else attribution),
-        terms.member_payments(sources),
+        branch_statuses(sources, representatives(sources) if attribution is None else attribution),
     ]
 
 
+def applied_for(sources: Sources, application_details: DataFrame) -> DataFrame:
+    """Each policy's application with its details and its channel, joined together so that a row follows just one."""
+    by_number = side_by_side("application_no", application_details, channels.mapped_channels(sources))
+    return hot_key_join(applications.reported_numbers(sources), by_number, "application_no")
+
+
 def owner_tables(sources: Sources) -> list[DataFrame]:
     """All that the report looks up by `cownnum`."""
     return [*owners.profile_tables(sources), owners.declared_incomes(sources)]
 
 
 def report_rows(
-    policies: DataFrame, sources: Sources, by_policy: list[DataFrame], by_owner: list[DataFrame]
+    policies: DataFrame,
+    sources: Sources,
+    by_policy: list[DataFrame],
+    by_owner: list[DataFrame],
+    of_header: Sequence[str] = (),
+    optional: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """The report's rows for the given policy headers, from the `policy_tables` and the `owner_tables`."""
-    rows = attach(policies.select(*_HEADER_COLUMNS).distinct(), ["chdrnum", "tranno"], terms.group_billing(sources))
+    """The report's rows for the given policy headers, from the `policy_tables` and the `owner_tables`.
+
+    Further columns `of_header`, and `optional` ones from the tables, follow the report's own.
+    """
+    rows = policies.select(*_HEADER_COLUMNS, *of_header).distinct()
+    rows = attach(rows, ["chdrnum", "tranno"], terms.group_billing(sources))
     rows = lookup(rows, channels.agent_hierarchy(sources), "agntnum")
     rows = lookup_all(rows, "cownnum", *by_owner)
     rows = attach(rows, "chdrnum", *by_policy)
@@ -78,8 +95,10 @@ def report_rows(
         "status",
         "application_status_rk",
         "nri",
+        *of_header,
+        *optional,
     )
-    return shown.where(is_reported()).selectExpr(*REPORT_COLUMNS).distinct()
+    return shown.where(is_reported()).selectExpr(*REPORT_COLUMNS, *shown.columns[len(REPORT_COLUMNS) :]).distinct()
 
 
 def exclusion_rules() -> dict[str, Column]:
@@ -105,7 +124,8 @@ def screening_rows(sources: Sources, *header_columns: str) -> DataFrame:
     """
     rows = headers(sources, "statcode", "agntnum", *header_columns)
     rows = lookup(rows, channels.agent_hierarchy(sources), "agntnum")
-    tables = _screening_tables(sources, applications.by_number(sources, "application_status_rk"))
+    applied = applied_for(sources, applications.by_number(sources, "application_status_rk")).drop("application_no")
+    tables = [*(terms.record_values(sources, kind) for kind in ("proposal", "group_txn", "override")), applied]
     return attach(rows, "chdrnum", *map(_lowest_of_each_sort, tables)).select(
         "chdrnum",
         F.col("chdrnum").alias("policy_no"),
@@ -117,13 +137,6 @@ def screening_rows(sources: Sources, *header_columns: str) -> DataFrame:
     )
 
 
-def _screening_tables(sources: Sources, application_details: DataFrame) -> list[DataFrame]:
-    """An application's details and its channel are joined together, so that a row follows one application."""
-    by_number = side_by_side("application_no", application_details, channels.mapped_channels(sources))
-    applied = hot_key_join(applications.reported_numbers(sources), by_number, "application_no")
-    return [*terms.issue_tables(sources), channels.overrides(sources), applied.drop("application_no").distinct()]
-
-
 def _lowest_of_each_sort(table: DataFrame) -> DataFrame:
     """The rules ask only whether a value is missing and whether a sub-channel is unreported."""
     values = table.drop("chdrnum").columns

@@ -10,23 +10,64 @@ from pyspark.sql import functions as F
 from policyloom import rules
 from policyloom.functions.columns import POLICY_AMOUNT
 from policyloom.functions.dates import display_date, parse_short_ymd, parse_ymd
-from policyloom.operators.joins import attach, lookup
+from policyloom.operators.joins import attach, distinct_codes, every_combination, lookup, value_set, where_set
 from policyloom.operators.ranking import latest_values
-from policyloom.plans.covers import base_covers, cover_totals
+from policyloom.plans.covers import STATES, base_covers, cover_totals
 from policyloom.plans.headers import headers, is_group_policy, per_policy
 from policyloom.sources.catalog import Sources
 
+CESSATION_DATES = ("prem_cess_date", "risk_cess_date")
+_COVER_TERMS = ("prem_cess_term", "risk_cess_term")
 
-def issue_tables(sources: Sources) -> list[DataFrame]:
-    """By `chdrnum`: the proposal's issue dates, and the day of a group policy's issue transaction."""
-    proposals = sources["proposal"].select(
-        "chdrnum", parse_ymd("hoissdte").alias("first_issued_on"), parse_ymd("hissdte").alias("last_issued_on")
+
+def record_facts(sources: Sources, *kinds: str) -> DataFrame:
+    """By `chdrnum`: every combination of the values that these kinds of side file give, or that all of them give.
+
+    They take one scan and one shuffle together, and a huge group scheme shrinks to its distinct dates before it.
+    """
+    facts = {kind: fact for kind, fact in _record_facts().items() if kind in kinds or not kinds}
+    sets = (
+        value_set((F.col("kind") == kind) & applies, *columns).alias(kind)
+        for kind, (applies, *columns) in facts.items()
     )
-    transactions = sources.matching(
-        "group_txn", tranno=rules.GROUP_ISSUE_TRANSACTION_NO, batctrcde=rules.GROUP_ISSUE_TRANSACTION_CODE
+    records = where_set(sources.stacked("policy_records", *facts), "chdrnum")
+    return every_combination(records.groupBy("chdrnum").agg(*sets), *facts)
+
+
+def record_values(sources: Sources, kind: str) -> DataFrame:
+    """`chdrnum` and the values of one kind of `record_facts`, row by row."""
+    applies, *columns = _record_facts()[kind]
+    return sources[kind].where(applies).select("chdrnum", *columns)
+
+
+def _record_facts() -> dict[str, list[Column]]:
+    """For each kind of side file: which of its rows count, and then the values that they give."""
+    is_issue = (F.col("tranno") == rules.GROUP_ISSUE_TRANSACTION_NO) & (
+        F.col("batctrcde") == rules.GROUP_ISSUE_TRANSACTION_CODE
     )
-    transactions = transactions.select("chdrnum", parse_short_ymd("transaction_date").alias("transacted_on"))
-    return [proposals.distinct(), transactions.distinct()]
+    is_member = is_group_policy() & (F.col("dpntno") == rules.PRINCIPAL_MEMBER)
+    issued = [parse_ymd("hoissdte").alias("first_issued_on"), parse_ymd("hissdte").alias("last_issued_on")]
+    return {
+        "proposal": [F.lit(True), *issued],
+        "group_txn": [is_issue, parse_short_ymd("transaction_date").alias("transacted_on")],
+        "override": [F.lit(True), *(F.col(name).alias(f"override_{name}") for name in ("channel", "sub_channel"))],
+        "group_term": [is_group_policy(), F.col("zppterm"), F.col("zpolterm")],
+        "group_member": [is_member, parse_ymd("ptdate").alias("member_paid_to")],
+    }
+
+
+def cover_facts(sources: Sources, *more: str) -> DataFrame:
+    """By `chdrnum`: the totals over all covers, with each base cover's terms and `more` of its columns, in one pass."""
+    values = {term: F.when(~is_group_policy(), F.col(term)) for term in _COVER_TERMS} | {c: F.col(c) for c in more}
+    sets = {
+        state: value_set(
+            (F.col("kind") == state) & (F.col("rider") == rules.BASE_COVER),
+            *(value.alias(f"{state}_{name}") for name, value in values.items()),
+        )
+        for state in STATES
+    }
+    totals = cover_totals(sources.stacked("covers"), **sets).drop("inforce_rows", "pending_rows")
+    return every_combination(totals, *STATES)
 
 
 def issue_columns() -> list[Column]:
@@ -36,26 +77,22 @@ def issue_columns() -> list[Column]:
     ]
 
 
-def member_payments(sources: Sources) -> DataFrame:
-    """By `chdrnum`: the dates to which a group's members are paid. A huge scheme shrinks to its distinct dates."""
-    members = sources.matching("group_member", dpntno=rules.PRINCIPAL_MEMBER).where(is_group_policy())
-    return members.selectExpr("chdrnum", "ptdate AS member_ptdate").distinct()
-
-
 def paid_to_column() -> Column:
-    paid_to = F.when(is_group_policy(), parse_ymd("member_ptdate")).otherwise(parse_ymd("ptdate"))
+    paid_to = F.when(is_group_policy(), F.col("member_paid_to")).otherwise(parse_ymd("ptdate"))
     return display_date(paid_to).alias("paid_to_dt")
 
 
 def policy_dates(sources: Sources) -> DataFrame:
     """Every policy with its conversion, issue and paid-to dates as DD/MM/YYYY."""
-    rows = attach(headers(sources, "ptdate"), "chdrnum", *issue_tables(sources), member_payments(sources))
+    facts = record_facts(sources, "proposal", "group_txn", "group_member")
+    rows = attach(headers(sources, "ptdate"), "chdrnum", facts)
     return per_policy(rows, *issue_columns(), paid_to_column())
 
 
 def group_billing(sources: Sources) -> DataFrame:
     """By `chdrnum` and `tranno`: the billing frequency and payment channel on the group header."""
-    return sources["group_header"].toDF("chdrnum", "tranno", "group_billfreq", "group_billchnl").distinct()
+    billing = sources["group_header"].toDF("chdrnum", "tranno", "group_billfreq", "group_billchnl")
+    return distinct_codes(billing, "chdrnum", "tranno")
 
 
 def product_billing_columns() -> list[Column]:
@@ -83,7 +120,7 @@ def product_billing(sources: Sources) -> DataFrame:
 
 def term_tables(sources: Sources) -> list[DataFrame]:
     """By `chdrnum`: the terms of an individual policy's base covers, and those of a group policy."""
-    covers = (cover.where(~is_group_policy()) for cover in base_covers(sources, "prem_cess_term", "risk_cess_term"))
+    covers = (cover.where(~is_group_policy()) for cover in base_covers(sources, *_COVER_TERMS))
     return [*covers, sources["group_term"].where(is_group_policy()).distinct()]
 
 
@@ -100,21 +137,25 @@ def policy_terms(sources: Sources) -> DataFrame:
     return per_policy(attach(headers(sources), "chdrnum", *term_tables(sources)), *term_columns())
 
 
+def cessation_columns() -> list[Column]:
+    """The pending cover's text is chosen before it is read, so a pending "no date" hides a real in-force date."""
+    chosen = {end: F.coalesce(f"pending_{end}", f"inforce_{end}") for end in CESSATION_DATES}
+    return [display_date(parse_ymd(text)).alias(end) for end, text in chosen.items()]
+
+
 def cessation_dates(sources: Sources) -> DataFrame:
-    """Every policy with the days on which its premiums and its cover end.
+    """Every policy with the days on which its premiums and its cover end."""
+    rows = attach(headers(sources), "chdrnum", *base_covers(sources, *CESSATION_DATES))
+    return per_policy(rows, *cessation_columns())
 
-    The pending cover's text is chosen before it is read, so a pending "no date" hides a real in-force date.
-    """
-    ends = ("prem_cess_date", "risk_cess_date")
-    rows = attach(headers(sources), "chdrnum", *base_covers(sources, *ends))
-    chosen = rows.withColumns({end: F.coalesce(f"pending_{end}", f"inforce_{end}") for end in ends})
-    return per_policy(chosen, *(display_date(parse_ymd(end)).alias(end) for end in ends))
+
+def highest_plans(sources: Sources) -> DataFrame:
+    """By `chdrnum`: the sum assured of a group policy's highest plan."""
+    return latest_values(sources["group_plan"].where(is_group_policy()), "chdrnum", "planno", "fixsi")
 
 
 def amount_tables(sources: Sources) -> list[DataFrame]:
-    """By `chdrnum`: the totals over all covers, and the sum assured of a group policy's highest plan."""
-    plans = latest_values(sources["group_plan"].where(is_group_policy()), "chdrnum", "planno", "fixsi")
-    return [cover_totals(sources.stacked("covers")).drop("inforce_rows", "pending_rows"), plans]
+    return [cover_totals(sources.stacked("covers")), highest_plans(sources)]
 
 
 def amount_columns() -> list[Column]:

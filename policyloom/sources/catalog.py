@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyloom.operators.joins import union_all
-from policyloom.sources.extracts import check_extract, normalise, read_extract
+from policyloom.sources.extracts import SchemaMismatch, check_extract, normalise, read_extract
 from policyloom.sources.schemas import EXTRACTS, KIND, KINDS, SOURCES, column_type, schema_of
 from policyloom.sources.tables import Table
 
@@ -58,9 +58,27 @@ class Sources:
         return cls(spark, lambda name: spark.table(f"{schema}.{name}"), clean=True)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, tables: Mapping[str, str] | None = None) -> Sources:
-        """Read catalog tables. `tables` maps a source to its table in any schema; others keep their own name."""
-        return cls(spark, lambda name: _typed(spark.table((tables or {}).get(name, name)), name))
+    def from_catalog(
+        cls, spark: SparkSession, tables: Mapping[str, str] | None = None, columns: Mapping[str, str] | None = None
+    ) -> Sources:
+        """Read catalog tables. What the two maps do not mention is found under its own name, in any case.
+
+        `tables` maps a source to its table in any schema. `columns` maps "column", or "source.column" for one source
+        only, to that column's name in the catalog. Further columns and their order do not matter.
+        """
+        tables, columns = tables or {}, columns or {}
+
+        def open_source(name: str) -> DataFrame:
+            table, declared = tables.get(name, name), SOURCES[name].columns
+            if not spark.catalog.tableExists(table):
+                raise SchemaMismatch(f"the table {table}, for the source {name}, is missing")
+            rows = spark.table(table)
+            stored = [columns.get(f"{name}.{column}") or columns.get(column, column) for column in declared]
+            if missing := {column.lower() for column in stored} - {column.lower() for column in rows.columns}:
+                raise SchemaMismatch(f"the table {table} lacks the columns {sorted(missing)}")
+            return _typed(rows.select(*(f"`{column}`" for column in stored)).toDF(*declared), name)
+
+        return cls(spark, open_source)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Sources:
@@ -80,21 +98,24 @@ class Sources:
     def __getitem__(self, name: str) -> DataFrame:
         return self.matching(name)
 
-    def matching(self, name: str, **wanted: object) -> DataFrame:
-        """The rows of a source whose columns have the wanted value, or one of a tuple of values.
+    def matching(self, name: str, *conditions: Column, **wanted: object) -> DataFrame:
+        """The rows of a source that meet `conditions` and have the wanted values, or one of a tuple of values.
 
         The tests run on the stored columns, before empty text becomes null, so that they reach the scan.
         """
         rows = self._open_source(name)
+        for condition in conditions:
+            rows = rows.where(condition)
         for column, value in wanted.items():
             rows = rows.where(F.col(column).isin(*value) if isinstance(value, tuple) else F.col(column) == value)
         return rows if self._clean else normalise(rows, SOURCES[name].columns)
 
-    def stacked(self, extract: str) -> DataFrame:
-        """All rows of a stacked extract with their `kind`. Read from the raw extract, that includes unknown kinds."""
+    def stacked(self, extract: str, *kinds: str) -> DataFrame:
+        """The rows of some `kinds` of an extract, or of all. Read from the raw extract, all includes unknown kinds."""
         if self._open_extract:
-            return normalise(self._open_extract(extract), EXTRACTS[extract])
-        return union_all(self[kind].withColumn(KIND, F.lit(kind)) for kind in KINDS[extract])
+            rows = self._open_extract(extract)
+            return normalise(rows.where(F.col(KIND).isin(*kinds)) if kinds else rows, EXTRACTS[extract])
+        return union_all(self[kind].withColumn(KIND, F.lit(kind)) for kind in kinds or KINDS[extract])
 
 
 def _typed(rows: DataFrame, name: str) -> DataFrame:
