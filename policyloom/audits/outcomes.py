@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.operators.counted import COPIES
+from policyloom.analytics.assignments import assignment_spells
+from policyloom.functions.text import pad_code
+from policyloom.operators.counted import COPIES, exact
 from policyloom.operators.joins import found_in, lookup, where_set
 from policyloom.plans import agency, attribution
-from policyloom.plans.leads import acceptable_leads
+from policyloom.plans.leads import acceptable_leads, standing_leads
 from policyloom.sources.catalog import Sources
 
 
@@ -22,7 +24,7 @@ def agency_code_gaps(sources: Sources) -> DataFrame:
         agency.judged_candidates(sources)
         .groupBy(agency.APPLICATION)
         .agg(
-            F.sum(COPIES).alias("candidate_rows"),
+            F.sum(exact(COPIES)).alias("candidate_rows"),
             F.max("valid_agntnum").alias("any_known"),
             F.max("is_selected").alias("is_resolved"),
         )
@@ -41,29 +43,36 @@ def agency_code_gaps(sources: Sources) -> DataFrame:
 
 
 def agency_code_disagreements(sources: Sources) -> DataFrame:
-    """The agency codes that were entered on applications but are none of those that the first chain would derive.
+    """The agency codes entered on applications whose selling employee held only other agent numbers on that day.
 
-    The chain never questions a code that was entered. This runs it as if none had been, and compares wherever
-    it finds one; `derived_code` is the lowest that it finds.
+    The first chain never questions a code that was entered. Codes compare in their padded form. A code is cleared
+    if any employee entered with it held it on any of the application's days of receipt, and an employee without
+    an assignment on the day contradicts nothing. `derived_code` is the lowest number that was held instead.
     """
-    distributors = sources["distributor"]
-    uncoded = sources.replacing({"distributor": distributors.withColumn("fls_agency_cd", F.lit(None))})
-    derived = agency.winning_agents(uncoded).drop(COPIES)
-    entered = where_set(distributors, "fls_agency_cd").selectExpr(agency.APPLICATION, "fls_agency_cd AS entered_code")
-    lowest = derived.groupBy(agency.APPLICATION).agg(F.min("agntnum").alias("derived_code"))
-    return lookup(entered.subtract(derived), lowest, agency.APPLICATION, "inner")
+    keys = [agency.APPLICATION, "entered_code"]
+    entered = where_set(sources["distributor"], "fls_cd", "fls_agency_cd")
+    entered = entered.selectExpr(agency.APPLICATION, "fls_cd", "fls_agency_cd AS entered_code").distinct()
+    days = sources["applications"].selectExpr(agency.APPLICATION, "date(proposal_received_dt) AS received_on")
+    spells = assignment_spells(sources).selectExpr("string(pernr) AS fls_cd", "agntnum", "spell_from", "spell_to")
+    return (
+        lookup(lookup(entered, days, agency.APPLICATION, "inner"), spells, "fls_cd", "inner")
+        .where("received_on BETWEEN spell_from AND spell_to")
+        .groupBy(*keys)
+        .agg(
+            F.min("agntnum").alias("derived_code"),
+            F.bool_or(pad_code("entered_code").eqNullSafe(F.col("agntnum"))).alias("was_held"),
+        )
+        .where("NOT was_held")
+        .drop("was_held")
+    )
 
 
 def lost_lead_credit(sources: Sources) -> DataFrame:
-    """The referrers who brought an acceptable lead for a policy that attribution leaves without any referrer.
-
-    That happens because a lead which names a policy counts only if the policy's application has a lead too.
-    """
-    credited = attribution.lead_attribution(sources, attribution.policy_scope(sources))
-    uncredited = credited.groupBy("chdrnum").agg(F.count("lg_code").alias("referrers")).where("referrers = 0")
-    named = found_in(sources["leads"].withColumnRenamed("x_proposal_num", "chdrnum"), uncredited.select("chdrnum"))
+    """The referrers whose acceptable lead names an attributed policy for which no rule finds a representative."""
+    decided = attribution.representatives(sources).groupBy("chdrnum").agg(F.count("repnum").alias("credited"))
+    named = standing_leads(sources, "x_proposal_num").withColumnRenamed("x_proposal_num", "chdrnum")
     return (
-        acceptable_leads(named, sources)
+        acceptable_leads(found_in(named, decided.where("credited = 0").select("chdrnum")), sources)
         .groupBy("chdrnum", "lg_code")
         .agg(F.count_distinct("row_id").alias("lead_count"), F.min("created").alias("first_created"))
     )

@@ -3,9 +3,9 @@
 import pytest
 
 from policyloom.audits.outcomes import agency_code_disagreements, agency_code_gaps
-from policyloom.operators.counted import MAX_COPIES, expand
+from policyloom.operators.counted import expand
 from policyloom.plans import agency
-from tests.support import bag, table
+from tests.support import bag, job_failure, table
 
 X, Y, UNKNOWN = "00000011", "00000012", "00000013"
 YEAR_2020, OPEN_FROM_2021 = ("2020-01-01", "2020-12-31"), ("2021-01-01", "9999-12-31")
@@ -75,25 +75,36 @@ def test_own_codes_stay_padded_employees_miss_and_keyless_rows_collapse(sources_
     assert bag(expand(agency.agency_codes(sources))) == bag([(1, "Z"), (2, None), (3, X), (4, None), (None, None)])
 
 
-def test_an_entered_code_disagrees_only_if_another_one_is_derived(sources_of):
-    distributors = [(1, "7", X), (2, "7", Y), (3, "7", "Z"), (3, "7", "Z"), (4, "8", "Z"), (5, "7", None)]
+def test_an_entered_code_disagrees_only_if_the_employee_held_just_others_on_the_day(sources_of):
+    distributors = [(1, "7", X), (2, "7", "12"), (3, "7", "Z"), (3, "7", "Z"), (4, "7", UNKNOWN), (5, "7", None)]
+    distributors += [(6, "8", "Z"), (7, "9", "Z")]
+    held = [(7, "11", *YEAR_2020), (7, "12", *YEAR_2020), (7, "13", *OPEN_FROM_2021), (8, "11", *OPEN_FROM_2021)]
     sources = sources_of(
-        applications=applications([1, 2, 3, 4, 5]),
+        applications=applications(range(1, 8)),
         distributor=table("pos_application_rk fls_cd fls_agency_cd", *distributors),
-        assignments=table("usrid begda endda", ("11", *OPEN_FROM_2021), ("12", *OPEN_FROM_2021), pernr=7, subty="0050"),
+        assignments=table("pernr usrid begda endda", *held, subty="0050"),
         agent=AGENTS,
     )
-    assert agency_code_disagreements(sources).collect() == [(3, "Z", X)]
+    assert bag(agency_code_disagreements(sources)) == bag([(3, "Z", X), (4, UNKNOWN, X)])
 
 
-@pytest.mark.parametrize(("copies", "candidates"), [(2000, 2000**4), (60_000, MAX_COPIES)])
-def test_floods_of_copies_are_multiplied_as_numbers(sources_of, copies, candidates):
-    sources = sources_of(
-        applications=applications([1] * copies),
-        distributor=table("pos_application_rk fls_cd", (1, "7")) * copies,
-        assignments=table("pernr usrid begda endda", (7, "11", "2020-01-01", "9999-12-31"), subty="0050") * copies,
-        agent=AGENTS,
-    )
-    (selected,) = agency.selected_assignments(sources).collect()
-    assert selected.valid_sum == selected.copies == candidates
+def flood(copies):
+    return {
+        "applications": applications([1] * copies),
+        "distributor": table("pos_application_rk fls_cd", (1, "7")) * copies,
+        "assignments": table("pernr usrid begda endda", (7, "11", "2020-01-01", "9999-12-31"), subty="0050") * copies,
+        "agent": AGENTS,
+    }
+
+
+def test_floods_of_copies_are_multiplied_as_numbers(sources_of):
+    (selected,) = agency.selected_assignments(sources_of(**flood(2000))).collect()
+    assert selected.valid_sum == selected.copies == 2000**4
+
+
+def test_a_count_that_overflows_still_decides_but_is_never_shown(sources_of):
+    sources = sources_of(**flood(60_000))
     assert agency.agency_codes(sources).select("fls_agency_cd").collect() == [(X,)]
+    for rows in (agency.selected_assignments(sources), expand(agency.agency_codes(sources))):
+        with job_failure("exceeds 64 bits"):
+            rows.collect()

@@ -3,6 +3,7 @@
 from datetime import date
 
 from policyloom.audits.conflicts import application_link_conflicts
+from policyloom.audits.outcomes import lost_lead_credit
 from policyloom.operators.counted import expand
 from policyloom.plans import attribution
 from tests.support import bag, table
@@ -122,8 +123,10 @@ def test_the_first_rule_that_applies_sets_the_representative_even_to_null(source
         ),
         agent_channel=table("agntnum channel sub_channel", *channels),
         lead_user=USERS,
-        leads=table("offer_num", ("A13",), ("A14",), row_id="1", x_lg_id="app", x_branch_code="BR", status_cd="Open"),
+        leads=table("offer_num", ("A13",), ("A14",), row_id="1", x_lg_id="app", x_branch_code="BR", status_cd="Open")
+        + table("x_proposal_num", *((number,) for number in policies), row_id="2", x_lg_id="pol", status_cd="Open"),
     )
     decided = attribution.policy_attribution(sources).orderBy("chdrnum").collect()
     assert [row.rule_no for row in decided] == [1, 2, 2, 3, 3, 4, 4, 5]
     assert [row.repnum for row in decided] == ["OWN", "DIST", "APP", "BR", None, "AGENCY", "AGENCY", "DIST"]
+    assert lost_lead_credit(sources).collect() == [("15", "POL", 1, None)]
