@@ -1,13 +1,16 @@
-"""The command line: one command per query, plus those that resume, merge, load text and stream."""
+"""The command line: one command per query, plus those that use the catalog, resume, merge, load text and stream."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from policyloom import queries
+from policyloom.jobs.catalog import build_catalog_report, save_in_catalog
 from policyloom.jobs.merge import merge_late_rows
 from policyloom.jobs.restart import ResumableRun
 from policyloom.session import build_session
@@ -34,9 +37,18 @@ _OPTION_HELP = {
     "job": "policy_report, latest_application, first_lead, daily_leads, lead_application_match or cover_totals",
     "landing_dir": "the folder in which files arrive, <extract>/*.parquet",
     "interval": 'keep running and look for files this often, such as "5 minutes"',
+    "buckets": "how many folders the table is divided into; about one per gigabyte that it will reach",
+    "names_file": 'a JSON file with the maps "tables" (source to table) and "columns" (column to its name there)',
+    "result_table": "the catalog table to store the report as",
 }
 
 
+def catalog_report(spark: SparkSession, names_file: str, result_table: str, replace: bool = False) -> DataFrame:
+    """Build the policy report from catalog tables in any schemas, and store it as a catalog table."""
+    names = json.loads(Path(names_file).read_text(encoding="utf-8"))
+    return build_catalog_report(spark, names.get("tables", {}), names.get("columns", {}), result_table, replace=replace)
+
+
 def resume(spark: SparkSession, input_dir: str, output_dir: str, run_id: str, replace: bool = False) -> DataFrame:
     """Build the policy report through stored stages, or finish such a run that was stopped."""
     sources = Sources.from_extracts(spark, input_dir, checked=True)
@@ -58,10 +70,16 @@ def load_text(spark: SparkSession, extract: str, text_dir: str, output_dir: str,
 
 
 def stream(
-    spark: SparkSession, job: str, landing_dir: str, input_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    job: str,
+    landing_dir: str,
+    input_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    buckets: int = Destination.buckets,
 ) -> DataFrame:
     """Keep a table up to date from arriving files. The input folder holds the sources that are at rest."""
-    at_rest, to = Sources.from_extracts(spark, input_dir), Destination(output_dir, interval)
+    at_rest, to = Sources.from_extracts(spark, input_dir), Destination(output_dir, interval, buckets)
 
     def feed(extract: str) -> DataFrame:
         return read_feed(spark, f"{landing_dir}/{extract}", extract)
@@ -98,11 +116,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = command(spark, **{name: value for name, value in options.items() if name in own_options})
         if options["output_dir"] and "output_dir" not in own_options:
             result = Table(spark, options["output_dir"]).publish(result, replace=options["replace"])
+        if catalog_table:
+            result = save_in_catalog(result, catalog_table, replace=options["replace"])
     except (FileExistsError, FileNotFoundError, ValueError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
-    if catalog_table:
-        result.write.saveAsTable(catalog_table)
-        result = spark.table(catalog_table)
     result.show()
 
 
@@ -110,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="policyloom", description="Policy reporting for a life insurer, on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*query_functions(), resume, merge, load_text, stream):
+    for command in (*query_functions(), catalog_report, resume, merge, load_text, stream):
         summary = command.__doc__
         options = commands.add_parser(command.__name__, help=summary.replace("%", "%%"), description=summary)
         _add_options(options, command)
@@ -129,10 +146,13 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFra
             add(parameter.name, action="store_true")
         elif parameter.annotation is date:
             add(parameter.name, type=date.fromisoformat, required=True)
+        elif parameter.annotation is int:
+            add(parameter.name, type=int, default=parameter.default)
         else:
             add(parameter.name, required=parameter.default is parameter.empty)
     if all(parameter.name != "output_dir" for parameter in parameters):
         add("output_dir")
+    if all(parameter.name != "replace" for parameter in parameters):
         add("replace", action="store_true")
-    parser.add_argument("--save-as", metavar="TABLE", help="also store the result as a new catalog table")
+    parser.add_argument("--save-as", metavar="TABLE", help="also store the result as a catalog table")
     parser.set_defaults(command=command)

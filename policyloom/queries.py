@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from policyloom.analytics import (
     assignments,
     book,
+    churn,
+    credit,
     distributions,
     groups,
     holdings,
@@ -20,10 +22,10 @@ from policyloom.analytics import (
     sales,
 )
 from policyloom.audits import conflicts, keys, outcomes, report
-from policyloom.jobs import chains, export
+from policyloom.jobs import chains, export, repeats
 from policyloom.models import matching, predictions, segments
 from policyloom.operators.counted import expand
-from policyloom.plans import agency, applications, attribution, branches, channels, owners, terms
+from policyloom.plans import agency, applications, attribution, branches, channels, owners, terms, wide
 from policyloom.plans.report import policy_report
 from policyloom.sources import loading, validation
 from policyloom.sources.catalog import Sources
@@ -134,6 +136,11 @@ def policy_mart_build(
     return chains.build_report(sources, output_dir or new_location(spark, "report"), replace=replace, strict=strict)
 
 
+def wide_policy_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The policy report with its optional application, cessation, contact and branch columns on each row."""
+    return wide.wide_report(Sources.from_extracts(spark, input_dir))
+
+
 def policy_mart_export(
     spark: SparkSession,
     input_dir: str,
@@ -281,6 +288,14 @@ def report_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     return report.report_completeness(policy_report(Sources.from_extracts(spark, input_dir)))
 
 
+def repeated_row_impact(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, replace: bool = False
+) -> DataFrame:
+    """Set repeated source rows aside, rebuild the report without them, and list the values they had distorted."""
+    sources = Sources.from_extracts(spark, input_dir, checked=True)
+    return repeats.repeated_row_impact(sources, output_dir or new_location(spark, "without_repeats"), replace=replace)
+
+
 def application_link_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The policies for which attribution and the report settle on different applications."""
     return conflicts.application_link_conflicts(Sources.from_extracts(spark, input_dir))
@@ -400,6 +415,16 @@ def campaign_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     return sales.campaign_funnel(Sources.from_extracts(spark, input_dir))
 
 
+def shared_lead_credit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each attributed policy's sum assured, shared to the cent among all referrers whose leads reach it."""
+    return credit.shared_lead_credit(Sources.from_extracts(spark, input_dir))
+
+
+def policy_replacements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The policies issued within a year after their owner let another lapse: churned rather than new business."""
+    return churn.policy_replacements(Sources.from_extracts(spark, input_dir))
+
+
 def issue_turnaround(spark: SparkSession, input_dir: str) -> DataFrame:
     """The days from receiving an application to issuing its policy, by product and year."""
     return distributions.issue_turnaround(Sources.from_extracts(spark, input_dir))

@@ -45,6 +45,10 @@ def _text_of(name: str) -> str:
         source = SOURCES[name]
         columns = ", ".join(f"nullif({c}, '') AS {c}" if column_type(c) == "string" else c for c in source.columns)
         return f"SELECT {columns} FROM {source.extract}" + (f" WHERE kind = '{name}'" if source.is_stacked else "")
+    if name.removeprefix("distinct_") in SOURCES:
+        return f"SELECT DISTINCT * FROM ({_text_of(name.removeprefix('distinct_'))})"
+    if name == "report_without_repeats":
+        return statement("policy_report", {name: f"distinct_{name}" for name in SOURCES if name != "group_member"})
     if name == "source_rows":
         every = "SELECT '%s' AS source_name, list_value(*COLUMNS(*)) AS cells FROM (SELECT COLUMNS(*)::TEXT FROM {%s})"
         return "\nUNION ALL ".join(every % (source, source) for source in SOURCES)

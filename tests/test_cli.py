@@ -1,8 +1,11 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from policyloom.cli import main
+from policyloom.sources.schemas import SOURCES, column_type
 from policyloom.sources.tables import Table
 from tests.support import table, write_extract, write_sources
 
@@ -18,6 +21,32 @@ def test_a_result_is_published_once_unless_it_may_be_replaced(spark, tmp_path, c
     assert Table(spark, str(tmp_path / "out")).read().collect() == [("11", None, None)]
     assert spark.table("saved_terms").collect() == [("11", None, None)]
 
+    again = ["report_application", "--input-dir", input_dir, "--save-as", "saved_terms"]
+    with pytest.raises(SystemExit, match="1"):
+        main(again)
+    main([*again, "--replace"])
+    assert spark.table("saved_terms").collect() == [("11", None)]
+
+
+def test_the_report_is_built_from_catalog_tables_under_their_own_names(spark, tmp_path, capsys):
+    values = {"chdrnum": "'11'", "statcode": "'IF'", "sub_channel": "'S'"}
+    for name, source in SOURCES.items():
+        cells = [f"CAST({values.get(c, 'NULL')} AS {column_type(c)}) AS {c.upper()}" for c in source.columns]
+        rows = spark.sql(f"SELECT 1 AS EXTRA, {', '.join(cells[::-1])}").limit(int(name in ("policies", "override")))
+        rows.withColumnsRenamed({"CHDRNUM": "POLICY_NO"} if name == "override" else {}).createTempView(f"own_{name}")
+
+    def run(**names):
+        (tmp_path / "names.json").write_text(json.dumps(names))
+        main(["catalog_report", "--names-file", str(tmp_path / "names.json"), "--result-table", "default.from_catalog"])
+
+    tables = {name: f"own_{name}" for name in SOURCES}
+    for names, complaint in (({}, "is missing"), ({"tables": tables}, "own_override lacks the columns ['chdrnum']")):
+        with pytest.raises(SystemExit, match="1"):
+            run(**names)
+        assert complaint in capsys.readouterr().err and not spark.catalog.tableExists("from_catalog")
+    run(tables=tables, columns={"override.chdrnum": "POLICY_NO"})
+    assert spark.sql("SELECT policy_no, sub_channel FROM from_catalog").collect() == [("11", "S")]
+
 
 def test_a_stream_works_off_the_files_that_have_landed(spark, tmp_path):
     rows = table("pos_application_rk policy_no record_created_dt", (1, "11", "2020-01-01"), (2, "11", "2021-01-01"))

@@ -5,11 +5,10 @@ from pathlib import Path
 from random import Random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from policyloom import Sources
-from policyloom.jobs import chains, export
+from policyloom.jobs import chains, export, repeats
 from policyloom.jobs.merge import merge_late_rows
 from policyloom.jobs.restart import ResumableRun
 from policyloom.plans.impact import TRACEABLE_SOURCES, affected_policies
@@ -17,7 +16,7 @@ from policyloom.sources.tables import Table, TableExists
 from policyloom.sources.validation import MalformedInput, require_well_formed
 from policyloom.statements import statement
 from tests.messy import messy_sources
-from tests.support import assert_matches_sql, bag, database, table, write_sources
+from tests.support import assert_matches_sql, bag, database, job_failure, table, write_sources
 
 
 def stated_report(spark, input_dir):
@@ -30,6 +29,17 @@ def failing(sources, *names):
     return sources.replacing({name: sources[name].where(F.raise_error("executor lost").isNull()) for name in names})
 
 
+def test_a_job_failure_is_recognised_in_both_its_forms_and_by_its_message(spark):
+    with job_failure("executor lost"):
+        spark.sql("SELECT raise_error('executor lost')").collect()
+    with job_failure("executor lost"):
+        spark._jvm.java.net.URI("executor lost")
+    with pytest.raises(AssertionError), job_failure("executor lost"):
+        spark.sql("SELECT raise_error('disk full')").collect()
+    with pytest.raises(KeyError), job_failure("executor lost"):
+        raise KeyError("executor lost")
+
+
 def test_an_existing_report_is_refused_before_any_work(spark, tmp_path):
     Table(spark, str(tmp_path)).publish(spark.range(1))
     nowhere = Sources.from_extracts(spark, str(tmp_path / "missing"))
@@ -58,6 +68,7 @@ def test_rerunning_a_period_replaces_that_period_only(spark, sources_of, tmp_pat
     chains.publish_period_attribution(sources, str(tmp_path), date(2019, 12, 1), date(2019, 12, 31))
     assert bag(december.read(), "chdrnum") == bag([("12",), ("13",)])
     assert november.read().collect() == [("from an earlier run",)]
+    assert bag(spark.read.parquet(str(tmp_path)), "chdrnum") == bag([("12",), ("13",), ("from an earlier run",)])
 
 
 def test_a_run_that_dies_twice_reuses_its_stages_and_publishes_the_whole_report(spark, messy_dir, tmp_path):
@@ -66,10 +77,10 @@ def test_a_run_that_dies_twice_reuses_its_stages_and_publishes_the_whole_report(
     def attempt(*broken):
         return ResumableRun(failing(sources, *broken), str(tmp_path), "2021-09-30")
 
-    with pytest.raises(PySparkException):
+    with job_failure("executor lost"):
         attempt("leads").run()
     assert attempt().agency_stage.exists() and not attempt().attribution_stage.exists()
-    with pytest.raises(PySparkException):
+    with job_failure("executor lost"):
         attempt("assignments", "inforce").run()
     assert attempt().attribution_stage.exists() and not attempt().report.exists()
 
@@ -125,7 +136,7 @@ def test_a_merge_inserts_deletes_and_updates_a_policy_whose_lead_was_displaced(s
     assert bag(affected_policies(whole, late)) == bag([("11",), ("12",), ("13",)])
     changes = sorted(merge_late_rows(report, whole, late).collect())
     assert changes == [("11", "updated", 1, 1, 1, 1), ("12", "inserted", 0, 1, 1, 0), ("13", "deleted", 1, 0, 0, 1)]
-    assert_matches_sql(report.read(), statement("policy_report"), whole_dir)
+    assert_matches_sql(spark.read.parquet(report.path), statement("policy_report"), whole_dir)
 
 
 def test_late_rows_are_traced_to_the_policies_that_they_reach(sources_of):
@@ -162,6 +173,8 @@ def test_rewriting_one_month_leaves_the_files_of_the_others(spark, small_report,
     totals = export.export_report(small_report.withColumn("premium_amt", F.lit(6)), str(tmp_path), month="2021-02")
     assert bag(totals) == bag([("2021-01", 2, 1, 20, 100), ("2021-02", 1, 1, 6, 50), ("none", 1, 1, None, 7)])
     assert [month for month, file in files().items() if file != before[month]] == ["conversion_month=2021-02"]
+    assert sorted(path.name for path in tmp_path.iterdir() if path.is_dir()) == sorted(before)
+    assert bag(export.control_totals(spark.read.parquet(str(tmp_path)))) == bag(totals)
 
 
 def test_an_export_that_does_not_add_up_is_not_published(spark, small_report, tmp_path):
@@ -169,3 +182,14 @@ def test_an_export_that_does_not_add_up_is_not_published(spark, small_report, tm
     with pytest.raises(export.TotalsMismatch):
         export.export_report(unsteady, str(tmp_path))
     assert not Table(spark, str(tmp_path)).exists()
+
+
+def test_kept_and_surplus_rows_add_up_and_group_members_all_stay(spark, sources_of, tmp_path):
+    sources = sources_of(
+        inforce=table("chdrnum rider", ("1", ""), ("1", None), ("1", None), ("2", "00")),
+        group_member=table("chdrnum", ("9",), ("9",)),
+    )
+    cleaned = repeats.set_repeats_aside(sources, str(tmp_path))
+    assert (cleaned["inforce"].count(), cleaned["group_member"].count()) == (2, 2)
+    stored = bag(spark.read.parquet(f"{tmp_path}/inforce"), "chdrnum", "verdict")
+    assert stored == bag([("1", "kept"), ("1", "surplus"), ("1", "surplus"), ("2", "kept")])

@@ -2,10 +2,13 @@
 
 import pytest
 
+from policyloom import queries
 from policyloom.audits.report import report_exclusions
 from policyloom.plans.report import REPORT_COLUMNS, policy_report
+from policyloom.plans.wide import wide_report
 from policyloom.sources.schemas import SOURCES
-from tests.support import bag, table
+from policyloom.statements import statement
+from tests.support import assert_matches_sql, bag, data_dir, table
 
 ORDINARY = {"statcode": "IF", "agntnum": "agent", "cnttype": "E", "billfreq": "12", "tranno": 1}
 
@@ -132,3 +135,28 @@ def test_copies_in_every_source_do_not_multiply(sources_of):
     (row,) = policy_report(sources_of(**flooded)).collect()
     assert tuple(row.asDict()) == REPORT_COLUMNS
     assert (row.sum_assured, row.status) == (500, "1")
+
+
+def test_the_wide_report_adds_columns_and_changes_no_row(spark):
+    narrowed = queries.wide_policy_report(spark, data_dir("sf0.001")).select(*REPORT_COLUMNS).distinct()
+    assert_matches_sql(narrowed, statement("policy_report"), data_dir("sf0.001"))
+
+
+def test_optional_values_stay_with_the_source_row_that_they_came_from(sources_of):
+    sources = sources_of(
+        policies=table("chdrnum repnum cownnum", ("1", "R", "C"), **ORDINARY),
+        proposal=table("chdrnum chdrcoy", ("1", 2)),
+        hierarchy=table("agntnum sub_channel", ("agent", "S")),
+        payee=table("agntnum payclt", ("agent", "P")),
+        applications=table("pos_application_rk pos_application_no policy_no proposal_dt", (7, "A", "1", "2020-01-02")),
+        quote=table("pos_application_rk status_rk lead_id", (7, 28286, "L")),
+        inforce=table("risk_cess_term risk_cess_date", (10, "20300101"), (20, "20400101"), chdrnum="1", rider="00"),
+        partner_branches=table("branch_status branch_name", ("Active", "North"), ("Closed", "South"), lg_code="R"),
+        client=table("cltsex cltpcode", ("F", "100"), ("M", "200"), clntnum="C"),
+    )
+    rows = wide_report(sources).collect()
+    assert len(rows) == 8
+    assert {(row.risk_cess_date, row.policy_term) for row in rows} == {("01/01/2030", 10), ("01/01/2040", 20)}
+    assert {(row.branch_name, row.status) for row in rows} == {("North", "Active"), ("South", "Closed")}
+    assert {(row.cltpcode, row.cltsex) for row in rows} == {("100", "F"), ("200", "M")}
+    assert {(r.application_no, r.login_dt, r.lead_id, r.payclt) for r in rows} == {("A", "02/01/2020", "L", "P")}
