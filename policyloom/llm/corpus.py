@@ -1,7 +1,7 @@
 """What all corpus operators agree on: how a document is identified, and where intermediate tables go."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
 from pyspark import cloudpickle
@@ -12,7 +12,13 @@ from policyloom.sources.scratch import Workspace
 
 DOCUMENT_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGING_SETTINGS = {
+    # Free each step's shuffle files once its table is stored, instead of at the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows may hold whole texts, and a batch is in memory several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 class Shared:
@@ -51,14 +57,9 @@ def without_documents(documents: DataFrame, rejected: DataFrame, *, once: bool =
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Workspace]:
-    """A workspace in which Spark frees each step's shuffle files as soon as the step's table is stored.
-
-    Otherwise they would all stay on the executors' disks until the next garbage collection.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with Workspace(spark) as workspace:
-            yield workspace
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    """A workspace for an operator's steps. While it lasts, the session is set to be sparing with disk and memory."""
+    with Workspace(spark) as workspace, ExitStack() as restore:
+        for name, value in _STAGING_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield workspace

@@ -33,7 +33,8 @@ TOKENS_PER_SHARD = 3_000_000
 MIN_SHARDS = 32
 # The n-grams after one word take at most about this part of any shard.
 MAX_SHARE_OF_SHARD = 0.25
-ROWS_PER_BATCH = 1 << 16
+# A shard is counted in this many steps, to keep the memory for sorting small.
+STEPS_PER_SHARD = 8
 
 _NGRAMS = "shard bigint, n bigint, context bigint, shorter bigint, word bigint, count bigint, shorter_count bigint"
 _SIGN_BIT = np.uint64(1 << 63)
@@ -104,8 +105,9 @@ def fit_katz(documents: DataFrame, space: Workspace, *, order: int = 2, max_comm
 
     parcels = texts.mapInArrow(partial(_send_ngrams, order=order, common=common), f"shard bigint, parcel {PARCEL_TYPE}")
 
-    def count_shard(shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_count_shard(shard, common.value).to_batches(ROWS_PER_BATCH))
+    def count_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts, *columns in _in_steps(batches):
+            yield from _count_ngrams(key[0].as_py(), columns, counts, common.value)
 
     ngrams = space.stage(parcels.groupBy("shard").applyInArrow(count_shard, _NGRAMS))
     rare = ngrams.where(F.col("count") <= MAX_DISCOUNTED + 1).groupBy("n", F.col("count").alias("times")).count().collect()
@@ -215,25 +217,38 @@ def _send_ngrams(batches: Iterator[pa.RecordBatch], order: int, common: Shared)
         yield pa.record_batch({"shard": shards[edges[:-1]].astype(np.int64), "parcel": parcels})
 
 
-def _count_shard(shard: pa.Table, common: CommonWords) -> pa.Table:
-    """The shard's n-grams of every order. `shorter_count` is that without the first word; 0 for an uncommon word."""
-    counts, *columns = unpack(shard["parcel"].combine_chunks())
-    shorter, shorter_counts, tables = np.zeros(len(counts), np.int64), of_common(common.counts, columns[0]), []
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The columns of a shard's parcels, in parts that have no pair of last words in common."""
+    steps = [[] for _ in range(STEPS_PER_SHARD)]
+    for rows in batches:
+        columns = np.stack(unpack(rows["parcel"]))
+        step_of = key_of(columns[1:3]) % STEPS_PER_SHARD
+        for step, pieces in enumerate(steps):
+            pieces.append(columns.compress(step_of == step, axis=1))
+    while steps:
+        yield np.concatenate(steps.pop(), axis=1)
+
+
+def _count_ngrams(
+    shard: int, columns: Sequence[np.ndarray], counts: np.ndarray, common: CommonWords
+) -> Iterator[pa.RecordBatch]:
+    """The n-grams of every order. `shorter_count` is the count without the first word; 0 for an uncommon word."""
+    shorter, shorter_counts = np.zeros(len(counts), np.int64), of_common(common.counts, columns[0])
     for n in range(2, len(columns) + 1):
         examples, totals, numbers = _distinct(columns[:n], counts)
         context = key_of(columns[1:n])
-        table = {
-            "shard": np.full(len(examples), shard["shard"][0].as_py()),
-            "n": np.full(len(examples), n),
-            "context": context[examples],
-            "shorter": shorter[examples],
-            "word": columns[0][examples],
-            "count": totals,
-            "shorter_count": shorter_counts[examples],
-        }
-        tables.append(pa.table(table))
+        yield pa.record_batch(
+            {
+                "shard": np.full(len(examples), shard),
+                "n": np.full(len(examples), n),
+                "context": context[examples],
+                "shorter": shorter[examples],
+                "word": columns[0][examples],
+                "count": totals,
+                "shorter_count": shorter_counts[examples],
+            }
+        )
         shorter, shorter_counts = context, totals[numbers]
-    return pa.concat_tables(tables)
 
 
 def _contexts(ngrams: DataFrame, words: DataFrame, discounts: Mapping[int, list[float]], word_total: float) -> DataFrame:
