@@ -28,12 +28,14 @@ WORD_CLASSES = {
     LINK: "a an are at all be being ever is really so such that the to very was were",
 }
 
-# Log-odds before any fitting. "clause" counts once per matched clause and "background" once per document.
+# Log-odds before any fitting. "clause" counts once per matched clause and "background" once per document. Learned stems
+# also occur by chance, so their clauses count "diluted" once for each doubling of the document's length.
 DEFAULT_WEIGHTS = {
     "background": -5.0,
     "clause": -2.0,
     "insult": 2.5,
     "learned_insult": 2.0,
+    "diluted": -0.5,
     "further_insult": 1.0,
     "threat": 1.0,
     "aimed": 2.5,

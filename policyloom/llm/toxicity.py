@@ -25,6 +25,8 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A stem may be an insult if this many toxic examples have it and they are this share of all that have it.
 MIN_TOXIC_EXAMPLES = 3
 MIN_PRECISION = 0.7
+# In that share an example counts in full if it has the stem once in so many tokens, and less if it is rarer.
+FULL_DENSITY = 100
 # How many of its stems, the most typical first, each toxic example names as its insults.
 STEMS_PER_EXAMPLE = 2
 # The variance of the prior that holds fitted weights near their defaults.
@@ -61,11 +63,11 @@ def fit_toxicity_model(
     with staging(documents.sparkSession) as space:
         examples = space.stage(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
         typical = (
-            examples.mapInArrow(_count_stems, "stem string, n_toxic bigint, n bigint")
+            examples.mapInArrow(_count_stems, "stem string, n_toxic double, toxic_weight double, weight double")
             .groupBy("stem")
-            .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"))
-            .where(f"n_toxic >= {MIN_TOXIC_EXAMPLES} AND n_toxic >= {MIN_PRECISION} * n")
-            .orderBy(F.desc(F.expr("n_toxic / (n + 10)")), F.desc(F.length("stem")), "stem")
+            .agg(*(F.sum(name).alias(name) for name in ("n_toxic", "toxic_weight", "weight")))
+            .where(f"n_toxic >= {MIN_TOXIC_EXAMPLES} AND toxic_weight >= {MIN_PRECISION} * weight")
+            .orderBy(F.desc(F.expr("toxic_weight / (weight + 5)")), F.desc(F.length("stem")), "stem")
             .limit(max_stems)
         )
         ranked = [row["stem"] for row in typical.collect()]
@@ -140,7 +142,8 @@ def _matched_clauses(
     starts, ends = edges[triggered - 1], edges[triggered]
     for owner, start, end in zip(tokens.offsets.searchsorted(starts, side="right") - 1, starts, ends):
         if names := grammar.path_weights(symbols[start:end].tolist()):
-            yield owner, tokens.codes[start:end], names
+            doublings = (int(tokens.offsets[owner + 1] - tokens.offsets[owner]) // FULL_DENSITY).bit_length()
+            yield owner, tokens.codes[start:end], names + ["diluted"] * doublings * ("learned_insult" in names)
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,10 +151,13 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, is_toxic = _tokens(rows["text"]), rows["toxic"].to_numpy(zero_copy_only=False)
         for stems in _stems(tokens.vocabulary):
             stems = stems.dictionary_encode(null_encoding="encode")
-            owners, codes, _ = Words(stems.dictionary, stems.indices.to_numpy()[tokens.codes], tokens.offsets).bags()
-            count = partial(np.bincount, minlength=len(stems.dictionary))
-            counted = {"stem": stems.dictionary, "n_toxic": count(codes[is_toxic[owners]]), "n": count(codes)}
-            yield pa.record_batch(counted).drop_null()
+            stemmed = Words(stems.dictionary, stems.indices.to_numpy()[tokens.codes], tokens.offsets)
+            owners, codes, counts = stemmed.bags()
+            # Rounded to a binary grid, so that their sums do not depend on the order of adding.
+            weights = np.ceil(np.minimum(counts * FULL_DENSITY / tokens.lengths()[owners], 1) * 256) / 256
+            summands = {"n_toxic": is_toxic[owners], "toxic_weight": weights * is_toxic[owners], "weight": weights}
+            sums = {name: np.bincount(codes, values, len(stems.dictionary)) * 1.0 for name, values in summands.items()}
+            yield pa.record_batch({"stem": stems.dictionary, **sums}).drop_null()
 
 
 def _best_stems(batches: Iterator[pa.RecordBatch], ranked: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -45,7 +45,7 @@ def test_weak_labels_agree_with_the_real_ones(spark):
 def test_toxicity_is_predicted_for_held_out_documents(spark):
     scored = labelled(spark, queries.toxicity_scores)
     assert list(scored.held_out) == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in scored.doc_id]
-    assert (scored.predicted == scored.toxic)[scored.held_out].mean() >= 0.93
+    assert (scored.predicted == scored.toxic)[scored.held_out].mean() >= 0.96
 
 
 def test_the_language_model_beats_single_words_on_held_out_documents(spark):
