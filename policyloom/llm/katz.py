@@ -18,11 +18,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.llm.corpus import Shared
 from policyloom.llm.parcels import PARCEL_TYPE, pack, unpack
+from policyloom.llm.sharing import shared
 from policyloom.llm.words import LOWER_CASE, Words, hash_strings, run_offsets, scrambled, split_words, text_slices
 from policyloom.operators.joins import hot_key_join, union_all
 from policyloom.sources.scratch import Workspace
@@ -77,7 +78,7 @@ class KatzModel:
     word_total: float
     unknown_count: float
     discounts: Mapping[int, list[float]]
-    common: Shared
+    common: Broadcast
     ngrams: DataFrame
     terms: DataFrame
 
@@ -101,7 +102,7 @@ def fit_katz(documents: DataFrame, space: Workspace, *, order: int = 2, max_comm
     words = space.stage(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     # N tokens have fewer than sqrt(2N) different counts.
     spectrum = dict(words.groupBy(F.col("count").alias("times")).count().collect())
-    common = Shared(documents.sparkSession, _common_words(words, spectrum, max_common_words))
+    common = shared(documents.sparkSession, _common_words(words, spectrum, max_common_words))
 
     parcels = texts.mapInArrow(partial(_send_ngrams, order=order, common=common), f"shard bigint, parcel {PARCEL_TYPE}")
 
@@ -110,15 +111,15 @@ def fit_katz(documents: DataFrame, space: Workspace, *, order: int = 2, max_comm
             yield from _count_ngrams(key[0].as_py(), columns, counts, common.value)
 
     ngrams = space.stage(parcels.groupBy("shard").applyInArrow(count_shard, _NGRAMS))
-    rare = ngrams.where(F.col("count") <= MAX_DISCOUNTED + 1).groupBy("n", F.col("count").alias("times")).count().collect()
+    rare = ngrams.where(f"count <= {MAX_DISCOUNTED + 1}").groupBy("n", F.col("count").alias("times")).count().collect()
     discounts = {n: good_turing({times: k for m, times, k in rare if m == n}) for n in range(2, order + 1)}
     discounts[1] = good_turing(spectrum)
 
     freed = sum(times * spectrum.get(times, 0) * (1 - discount) for times, discount in enumerate(discounts[1]))
     word_total = common.value.n_tokens + (freed == 0)
     terms = union_all([words.withColumnRenamed("word", "key"), _contexts(ngrams, words, discounts, word_total)])
-    terms = terms.groupBy("key").agg(*(F.max(name).alias(name) for name in ("count", "log_total", "log_backoff")))
-    return KatzModel(order, sum(spectrum.values()), word_total, freed or 1, discounts, common, ngrams, space.stage(terms))
+    terms = space.stage(terms.groupBy("key").agg(*(F.max(c).alias(c) for c in ("count", "log_total", "log_backoff"))))
+    return KatzModel(order, sum(spectrum.values()), word_total, freed or 1, discounts, common, ngrams, terms)
 
 
 def good_turing(spectrum: Mapping[int, int]) -> list[float]:
@@ -205,7 +206,7 @@ def _distinct(columns: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.nda
     return examples, np.bincount(numbers, counts).astype(np.int64), numbers
 
 
-def _send_ngrams(batches: Iterator[pa.RecordBatch], order: int, common: Shared) -> Iterator[pa.RecordBatch]:
+def _send_ngrams(batches: Iterator[pa.RecordBatch], order: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         columns = ngram_columns(tokens_of(rows["text"]), order, common.value)
         examples, counts, _ = _distinct(columns, np.ones(len(columns[0])))
@@ -251,7 +252,9 @@ def _count_ngrams(
         shorter, shorter_counts = context, totals[numbers]
 
 
-def _contexts(ngrams: DataFrame, words: DataFrame, discounts: Mapping[int, list[float]], word_total: float) -> DataFrame:
+def _contexts(
+    ngrams: DataFrame, words: DataFrame, discounts: Mapping[int, list[float]], word_total: float
+) -> DataFrame:
     """The `log_total` and `log_backoff` of every context.
 
     A context whose counts are all too high to be discounted would leave nothing for other words, so it is given

@@ -13,12 +13,13 @@ from itertools import groupby, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.llm.corpus import Shared
 from policyloom.llm.katz import KatzModel, discounted, key_of, ngram_columns, of_common, tokens_of, word_hashes
 from policyloom.llm.parcels import PARCEL_TYPE, pack, parcel_bytes, unpack
+from policyloom.llm.sharing import shared
 from policyloom.llm.words import offsets_of, run_offsets, sized_slices, text_slices
 from policyloom.operators.joins import hot_key_join, union_all
 from policyloom.sources.scratch import Workspace
@@ -58,7 +59,7 @@ def score_documents(documents: DataFrame, model: KatzModel, space: Workspace) ->
     repeated ids pass through, each row with its own text's score. An empty table gives no rows, and other columns
     are ignored.
     """
-    lookups = Shared(documents.sparkSession, _lookups(model))
+    lookups = shared(documents.sparkSession, _lookups(model))
     keyed = documents.selectExpr("doc_id", "coalesce(bigint(doc_id), 0) AS id", "xxhash64(text) AS text_hash", "text")
     counts = model.ngrams.select("shard", "context", "word", "count")
     parcels = counts.mapInArrow(partial(_send_counts, lookups=lookups), _PARCELS).unionByName(
@@ -113,7 +114,7 @@ def _discounted(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
     return counts * np.take(discounts, counts, mode="clip")
 
 
-def _send_counts(batches: Iterator[pa.RecordBatch], lookups: Shared) -> Iterator[pa.RecordBatch]:
+def _send_counts(batches: Iterator[pa.RecordBatch], lookups: Broadcast) -> Iterator[pa.RecordBatch]:
     first_desks = lookups.value.first_desks
     for rows in batches:
         shards, *columns = (column.to_numpy() for column in rows.columns)
@@ -125,7 +126,7 @@ def _send_counts(batches: Iterator[pa.RecordBatch], lookups: Shared) -> Iterator
 
 
 def _send_tokens(
-    batches: Iterator[pa.RecordBatch], order: int, common: Shared, lookups: Shared
+    batches: Iterator[pa.RecordBatch], order: int, common: Broadcast, lookups: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """Each parcel lists documents with how many of their tokens it holds, and then the tokens' n-grams."""
     first_desks = lookups.value.first_desks
@@ -143,7 +144,7 @@ def _send_tokens(
         yield pa.record_batch({"desk": desks[edges[:-1]], "is_text": np.ones(len(parcels), bool), "parcel": parcels})
 
 
-def _serve_desks(batches: Iterator[pa.RecordBatch], lookups: Shared) -> Iterator[pa.RecordBatch]:
+def _serve_desks(batches: Iterator[pa.RecordBatch], lookups: Broadcast) -> Iterator[pa.RecordBatch]:
     """Hold one shard's counts at a time, and stream the tokens that follow them."""
     for _, of_desk in groupby(_uniform_slices(batches), key=lambda rows: rows["desk"][0].as_py()):
         seen = pd.Series([], index=pd.Index([], np.int64), dtype=np.int64)
