@@ -2,13 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from functools import cached_property
+from contextvars import ContextVar
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.sources.scratch import Workspace
+from policyloom.sources.scratch import Workspace, materialise
 
 DOCUMENT_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -19,20 +18,7 @@ _STAGING_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
-
-
-class Shared:
-    """A broadcast value that brings its class along, as a task brings its function."""
-
-    def __init__(self, spark: SparkSession, value: object):
-        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-
-    def __getstate__(self) -> dict:
-        return {"_pickled": self._pickled}
-
-    @cached_property
-    def value(self):
-        return cloudpickle.loads(self._pickled.value)
+_INNERMOST: ContextVar[Workspace | None] = ContextVar("innermost_staging", default=None)
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -44,7 +30,7 @@ def document_key() -> Column:
 
     Rows with the same id and the same text are one document, and always get the same result.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("document")
+    return F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash) AS document")
 
 
 def without_documents(documents: DataFrame, rejected: DataFrame, *, once: bool = False) -> DataFrame:
@@ -55,10 +41,23 @@ def without_documents(documents: DataFrame, rejected: DataFrame, *, once: bool =
     return rows.join(rejected.select("document"), "document", "left_anti").select("row.*")
 
 
+class Staging(Workspace):
+    """The workspace of one operator or pipeline."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark)
+        self._enclosing = _INNERMOST.get()
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store rows that outlast this workspace: until an enclosing `staging` ends, or else for good."""
+        return self._enclosing.stage(rows) if self._enclosing else materialise(rows)
+
+
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Workspace]:
+def staging(spark: SparkSession) -> Iterator[Staging]:
     """A workspace for an operator's steps. While it lasts, the session is set to be sparing with disk and memory."""
-    with Workspace(spark) as workspace, ExitStack() as restore:
+    with Staging(spark) as workspace, ExitStack() as restore:
+        restore.callback(_INNERMOST.reset, _INNERMOST.set(workspace))
         for name, value in _STAGING_SETTINGS.items():
             restore.callback(spark.conf.set, name, spark.conf.get(name))
             spark.conf.set(name, value)

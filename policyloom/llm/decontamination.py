@@ -22,7 +22,6 @@ from policyloom.llm.corpus import DOCUMENT_TYPE, document_key, staging
 from policyloom.llm.expressions import runs
 from policyloom.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes, offsets_of, ranges, split_words, text_slices
 from policyloom.operators.joins import hot_key_join
-from policyloom.sources.scratch import materialise
 
 # The Bloom filter has this many 64-bit blocks (8 MB). A fingerprint sets two bits of one block.
 FILTER_BLOCKS = 1 << 20
@@ -76,7 +75,7 @@ def find_contamination(
             F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         )
         contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words")
-        return materialise(judged.withColumn("contaminated", contaminated))
+        return space.result(judged.withColumn("contaminated", contaminated))
 
 
 def _extended_hits(fingerprints: DataFrame, items: DataFrame) -> DataFrame:

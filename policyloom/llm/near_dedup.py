@@ -25,7 +25,7 @@ from policyloom.llm.odd_sketches import Resemblance, band_keys, min_hashes, odd_
 from policyloom.llm.words import offsets_of, text_slices
 from policyloom.operators.components import connected_components
 from policyloom.operators.joins import hot_key_join
-from policyloom.sources.scratch import Workspace, materialise
+from policyloom.sources.scratch import Workspace
 
 # A block holds about `block_size` nodes. A node counts once more for each so many of its shingles.
 SHINGLES_PER_NODE = 4096
@@ -57,7 +57,7 @@ def near_duplicates(documents: DataFrame, *, percent: int = 80, width: int = 5,
         met = space.stage(_compared(_around_centres(candidates, block_size), rule).where("NOT is_guest"))
         late = space.stage(_compared(_open_tiles(members, met, candidates, rule, block_size, space), rule))
         links = met.unionByName(late).selectExpr("node AS source", "label AS target")
-        return materialise(_verdicts(signatures, nodes, connected_components(links, space)))
+        return space.result(_verdicts(signatures, nodes, connected_components(links, space)))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], rule: Resemblance) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,6 @@ from policyloom.llm.corpus import document_key, staging
 from policyloom.llm.expressions import WORD, bound, window_starts
 from policyloom.llm.robust_covariance import chi_squared_quantile, fit_mcd, squared_distance
 from policyloom.operators.joins import hot_key_join
-from policyloom.sources.scratch import materialise
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -60,7 +59,7 @@ def judge_quality(
             judged = judged.drop(*estimates.columns)
         is_outlier = F.coalesce(F.col("squared") > chi_squared_quantile(1 - significance, size), F.lit(False))
         verdicts = {"distance": F.sqrt("squared"), "kept": ~F.col("base_failed") & ~is_outlier}
-        return materialise(judged.withColumns(verdicts).drop("vector", "squared"))
+        return space.result(judged.withColumns(verdicts).drop("vector", "squared"))
 
 
 def text_statistics(documents: DataFrame, *carry: str) -> DataFrame:

@@ -15,7 +15,6 @@ from policyloom.llm.quality_rules import judge_quality
 from policyloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from policyloom.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from policyloom.llm.weak_labels import fit_quality_model, score_quality
-from policyloom.sources.scratch import materialise
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -108,7 +107,7 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
             {"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")}
         )
         counts = ("n_tokens", "n_known", "train_tokens")
-        return materialise(scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity"))
+        return space.result(scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity"))
 
 
 def _is_held_out(folds: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from policyloom.llm.corpus import staging
 from policyloom.llm.expressions import ascii_lower
 from policyloom.operators.joins import hot_key_join, union_all
-from policyloom.sources.scratch import Workspace, materialise
+from policyloom.sources.scratch import Workspace
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -69,7 +69,7 @@ def filter_urls(
         by_graph = F.when(F.col("distrust") - F.col("trust") >= threshold, BLOCK).otherwise(ALLOW)
         verdict = F.coalesce("ruling.verdict", by_graph).alias("verdict")
         scored = hot_key_join(ruled, scores, "host").fillna(0.0, ["trust", "distrust"])
-        return materialise(scored.select("page_id", "host", "path", "ruling.rule", verdict, "trust", "distrust"))
+        return space.result(scored.select("page_id", "host", "path", "ruling.rule", verdict, "trust", "distrust"))
 
 
 def host_scores(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float, space: Workspace) -> DataFrame:

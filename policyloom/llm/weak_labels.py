@@ -69,8 +69,9 @@ class QualityModel:
 def fit_quality_model(documents: DataFrame, *, max_examples: int = 8000) -> QualityModel:
     """Learn from rows of doc_id and text. The label model sees the votes on all of them.
 
-    The scorer is fitted to the posterior labels of at most `max_examples`, drawn by hash; each has at most `SLOTS`
-    features. Null text is empty, repeated rows count each time, and no rows give a model that scores all 0.5.
+    The scorer is fitted to the posterior labels of at most `max_examples` distinct documents, drawn by hash; each
+    has at most `SLOTS` features. Null text is empty, repeated rows vote each time, and no rows give a model that
+    scores all texts 0.5.
     """
     tallies = documents.select("text").mapInArrow(_tally_votes, "votes array<bigint>, n bigint")
     patterns = tallies.groupBy("votes").agg(F.sum("n").alias("n")).collect()
@@ -80,7 +81,7 @@ def fit_quality_model(documents: DataFrame, *, max_examples: int = 8000) -> Qual
 
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / (1 << 53)
     drawn = documents.select(draw.alias("draw"), "text").where(F.col("draw") * counts.sum() <= max_examples)
-    examples = drawn.mapInArrow(
+    examples = drawn.dropDuplicates(["draw"]).mapInArrow(
         partial(_examples, labels=labels), "draw double, label double, slots array<int>, shares array<float>"
     )
     return QualityModel(labels, _fit_scorer(examples.orderBy("draw").limit(max_examples).toArrow()))

@@ -3,8 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from policyloom.sources.folders import Folder
-from policyloom.sources.scratch import shared_folder
+from policyloom.sources import scratch
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import bag
 
@@ -48,8 +47,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, workspace, f
 
 
 @pytest.mark.parametrize(("rows", "packed"), [([], []), (odd_rows(), [-4, -5, -6, -6, None])], ids=["empty", "odd"])
-def test_a_run_copes_with_any_table_and_leaves_only_its_result(spark, folder_of, rows, packed):
-    folder, shared = folder_of(rows), Folder(spark, shared_folder(spark))
-    before = len(shared.names())
+def test_a_run_copes_with_any_table_and_leaves_only_its_result(spark, folder_of, tmp_path, monkeypatch, rows, packed):
+    folder, shared = folder_of(rows), tmp_path / "shared"
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(shared))
     assert bag(corpus_pipeline.run(spark, folder).where("start = 0"), "doc_id") == bag([doc_id] for doc_id in packed)
-    assert len(shared.names()) == before + 1
+    assert len(list(shared.iterdir())) == 1
