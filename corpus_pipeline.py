@@ -15,7 +15,6 @@ from policyloom.llm.line_dedup import remove_repeated_lines
 from policyloom.llm.near_dedup import near_duplicates
 from policyloom.llm.packing import pack_documents
 from policyloom.llm.quality_rules import judge_quality
-from policyloom.sources.scratch import materialise
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -64,4 +63,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with staging(spark) as space:
         for _, stage in filters:
             docs = space.stage(stage(spark, docs, sf_dir))
-        return materialise(last(spark, docs, sf_dir))
+        return space.result(last(spark, docs, sf_dir))
