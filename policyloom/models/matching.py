@@ -1,9 +1,11 @@
 """Merging duplicate clients by probabilistic record linkage (Fellegi and Sunter, 1969).
 
 Agreement on a value counts by how rare the value is, so a placeholder such as 0000000000 proves next to nothing
-and needs no rule of its own. Fields that differ count against a match, and missing ones do not count. Scoring
-pairs one by one would be quadratic in a common name, so records are grouped by every set of fields on which they
-could agree. That connects exactly the clients that scoring all pairs would.
+and needs no rule of its own. Fields that differ count against a match, and missing ones do not count. Whatever the
+weights say, records that share no identifier and differ in one are namesakes, and are not linked.
+
+Scoring pairs one by one would be quadratic in a common name, so records are grouped by every set of fields on
+which they could agree. That connects exactly the clients that scoring all pairs would.
 """
 
 import math
@@ -96,6 +98,7 @@ def match_links(records: DataFrame, weights: MatchWeights, threshold: float) ->
         gains.append(f"if(agreeing & {bit} > 0, greatest(ln({m * total}D / {field}_holders), 0), 0)")
         losses.append(f"if(present & sort.present & ~agreeing & {bit} > 0, {math.log((1 - m) / (1 - u))}D, 0)")
     needed = math.log(threshold / (1 - threshold) * (1 - weights.prior) / weights.prior)
+    identifiers = sum(BITS[field] for field in IDENTIFIERS)
     members = by_shared_fields(records).withColumn("gain", F.expr(" + ".join(gains))).where(F.col("gain") >= needed)
     groups = (
         members.groupBy("key", "present")
@@ -107,6 +110,7 @@ def match_links(records: DataFrame, weights: MatchWeights, threshold: float) ->
         hot_key_join(members, groups.where("size > 1"), "key", "inner")
         .withColumn("sort", F.explode("sorts"))
         .where(F.expr(" + ".join(["gain", *losses])) >= needed)
+        .where(f"agreeing & {identifiers} > 0 OR present & sort.present & {identifiers} = 0")
         .selectExpr("clntnum AS source", "sort.hub AS target")
     )
 

@@ -9,7 +9,7 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
-from policyloom import queries
+from policyloom import Sources, queries
 from policyloom.models import matching, segments
 from policyloom.models.match_weights import BITS, FIELDS, MatchWeights, pattern_counts
 from policyloom.models.scorecard import Scorecard
@@ -166,6 +166,18 @@ def test_duplicates_are_merged_and_households_and_namesakes_are_not(sources_of,
     assert ("9001/0", "9002/0") not in merged
 
 
+def test_namesakes_stay_apart_even_where_real_duplicates_often_change_their_identifiers(spark, sources_of, tmp_path):
+    book = Sources.from_extracts(spark, data_dir("sf0.01"))
+    added = sources_of(
+        client=table("clntnum", *zip("ABC"), lgivname="Made", lsurname="Up", cltdob="19700101"),
+        contact=table("clntnum rmblphone", ("A", "2025550101"), ("B", "2025550102"), ("C", "2025550101")),
+        tax_id=table("clntnum zpanno", ("A", "T1"), ("B", "T2")),
+    )
+    both = book.replacing({name: book[name].union(added[name]) for name in ("client", "contact", "tax_id")})
+    masters = matching.match_clients(both, str(tmp_path)).where("clntnum IN ('A', 'B', 'C')")
+    assert bag(masters, "master_clntnum", "tax_id") == bag([("A", "T1"), ("A", "T1"), ("B", "T2")])
+
+
 def test_grouping_counts_and_connects_exactly_what_comparing_all_pairs_would(spark, workspace):
     random, sizes = Random(9), (4, 6, 10, 10, 30, 30, 30)
     values = ([f"{random.randrange(k)}" if random.random() < 0.7 else None for k in sizes] for _ in range(150))
@@ -180,7 +192,8 @@ def test_grouping_counts_and_connects_exactly_what_comparing_all_pairs_would(spa
         agrees = both & np.equal(np.array(mine, object), np.array(theirs, object))
         patterns[both @ list(BITS.values()), agrees @ list(BITS.values())] += 1
         rarity = weights.m * weights.records / [counts[value] for counts, value in zip(holders, mine)]
-        if np.where(agrees, rarity, (1 - weights.m) / (1 - weights.u)).prod(where=both) >= 99:
+        are_namesakes = both[-3:].any() and not agrees[-3:].any()
+        if np.where(agrees, rarity, (1 - weights.m) / (1 - weights.u)).prod(where=both) >= 99 and not are_namesakes:
             matches.append((one, other))
 
     def connected(links):
