@@ -37,6 +37,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._at(child)))
 
+    def data_files(self, child: str = "") -> dict[str, int]:
+        """The size of each Parquet file in this folder or in one of its children, by its path from here."""
+        found = self._file_system.listStatus(self._at(child)) if self.has(child) else []
+        sizes = {f"{child}/{status.getPath().getName()}".lstrip("/"): status.getLen() for status in found}
+        return {path: size for path, size in sizes.items() if path.endswith(".parquet")}
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._at(name))
         try:

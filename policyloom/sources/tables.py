@@ -82,29 +82,28 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: DataFrame, *, label: str | None = None) -> None:
         """Make `rows` all that the table holds for `keys`, by rewriting the files in which those occur."""
-        files = []
-        if self.exists():
-            stored = self._near(keys).select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
-            is_small = F.col("file_size") < SMALL_FILE_BYTES
-            touched = with_keys(stored.where(~is_small), keys).union(stored.where(is_small))
-            depth = 2 if self.partition_by else 1
-            paths = touched.select("file_path").distinct().collect()
-            files = [unquote("/".join(path.split("/")[-depth:])) for (path,) in paths]
+        self._finish_commit()
+        sizes = {file: size for part in self._near(keys) for file, size in self._folder.data_files(part).items()}
+        files = [file for file, size in sizes.items() if size < SMALL_FILE_BYTES]
+        if large := sorted(sizes.keys() - files):
+            stored = self._scan(self._folder, self._schema(), large).select(*keys.columns, "_metadata.file_path")
+            touched = with_keys(stored, keys).select("file_path").distinct().collect()
+            files += [unquote("/".join(path.split("/")[-2 if self.partition_by else -1 :])) for (path,) in touched]
         if files:
             rows = without_keys(self._scan(self._folder, self._schema(), files), keys).unionByName(rows)
         self._commit(rows, [*files, _MARKER], label)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose like-named columns occur in `keys`."""
-        return with_keys(self._near(keys), keys)
+        return with_keys(self._scan(self._folder, self._schema(), self._near(keys)), keys)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which housekeeping may remove while nothing writes."""
         return [f"{self._versions.path}/{name}" for name in self._versions.names() if name != _PENDING]
 
-    def _near(self, keys: DataFrame) -> DataFrame:
-        """The part of the table in which `keys` can occur."""
-        return self.read()
+    def _near(self, keys: DataFrame) -> list[str]:
+        """The folders of the table in which `keys` can occur."""
+        return [name for name in self._folder.names() if "=" in name] if self.partition_by else [""]
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -157,9 +156,11 @@ class KeyedTable(Table):
         if any("=" in name and not name.startswith(f"{self.partition_by}=") for name in self._folder.names()):
             raise ValueError(f"{self.path} was not written with {buckets} buckets")
 
-    def _near(self, keys: DataFrame) -> DataFrame:
+    def _near(self, keys: DataFrame) -> list[str]:
+        if not (stored := super()._near(keys)):
+            return []
         wanted = {f"{self.partition_by}={bucket}" for (bucket,) in keys.select(self._bucket).distinct().collect()}
-        return self._scan(self._folder, self._schema(), [name for name in self._folder.names() if name in wanted])
+        return [name for name in stored if name in wanted]
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_by, self._bucket).hint("rebalance", self.partition_by)
