@@ -16,6 +16,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policyloom.llm.sharing import shared
 from policyloom.llm.tokenizing import ID_TYPE, BatchEncoder
 from policyloom.llm.words import cut_bytes, offsets_of, ranges, text_slices
 
@@ -49,8 +50,8 @@ def pack_documents(
     if not 0 < max_length <= batch_tokens <= 1 << 30 or max_length.bit_count() != 1 or batch_tokens.bit_count() != 1:
         raise ValueError("max_length and batch_tokens must be powers of two, and a batch must hold a sequence")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    tokenizer = documents.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    decompose = partial(_decompose, tokenizer=tokenizer, top_bucket=max_length.bit_length() - 1, end_id=end_id)
+    encoder = shared(documents.sparkSession, BatchEncoder(path.read_text(encoding="utf-8")))
+    decompose = partial(_decompose, encoder=encoder, top_bucket=max_length.bit_length() - 1, end_id=end_id)
     sequences = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(decompose, _SEQUENCES)
     return sequences.withColumn("batch_id", F.expr(f"sequence_id - sequence_id % ({batch_tokens} DIV length)"))
 
@@ -61,14 +62,12 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
 
 
 def _decompose(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, top_bucket: int, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: Broadcast, top_bucket: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     buckets = np.arange(top_bucket, -1, -1)
     next_ids = buckets << _BUCKET_SHIFT | TaskContext.get().partitionId() << _PARTITION_SHIFT
     for rows in text_slices(batches):
-        encoder = encoder or BatchEncoder(tokenizer.value)
-        ids, offsets = encoder.encode(rows["text"])
+        ids, offsets = encoder.value.encode(rows["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
         # How many sequences each document gives to each bucket: the binary digits of its length.

@@ -1,9 +1,12 @@
-"""Token ids for whole batches of texts, asking the tokenizer about each distinct word only once."""
+"""Token ids for whole batches of texts, encoding each distinct word of a batch only once."""
 
-from itertools import chain
+import json
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -11,49 +14,83 @@ from policyloom.llm.words import cut_bytes, offsets_of, ranges, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# The memory of known words is emptied when it has grown to this many. Longer words are not kept in it.
-MAX_KNOWN_WORDS = 600_000
-MAX_KNOWN_LENGTH = 32
-WORDS_PER_CALL = 4096
+# How byte-level tokenizers split a text before they merge its bytes.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Latin and Cyrillic letters and common marks but "<": characters that all versions of Unicode class alike.
+_PLAIN = "!-;=-~¡-ɏЀ-џ‐-‧"
+# A short word of those that begins with white space and ends without, and so can stand next to any other.
+_PLAIN_WORD = f"^[ \n][ \n{_PLAIN}]{{0,62}}[{_PLAIN}]$"
 
 
 class BatchEncoder:
-    """Gives the ids that a tokenizer of the `tokenizers` library gives with add_special_tokens=False."""
+    """Gives the ids that a tokenizer of the `tokenizers` library gives with add_special_tokens=False.
+
+    Plain words are merged by tiktoken, from the same vocabulary and several times faster, if the tokenizer allows.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _never_joins_words(self._tokenizer)
-        self._known: dict[str, bytes] = {}
+        ranks = _merge_ranks(json.loads(self._tokenizer.to_str())) if self._by_word else {}
+        self._by_rank = _RankEncoder(ranks) if ranks else None
+
+    def __reduce__(self) -> tuple:
+        return BatchEncoder, (self._tokenizer.to_str(),)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts. Null is empty."""
         data, text_offsets = text_bytes(texts)
         cuts = _word_cuts(data, text_offsets) if self._by_word else text_offsets
         words = cut_bytes(data, cuts).dictionary_encode()
-        raw_ids, byte_offsets = text_bytes(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)))
-        id_offsets, codes = byte_offsets // ID_TYPE.itemsize, words.indices.to_numpy()
-        lengths = np.diff(id_offsets)[codes]
-        ids = raw_ids.view(ID_TYPE)[ranges(id_offsets[codes], lengths)]
+        encoded, codes = self._ids_of(words.dictionary), words.indices.to_numpy()
+        starts = encoded.offsets.to_numpy()
+        lengths = np.diff(starts)[codes]
+        ids = encoded.values.to_numpy().astype(ID_TYPE, copy=False)[ranges(starts[codes], lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            asked = missing[first : first + WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(words[asked].tolist(), add_special_tokens=False)
-            answers = [encoding.ids for encoding in encodings]
-            raw = np.fromiter(chain.from_iterable(answers), ID_TYPE).tobytes()
-            edges = (offsets_of(list(map(len, answers))) * ID_TYPE.itemsize).tolist()
-            for at, word, start, end in zip(asked, words[asked], edges, edges[1:]):
-                found[at] = raw[start:end]
-                if len(word) <= MAX_KNOWN_LENGTH:
-                    self._known[word] = found[at]
-        return pa.array(found, pa.binary())
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        if not self._by_rank:
+            return self._by_tokenizer(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [self._by_tokenizer(words.filter(~is_plain)), self._by_rank.encode(words.filter(is_plain))]
+        places = np.where(is_plain, len(parts[0]) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _by_tokenizer(self, words: pa.Array) -> pa.ListArray:
+        encoded = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
+        return pa.array(encoded, pa.list_(pa.uint32()))
+
+
+class _RankEncoder:
+    """Encodes plain words in one call, end to end, and parts their ids again by the tokens' lengths."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._encoding = tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        data, word_offsets = text_bytes(words)
+        ids = np.array(self._encoding.encode_ordinary(data.tobytes().decode()), np.uint32)
+        return pa.ListArray.from_arrays(offsets_of(self._token_bytes[ids]).searchsorted(word_offsets), ids)
+
+
+def _merge_ranks(definition: dict) -> dict[bytes, int]:
+    """The id of each token's bytes; none unless the tokenizer is plain BPE with its ids in merging order."""
+    model = definition["model"]
+    if model["type"] != "BPE" or model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"]:
+        return {}
+    merged = [left + right for left, right in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    looks_plain = (re.fullmatch(f"[{_PLAIN}]+", token["content"]) for token in definition["added_tokens"])
+    if ids != sorted(set(ids)) or any(looks_plain):
+        return {}
+    # The alphabet writes printable bytes as themselves, and the others in order from U+0100 on.
+    alphabet = ByteLevel.alphabet()
+    as_bytes = dict(enumerate(sorted(set(range(256)) - set(map(ord, alphabet))), start=0x100))
+    return {token.translate(as_bytes).encode("latin-1"): model["vocab"][token] for token in alphabet + merged}
 
 
 def _never_joins_words(tokenizer: Tokenizer) -> bool:

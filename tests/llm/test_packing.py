@@ -38,6 +38,14 @@ def test_batches_get_the_ids_of_the_tokenizer_itself(name):
     compare()
 
 
+def test_every_character_and_every_token_is_encoded_alike_by_both_libraries():
+    tokenizer = Tokenizer.from_str(definition())
+    texts = [f"a{c}1 {c}{c}. '{c}  {c}\n{c} " for c in map(chr, range(0x2100))]
+    texts += [tokenizer.decode([token, token * 7919 % 50_256]) for token in range(50_256)]
+    ids, _ = BatchEncoder(definition()).encode(pa.array(texts))
+    assert ids.tolist() == [token for text in texts for token in tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_each_document_is_cut_by_the_binary_digits_of_its_length(spark, tmp_path):
     rows = [(n, prose(n, 7 * n)) for n in range(80)] + [(100, " a" * 1023), (101, " a" * 1024)] + odd_rows()
     tokenizer = Tokenizer.from_str(definition())
