@@ -78,7 +78,8 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 85%."""
-    return near_duplicates(read_table(spark, input_dir, "documents"), percent=85).drop("document")
+    groups = near_duplicates(read_table(spark, input_dir, "documents"), percent=85)
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
 def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
