@@ -65,8 +65,6 @@ class Table:
         """Make `rows` the whole table and return them as stored. `check` may refuse the written rows by raising."""
         if not replace:
             self.require_absent()
-        if not self.exists() and self._folder.names():
-            raise FileExistsError(f"{self.path} holds files that are not a published table")
         self._commit(rows, [""], label, check)
         return self.read()
 
@@ -122,12 +120,17 @@ class Table:
 
     def _commit(self, rows: DataFrame, replacing: Sequence[str], label: str | None, check: Check | None = None) -> None:
         """Write a draft that takes the place of the named parts of the table. It counts once it is `_PENDING`."""
-        self._finish_commit()
-        draft = self._versions.child(f"draft-{uuid4().hex}")
-        self._laid_out(rows).write.parquet(draft.child("new").path, partitionBy=self.partition_by)
+        if not self.exists() and self._folder.names():
+            raise FileExistsError(f"{self.path} holds files that are not a published table")
+        draft, is_first = self._versions.child(f"draft-{uuid4().hex}"), not self._folder.has("")
+        new = draft if is_first else draft.child("new")
+        self._laid_out(rows).write.parquet(new.path, partitionBy=self.partition_by)
         if check:
-            check(self._scan(draft.child("new"), rows.schema))
-        draft.create_text(f"new/{_MARKER}", json.dumps({"schema": rows.schema.jsonValue(), "label": label}))
+            check(self._scan(new, rows.schema))
+        new.create_text(_MARKER, json.dumps({"schema": rows.schema.jsonValue(), "label": label}))
+        if is_first:
+            new.move_to(self._folder)
+            return
         draft.create_text("replacing.json", json.dumps([name for name in replacing if self._folder.has(name)]))
         draft.move_to(self._versions.child(_PENDING))
         self._finish_commit()
