@@ -7,9 +7,12 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policyloom.operators.joins import union_all
 from policyloom.sources.scratch import Workspace, materialise
 
 DOCUMENT_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+# The bitmap that `without_documents` broadcasts has at most this many 64-bit blocks.
+BITMAP_BLOCKS = 1 << 20
 
 _STAGING_SETTINGS = {
     # Free each step's shuffle files once its table is stored, instead of at the next garbage collection.
@@ -33,12 +36,20 @@ def document_key() -> Column:
     return F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash) AS document")
 
 
-def without_documents(documents: DataFrame, rejected: DataFrame, *, once: bool = False) -> DataFrame:
-    """The rows, with all their columns, whose `document` is not in `rejected`. `once` also drops repeated rows."""
-    rows = documents.select(document_key(), F.struct("*").alias("row"))
-    if once:
-        rows = rows.dropDuplicates(["document"])
-    return rows.join(rejected.select("document"), "document", "left_anti").select("row.*")
+def without_documents(documents: DataFrame, rejected: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """The rows, with all their columns, whose `document` is not in `rejected`; only one of each in `repeated`.
+
+    A bitmap of fixed size marks the documents that may be listed. All others pass without a shuffle of their texts.
+    """
+    listed = union_all(keys.select("document") for keys in (rejected, repeated) if keys is not None)
+    place = f"pmod(xxhash64(document), {64 * BITMAP_BLOCKS})"
+    block, bit = F.expr(f"{place} DIV 64 AS block"), F.expr(f"shiftleft(1L, int({place} % 64))")
+    bitmap = F.broadcast(listed.groupBy(block).agg(F.bit_or(bit).alias("bits")))
+    rows = documents.select(document_key(), F.struct("*").alias("row")).select("*", block).join(bitmap, "block", "left")
+    is_marked = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    marked = rows.where(is_marked) if repeated is None else rows.where(is_marked).dropDuplicates(["document"])
+    cleared = marked.join(rejected.select("document"), "document", "left_anti")
+    return rows.where(~is_marked).select("row.*").union(cleared.select("row.*"))
 
 
 class Staging(Workspace):
