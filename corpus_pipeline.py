@@ -33,7 +33,9 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents that share 80% of their five-word shingles."""
-    return without_documents(docs.select(*COLUMNS), near_duplicates(docs).where("NOT kept"), once=True)
+    groups = near_duplicates(docs)
+    repeated = groups.groupBy("document").count().where("count > 1")
+    return without_documents(docs.select(*COLUMNS), groups.where("NOT kept"), repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
