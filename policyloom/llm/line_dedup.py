@@ -25,7 +25,9 @@ def remove_repeated_lines(documents: DataFrame, *, window: int = 3, carry: Seque
     are, and a text that loses all its lines comes back empty. Rows with the same id and text are one occurrence
     and are all returned. An empty table gives no rows, and other columns are ignored.
     """
-    windows = documents.select(document_key(), F.inline(bound(F.split("text", "\n"), lambda x: _windows(x, window))))
+    # The key comes first: beside the windows it would hash the whole text again for each of them.
+    keyed = documents.select(document_key(), "text")
+    windows = keyed.select("document", F.inline(bound(F.split("text", "\n"), lambda lines: _windows(lines, window))))
     place = F.struct("document", "first_line")
     repeated = (
         windows.groupBy("high", "low")

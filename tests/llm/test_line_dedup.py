@@ -42,6 +42,7 @@ def test_random_texts_lose_the_same_lines_as_in_a_single_pass(spark):
     lines = ["", " ", *"abcdefghijk"]
     rows = [(n, "\n".join(random.choices(lines, k=random.randrange(25)))) for n in range(150)]
     rows.append((150, "\n".join(str(random.randrange(40)) for _ in range(30_000))))
+    rows.append((151, "one line over and over\n" * 100_000))
     cut = remove_repeated_lines(documents(spark, rows))
     assert bag(cut, "doc_id", "text", "n_lines", "n_removed_lines") == bag(one_by_one(rows))
 
