@@ -2,10 +2,11 @@
 
 Of every w consecutive k-gram hashes only the smallest is kept. Two texts that share w + k - 1 words share all w
 hashes and so keep the same one: no passage of that length can be missed. Fingerprints of both sides are joined,
-and each hit is extended word by word to see how long the shared passage really is.
+and each hit is extended to the w passages that can have chosen it, which are then compared in full.
 
 Neither side is assumed to be small. The only broadcast is a Bloom filter of fixed size, which keeps most
-document fingerprints that cannot match out of the shuffle.
+document fingerprints that cannot match out of the shuffle. Documents meet distinct fingerprints and passages,
+never single items, so an instruction that opens thousands of items costs no more than any other passage.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.llm.corpus import DOCUMENT_TYPE, document_key, staging
 from policyloom.llm.expressions import runs
 from policyloom.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes, offsets_of, ranges, split_words, text_slices
-from policyloom.operators.joins import hot_key_join
+from policyloom.operators.joins import hot_key_join, lookup
 
 # The Bloom filter has this many 64-bit blocks (8 MB). A fingerprint sets two bits of one block.
 FILTER_BLOCKS = 1 << 20
@@ -54,8 +55,8 @@ def find_contamination(
             partial(_winnow_items, window=window, gram=gram),
             f"item_id string, needed bigint, fingerprints {_FINGERPRINTS}",
         )
-        items = winnowed_items.select("item_id", "needed", F.inline("fingerprints"))
-        items = space.stage(items.drop("position").distinct())
+        of_items = _extended(winnowed_items.select("item_id", "needed", F.inline("fingerprints")), window, gram)
+        items = space.stage(of_items.select("item_id", "needed", "fingerprint", "passage").distinct())
         schemes = {_scheme(needed, window, gram) for (needed,) in items.select("needed").distinct().collect()}
         known = spark.sparkContext.broadcast(_bloom_filter(items))
         winnowed = space.stage(
@@ -64,40 +65,59 @@ def find_contamination(
                 f"document {DOCUMENT_TYPE}, n_words bigint, fingerprints {_FINGERPRINTS}",
             )
         )
-        hits = _extended_hits(winnowed.select("document", F.inline("fingerprints")), items)
-        positions = F.coalesce("positions", F.array().cast("array<int>"))
-        judged = hot_key_join(winnowed, hits, "document").select(
-            "document",
-            "document.doc_id",
-            "n_words",
-            F.size(positions).cast("long").alias("n_hit"),
-            runs(positions).alias("spans"),
-            F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-        )
-        contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words")
-        return space.result(judged.withColumn("contaminated", contaminated))
+        of_documents = winnowed.select("document", F.inline("fingerprints"))
+        matched = lookup(of_documents, items.select("fingerprint", "needed"), "fingerprint", "inner")
+        passages = _distinct_passages(items)
+        hits = space.stage(_by_document(hot_key_join(_extended(matched, window, gram), passages, "passage", "inner")))
+        verdicts = space.result(_verdicts(winnowed, hits, min_percent))
+        item_lists = space.result(_item_lists(hits, hot_key_join(items, passages, "passage", "inner")))
+    unhit = verdicts.where("n_hit = 0").withColumn("item_ids", F.array().cast("array<string>"))
+    listed = unhit.unionByName(hot_key_join(verdicts, item_lists, "item_list", "inner"))
+    return listed.select("document", "doc_id", "n_words", "n_hit", "spans", "item_ids", "contaminated")
+
+
+def _extended(fingerprints: DataFrame, window: int, gram: int) -> DataFrame:
+    """One row for each `passage` of `needed` words that can have chosen a fingerprint, with its `start`."""
+    most_words_before = f"least(size(before), if(needed = {window}, {window - gram}, 0))"
+    words = "slice(before, size(before) - lead + 1, lead), slice(onward, 1, int(needed) - lead)"
+    return (
+        fingerprints.selectExpr("*", f"explode(sequence(0, {most_words_before})) AS lead")
+        .where("lead + size(onward) >= needed")
+        .selectExpr("*", "position - lead AS start", f"concat_ws(' ', {words}) AS passage")
+    )
 
 
-def _extended_hits(fingerprints: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document, the `positions` of the words in long enough shared passages, and the `item_ids` they are from."""
-    items = items.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    passage = {
-        "start": F.col("position") - _common_length(F.reverse("before"), F.reverse("item_before")),
-        "end": F.col("position") + _common_length(F.col("onward"), F.col("item_onward")),
-    }
+def _distinct_passages(items: DataFrame) -> DataFrame:
+    """Each passage of the benchmark once, with `holders`: a 128-bit name for the set of items that have it."""
+    name = F.expr("struct(bit_xor(xxhash64(0, item_id)) AS high, bit_xor(xxhash64(1, item_id)) AS low) AS holders")
+    return items.select("passage", "item_id").distinct().groupBy("passage").agg(name)
+
+
+def _by_document(occurrences: DataFrame) -> DataFrame:
+    """Each document's `positions` of hit words, the `holders` of its passages, and a name for those: `item_list`."""
     return (
-        fingerprints.join(items, "fingerprint")
-        .withColumns(passage)
-        .where(F.col("end") - F.col("start") >= F.col("needed"))
-        .select("document", "item_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("hit"))
+        occurrences.selectExpr("document", "holders", "explode(sequence(start, start + int(needed) - 1)) AS hit")
         .groupBy("document")
-        .agg(F.collect_set("hit").alias("positions"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.collect_set("hit").alias("positions"), F.sort_array(F.collect_set("holders")).alias("holders"))
+        .selectExpr("*", "struct(xxhash64(0, holders) AS high, xxhash64(1, holders) AS low) AS item_list")
     )
 
 
-def _common_length(left: Column, right: Column) -> Column:
-    agreement = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
-    return (F.array_position(F.array_append(agreement, False), False) - 1).cast("int")
+def _item_lists(hits: DataFrame, held: DataFrame) -> DataFrame:
+    """The `item_ids` of each `item_list`, gathered once however many documents have it."""
+    parts = hits.select("item_list", F.explode("holders").alias("holders")).distinct()
+    members = lookup(parts, held.select("holders", "item_id"), "holders", "inner")
+    return members.groupBy("item_list").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
+def _verdicts(winnowed: DataFrame, hits: DataFrame, min_percent: int) -> DataFrame:
+    positions = F.coalesce("positions", F.array().cast("array<int>"))
+    n_hit, spans = F.size(positions).cast("long").alias("n_hit"), runs(positions).alias("spans")
+    return (
+        hot_key_join(winnowed, hits, "document")
+        .select("document", "document.doc_id", "n_words", n_hit, spans, "item_list")
+        .withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
+    )
 
 
 def _scheme(needed: int, window: int, gram: int) -> tuple[int, int]:

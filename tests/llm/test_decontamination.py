@@ -68,6 +68,17 @@ def test_texts_that_share_a_whole_window_share_a_fingerprint_in_it(before, after
     assert fingerprints(before, after) & fingerprints(other_before, other_after)
 
 
+def test_an_instruction_in_every_item_and_every_document_does_not_pair_them_all(spark):
+    instruction, size = "read the question below with care and then choose the one answer that fits it best", 20_000
+    most_of_it = " ".join(instruction.split()[:12])
+    items = spark.range(size).selectExpr("id AS item_id", f"concat('{instruction} item', id) AS text")
+    rows = spark.range(size).selectExpr(
+        "id AS doc_id", f"concat('page', id, if(id % 100 = 0, ' {instruction} ', ' {most_of_it} '), id) AS text"
+    )
+    found = find_contamination(rows, items).selectExpr("doc_id % 100 = 0", "n_hit", "size(item_ids)")
+    assert bag(found) == {(True, 16, size): size // 100, (False, 0, 0): size - size // 100}
+
+
 def test_empty_tables_give_no_rows_or_no_hits(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
     unhit = find_contamination(documents(spark, [(1, "a b"), (2, None)]), benchmark(spark, []))
