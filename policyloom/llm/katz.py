@@ -37,7 +37,8 @@ MAX_SHARE_OF_SHARD = 0.25
 # A shard is counted in this many steps, to keep the memory for sorting small.
 STEPS_PER_SHARD = 8
 
-_NGRAMS = "shard bigint, n bigint, context bigint, shorter bigint, word bigint, count bigint, shorter_count bigint"
+NGRAM_COLUMNS = "shard long, n long, context long, shorter long, word long, count long, shorter_count long"
+
 _SIGN_BIT = np.uint64(1 << 63)
 
 
@@ -110,7 +111,7 @@ def fit_katz(documents: DataFrame, space: Workspace, *, order: int = 2, max_comm
         for counts, *columns in _in_steps(batches):
             yield from _count_ngrams(key[0].as_py(), columns, counts, common.value)
 
-    ngrams = space.stage(parcels.groupBy("shard").applyInArrow(count_shard, _NGRAMS))
+    ngrams = space.stage(parcels.groupBy("shard").applyInArrow(count_shard, NGRAM_COLUMNS))
     rare = ngrams.where(f"count <= {MAX_DISCOUNTED + 1}").groupBy("n", F.col("count").alias("times")).count().collect()
     discounts = {n: good_turing({times: k for m, times, k in rare if m == n}) for n in range(2, order + 1)}
     discounts[1] = good_turing(spectrum)

@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 
 from policyloom.llm.katz import fit_katz, good_turing
 from policyloom.llm.katz_scoring import score_documents
+from policyloom.llm.katz_storage import load_katz, save_katz
 from policyloom.llm.parcels import pack, unpack
+from policyloom.sources.scratch import Workspace
 from tests.llm.corpora import documents, lowered, odd_rows, prose, words_of
 
 END = ""
@@ -77,6 +79,21 @@ def test_scores_equal_those_of_the_dictionary_model(spark, workspace, order, max
         assert (got[:3], got[3:]) == (wanted[:3], pytest.approx(wanted[3:], rel=1e-9))
 
 
+@pytest.mark.parametrize("training", [TRAINING, []], ids=["trained", "empty"])
+def test_a_saved_model_scores_alike_after_its_workspace_is_gone(spark, workspace, tmp_path, training):
+    texts, path = documents(spark, [(1, prose(60, 90) + " unheard of"), (2, None)]), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        load_katz(spark, path)
+    with Workspace(spark) as passing:
+        model = fit_katz(documents(spark, training), passing, order=3, max_common_words=40)
+        before = sorted(score_documents(texts, model, passing).collect())
+        save_katz(model, path)
+        with pytest.raises(FileExistsError):
+            save_katz(model, path)
+    after = sorted(score_documents(texts, load_katz(spark, path), workspace).collect())
+    assert np.array(after) == pytest.approx(np.array(before), rel=1e-12)
+
+
 def test_discounts_follow_good_turing_where_it_is_defined():
     spectrum = {1: 1000, 2: 300, 3: 150, 4: 90, 5: 60, 6: 40}
     discounts = good_turing(spectrum)
