@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of the corpus queries whose whole result can be stated. Only the tests run them."""
+"""Plain DuckDB statements of the corpus queries, or of their columns that no model decides. Only tests run them."""
 
 # Every run of document words that is as long as some item's window, against every window of every item.
 BENCHMARK_OVERLAP_SQL = r"""
@@ -57,3 +57,84 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
 """
+
+# The counts behind the base rules of quality.
+TEXT_STATISTICS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 3)) AS place,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS passage
+    FROM texts
+), repeats AS (
+    SELECT doc_id, count(DISTINCT word) AS n
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
+        unnest(range(place, place + 5)) AS covered(word)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN repeats USING (doc_id)
+"""
+
+# Every three consecutive lines that have a word, numbered among their equals; all but the first are cut.
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+), windows AS (
+    SELECT doc_id, place, lead(place, 2) OVER in_text AS last_place,
+        [line, lead(line) OVER in_text, lead(line, 2) OVER in_text] AS passage
+    FROM lines
+    WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+), later AS (
+    FROM windows WHERE last_place IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+), cut AS (
+    SELECT DISTINCT doc_id, unnest(range(place, last_place + 1)) AS place, true AS is_cut FROM later
+), remains AS (
+    SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_cut IS NULL), '') AS text,
+        count(*) AS n, count(is_cut) AS n_cut
+    FROM lines LEFT JOIN cut USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, remains.text, coalesce(n, 0) AS n_lines, coalesce(n_cut, 0) AS n_removed_lines
+FROM documents LEFT JOIN remains USING (doc_id)
+"""
+
+# Each URL's host and path, and the longest rule that fits them.
+URL_RULES_SQL = r"""
+WITH rules(domain, prefix) AS (
+    VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
+), located AS (
+    SELECT page_id, parts.path AS path,
+        translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM (SELECT *, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts FROM pages)
+)
+SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule
+FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+GROUP BY ALL
+"""
+
+# Token counts, and each text's probability under add-one smoothing of single words. The empty word is the end.
+# DuckDB has no CRC-32, so the table `folds` says which documents are held out.
+UNIGRAM_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ), '')) AS token
+    FROM documents JOIN folds USING (doc_id)
+), counts AS (
+    SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT sum(seen)::BIGINT AS train_tokens, count(*) AS n_words FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+    sum(log10((coalesce(seen, 0) + 1) / (train_tokens + n_words + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY ALL
+"""

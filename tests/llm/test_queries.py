@@ -4,12 +4,12 @@ import hashlib
 import zlib
 
 import duckdb
+import numpy as np
 import pytest
 
-from policyloom.llm import queries
+from policyloom.llm import queries, statements
 from policyloom.llm.__main__ import main
 from policyloom.llm.corpus import read_table
-from policyloom.llm.statements import BENCHMARK_OVERLAP_SQL, NEAR_DUPLICATE_GROUPS_SQL
 from tests.support import bag, data_dir
 
 
@@ -18,18 +18,36 @@ def labelled(spark, query):
     return rows.join(read_table(spark, data_dir("sf0.01"), "labels"), "doc_id").toPandas()
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [(queries.benchmark_overlap, BENCHMARK_OVERLAP_SQL), (queries.near_duplicate_groups, NEAR_DUPLICATE_GROUPS_SQL)],
-    ids=["benchmark_overlap", "near_duplicate_groups"],
-)
-def test_query_returns_what_its_statement_says(spark, query, sql):
+@pytest.fixture
+def database():
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "pages"):
             connection.read_parquet(f"{data_dir('sf0.01')}/{name}.parquet").create_view(name)
-        stated, result = connection.sql(sql), query(spark, data_dir("sf0.01"))
-        assert result.columns == stated.columns
-        assert bag(result) == bag(stated.fetchall())
+        yield connection
+
+
+@pytest.mark.parametrize(
+    ("query", "sql", "unstated"),
+    [
+        pytest.param(queries.benchmark_overlap, statements.BENCHMARK_OVERLAP_SQL, [], id="benchmark_overlap"),
+        pytest.param(queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS_SQL, [], id="near_duplicates"),
+        pytest.param(queries.deduplicated_lines, statements.DEDUPLICATED_LINES_SQL, ["removed"], id="lines"),
+        pytest.param(queries.quality_outliers, statements.TEXT_STATISTICS_SQL, ["kept", "distance"], id="statistics"),
+        pytest.param(queries.url_verdicts, statements.URL_RULES_SQL, ["verdict", "trust", "distrust"], id="url_rules"),
+    ],
+)
+def test_query_returns_what_its_statement_says(spark, database, query, sql, unstated):
+    stated, result = database.sql(sql), query(spark, data_dir("sf0.01"))
+    assert result.columns == stated.columns + unstated
+    assert bag(result, *stated.columns) == bag(stated.fetchall())
+
+
+def test_the_scores_by_single_words_are_those_of_their_statement(spark, database):
+    folds = database.sql("SELECT doc_id FROM documents").df()
+    database.register("folds", folds.assign(held_out=[zlib.crc32(b"%d" % n) % 7 == 2 for n in folds.doc_id]))
+    stated = database.sql(statements.UNIGRAM_SCORES_SQL)
+    found = queries.language_model_scores(spark, data_dir("sf0.01")).select(*stated.columns).collect()
+    assert np.array(sorted(found)) == pytest.approx(np.array(sorted(stated.fetchall())), rel=1e-10)
 
 
 def test_outliers_are_the_documents_labelled_bad(spark):
