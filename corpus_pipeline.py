@@ -3,8 +3,13 @@
 Each stage takes the documents that the one before it kept. All but the last return the columns of `documents`
 and no others. Null and empty texts go in the first stage, repeated rows in the third, and null ids, languages
 and sources pass through. An empty table gives no sequences.
+
+    spark-submit corpus_pipeline.py --input-dir /data/corpus --output-dir /data/prepared
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from policyloom.llm.line_dedup import remove_repeated_lines
 from policyloom.llm.near_dedup import near_duplicates
 from policyloom.llm.packing import pack_documents
 from policyloom.llm.quality_rules import judge_quality
+from policyloom.session import build_session
+from policyloom.sources.tables import Table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -66,3 +73,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = space.stage(stage(spark, docs, sf_dir))
         return space.result(last(spark, docs, sf_dir))
+
+
+def publish(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Publish each stage's result as a table of its name in `output_dir`, and return them all.
+
+    A table appears only once it is whole, so a run that stopped is resumed by calling this again: finished stages
+    are read and not run. That assumes an unchanged input. Tables made from another input folder are refused.
+    """
+    docs, results = read_table(spark, input_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = Table(spark, f"{output_dir}/{name}")
+        if table.last_label() != input_dir:
+            table.require_absent()
+            with staging(spark):
+                table.publish(stage(spark, docs, input_dir), label=input_dir)
+        docs = results[name] = table.read()
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--input-dir", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output-dir", required=True, help="where to publish the stages; finished ones are reused")
+    options = parser.parse_args(arguments)
+    try:
+        results = publish(build_session(options.master), options.input_dir, options.output_dir)
+    except FileExistsError:
+        parser.exit(1, f"{parser.prog}: {options.output_dir} holds tables that were not made from this input\n")
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

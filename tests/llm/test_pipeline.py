@@ -1,11 +1,12 @@
 """The whole pipeline on a corpus with one planted case for each stage."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from policyloom.sources import scratch
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import bag
+from tests.support import bag, job_failure
 
 ITEM, SHARED_LINES, ONE_LINE = prose(900, 40), prose(901, 60, 20), prose(902, 200, 1000)
 CLEAN = [(n, prose(n, 100 + n)) for n in range(80)]
@@ -52,3 +53,27 @@ def test_a_run_copes_with_any_table_and_leaves_only_its_result(spark, folder_of,
     monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(shared))
     assert bag(corpus_pipeline.run(spark, folder).where("start = 0"), "doc_id") == bag([doc_id] for doc_id in packed)
     assert len(list(shared.iterdir())) == 1
+
+
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, folder_of, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("executor lost").cast("string"))
+
+    def start(first, second, input_dir):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("lines", first), ("clean", second)])
+        corpus_pipeline.main(["--input-dir", input_dir, "--output-dir", str(output)])
+
+    folder, output, shared = folder_of([*CLEAN[:3], PLANTED[6]]), tmp_path / "prepared", tmp_path / "shared"
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(shared))
+    with job_failure("executor lost"):
+        start(corpus_pipeline.cut_repeated_lines, failing, folder)
+    assert not (output / "clean").exists()
+
+    start(failing, corpus_pipeline.drop_contaminated, folder)
+    assert capsys.readouterr().out.splitlines() == ["lines: 4 rows", "clean: 3 rows"]
+    assert bag(spark.read.parquet(str(output / "clean")), "doc_id", "text") == bag(CLEAN[:3])
+    assert list(shared.iterdir()) == []
+
+    documents(spark, []).write.parquet(f"{tmp_path}/other/documents.parquet")
+    with pytest.raises(SystemExit, match="1"):
+        start(failing, failing, f"{tmp_path}/other")
