@@ -11,7 +11,7 @@ from policyloom.operators.joins import union_all
 from policyloom.sources.scratch import Workspace, materialise
 
 DOCUMENT_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
-# The bitmap that `without_documents` broadcasts has at most this many 64-bit blocks.
+# The broadcast bitmap of listed documents has at most this many 64-bit blocks.
 BITMAP_BLOCKS = 1 << 20
 
 _STAGING_SETTINGS = {
@@ -42,14 +42,25 @@ def without_documents(documents: DataFrame, rejected: DataFrame, repeated: DataF
     A bitmap of fixed size marks the documents that may be listed. All others pass without a shuffle of their texts.
     """
     listed = union_all(keys.select("document") for keys in (rejected, repeated) if keys is not None)
+    rows, is_marked = _marked(documents, listed)
+    marked = rows.where(is_marked) if repeated is None else rows.where(is_marked).dropDuplicates(["document"])
+    cleared = marked.join(rejected.select("document"), "document", "left_anti")
+    return rows.where(~is_marked).select("row.*").union(cleared.select("row.*"))
+
+
+def possibly_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """All rows whose `document` is in `listed`, and a few others, found without a shuffle of their texts."""
+    rows, is_marked = _marked(documents, listed)
+    return rows.where(is_marked).select("row.*")
+
+
+def _marked(documents: DataFrame, listed: DataFrame) -> tuple[DataFrame, Column]:
+    """Each `document` with its `row`, and the condition that the bitmap of `listed` marks it."""
     place = f"pmod(xxhash64(document), {64 * BITMAP_BLOCKS})"
     block, bit = F.expr(f"{place} DIV 64 AS block"), F.expr(f"shiftleft(1L, int({place} % 64))")
     bitmap = F.broadcast(listed.groupBy(block).agg(F.bit_or(bit).alias("bits")))
     rows = documents.select(document_key(), F.struct("*").alias("row")).select("*", block).join(bitmap, "block", "left")
-    is_marked = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
-    marked = rows.where(is_marked) if repeated is None else rows.where(is_marked).dropDuplicates(["document"])
-    cleared = marked.join(rejected.select("document"), "document", "left_anti")
-    return rows.where(~is_marked).select("row.*").union(cleared.select("row.*"))
+    return rows, F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
 
 
 class Staging(Workspace):

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyloom.llm.corpus import DOCUMENT_TYPE, document_key, staging
+from policyloom.llm.corpus import DOCUMENT_TYPE, document_key, possibly_listed, staging
 from policyloom.llm.odd_sketches import Resemblance, band_keys, min_hashes, odd_sketches
 from policyloom.llm.words import offsets_of, text_slices
 from policyloom.operators.components import connected_components
@@ -52,7 +52,8 @@ def near_duplicates(documents: DataFrame, *, percent: int = 80, width: int = 5,
         nodes = space.stage(_distinct_sets(signatures))
         members = space.stage(_shared_buckets(nodes))
         centres = space.stage(_centres(members).join(nodes, "node"))
-        with_texts = centres.join(texts, F.col("earliest.document") == texts["document"])
+        needed = possibly_listed(documents, centres.select("earliest.document")).select(document_key(), "text")
+        with_texts = centres.join(needed, F.col("earliest.document") == needed["document"])
         candidates = space.stage(_with_shingles(with_texts, rule))
         met = space.stage(_compared(_around_centres(candidates, block_size), rule).where("NOT is_guest"))
         late = space.stage(_compared(_open_tiles(members, met, candidates, rule, block_size, space), rule))

@@ -3,11 +3,13 @@
 Everything here runs in built-in functions. The texts are read once, and all later steps use their statistics.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyloom.llm.corpus import document_key, staging
-from policyloom.llm.expressions import WORD, bound, window_starts
+from policyloom.llm.expressions import WHITE_SPACE, WORD, bound
 from policyloom.llm.robust_covariance import chi_squared_quantile, fit_mcd, squared_distance
 from policyloom.operators.joins import hot_key_join
 
@@ -66,48 +68,83 @@ def text_statistics(documents: DataFrame, *carry: str) -> DataFrame:
     """Counts over each whole text, and `base_failed` for one that is too short or repeats too many of its words."""
     text = F.coalesce("text", F.lit(""))
 
-    def counts(split: Column) -> Column:
-        words, lines = split["words"], split["lines"]
+    def counts(pieces: Column, words: Column, lines: Column, signs: Column) -> Column:
         named = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+            "word_chars": F.length(text) - F.size(pieces) + 1,
+            "n_symbols": F.regexp_count(signs, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_marks": F.regexp_count(text, F.lit(r"\p{P}")),
+            "n_capitals": F.regexp_count(signs, F.lit(r"\p{Lu}")),
+            "n_marks": F.regexp_count(signs, F.lit(r"\p{P}")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in named.items()))
 
-    split = F.struct(
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-    )
-    counted = documents.select(document_key(), "doc_id", *carry, F.inline(F.transform(F.array(split), counts)))
+    def from_pieces(pieces: Column) -> Column:
+        parts = F.struct(
+            F.array_remove(pieces, "").alias("words"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+            # Most of a text is small letters and spaces, which the three counts of characters need not read.
+            F.regexp_replace(text, r"[\p{Ll} ]+", "").alias("signs"),
+        )
+        return bound(parts, lambda part: counts(pieces, part["words"], part["lines"], part["signs"]))
+
+    statistics = F.inline(F.transform(F.array(F.split(text, WHITE_SPACE)), from_pieces))
+    counted = documents.select(document_key(), "doc_id", *carry, statistics)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return counted.withColumn("base_failed", F.expr(failed))
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Hashes rule most texts out without a sort."""
-    starts = window_starts(words, REPEAT_WINDOW)
+    """How many words lie in a window that occurs more than once. Only windows with a shared hash are compared."""
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(REPEAT_WINDOW)]
+    def entry(start: Column) -> Column:
+        window = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.sort_array(F.array_distinct(_twins(ordered, lambda a, b: a["words"] == b["words"])["start"]))
 
     def covered(found: Column) -> Column:
         gains = F.transform(found, lambda start, i: F.least(start - F.get(found, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    hashes = F.transform(starts, lambda at: F.xxhash64(*window(at)))
-    entries = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
-    exact = bound(bound(F.sort_array(entries), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(starts), 0).otherwise(exact)
+    def from_hashes(hashes: Column) -> Column:
+        entries = F.transform(_shared_hash_starts(hashes), entry)
+        exact = bound(bound(F.sort_array(entries), repeated_starts), covered)
+        # The nulls of the unfinished windows count as one more value.
+        return F.when(F.size(F.array_distinct(hashes)) > n_windows, 0).otherwise(exact)
+
+    n_windows = F.size(words) - (REPEAT_WINDOW - 1)
+    return F.when(n_windows > 1, bound(_window_hashes(words), from_hashes)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """By starting position, a hash of a window's first two and last two words; null where the text ends before it."""
+
+    def paired(hashes: Column, distance: int) -> Column:
+        later = F.slice(hashes, distance + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda first, second: first.bitwiseXOR(F.shiftleft(second, distance)))
+
+    pairs = bound(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: paired(hashes, 1))
+    return bound(pairs, lambda hashes: paired(hashes, REPEAT_WINDOW - 2))
+
+
+def _shared_hash_starts(hashes: Column) -> Column:
+    """The positions of all hashes whose lower half occurs twice. Both are packed into one number, which sorts fast."""
+    packed = F.transform(hashes, lambda value, at: F.shiftleft(F.coalesce(value, F.lit(0)), 32).bitwiseOR(at))
+    twins = bound(F.sort_array(packed), lambda ordered: _twins(ordered, _same_upper_half))
+    return F.transform(F.array_distinct(twins), lambda twin: twin.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+
+def _same_upper_half(first: Column, second: Column) -> Column:
+    return F.shiftright(first.bitwiseXOR(second), 32) == 0
+
+
+def _twins(ordered: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
+    """Both items of every two neighbours that are alike."""
+    firsts, seconds = (F.slice(ordered, start, F.greatest(F.size(ordered) - 1, F.lit(0))) for start in (1, 2))
+    pairs = F.zip_with(firsts, seconds, lambda first, second: F.when(are_alike(first, second), F.array(first, second)))
+    return F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))

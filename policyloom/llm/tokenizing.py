@@ -14,12 +14,13 @@ from policyloom.llm.words import cut_bytes, offsets_of, ranges, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# How byte-level tokenizers split a text before they merge its bytes.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level tokenizers split a text before they merge its bytes, if it has no run of white space.
+# Runs would need a look-ahead, which takes the whole pattern to a much slower matcher.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 # Latin and Cyrillic letters and common marks but "<": characters that all versions of Unicode class alike.
 _PLAIN = "!-;=-~¡-ɏЀ-џ‐-‧"
 # A short word of those that begins with white space and ends without, and so can stand next to any other.
-_PLAIN_WORD = f"^[ \n][ \n{_PLAIN}]{{0,62}}[{_PLAIN}]$"
+_PLAIN_WORD = f"^[ \n][{_PLAIN}](?:[ \n]?[{_PLAIN}]){{0,62}}$"
 
 
 class BatchEncoder:
@@ -67,13 +68,15 @@ class _RankEncoder:
     """Encodes plain words in one call, end to end, and parts their ids again by the tokens' lengths."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        # No plain word holds this token. With none at all, tiktoken would find the empty one at every byte.
+        end = {"<end>": max(ranks.values()) + 1}
+        self._encoding = tiktoken.Encoding("bpe", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=end)
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         data, word_offsets = text_bytes(words)
-        ids = np.array(self._encoding.encode_ordinary(data.tobytes().decode()), np.uint32)
+        ids = self._encoding.encode_to_numpy(data.tobytes().decode())
         return pa.ListArray.from_arrays(offsets_of(self._token_bytes[ids]).searchsorted(word_offsets), ids)
 
 
