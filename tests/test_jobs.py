@@ -193,3 +193,12 @@ def test_kept_and_surplus_rows_add_up_and_group_members_all_stay(spark, sources_
     assert (cleaned["inforce"].count(), cleaned["group_member"].count()) == (2, 2)
     stored = bag(spark.read.parquet(f"{tmp_path}/inforce"), "chdrnum", "verdict")
     assert stored == bag([("1", "kept"), ("1", "surplus"), ("1", "surplus"), ("2", "kept")])
+
+
+def test_rows_without_a_copy_are_stored_without_being_shuffled(spark, tmp_path, monkeypatch):
+    names = spark.range(0, 4000, 1, 1).selectExpr("string(id % 3990) AS par_row_id", "'login' AS login")
+    monkeypatch.setattr(repeats, "SOURCES", ["lead_user"])
+    kept = repeats.set_repeats_aside(Sources.from_frames(spark, {"lead_user": names}), str(tmp_path))["lead_user"]
+    numbers = [int(row.par_row_id) for row in kept.collect()]
+    assert sorted(numbers) == list(range(3990))
+    assert [number for number in numbers if number >= 10] == list(range(10, 3990))
