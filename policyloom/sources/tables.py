@@ -81,7 +81,7 @@ class Table:
     def upsert(self, rows: DataFrame, keys: DataFrame, *, label: str | None = None) -> None:
         """Make `rows` all that the table holds for `keys`, by rewriting the files in which those occur."""
         self._finish_commit()
-        sizes = {file: size for part in self._near(keys) for file, size in self._folder.data_files(part).items()}
+        sizes = self._file_sizes(self._near(keys))
         files = [file for file, size in sizes.items() if size < SMALL_FILE_BYTES]
         if large := sorted(sizes.keys() - files):
             stored = self._scan(self._folder, self._schema(), large).select(*keys.columns, "_metadata.file_path")
@@ -91,6 +91,17 @@ class Table:
             rows = without_keys(self._scan(self._folder, self._schema(), files), keys).unionByName(rows)
         self._commit(rows, [*files, _MARKER], label)
 
+    def add_missing(self, rows: DataFrame, keys: DataFrame, *, label: str | None = None) -> None:
+        """Add those of the distinct `rows` for `keys` that are not stored yet. Only small files are rewritten."""
+        files = []
+        if self.exists():
+            parts, schema = self._near(keys), self._schema()
+            stored, row = with_keys(self._scan(self._folder, schema, parts), keys), F.struct(*schema.names).alias("row")
+            rows = rows.select(row).join(stored.select(row), "row", "left_anti").select("row.*")
+            files = [file for file, size in self._file_sizes(parts).items() if size < SMALL_FILE_BYTES]
+            rows = self._scan(self._folder, schema, files).unionByName(rows)
+        self._commit(rows, [*files, _MARKER], label)
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose like-named columns occur in `keys`."""
         return with_keys(self._scan(self._folder, self._schema(), self._near(keys)), keys)
@@ -103,6 +114,9 @@ class Table:
         """The folders of the table in which `keys` can occur."""
         return [name for name in self._folder.names() if "=" in name] if self.partition_by else [""]
 
+    def _file_sizes(self, parts: Sequence[str]) -> dict[str, int]:
+        return {file: size for part in parts for file, size in self._folder.data_files(part).items()}
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows
 

@@ -26,9 +26,7 @@ def start_policy_report(policies: DataFrame, sources: Sources, destination: Dest
         report = destination.keyed_table(batch.sparkSession, ["policy_no"])
         numbers, owners = batch.select("chdrnum"), batch.select("cownnum")
         rows = report_rows(batch, sources, [by_policy.matching(numbers)], [by_owner.matching(owners)])
-        if report.exists():
-            rows = rows.union(report.matching(numbers.toDF("policy_no"))).distinct()
-        report.upsert(rows, numbers.toDF("policy_no"), label=f"batch {batch_id}")
+        report.add_missing(rows, numbers.toDF("policy_no"), label=f"batch {batch_id}")
 
     return destination.writer(policies).foreachBatch(store).start()
 

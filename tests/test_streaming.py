@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from policyloom import Sources
+from policyloom.sources import tables
 from policyloom.sources.tables import Table
 from policyloom.statements import statement
 from policyloom.streaming import matching, report, totals, winners
@@ -72,3 +73,17 @@ def test_a_batch_neither_reads_nor_changes_the_buckets_of_other_keys(spark, tmp_
         file.write_bytes(content)
     stored = bag(spark.read.parquet(destination.table_dir), "policy_no", "pos_application_rk")
     assert stored == bag((str(number), 2020 + (number == 7)) for number in range(100))
+
+
+@pytest.mark.parametrize(("small_bytes", "files_stay"), [(0, True), (tables.SMALL_FILE_BYTES, False)])
+def test_a_batch_adds_its_new_rows_and_rewrites_only_small_files(spark, tmp_path, monkeypatch, small_bytes, files_stay):
+    def add(*rows):
+        batch = spark.createDataFrame(rows, "policy_no string, status string")
+        stored.add_missing(batch, batch.select("policy_no"))
+        return set(stored.read().inputFiles())
+
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", small_bytes)
+    stored = Destination(str(tmp_path)).keyed_table(spark, ["policy_no"])
+    before = add(("1", None), ("2", "Active"))
+    assert (before <= add(("1", None), ("1", "Closed"))) == files_stay
+    assert bag(stored.read()) == bag([("1", None), ("1", "Closed"), ("2", "Active")])
