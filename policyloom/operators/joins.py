@@ -39,6 +39,11 @@ def attach(rows: DataFrame, keys: Keys, *tables: DataFrame) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table, key_list(keys), "left"), tables, rows)
 
 
+def distinct_by(table: DataFrame, *keys: str) -> DataFrame:
+    """The distinct rows of a table with few rows to a key, by one shuffle on `keys` that a following join shares."""
+    return table.repartition(*keys).distinct()
+
+
 def side_by_side(keys: Keys, *tables: DataFrame) -> DataFrame:
     """Combine side tables into one that has the keys of any of them, so that a large table joins it once."""
     keys = key_list(keys)

@@ -57,8 +57,8 @@ def with_proposer_incomes(sources: Sources, *columns: str) -> DataFrame:
     """
     incomes = side_by_side(
         "party_rk",
-        sources["party"].select("party_rk", "yearly_income"),
-        sources["party_detail"].select("party_rk", "annual_income"),
+        sources.keyed("party").select("party_rk", "yearly_income"),
+        sources.keyed("party_detail").select("party_rk", "annual_income"),
     )
     proposed = hot_key_join(proposers(sources), incomes, "party_rk").drop("party_rk")
     applications = by_number(sources, "pos_application_rk", *columns)

@@ -32,9 +32,9 @@ def profile_tables(
     owner, occupation = F.expr(_AS_OWNER), F.expr("occpcode AS occupation_code")
     born_on = display_date(parse_ymd("cltdob")).alias("cltdob")
     tables = (
-        sources["client"].select(owner, "marryd", "cltsex", born_on, occupation, *of_client),
-        sources["contact"].select(owner, clean_phone("rmblphone").alias("rmblphone_clean"), *of_contact),
-        sources["tax_id"].select(owner, clean_tax_id("zpanno").alias("zpanno_clean")),
+        sources.keyed("client").select(owner, "marryd", "cltsex", born_on, occupation, *of_client),
+        sources.keyed("contact").select(owner, clean_phone("rmblphone").alias("rmblphone_clean"), *of_contact),
+        sources.keyed("tax_id").select(owner, clean_tax_id("zpanno").alias("zpanno_clean")),
     )
     return [table.distinct() for table in tables]
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyloom import rules
-from policyloom.operators.joins import attach, hot_key_join, lookup, lookup_all, side_by_side
+from policyloom.operators.joins import attach, distinct_by, hot_key_join, lookup, lookup_all, side_by_side
 from policyloom.plans import applications, channels, owners, terms
 from policyloom.plans.attribution import representatives
 from policyloom.plans.branches import branch_statuses
@@ -46,7 +46,7 @@ def policy_tables(sources: Sources, attribution: DataFrame | None = None) -> lis
         terms.record_facts(sources),
         terms.cover_facts(sources),
         terms.highest_plans(sources),
-        applied.drop("application_no").distinct(),
+        distinct_by(applied.drop("application_no"), "chdrnum"),
         applications.residency_flags(sources),
         branch_statuses(sources, representatives(sources) if attribution is None else attribution),
     ]
@@ -75,7 +75,7 @@ def report_rows(
 
     Further columns `of_header`, and `optional` ones from the tables, follow the report's own.
     """
-    rows = policies.select(*_HEADER_COLUMNS, *of_header).distinct()
+    rows = distinct_by(policies.select(*_HEADER_COLUMNS, *of_header), "chdrnum", "tranno")
     rows = attach(rows, ["chdrnum", "tranno"], terms.group_billing(sources))
     rows = lookup(rows, channels.agent_hierarchy(sources), "agntnum")
     rows = lookup_all(rows, "cownnum", *by_owner)

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyloom.operators.joins import union_all
+from policyloom.operators.joins import union_all, where_set
 from policyloom.sources.extracts import SchemaMismatch, check_extract, normalise, read_extract
 from policyloom.sources.schemas import EXTRACTS, KIND, KINDS, SOURCES, column_type, schema_of
 from policyloom.sources.tables import Table
@@ -24,12 +24,19 @@ class Sources:
     """
 
     def __init__(
-        self, spark: SparkSession, open_source: Opener, open_extract: Opener | None = None, *, clean: bool = False
+        self,
+        spark: SparkSession,
+        open_source: Opener,
+        open_extract: Opener | None = None,
+        *,
+        clean: bool = False,
+        bucketed: bool = False,
     ):
         self.spark = spark
         self._open_source = cache(open_source)
         self._open_extract = open_extract
         self._clean = clean
+        self._bucketed = bucketed
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, input_dir: str, *, checked: bool = False) -> Sources:
@@ -55,7 +62,7 @@ class Sources:
     @classmethod
     def from_bucketed(cls, spark: SparkSession, schema: str) -> Sources:
         """Read the catalog tables that `store_bucketed` stored in `schema`."""
-        return cls(spark, lambda name: spark.table(f"{schema}.{name}"), clean=True)
+        return cls(spark, lambda name: spark.table(f"{schema}.{name}"), clean=True, bucketed=True)
 
     @classmethod
     def from_catalog(
@@ -110,6 +117,15 @@ class Sources:
             rows = rows.where(F.col(column).isin(*value) if isinstance(value, tuple) else F.col(column) == value)
         return rows if self._clean else normalise(rows, SOURCES[name].columns)
 
+    def keyed(self, name: str) -> DataFrame:
+        """The rows of a source that have a key, partitioned by it.
+
+        Removing their copies and joining them on that key then share one shuffle. All rows of a key meet in one
+        task, so this is for sources that describe their key, and not for long histories or lists of members.
+        """
+        rows = where_set(self[name], SOURCES[name].key)
+        return rows if self._bucketed else rows.repartition(SOURCES[name].key)
+
     def stacked(self, extract: str, *kinds: str) -> DataFrame:
         """The rows of some `kinds` of an extract, or of all. Read from the raw extract, all includes unknown kinds."""
         if self._open_extract:

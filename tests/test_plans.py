@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from policyloom import Sources, queries
 from policyloom.jobs.bucketing import store_bucketed
-from policyloom.operators.joins import hot_key_join
+from policyloom.operators.joins import attach, hot_key_join
+from policyloom.plans import owners
 from policyloom.plans.report import policy_report
 from policyloom.statements import statement
 from tests.support import assert_matches_sql, data_dir, plan_of
@@ -76,3 +77,9 @@ def test_bucketed_sources_give_the_same_report_with_far_fewer_shuffles(spark, co
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     before, after = (plan_of(policy_report(sources)).count("Exchange") for sources in (raw, bucketed))
     assert after <= 58 < before
+
+
+def test_a_client_table_is_made_distinct_and_joined_on_one_shuffle(spark, configure, sources_of):
+    configure(AS_IF_LARGE)
+    clients, *others = owners.profile_tables(sources_of())
+    assert plan_of(attach(clients, "cownnum", *others)).count("Exchange") == 3
