@@ -93,10 +93,10 @@ def policy_attribution(
     return decided.select(*ATTRIBUTION_COLUMNS, "rule_no", COPIES)
 
 
-def representatives(sources: Sources) -> DataFrame:
-    """The `chdrnum` and `repnum` of `policy_attribution`, without the joins that only count how often they occur."""
+def representatives(sources: Sources, *more: str) -> DataFrame:
+    """The `chdrnum`, `repnum` and `more` of `policy_attribution`, without the joins that only count their copies."""
     resolved_codes, _ = agency.agency_code_sides(sources)
-    return policy_attribution(sources, attributed_policies(sources), resolved_codes).select("chdrnum", "repnum")
+    return policy_attribution(sources, attributed_policies(sources), resolved_codes).select("chdrnum", "repnum", *more)
 
 
 def _representative_waterfall() -> Column:

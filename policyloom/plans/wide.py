@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from policyloom import rules
 from policyloom.functions.dates import display_date
-from policyloom.operators.joins import lookup, where_set
+from policyloom.operators.joins import distinct_by, lookup
 from policyloom.plans import applications, owners, terms
-from policyloom.plans.attribution import policy_attribution
+from policyloom.plans.attribution import representatives
 from policyloom.plans.report import applied_for, report_rows
 from policyloom.sources.catalog import Sources
 
@@ -23,15 +23,14 @@ def wide_report(sources: Sources) -> DataFrame:
     """The report's columns and then the optional ones. Without those, its distinct rows are the report."""
     offices = owners.code_labels(sources, rules.OFFICE_CODE_LIST, "register_cd", "office_name")
     policies = lookup(lookup(sources["policies"], offices, "register_cd"), sources["payee"], "agntnum")
-    branches = sources["partner_branches"].withColumnsRenamed({"lg_code": "repnum", "branch_status": "status"})
-    credited = where_set(policy_attribution(sources), "chdrnum").select("chdrnum", "lg_cd", "repnum")
+    credited = representatives(sources, "lg_cd")
     by_policy = [
         terms.record_facts(sources),
         terms.cover_facts(sources, *terms.CESSATION_DATES),
         terms.highest_plans(sources),
-        applied_for(sources, _application_details(sources)).distinct(),
+        distinct_by(applied_for(sources, _application_details(sources)), "chdrnum"),
         applications.residency_flags(sources),
-        lookup(credited, branches, "repnum").drop("repnum").distinct(),
+        distinct_by(lookup(credited, _branches(sources), "repnum").drop("repnum"), "chdrnum"),
     ]
     optional = [
         *_APPLICATION_COLUMNS,
@@ -39,9 +38,21 @@ def wide_report(sources: Sources) -> DataFrame:
         *_OWNER_COLUMNS,
         *owners.ADDRESS_COLUMNS,
         "lg_cd",
-        *branches.drop("repnum", "status").columns,
+        "branch",
     ]
-    return report_rows(policies, sources, by_policy, _owner_tables(sources), ("office_name", "payclt"), optional)
+    rows = report_rows(policies, sources, by_policy, _owner_tables(sources), ("office_name", "payclt"), optional)
+    return rows.select("*", "branch.*").drop("branch")
+
+
+def _branches(sources: Sources) -> DataFrame:
+    """By `repnum`: the `status`, and all other columns as one `branch`, which joins copy without looking inside.
+
+    A branch without any value is null like a missing one, since the two give the same report row.
+    """
+    branches = sources["partner_branches"]
+    details = branches.drop("lg_code", "branch_status").columns
+    branch = F.when(F.isnotnull(F.coalesce(*details)), F.struct(*details))
+    return branches.select("lg_code", "branch_status", branch).toDF("repnum", "status", "branch")
 
 
 def _application_details(sources: Sources) -> DataFrame:

@@ -83,3 +83,9 @@ def test_a_client_table_is_made_distinct_and_joined_on_one_shuffle(spark, config
     configure(AS_IF_LARGE)
     clients, *others = owners.profile_tables(sources_of())
     assert plan_of(attach(clients, "cownnum", *others)).count("Exchange") == 3
+
+
+def test_the_wide_report_moves_a_branch_record_as_one_value(spark, configure):
+    configure({**AS_IF_LARGE, "spark.sql.debug.maxToStringFields": "200"})
+    plan = plan_of(queries.wide_policy_report(spark, data_dir("sf0.001")))
+    assert "bm_name" in plan and not re.search(r"Exchange hashpartitioning\(chdrnum.*bm_name", plan)
