@@ -22,7 +22,6 @@ from policyloom.operators.counted import (
     lookup_counted,
     unfold_counted,
 )
-from policyloom.operators.joins import where_set
 from policyloom.operators.ranking import highest, top_ranked
 from policyloom.sources.catalog import Sources
 
@@ -119,7 +118,7 @@ def _distributors(sources: Sources) -> DataFrame:
 
 
 def _days_received(sources: Sources) -> DataFrame:
-    applications = where_set(sources["applications"], APPLICATION)
+    applications = sources.keyed("applications")
     return counted(applications.selectExpr(APPLICATION, "date(proposal_received_dt) AS received_on"))
 
 

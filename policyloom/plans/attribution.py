@@ -155,8 +155,8 @@ def _extreme_times(leads: DataFrame) -> DataFrame:
 
 def _application_codes(sources: Sources, agency_tables: list[DataFrame]) -> DataFrame:
     """Per application number: the distributor's referrer code and the resolved agency code."""
-    rows = counted(sources["applications"].select(agency.APPLICATION, "pos_application_no"))
-    for table in (counted(sources["distributor"].select(agency.APPLICATION, "lg_cd")), *agency_tables):
+    rows = counted(sources.keyed("applications").select(agency.APPLICATION, "pos_application_no"))
+    for table in (counted(sources.keyed("distributor").select(agency.APPLICATION, "lg_cd")), *agency_tables):
         rows = join_counted(rows, table, agency.APPLICATION)
     return rows.drop(agency.APPLICATION)
 

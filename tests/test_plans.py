@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from policyloom import Sources, queries
 from policyloom.jobs.bucketing import store_bucketed
 from policyloom.operators.joins import attach, hot_key_join
-from policyloom.plans import owners
+from policyloom.plans import agency, owners
 from policyloom.plans.report import policy_report
 from policyloom.statements import statement
 from tests.support import assert_matches_sql, data_dir, plan_of
@@ -89,3 +89,8 @@ def test_the_wide_report_moves_a_branch_record_as_one_value(spark, configure):
     configure({**AS_IF_LARGE, "spark.sql.debug.maxToStringFields": "200"})
     plan = plan_of(queries.wide_policy_report(spark, data_dir("sf0.001")))
     assert "bm_name" in plan and not re.search(r"Exchange hashpartitioning\(chdrnum.*bm_name", plan)
+
+
+def test_the_days_of_an_application_are_counted_on_the_shuffle_that_joins_them(spark, configure, sources_of):
+    configure(AS_IF_LARGE)
+    assert not re.search(r"Exchange hashpartitioning.*received_on", plan_of(agency.agency_codes(sources_of())))
