@@ -20,22 +20,17 @@ def top_ranked(rows: DataFrame, keys: Keys, *order: Column) -> DataFrame:
     """Keep the rows that come first for their key. Ties all stay, and null keys compete as one group.
 
     Spark picks each input partition's winners before it shuffles, so a key with a long history sends only
-    those. Copies of a winner are winners too: count them first, or use `distinct_winners`.
+    those. Copies of a winner are winners too: count them, or use `distinct_winners`.
     """
     place = F.rank().over(Window.partitionBy(*key_list(keys)).orderBy(*order))
     return rows.withColumn("place_in_key", place).where("place_in_key = 1").drop("place_in_key")
 
 
 def distinct_winners(rows: DataFrame, keys: Keys, *order: Column) -> DataFrame:
-    """`top_ranked` without copies, for tables in which most rows lose or a winner may be repeated very often.
-
-    Each input partition's losers are dropped before any shuffle. Its winners are made distinct apart from the
-    other partitions', so the copies of one row never meet in one task.
-    """
-    heats = top_ranked(rows.withColumn("heat", F.spark_partition_id()), [*key_list(keys), "heat"], *order)
-    return top_ranked(heats.distinct().drop("heat"), keys, *order).distinct()
+    """`top_ranked` without copies. Each input partition's losers are dropped before the one shuffle that this takes."""
+    return top_ranked(rows, keys, *order).distinct()
 
 
 def latest_values(rows: DataFrame, key: str, version: str, *columns: str) -> DataFrame:
     """The distinct values of `columns` in each key's rows with the highest `version`."""
-    return top_ranked(rows.select(key, version, *columns).distinct(), key, highest(version)).drop(version)
+    return distinct_winners(rows.select(key, version, *columns), key, highest(version)).drop(version)

@@ -20,7 +20,7 @@ def application_numbers(sources: Sources, *, skip_blank_receipts: bool) -> DataF
     applications = sources["applications"].selectExpr("policy_no AS chdrnum", "record_created_dt", "pos_application_no")
     receipts = where_set(sources["receipt"], "ttmprcno") if skip_blank_receipts else sources["receipt"]
     newest_applications, newest_receipts = (
-        top_ranked(counted(where_set(history, "chdrnum")), "chdrnum", highest(time))
+        counted(top_ranked(where_set(history, "chdrnum"), "chdrnum", highest(time)).drop(time))
         for history, time in ((applications, "record_created_dt"), (receipts, "datime"))
     )
     return join_counted(newest_applications, newest_receipts, "chdrnum", "full").selectExpr(

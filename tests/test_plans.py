@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from policyloom import Sources, queries
 from policyloom.jobs.bucketing import store_bucketed
 from policyloom.operators.joins import attach, hot_key_join
-from policyloom.plans import agency, owners
+from policyloom.plans import agency, applications, owners
 from policyloom.plans.report import policy_report
 from policyloom.statements import statement
 from tests.support import assert_matches_sql, data_dir, plan_of
@@ -94,3 +94,10 @@ def test_the_wide_report_moves_a_branch_record_as_one_value(spark, configure):
 def test_the_days_of_an_application_are_counted_on_the_shuffle_that_joins_them(spark, configure, sources_of):
     configure(AS_IF_LARGE)
     assert not re.search(r"Exchange hashpartitioning.*received_on", plan_of(agency.agency_codes(sources_of())))
+
+
+def test_a_history_is_cut_to_its_winners_before_its_only_shuffle(spark, configure, sources_of):
+    configure(AS_IF_LARGE)
+    sources = sources_of()
+    histories = (owners.declared_incomes, applications.residency_flags, applications.reported_numbers)
+    assert [plan_of(newest(sources)).count("Exchange") for newest in histories] == [1, 1, 2]
