@@ -19,6 +19,9 @@ IDENTIFIERS = ("mobile", "email", "tax_id")
 FIELDS = ("given_name", "surname", "born_on", "address", *IDENTIFIERS)
 BITS = {field: 1 << place for place, field in enumerate(FIELDS)}
 
+# The columns that name a group of records: a set of fields, and a 96-bit hash of their values.
+GROUP = ["agreeing", "high_hash", "low_hash"]
+
 # Estimation ends when no rate moves by more than this share of itself.
 TOLERANCE = 1e-6
 
@@ -51,7 +54,7 @@ class MatchWeights:
 def by_shared_fields(records: DataFrame) -> DataFrame:
     """One copy of each record per set of fields, `agreeing`, on whose values others could agree with it.
 
-    `key` is a 96-bit hash of those values, and `present` the set of all fields that the record has.
+    Records that do agree share a `GROUP`, and `present` is the set of all fields that the record has.
     """
 
     def mask(condition: str) -> str:
@@ -62,25 +65,22 @@ def by_shared_fields(records: DataFrame) -> DataFrame:
         records.selectExpr("*", f"{mask('{} IS NOT NULL')} AS present", f"{mask('{}_holders > 1')} AS shared")
         .withColumn("agreeing", F.explode(F.sequence(F.lit(0), "shared")))
         .where("agreeing & shared = agreeing")
-        .withColumn("key", F.expr(f"struct(agreeing, xxhash64({values}), hash({values}))"))
+        .selectExpr("*", f"xxhash64({values}) AS high_hash", f"hash({values}) AS low_hash")
     )
 
 
 def pattern_counts(records: DataFrame) -> np.ndarray:
     """`counts[both, agreeing]`: the pairs of records that both have, and agree on, exactly these sets of fields."""
-    groups = (
-        by_shared_fields(records)
-        .groupBy("key", "present")
-        .agg(F.count("*").cast("decimal(18)").alias("size"))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("present", "size")).alias("sorts"))
-    )
+    sorts = by_shared_fields(records).groupBy(*GROUP, "present").agg(F.count("*").alias("size"))
     # A group has at most one sort of record per set of fields, so this pairs sorts and never records.
+    # Spark sizes exploded rows like the rows they came from, and would broadcast far more than it thinks.
     pairs = (
-        groups.selectExpr("key.agreeing", "sorts", "explode(sorts) AS a")
-        .selectExpr("agreeing", "a", "explode(sorts) AS b")
+        sorts.alias("a")
+        .hint("merge")
+        .join(sorts.alias("b"), GROUP)
+        .where("a.size > 1 OR a.present <> b.present")
         .groupBy(F.expr("a.present & b.present"), "agreeing")
-        .agg(F.expr("sum(a.size * (b.size - int(a.present = b.present)))"))
+        .agg(F.expr("sum(CAST(a.size AS decimal(18)) * (b.size - int(a.present = b.present)))"))
     )
     counts = np.zeros((1 << len(FIELDS),) * 2, object)
     for both, agreeing, twice in pairs.collect():

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from policyloom.analytics.identity import client_identifiers
 from policyloom.functions.dates import parse_ymd
 from policyloom.functions.text import comparable_name
-from policyloom.models.match_weights import BITS, FIELDS, IDENTIFIERS, MatchWeights, by_shared_fields, learn_weights
+from policyloom.models.match_weights import (
+    BITS,
+    FIELDS,
+    GROUP,
+    IDENTIFIERS,
+    MatchWeights,
+    by_shared_fields,
+    learn_weights,
+)
 from policyloom.operators.components import connected_components
 from policyloom.operators.joins import hot_key_join, union_all, where_set
 from policyloom.operators.similarity import one_edit_apart
@@ -36,7 +44,7 @@ def match_clients(sources: Sources, model_dir: str, threshold: float = 0.99) ->
         delivered = client_records(sources, workspace)
         records = with_holders(union_all([delivered, workspace.stage(spelling_variants(delivered))]), workspace)
         learn_weights(records.where("role = 'main'")).store(model)
-        people = connected_components(match_links(records, MatchWeights.load(model), threshold), workspace)
+        people = connected_components(match_links(records, MatchWeights.load(model), threshold, workspace), workspace)
         return materialise(master_records(records.where("role <> 'respelt'"), people))
 
 
@@ -87,11 +95,14 @@ def with_holders(records: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.stage(records.fillna(1))
 
 
-def match_links(records: DataFrame, weights: MatchWeights, threshold: float) -> DataFrame:
+def match_links(
+    records: DataFrame, weights: MatchWeights, threshold: float, workspace: Workspace | None = None
+) -> DataFrame:
     """Edges that connect all clients with two records whose chance of being one person reaches `threshold`.
 
     Within a group that agrees on some fields, the least that a pair scores depends only on which other fields
     both records have. So a record is linked to one client, the hub, of each such sort that it surely matches.
+    With a `workspace`, the members of the groups are worked out once instead of twice.
     """
     gains, losses = [], []
     for (field, bit), m, u, total in zip(BITS.items(), weights.m, weights.u, weights.records):
@@ -100,14 +111,19 @@ def match_links(records: DataFrame, weights: MatchWeights, threshold: float) ->
     needed = math.log(threshold / (1 - threshold) * (1 - weights.prior) / weights.prior)
     identifiers = sum(BITS[field] for field in IDENTIFIERS)
     members = by_shared_fields(records).withColumn("gain", F.expr(" + ".join(gains))).where(F.col("gain") >= needed)
+    # Nearly every group is a single record, and those leave before any hub is chosen.
+    shared = members.groupBy("high_hash").count().where("count > 1").select("high_hash")
+    members = hot_key_join(members, shared.hint("merge"), "high_hash", "left_semi")
+    if workspace:
+        members = workspace.stage(members.select(*GROUP, "present", "clntnum", "gain"))
     groups = (
-        members.groupBy("key", "present")
+        members.groupBy(*GROUP, "present")
         .agg(F.min("clntnum").alias("hub"), F.count("*").alias("size"))
-        .groupBy("key")
+        .groupBy(*GROUP)
         .agg(F.collect_list(F.struct("present", "hub")).alias("sorts"), F.sum("size").alias("size"))
     )
     return (
-        hot_key_join(members, groups.where("size > 1"), "key", "inner")
+        hot_key_join(members, groups.where("size > 1"), GROUP, "inner")
         .withColumn("sort", F.explode("sorts"))
         .where(F.expr(" + ".join(["gain", *losses])) >= needed)
         .where(f"agreeing & {identifiers} > 0 OR present & sort.present & {identifiers} = 0")

@@ -212,3 +212,15 @@ def test_a_master_record_prefers_an_own_number_to_a_placeholder(spark, workspace
     components = spark.sql("VALUES ('1', '2'), ('2', '2')")
     masters = matching.master_records(matching.with_holders(records, workspace), components)
     assert bag(masters, "clntnum", "mobile") == bag([("1", "own"), ("2", "own"), ("3", "0000")])
+
+
+def test_records_that_are_alone_in_their_groups_leave_before_hubs_are_chosen(spark, workspace):
+    names = [("1", "A", "X"), ("2", "A", "X"), ("3", "A", "Y"), ("4", "B", "Y"), ("5", "B", "X")]
+    rows = [(*name, *[None] * 5) for name in names]
+    records = spark.createDataFrame(rows, ", ".join(f"{column} string" for column in ("clntnum", *FIELDS)))
+    records = matching.with_holders(records, workspace)
+    weights = MatchWeights(*(np.full(len(FIELDS), rate) for rate in (0.9, 0.01, 100.0)), 0.01)
+    earlier = set(workspace.names())
+    assert bag(matching.match_links(records, weights, 0.5, workspace)) == bag([("1", "1"), ("2", "1")])
+    (members,) = set(workspace.names()) - earlier
+    assert bag(spark.read.parquet(f"{workspace.path}/{members}"), "clntnum") == bag("12")
